@@ -1,0 +1,159 @@
+"""Reports on what is still open: now, in the past, and under other options."""
+
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickledger.functions.utc import utc_day_number
+from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
+from clickledger.operators.eligibility import is_closed, judge_events, platform_pairs, routed_pairs
+from clickledger.operators.events import conversion_events, distinct_events, purchase_candidates
+from clickledger.operators.history import DELIVERY_KEY
+from clickledger.options import SyncOptions
+from clickledger.reports.failures import failed_attempts
+from clickledger.reports.grid import totals, totals_on_grid
+from clickledger.vocabulary import PLATFORMS
+
+_EPOCH = date(1970, 1, 1)
+
+
+def delivery_funnel(judged: DataFrame, cap: int) -> DataFrame:
+    """Per event type and platform, the events without a click ID, sent, given up and still due."""
+    classed = platform_pairs(judged).selectExpr(
+        "*",
+        f"""CASE WHEN ({IS_ROUTED}) IS NOT TRUE THEN 'no_click_id'
+                 WHEN sent THEN 'sent'
+                 WHEN failures >= {cap} THEN 'exhausted'
+                 ELSE 'pending' END AS fate""",
+    )
+    fates = ("no_click_id", "sent", "exhausted", "pending")
+    return totals(
+        classed,
+        ["event_type", "platform"],
+        events="count(*)",
+        **{fate: f"count_if(fate = '{fate}')" for fate in fates},
+        pending_value="sum(if(fate = 'pending', conversion_value, 0))",
+    )
+
+
+def still_open(judged: DataFrame, cap: int) -> DataFrame:
+    """The routed pairs that were neither sent nor given up, with their failures so far."""
+    open_pairs = routed_pairs(judged).where(f"NOT {is_closed(cap)}")
+    return open_pairs.select(
+        "event_id",
+        "event_type",
+        "user_id",
+        "conversion_time",
+        "conversion_value",
+        "platform",
+        "click_id",
+        "failures",
+    )
+
+
+def daily_backlog(
+    events: DataFrame, users: DataFrame, ledger: DataFrame, options: SyncOptions, first_date: date
+) -> DataFrame:
+    """The deliveries open at each midnight from `first_date` to the day of the run.
+
+    A pair is open on one unbroken span of days: from the day after its event until it is sent,
+    reaches the cap or leaves the lookback. Pairs are summed per span before the spans are spread
+    over their days, so the work per pair does not grow with the number of days. An attempt
+    without a log time counts as older than every day.
+    """
+    first, last = (first_date - _EPOCH).days, (options.run_time.date() - _EPOCH).days
+    if first > last:
+        raise ValueError(f"{first_date} is after the day of the run")
+    dated = ledger.withColumn("day", F.coalesce(utc_day_number("sent_at"), F.lit(first - 1)))
+    sent = totals(dated.where("status = 'sent'"), ["event_id", "platform"], sent_on="min(day)")
+    capped = (
+        failed_attempts(dated)
+        .withColumn("number", F.row_number().over(Window.partitionBy(*DELIVERY_KEY).orderBy("day")))
+        .where(f"number = {options.failure_cap}")
+        .selectExpr(*DELIVERY_KEY, "day AS capped_on")
+    )
+    pairs = (
+        route(attributable(with_users(events, users)))
+        .join(sent, ["event_id", "platform"], "left")
+        .join(capped, list(DELIVERY_KEY), "left")
+        .withColumn("day", utc_day_number("conversion_time"))
+        .selectExpr(
+            "*",
+            f"greatest(day + 1, {first}) AS opens",
+            f"least(day + {options.lookback_days}, sent_on, capped_on, {last}) AS ends",
+        )
+    )
+    spans = totals(
+        pairs.where("opens <= ends"),
+        ["platform", "opens", "ends"],
+        items="count(*)",
+        value="sum(conversion_value)",
+        oldest="min(conversion_time)",
+    )
+    days = totals_on_grid(
+        spans.selectExpr("*", "explode(sequence(opens, ends)) AS day"),
+        {"day": F.sequence(F.lit(first), F.lit(last)), "platform": PLATFORMS},
+        open_items="zeroifnull(sum(items))",
+        open_value="zeroifnull(sum(value))",
+        oldest_open="min(oldest)",
+    )
+    return days.selectExpr("date_from_unix_date(day) AS backlog_date", "* EXCEPT (day)")
+
+
+def events_by_renewal_setting(trials: DataFrame, payments: DataFrame, since: datetime) -> DataFrame:
+    """The events under both renewal settings; `settings` lists those under which a row counts.
+
+    Only subscriptions depend on the setting, so only they are listed twice.
+    """
+    without = conversion_events(trials, payments, renewals=False, since=since)
+    subscriptions = purchase_candidates(payments, renewals=True).where("family = 'subscription'")
+    return without.selectExpr(
+        "*", "if(family = 'subscription', array(false), array(false, true)) AS settings"
+    ).union(distinct_events(subscriptions, since).selectExpr("*", "array(true) AS settings"))
+
+
+def option_sweep(
+    trials: DataFrame,
+    payments: DataFrame,
+    users: DataFrame,
+    states: DataFrame,
+    run_time: datetime,
+    lookbacks: Sequence[int] = (7, 30, 90),
+    caps: Sequence[int] = (0, 3, 5),
+) -> DataFrame:
+    """The items and value that a run would deliver under every combination of options.
+
+    Events are judged once, under the longest lookback, and summed by age and failures. The
+    combinations are then read off that small table, so more of them cost nothing.
+    """
+    lookbacks, caps = sorted(set(lookbacks)), sorted(set(caps))
+    starts = {days: run_time - timedelta(days=days) for days in lookbacks}
+    events = events_by_renewal_setting(trials, payments, min(starts.values()))
+    shortest_lookback = F.coalesce(
+        *(F.when(F.col("conversion_time") >= F.lit(start), days) for days, start in starts.items())
+    )
+    unsent = totals(
+        routed_pairs(judge_events(events, users, states)).where("NOT sent"),
+        ["platform", "settings", "failures", shortest_lookback.alias("shortest_lookback")],
+        items="count(*)",
+        value="sum(conversion_value)",
+    )
+    due = (
+        unsent.withColumn("renewals", F.explode("settings"))
+        .withColumn("lookback_days", F.explode(F.lit(lookbacks)))
+        .withColumn("max_retries", F.explode(F.lit(caps)))
+        .where("lookback_days >= shortest_lookback AND failures < greatest(max_retries, 1)")
+    )
+    return totals_on_grid(
+        due,
+        {
+            "lookback_days": lookbacks,
+            "max_retries": caps,
+            "renewals": (False, True),
+            "platform": PLATFORMS,
+        },
+        items="zeroifnull(sum(items))",
+        total_value="zeroifnull(sum(value))",
+    )

@@ -1,0 +1,28 @@
+"""Aggregations that show every expected group, even one without rows."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def totals(rows: DataFrame, keys: Sequence[Column | str], **aggregates: str) -> DataFrame:
+    """Group by `keys` and compute the named SQL aggregates."""
+    named = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return rows.groupBy(*keys).agg(*named)
+
+
+def totals_on_grid(
+    rows: DataFrame, axes: Mapping[str, Sequence | Column], **aggregates: str
+) -> DataFrame:
+    """As `totals`, grouped by the `axes`, with a row for every combination of their values.
+
+    Each combination is added as a row of nulls, which aggregates of columns ignore. An axis is
+    a list of constants or a constant array.
+    """
+    grid = rows.sparkSession.range(1, numPartitions=1)
+    for name, values in axes.items():
+        array = values if isinstance(values, Column) else F.lit(list(values))
+        grid = grid.withColumn(name, F.explode(array))
+    padded = rows.unionByName(grid.select(*axes), allowMissingColumns=True)
+    return totals(padded, list(axes), **aggregates)

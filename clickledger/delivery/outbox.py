@@ -34,28 +34,48 @@ class Outbox:
         self._replies = folder / "replies"
 
     def is_filled(self) -> bool:
-        """Whether `fill` has finished."""
-        return "items" in self._store and (self.size() == 0 or "requests" in self._store)
+        """Whether the last `fill` has finished."""
+        last = self._store.last_written()
+        return last == "requests" or (self._store.names() == ["items"] and self.size() == 0)
+
+    def has_replies(self) -> bool:
+        """Whether any reply may have been stored."""
+        return any(name.endswith(".parquet") for name in self._replies.names())
 
     def fill(
-        self, items: DataFrame, google_customer_id: str, limits: Mapping[str, int] = BATCH_LIMITS
+        self,
+        items: DataFrame,
+        google_customer_id: str,
+        *,
+        ledger_version: int = 0,
+        limits: Mapping[str, int] = BATCH_LIMITS,
     ) -> None:
         """Store items with payloads as one request per batch, divided by platform.
 
-        Filling again replaces the content, unless sending has begun.
+        Filling again replaces the content, unless a request has been answered.
+        `ledger_version` records which state of the ledger the items were judged by.
         """
-        if self._replies.exists():
-            raise RuntimeError(f"sending from {self._store.folder.path} has begun")
+        if self.has_replies():
+            raise RuntimeError(f"requests in {self._store.folder.path} have been answered")
         totals = [F.expr("count_if(NOT held_back) AS ready"), F.expr("count_if(held_back) AS held")]
-        self._store.write("items", items, metrics=[*totals, *batching.lane_counts("NOT held_back")])
+        metrics = [*totals, *batching.lane_counts("NOT held_back")]
+        self._store.write("items", items, metrics=metrics, notes={"ledger_version": ledger_version})
         if self.size() or "requests" in self._store:
-            ready = self._store.read("items").where("NOT held_back")
+            ready = self.items().where("NOT held_back")
             batched = batching.assign_batches(ready, self._store.notes("items"), limits)
             requests = batching.build_requests(batched, google_customer_id)
             self._store.write(
                 "requests", requests, partition_by=["platform"], writer_options=_FOR_LARGE_ROWS
             )
 
+    def ledger_version(self) -> int:
+        """The state of the ledger that the items were judged by."""
+        return self._store.notes("items")["ledger_version"]
+
+    def items(self) -> DataFrame:
+        """The items as they were put in."""
+        return self._store.read("items")
+
     def size(self) -> int:
         """The number of items in the requests."""
         return self._store.notes("items")["ready"]
@@ -66,20 +86,20 @@ class Outbox:
 
     def held_back(self) -> DataFrame:
         """The items that are in no request."""
-        return self._store.read("items").where("held_back").select(*ITEM_COLUMNS, "kind")
+        return self.items().where("held_back").select(*ITEM_COLUMNS, "kind")
 
     def requests(self) -> DataFrame:
         """One row per request, with its `body` and the `items` at its positions."""
         if "requests" in self._store:
             return self._store.read("requests")
-        nothing = self._store.read("items").limit(0)
+        nothing = self.items().limit(0)
         return batching.build_requests(
             batching.assign_batches(nothing, self._store.notes("items")), ""
         )
 
     def replies(self) -> DataFrame:
         """The raw reply to every request that has been answered."""
-        paths = [self._replies.path] if self._replies.exists() else []
+        paths = [self._replies.path] if self.has_replies() else []
         return self._replies.spark.read.schema(REPLY_SCHEMA).parquet(*paths)
 
     def send(self, sender: Sender, tasks: int | None = None) -> None:
@@ -92,7 +112,7 @@ class Outbox:
         if self._replies.spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("turn spark.speculation off: a copied task would send twice")
         waiting = self.requests()
-        if self._replies.exists():
+        if self.has_replies():
             waiting = waiting.join(self.replies().select("batch_id"), "batch_id", "left_anti")
         if tasks:
             waiting = waiting.repartition(tasks, "batch_id")

@@ -12,6 +12,12 @@ def event_family() -> Column:
     return F.expr(f"CASE event_type {cases} ELSE event_type END AS family")
 
 
+def is_of_family(family: str) -> str:
+    """The SQL condition that the row's `event_type` is one of a family's conversion types."""
+    types = [name for name, owner in FAMILY_OF_TYPE.items() if owner == family]
+    return f"event_type IN ({', '.join(map(repr, types))})"
+
+
 def of_own_family(prefix: str) -> Column:
     """Of the columns `<prefix>_trial`, `<prefix>_chat` and so on, the one for the row's family."""
     cases = " ".join(f"WHEN '{family}' THEN {prefix}_{family}" for family in FAMILIES)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickledger.functions.text import stripped
+from clickledger.functions.text import WHITE_SPACE, stripped
 
 
 def normalized_email(email: Column | str, dotless_domains: Sequence[str]) -> Column:
@@ -14,12 +14,12 @@ def normalized_email(email: Column | str, dotless_domains: Sequence[str]) -> Col
     On `dotless_domains` all spellings of a mailbox come out the same, because the local part
     loses its plus suffix and its dots.
     """
-    halves = F.split(F.lower(stripped(email)), "@", 2)
-    local_part, domain = F.get(halves, 0), F.get(halves, 1)
-    mailbox = F.when(
-        domain.isin(*dotless_domains), F.replace(F.substring_index(local_part, "+", 1), F.lit("."))
-    ).otherwise(local_part)
-    return F.when(domain != "", F.concat(mailbox, F.lit("@"), domain))
+    address = F.lower(F.btrim(email, F.lit(WHITE_SPACE)))
+    local_part = F.substring_index(address, "@", 1)
+    domain = F.substr(address, F.length(local_part) + 2)
+    mailbox = F.replace(F.substring_index(local_part, "+", 1), F.lit("."))
+    dotless = F.concat(mailbox, F.lit("@"), domain)
+    return F.when(domain.isin(*dotless_domains), dotless).when(domain != "", address)
 
 
 def hashed_email(email: Column | str, dotless_domains: Sequence[str]) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from clickledger.operators.history import (
     History,
-    attempt_states,
     combine_states,
+    deciding_states,
     latest_originals,
     possible_originals,
 )
@@ -43,7 +43,8 @@ def digested_history(ledger: Ledger, folder: Folder) -> History:
 
     The ledger stays the source of truth: an empty folder rebuilds the tables from it.
     """
+    states, originals = delivery_state_table(folder / "states"), originals_table(folder / "originals")
     return History(
-        states=lambda: _caught_up(delivery_state_table(folder / "states"), ledger, attempt_states),
-        originals=lambda: _caught_up(originals_table(folder / "originals"), ledger, possible_originals),
+        states=lambda: _caught_up(states, ledger, deciding_states),
+        originals=lambda: _caught_up(originals, ledger, possible_originals),
     )

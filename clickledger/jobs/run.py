@@ -1,6 +1,5 @@
 """One run of the sync: its stages, their stored progress, and what came of them."""
 
-import json
 import logging
 import re
 from collections.abc import Callable, Iterator
@@ -8,13 +7,15 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from enum import StrEnum
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickledger.delivery.outbox import Outbox
 from clickledger.delivery.sender import Sender
 from clickledger.jobs.digest import digested_history
-from clickledger.operators.history import History
+from clickledger.operators.history import History, confirmed_deliveries
 from clickledger.operators.outcomes import ledger_rows
 from clickledger.options import SyncOptions
 from clickledger.reports.runs import run_summary
@@ -78,20 +79,40 @@ class SyncRun:
         self.folder = setup.runs / self.run_id
         self.errors: dict[str, Exception] = {}
 
+    @classmethod
+    def stored(cls, setup: SyncSetup, run_id: str) -> Self:
+        """A run that was begun earlier, with the options that it stored then."""
+        options = SyncOptions.from_json((setup.runs / run_id).read_text(_OPTIONS_FILE))
+        return cls(setup, options, run_id)
+
     def begin(self) -> None:
-        """Check the settings, tie them to the run id, and create the ledger if there is none."""
+        """Check the settings, tie them to the run id, and bring the ledger up to date."""
         if self.options.dry_run:
             raise ValueError("a dry run cannot deliver")
         if not callable(self.setup.sender):
             raise ValueError("a run that delivers needs a sender")
         if not self.options.google_customer_id:
             raise ValueError("a run that delivers needs google_customer_id")
-        settings = json.dumps(asdict(self.options), default=str, indent=2, sort_keys=True)
         if not (self.folder / _OPTIONS_FILE).exists():
-            self.folder.write_text(_OPTIONS_FILE, settings)
-        elif self.folder.read_text(_OPTIONS_FILE) != settings:
+            self.folder.write_text(_OPTIONS_FILE, self.options.to_json())
+        elif self.stored(self.setup, self.run_id).options != self.options:
             raise ValueError(f"run {self.run_id} was begun with other options; use a new run id")
         self.setup.ledger.create()
+        self._log_stranded_replies()
+
+    def _log_stranded_replies(self) -> None:
+        """Log what other runs delivered before they stopped, so that this one does not repeat it."""
+        logged = set(self.setup.ledger.append_names())
+        for run_id in sorted(set(self.setup.runs.names()) - {self.run_id}):
+            stages = self.setup.runs / run_id / "stages"
+            for stage in stages.names():
+                if _append_name(run_id, stage) not in logged and Outbox(stages / stage).has_replies():
+                    log.warning("Logging the replies that stage %s of run %s left", stage, run_id)
+                    self.stored(self.setup, run_id)._log_attempts(stage)
+
+    def _log_attempts(self, stage: str) -> None:
+        attempts = ledger_rows(self.outbox(stage).outcomes(), self.options)
+        self.setup.ledger.append(attempts, self.append_name(stage))
 
     def stages(self) -> list[str]:
         """The stages that have stored anything."""
@@ -103,26 +124,29 @@ class SyncRun:
 
     def append_name(self, stage: str) -> str:
         """The name under which a stage appends to the ledger."""
-        return f"{self.run_id}.{stage}"
+        return _append_name(self.run_id, stage)
 
     def deliver(self, stage: str, due: Callable[[], DataFrame], until: Step = Step.LOGGED) -> None:
         """Take a stage through the steps it still lacks, up to `until`.
 
-        `due` gives the items with their payloads. It is not called again once they are stored,
-        so a restart never offers a rejected item a second time.
+        `due` gives the items with their payloads. A restart uses the stored ones instead, so it
+        never offers a rejected item a second time. Only requests that are all still unanswered
+        are planned afresh if the ledger has grown in the meantime.
         """
         ledger, outbox = self.setup.ledger, self.outbox(stage)
         if self.append_name(stage) in ledger.append_names():
             return
-        if not outbox.is_filled():
-            outbox.fill(due(), self.options.google_customer_id)
+        version = ledger.version()
+        is_current = outbox.is_filled() and outbox.ledger_version() == version
+        if not (is_current or outbox.has_replies()):
+            outbox.fill(due(), self.options.google_customer_id, ledger_version=version)
         if held := outbox.held_back_count():
             log.warning("Stage %s holds back %d items whose Google action is unknown", stage, held)
         if until is Step.PREPARED or outbox.size() == 0:
             return
         outbox.send(self.setup.sender, self.setup.send_tasks)
         if until is Step.LOGGED:
-            ledger.append(ledger_rows(outbox.outcomes(), self.options), self.append_name(stage))
+            self._log_attempts(stage)
 
     @contextmanager
     def isolated(self, stage: str) -> Iterator[None]:
@@ -145,15 +169,30 @@ class SyncRun:
             message = f"run {self.run_id} failed in: {', '.join(self.errors)}"
             raise ExceptionGroup(message, list(self.errors.values()))
 
+    def appends(self) -> list[str]:
+        """The names of the ledger appends that this run has made, over all its starts."""
+        prefix = self.append_name("")
+        return [name for name in self.setup.ledger.append_names() if name.startswith(prefix)]
+
     def attempts(self) -> DataFrame:
-        """The ledger rows that this run has appended, over all its starts."""
-        names = map(self.append_name, self.stages())
-        return self.setup.ledger.appended(*names).drop("sent_date")
+        """The ledger rows that this run has appended, read back."""
+        return self.setup.ledger.appended(*self.appends()).drop("sent_date")
 
     def summary(self) -> DataFrame:
         """The run's sent, retracted and failed attempts on each platform."""
         return run_summary(self.attempts())
 
+    def leftovers(self, stage: str) -> DataFrame:
+        """The items of a finished stage that its own ledger rows have not closed."""
+        accepted = confirmed_deliveries(self.setup.ledger.appended(self.append_name(stage)))
+        return (
+            self.outbox(stage)
+            .items()
+            .join(accepted, ["event_id", "platform"], "left_anti")
+            .withColumn("failures", F.expr("if(held_back, failures, failures + 1)"))
+            .where(f"failures < {self.options.failure_cap}")
+        )
+
     def held_back(self) -> DataFrame | None:
         """The due items that were not sent for lack of a known action; None if there are none."""
         filled = [box for box in map(self.outbox, self.stages()) if box.is_filled()]
@@ -161,6 +200,10 @@ class SyncRun:
         return reduce(DataFrame.union, parts).distinct() if parts else None
 
 
+def _append_name(run_id: str, stage: str) -> str:
+    return f"{run_id}.{stage}"
+
+
 def default_run_id(options: SyncOptions) -> str:
     """The run time as an id, so that a scheduler's retry of a run continues it."""
     return f"{options.run_time:%Y%m%dT%H%M%SZ}"

@@ -1,6 +1,5 @@
 """The sync: report new conversions, then retract refunded ones, logging every attempt."""
 
-import itertools
 import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
@@ -103,6 +102,24 @@ def catch_up(setup: SyncSetup, options: SyncOptions, run_times: Iterable[datetim
     return runs
 
 
+def _retry(previous: SyncRun, run_id: str) -> SyncRun:
+    """The run that directly follows another over the same facts, without reading those again.
+
+    Only what the previous run left open can be due. The exception is a conversion that goes
+    through now: it may be a refund's new original, so refunds are then matched afresh.
+    """
+    run = SyncRun(previous.setup, previous.options, run_id)
+    run.begin()
+    with run.isolated(CONVERSIONS):
+        run.deliver(CONVERSIONS, lambda: previous.leftovers(CONVERSIONS))
+    if run.attempts().where("status = 'sent'").isEmpty():
+        with run.isolated(REFUNDS):
+            run.deliver(REFUNDS, lambda: previous.leftovers(REFUNDS))
+    else:
+        run_stage(run, REFUNDS)
+    return run
+
+
 def settle(setup: SyncSetup, options: SyncOptions, run_id: str | None = None) -> list[SyncRun]:
     """Repeat the sync until a run appends nothing, and return all runs, that last one included.
 
@@ -111,11 +128,12 @@ def settle(setup: SyncSetup, options: SyncOptions, run_id: str | None = None) ->
     """
     if options.dry_run or options.any_platform:
         raise ValueError("a sync never settles with the option dry_run or any_platform")
-    runs = []
-    for number in itertools.count(1):
-        run = run_sync(setup, options, run_id=f"{run_id or default_run_id(options)}-{number}")
-        run.raise_errors()
-        runs.append(run)
-        if set(map(run.append_name, STAGES)).isdisjoint(setup.ledger.append_names()):
-            break
+    runs: list[SyncRun] = []
+    while not runs or runs[-1].appends():
+        next_id = f"{run_id or default_run_id(options)}-{len(runs) + 1}"
+        if runs and setup.ledger.append_names()[-1] in runs[-1].appends():
+            runs.append(_retry(runs[-1], next_id))
+        else:
+            runs.append(run_sync(setup, options, run_id=next_id))
+        runs[-1].raise_errors()
     return runs

@@ -1,10 +1,12 @@
 """Checking the warehouse inputs before they feed a run."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.reports.grid import totals, totals_on_grid
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import Warehouse, conform
 
@@ -44,27 +46,42 @@ def unusable_rows(table: DataFrame, name: str) -> DataFrame:
     )
 
 
-def table_health(table: DataFrame, name: str) -> DataFrame:
-    """One row that counts a table's rows, unusable rows, exact repeats and conflicting keys.
+def _fingerprints(table: DataFrame, name: str) -> DataFrame:
+    """Each row as its key (null if it is unusable), a hash of its content, and its load time.
 
-    A key conflicts if its usable rows differ in more than the time at which they were loaded.
+    Hashes are compared only among rows of one key, so 64 bits are ample. Spark's hash skips
+    nulls, which is why their places are hashed as well.
     """
-    content = [column for column in table.columns if column != "loaded_at"]
-    versions = (
-        table.groupBy(*table.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy(*content)
-        .agg(F.expr("sum(copies) AS copies"), F.expr("sum(copies - 1) AS repeats"))
+    content = ", ".join(f"{c}, isnull({c})" for c in table.columns if c != "loaded_at")
+    return table.selectExpr(
+        f"'{name}' AS table_name",
+        f"if({_is_usable(name)}, {ESSENTIAL_COLUMNS[name][0]}, NULL) AS key",
+        f"xxhash64({content}) AS content",
+        f"{'loaded_at' if 'loaded_at' in table.columns else 'NULL'} AS loaded_at",
     )
-    keys = versions.groupBy(ESSENTIAL_COLUMNS[name][0], F.expr(_is_usable(name)).alias("usable")).agg(
-        F.expr("sum(copies) AS copies"), F.expr("sum(repeats) AS repeats"), F.expr("count(*) AS versions")
+
+
+def table_health(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table, its rows, unusable rows, exact repeats and conflicting keys.
+
+    A key conflicts if its usable rows differ in more than the time at which they were loaded.
+    All tables share one pipeline of narrow rows.
+    """
+    rows = reduce(DataFrame.union, [_fingerprints(table, name) for name, table in sources.items()])
+    keys = totals(
+        totals(rows, rows.columns, copies="count(*)"),
+        ["table_name", "key"],
+        copies="sum(copies)",
+        repeats="sum(copies - 1)",
+        conflicts="min(content) != max(content)",
     )
-    return keys.selectExpr(
-        f"'{name}' AS table_name",
-        "zeroifnull(sum(copies)) AS total_rows",
-        "zeroifnull(sum(copies) FILTER (WHERE NOT usable)) AS quarantined_rows",
-        "zeroifnull(sum(repeats) FILTER (WHERE usable)) AS exact_repeats",
-        "count_if(usable AND versions > 1) AS conflicting_keys",
+    return totals_on_grid(
+        keys,
+        {"table_name": list(sources)},
+        total_rows="zeroifnull(sum(copies))",
+        quarantined_rows="zeroifnull(sum(copies) FILTER (WHERE key IS NULL))",
+        exact_repeats="zeroifnull(sum(repeats) FILTER (WHERE key IS NOT NULL))",
+        conflicting_keys="count_if(key IS NOT NULL AND conflicts)",
     )
 
 
@@ -77,4 +94,4 @@ def validate_sources(tables: Warehouse, store: TableStore) -> DataFrame:
     sources = {name: conform(tables.table(name), name) for name in ESSENTIAL_COLUMNS}
     unusable = [unusable_rows(table, name) for name, table in sources.items()]
     store.write(QUARANTINE, reduce(DataFrame.union, unusable), partition_by=["table_name"])
-    return reduce(DataFrame.union, [table_health(table, name) for name, table in sources.items()])
+    return table_health(sources)

@@ -3,6 +3,7 @@
 An *example* has a `label`, a time `example_at`, and a struct `traits` of text fields.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.sources.folders import Folder, scratch_folder
-from clickledger.sources.store import TableStore
+from clickledger.sources.store import TableStore, materialize
 
 # Traits are hashed into this many slots, so no vocabulary has to be collected or stored.
 FEATURE_SLOTS = 2**14
@@ -20,6 +21,10 @@ FEATURE_SLOTS = 2**14
 # The L2 penalty, in examples: a trait value needs about this much evidence to get any weight.
 PRIOR_STRENGTH = 4.0
 
+# Every iteration is a Spark job, so they are few and each task is given enough to do.
+SOLVER_ITERATIONS = 25
+ROWS_PER_TASK = 200_000
+
 
 def traits(**expressions: Column | str) -> Column:
     """The `traits` struct from columns or SQL. A null becomes a value of its own."""
@@ -44,22 +49,23 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
     counts, which grow far more slowly than the data. One example of each label without any
     traits is added, so that a period with one label or none still gives a model.
     """
+    spark = examples.sparkSession
     counts = examples.groupBy("traits", "label").agg(F.expr("count(*) AS weight"))
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS weight")
-    store = TableStore(scratch_folder(examples.sparkSession, "training"))
+    prior = spark.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS weight")
+    store = TableStore(scratch_folder(spark, "training"))
     training = store.publish(
         "counts",
         counts.unionByName(prior, allowMissingColumns=True),
-        metrics=[F.expr("sum(weight) AS examples")],
+        metrics=[F.expr("count(*) AS rows"), F.expr("sum(weight) AS examples")],
     )
+    size = store.notes("counts")
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=PRIOR_STRENGTH / store.notes("counts")["examples"],
+        regParam=PRIOR_STRENGTH / size["examples"],
         standardization=False,
-        maxIter=50,
-        tol=1e-4,
+        maxIter=SOLVER_ITERATIONS,
     )
-    return regression.fit(_with_features(training))
+    return regression.fit(_with_features(training.coalesce(math.ceil(size["rows"] / ROWS_PER_TASK))))
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
@@ -75,9 +81,8 @@ def backtest(
 
     Scoring uses the stored copy, so the result shows how that very file would do in service.
     """
-    is_past = F.col("example_at") < F.lit(split)
-    fit(examples.where(is_past)).save(model_folder.path)
-    held_out = examples.where(~is_past)
     if end is not None:
-        held_out = held_out.where(F.col("example_at") < F.lit(end))
-    return score(LogisticRegressionModel.load(model_folder.path), held_out)
+        examples = examples.where(F.col("example_at") < F.lit(end))
+    examples, is_past = materialize(examples, "examples"), F.col("example_at") < F.lit(split)
+    fit(examples.where(is_past)).save(model_folder.path)
+    return score(LogisticRegressionModel.load(model_folder.path), examples.where(~is_past))

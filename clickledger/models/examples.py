@@ -14,32 +14,33 @@ from clickledger.operators.keyed import least_per_key, reduce_per_key
 OUTCOME_PERIOD = timedelta(days=14)
 
 _PERIOD_MICROS = OUTCOME_PERIOD // timedelta(microseconds=1)
+_USER_TRAITS = {name: name for name in ("mail_domain", "country", "gave_name", "clicked")}
 
 
-def _delay_micros(later: str) -> str:
-    return f"unix_micros({later}) - unix_micros(example_at)"
-
-
-def _user_traits() -> dict[str, Column | str]:
-    return {
-        "mail_domain": F.substring_index(F.lower(stripped("email")), "@", -1),
-        "country": F.upper(stripped("country")),
-        "gave_name": F.coalesce(stripped("first_name"), stripped("last_name")).isNotNull(),
-        "clicked": "concat(if(gclid != '', 'google', ''), if(msclkid != '', 'microsoft', ''))",
-    }
+def _with_user_traits(examples: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the `_USER_TRAITS` columns, derived before the join so that no personal data is shuffled."""
+    described = users.select(
+        "user_id",
+        F.substring_index(F.lower(stripped("email")), "@", -1).alias("mail_domain"),
+        F.upper(stripped("country")).alias("country"),
+        F.coalesce(stripped("first_name"), stripped("last_name")).isNotNull().alias("gave_name"),
+        F.expr("concat(if(gclid != '', 'g', ''), if(msclkid != '', 'm', '')) AS clicked"),
+    )
+    return examples.join(described, "user_id", "left")
 
 
 def _labelled(starts: DataFrame, outcomes: DataFrame, least_delay_micros: int) -> DataFrame:
     """Label each user's start by whether an `outcome_at` of theirs follows within the period."""
-    followed = (
-        outcomes.join(starts.select("user_id", "example_at"), "user_id")
-        .where(f"{_delay_micros('outcome_at')} BETWEEN {least_delay_micros} AND {_PERIOD_MICROS}")
-        .selectExpr("user_id", "1 AS label")
+    starts = materialize(starts, "starts")
+    delay = "unix_micros(outcome_at) - unix_micros(example_at)"
+    followed = reduce_per_key(
+        outcomes.join(starts, "user_id").where(
+            f"{delay} BETWEEN {least_delay_micros} AND {_PERIOD_MICROS}"
+        ),
+        ["user_id"],
+        "max(1) AS label",
     )
-    rows = starts.selectExpr("user_id", "struct(* EXCEPT (user_id)) AS start", "0 AS label")
-    merged = rows.unionByName(followed, allowMissingColumns=True)
-    labelled = reduce_per_key(merged, ["user_id"], "max(start) AS start", "max(label) AS label")
-    return labelled.select("user_id", "start.*", "label")
+    return starts.join(followed, "user_id", "left").fillna({"label": 0})
 
 
 def delivery_examples(ledger: DataFrame, cap: int) -> DataFrame:
@@ -58,7 +59,11 @@ def delivery_examples(ledger: DataFrame, cap: int) -> DataFrame:
     )
     is_clean = "click_id RLIKE '\\\\A[A-Za-z0-9_-]+\\\\z'"
     return deliveries.where("label IS NOT NULL").select(
-        "*",
+        "event_id",
+        "event_type",
+        "platform",
+        "example_at",
+        "label",
         traits(
             platform="platform",
             clean=is_clean,
@@ -77,14 +82,14 @@ def first_purchase_examples(events: DataFrame, payments: DataFrame, users: DataF
         ["example_at", "event_id", "event_type", "conversion_value"],
     )
     refunds = refund_payments(payments).selectExpr("user_id", "payment_at AS outcome_at")
-    examples = _labelled(firsts, refunds, least_delay_micros=1).join(users, "user_id", "left")
+    examples = _with_user_traits(_labelled(firsts, refunds, least_delay_micros=1), users)
     price_band = "least(floor(log2(conversion_value + 1)), 8)"
     return examples.select(
         "user_id",
         "event_id",
         "example_at",
         "label",
-        traits(product="event_type", price_band=price_band, **_user_traits()),
+        traits(product="event_type", price_band=price_band, **_USER_TRAITS),
     )
 
 
@@ -95,5 +100,5 @@ def trial_examples(events: DataFrame, users: DataFrame) -> DataFrame:
     subscriptions = events.where("family = 'subscription'").selectExpr(
         "user_id", "conversion_time AS outcome_at"
     )
-    examples = _labelled(firsts, subscriptions, least_delay_micros=0).join(users, "user_id", "left")
-    return examples.select("user_id", "example_at", "label", traits(**_user_traits()))
+    examples = _with_user_traits(_labelled(firsts, subscriptions, least_delay_micros=0), users)
+    return examples.select("user_id", "example_at", "label", traits(**_USER_TRAITS))

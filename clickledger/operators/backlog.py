@@ -1,11 +1,13 @@
 """What is due, put together from the warehouse and the history of past attempts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from clickledger.operators import clicks, eligibility, events, identifiers, payloads, refunds
 from clickledger.operators.history import History
+from clickledger.operators.keyed import prefilter
 from clickledger.options import SyncOptions
 from clickledger.sources.warehouse import Warehouse
 from clickledger.vocabulary import CONVERSION, RETRACTION
@@ -45,13 +47,19 @@ class Backlog:
             self.tables.trials, self.tables.payments, self.options.renewals, self.options.window_start
         )
 
-    def recent_refunds(self) -> DataFrame:
-        """The refunds inside the lookback."""
-        return events.refund_events(self.tables.payments, self.options.window_start)
-
     def users(self, personal: bool = False) -> DataFrame:
-        """Each user's click IDs and, if asked for, personal columns."""
-        return clicks.resolve_users(self.tables.user_profiles, self.tables.attribution, personal)
+        """The users with some click ID and, if asked for, their personal columns."""
+        return clicks.clicked_users(self.tables.user_profiles, self.tables.attribution, personal)
+
+    def narrowed_to(self, offered: DataFrame) -> Self:
+        """The backlog of a few stored events, for which most users and attempts are not shuffled."""
+        past = self.past()
+        tables = self.tables.replace(
+            user_profiles=prefilter(self.tables.user_profiles, offered, "user_id"),
+            attribution=prefilter(self.tables.attribution, offered, "user_id"),
+        )
+        history = replace(past, states=lambda: prefilter(past.states(), offered, "event_id"))
+        return replace(self, tables=tables, history=history, offered=offered)
 
     def judged_events(self, personal: bool = False) -> DataFrame:
         """The recent events with their user's columns and their record on each platform."""
@@ -64,9 +72,15 @@ class Backlog:
         return eligibility.due_conversions(self.judged_events(personal), self.options)
 
     def judged_refunds(self) -> DataFrame:
-        """The recent refunds with their originals and their own record on each platform."""
-        matched = refunds.match_originals(self.recent_refunds(), self.past().originals())
-        return refunds.judge_refunds(matched, self.past().states())
+        """The recent refunds with their originals and their own record on each platform.
+
+        Refunds are rare, so the history is thinned out before it is aggregated.
+        """
+        candidates = events.refund_candidates(self.tables.payments)
+        recent, past = events.not_before(candidates, self.options.window_start), self.past()
+        originals = prefilter(past.originals(), recent, "user_id")
+        matched = refunds.match_originals(events.distinct_events(recent), originals)
+        return refunds.judge_refunds(matched, prefilter(past.states(), recent, "event_id"))
 
     def retractions(self) -> DataFrame:
         """The refund and platform pairs that are due, each with its original."""
@@ -76,7 +90,8 @@ class Backlog:
         """All due conversions and retractions as items, without personal data."""
         conversions = payloads.conversion_items(self.conversions())
         retractions = payloads.retraction_items(self.retractions())
-        return conversions.select(*retractions.columns).union(retractions)
+        columns = [*payloads.ITEM_COLUMNS, "kind"]
+        return conversions.select(columns).union(retractions.select(columns))
 
     def hashed_conversion_items(self) -> DataFrame:
         """The due conversions as items, with the hashed personal data that their platform gets."""

@@ -10,6 +10,10 @@ from clickledger.vocabulary import CLICK_ID_NAMES
 IS_ROUTED = "click_id != ''"
 
 
+def _has_click_id(prefix: str = "") -> str:
+    return " OR ".join(f"{prefix}{click} IS NOT NULL" for click in CLICK_ID_NAMES.values())
+
+
 def user_records(profiles: DataFrame, attribution: DataFrame, personal: bool = False) -> DataFrame:
     """One row per user of either table, with the columns of both.
 
@@ -43,14 +47,26 @@ def resolve_users(profiles: DataFrame, attribution: DataFrame, personal: bool =
     return users.selectExpr("user_id", *resolved, *(PERSONAL_COLUMNS if personal else ()))
 
 
+def clicked_users(profiles: DataFrame, attribution: DataFrame, personal: bool = False) -> DataFrame:
+    """The rows of `resolve_users` that have some click ID: all that attribution needs.
+
+    A row without IDs ranks below all of its user's other rows and supplies no ID, so it is
+    dropped before the shuffle, unless its personal columns are wanted.
+    """
+    if not personal:
+        profiles = profiles.where(_has_click_id("conversion_"))
+    touches = attribution.where(_has_click_id("first_touch_"))
+    return attributable(resolve_users(profiles, touches, personal))
+
+
 def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Add the user's columns to each event. Events of null or unknown users stay, with nulls."""
     return events.join(users, "user_id", "left")
 
 
-def attributable(events: DataFrame) -> DataFrame:
-    """The events that have some click ID, even an empty one."""
-    return events.where(" OR ".join(f"{click} IS NOT NULL" for click in CLICK_ID_NAMES.values()))
+def attributable(rows: DataFrame) -> DataFrame:
+    """The users or events that have some click ID, even an empty one."""
+    return rows.where(_has_click_id())
 
 
 def per_platform(rows: DataFrame, **columns: str) -> DataFrame:

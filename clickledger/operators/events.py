@@ -108,7 +108,7 @@ def refund_payments(payments: DataFrame) -> DataFrame:
     return payments.where("amount < 0 AND payment_type IN ('refund', 'order_refund')")
 
 
-def refund_events(payments: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Each refund once, shaped like a conversion event. Its value stays negative."""
+def refund_candidates(payments: DataFrame) -> DataFrame:
+    """Every usable refund, shaped like a conversion but with a negative value. Ids may repeat."""
     refunds = _payment_events(refund_payments(payments), "'refund'")
-    return distinct_events(refunds.selectExpr("*", "'refund' AS family"), since)
+    return refunds.selectExpr("*", "'refund' AS family")

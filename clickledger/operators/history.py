@@ -30,6 +30,14 @@ def attempt_states(ledger: DataFrame) -> DataFrame:
     )
 
 
+def deciding_states(ledger: DataFrame) -> DataFrame:
+    """The `attempt_states` that can close a delivery. Failures of unknown event types cannot."""
+    known_types = ", ".join(map(repr, (*CONVERSION_TYPES, REFUND)))
+    return attempt_states(
+        ledger.where(f"{IS_SUCCESS} OR (status = 'failed' AND event_type IN ({known_types}))")
+    )
+
+
 def combine_states(states: DataFrame) -> DataFrame:
     """One state per delivery. Combining in any order or in any parts gives the same result."""
     return states.groupBy(*DELIVERY_KEY).agg(
@@ -74,10 +82,5 @@ class History:
 
     @classmethod
     def of(cls, ledger: DataFrame) -> Self:
-        """The history in a ledger. Failures of unknown event types count against nothing."""
-        known_types = ", ".join(map(repr, (*CONVERSION_TYPES, REFUND)))
-        deciding = f"{IS_SUCCESS} OR (status = 'failed' AND event_type IN ({known_types}))"
-        return cls(
-            states=lambda: attempt_states(ledger.where(deciding)),
-            originals=lambda: possible_originals(ledger),
-        )
+        """The history, straight from a ledger's rows."""
+        return cls(lambda: deciding_states(ledger), lambda: possible_originals(ledger))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.hashing import normalized_email
 from clickledger.operators.components import connected_components
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.sources.store import materialize
 from clickledger.vocabulary import CLICK_ID_NAMES
 
 # Shorter click IDs are placeholders such as "undefined", and link nobody.
@@ -45,13 +46,15 @@ def identity_clusters(
 
     The holders of a token are each linked to its least holder, not to one another, so a token
     that a third of all users share adds only that many edges. Tokens with one holder, which
-    are most, never enter the graph.
+    are most, never enter the graph. The others are stored, so that Spark knows their true size
+    when it chooses how to join them.
     """
     tokens = identity_tokens(profiles, attribution, dotless_domains)
     shared = reduce_per_key(
         tokens, ["token"], "min(user_id) AS first_holder", "max(user_id) AS last_holder"
     ).where("first_holder != last_holder")
-    links = tokens.join(shared, "token").where("user_id != first_holder")
+    hubs = materialize(shared.drop("last_holder"), "shared-tokens")
+    links = tokens.join(hubs, "token").where("user_id != first_holder")
     members = connected_components(links.select("user_id", "first_holder").distinct())
 
     members = members.toDF("user_id", "cluster_id")

@@ -1,10 +1,13 @@
-"""Reducing a table to one row per key, safely when one key holds much of the table."""
+"""Building blocks for work by key that stay efficient when one key holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most 2^18 words of 64 bits, whatever it holds: a few megabytes.
+FILTER_WORD_BITS = 18
+
 
 def reduce_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column | str) -> DataFrame:
     """One row per key with the given aggregates, ready to be the lookup side of a skewed join.
@@ -33,3 +36,19 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str])
     """The counterpart of `greatest_per_key` that keeps each key's least row."""
     least = f"min(struct({', '.join(ranking)})) AS least"
     return reduce_per_key(rows, keys, least).select(*keys, "least.*")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without shuffling them, most `rows` whose `key` is not in `wanted`, and no others.
+
+    This spares a large table a shuffle that only a few of its keys are needed from. The wanted
+    keys are broadcast as a Bloom filter of bounded size, with two bits of one word per key.
+    Beyond some ten million keys it fills up and lets every row pass, so an exact join must follow.
+    """
+    word = f"shiftrightunsigned(hash({key}), {32 - FILTER_WORD_BITS})"
+    bits = f"(shiftleft(1L, hash({key}) & 63) | shiftleft(1L, shiftright(hash({key}), 6) & 63))"
+    bloom = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(
+        F.expr(f"bit_or({bits}) AS filter_bits")
+    )
+    may_be_wanted = F.expr(f"{word} = filter_word AND {bits} & ~filter_bits = 0")
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")

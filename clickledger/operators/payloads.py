@@ -1,7 +1,7 @@
 """The message that each platform expects for a conversion or a retraction.
 
 An *item* is one message to one platform. It carries the `ITEM_COLUMNS`, which later become its
-ledger row, and its `kind`.
+ledger row, its `kind`, and its `failures` so far.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,7 @@ def retraction_items(retractions: DataFrame) -> DataFrame:
     named = on_known_platforms(retractions).withColumnRenamed(
         "original_conversion_action", "conversion_action"
     )
-    return named.selectExpr(*ITEM_COLUMNS, f"'{RETRACTION}' AS kind")
+    return named.selectExpr("*", f"'{RETRACTION}' AS kind")
 
 
 def with_action_resources(items: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -123,4 +123,4 @@ def with_payloads(items: DataFrame, kind: str, catalog: DataFrame, options: Sync
         F.expr("NOT held_back"), F.to_json(google)
     )
     resolved = with_action_resources(items, catalog)
-    return resolved.select(*ITEM_COLUMNS, "kind", "held_back", payload.alias("payload"))
+    return resolved.select(*ITEM_COLUMNS, "kind", "failures", "held_back", payload.alias("payload"))

@@ -54,7 +54,7 @@ def judge_refunds(matched: DataFrame, states: DataFrame) -> DataFrame:
 
 def due_retractions(judged: DataFrame, cap: int) -> DataFrame:
     """The judged refunds that still have to be retracted."""
-    return judged.where(f"NOT {is_closed(cap)}").select(*RETRACTION_COLUMNS)
+    return judged.where(f"NOT {is_closed(cap)}")
 
 
 def on_known_platforms(retractions: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The settings of a sync, checked when they are made."""
 
+import json
 import re
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from datetime import UTC, datetime, timedelta
+from typing import Self
 
 from clickledger.vocabulary import CONVERSION_TYPES, GOOGLE, MICROSOFT, PLATFORMS
 
@@ -50,6 +52,10 @@ class SyncOptions:
         if not isinstance(self.run_time, datetime) or self.run_time.utcoffset() is None:
             raise ValueError(f"run_time must be a datetime with a time zone: {self.run_time!r}")
         object.__setattr__(self, "run_time", self.run_time.astimezone(UTC))
+        object.__setattr__(self, "dotless_domains", tuple(self.dotless_domains))
+        for switch in (option.name for option in fields(self) if option.type is bool):
+            if not isinstance(getattr(self, switch), bool):
+                raise ValueError(f"{switch} must be True or False: {getattr(self, switch)!r}")
         for name in ("lookback_days", "max_retries"):
             value = getattr(self, name)
             if type(value) is not int or value < 0:
@@ -62,6 +68,16 @@ class SyncOptions:
             if platform not in PLATFORMS or not set(names) <= set(CONVERSION_TYPES):
                 raise ValueError(f"action_names has an unknown key: {platform}, {sorted(names)}")
 
+    def to_json(self) -> str:
+        """The options as text, in the form that a run stores them."""
+        return json.dumps(asdict(self), default=datetime.isoformat, indent=2, sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The options that `to_json` wrote."""
+        values = json.loads(text)
+        return cls(**values | {"run_time": datetime.fromisoformat(values["run_time"])})
+
     @property
     def window_start(self) -> datetime:
         """The earliest event time that the run still offers. There is no upper bound."""

@@ -9,6 +9,7 @@ from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables
 from clickledger.reports import audits
 from clickledger.reports.backlog import still_open
+from clickledger.sources.store import materialize
 
 
 def missed_conversions(
@@ -35,7 +36,8 @@ def refund_originals_as_of(
 ) -> DataFrame:
     """Each due refund's matched original beside the last paid conversion up to the refund's time."""
     backlog = open_backlog(spark, tables, options)
-    return audits.prior_purchases(backlog.retractions(), backlog.tables.ledger, options.window_start)
+    retractions = materialize(backlog.retractions(), "retractions")
+    return audits.prior_purchases(retractions, backlog.tables.ledger, options.window_start)
 
 
 def revenue_reconciliation(

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import events
 from clickledger.operators.backlog import Backlog
+from clickledger.operators.clicks import resolve_users
 from clickledger.operators.eligibility import DELIVERY_COLUMNS, open_on_any_platform
 from clickledger.operators.history import latest_originals, possible_originals
+from clickledger.operators.refunds import RETRACTION_COLUMNS
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables
 from clickledger.sources.schemas import PERSONAL_COLUMNS
@@ -34,7 +36,8 @@ def conversion_events(
 
 def resolve_click_ids(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each user's click ID per platform: the conversion click, else the first touch."""
-    return open_backlog(spark, tables, SNAPSHOT).users()
+    warehouse = open_tables(spark, tables)
+    return resolve_users(warehouse.user_profiles, warehouse.attribution)
 
 
 def latest_sent_conversion(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -83,7 +86,7 @@ def unsent_refunds(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The refunds still to be retracted, each with its user's latest sent conversion per platform."""
-    return open_backlog(spark, tables, options).retractions()
+    return open_backlog(spark, tables, options).retractions().select(*RETRACTION_COLUMNS)
 
 
 def pending_deliveries(

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.models import examples
 from clickledger.models.classifier import backtest
+from clickledger.operators.clicks import resolve_users
 from clickledger.operators.events import distinct_events, purchase_candidates
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables
 from clickledger.sources.folders import scratch_folder
+from clickledger.sources.warehouse import Warehouse
 
 # The user models are judged on this much of the latest time whose outcomes are all known.
 HELD_OUT = timedelta(days=33)
 
 
+def _users(warehouse: Warehouse) -> DataFrame:
+    return resolve_users(warehouse.user_profiles, warehouse.attribution, personal=True)
+
+
 def _backtest_on_known_outcomes(labelled: DataFrame, options: SyncOptions) -> DataFrame:
     end = options.run_time - examples.OUTCOME_PERIOD
     return backtest(labelled, scratch_folder(labelled.sparkSession, "model"), end - HELD_OUT, end)
@@ -33,10 +39,9 @@ def refund_risk_model(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The chance that a user's first purchase is refunded within two weeks."""
-    backlog = open_backlog(spark, tables, options)
-    payments = backlog.tables.payments
-    purchases = distinct_events(purchase_candidates(payments, options.renewals))
-    labelled = examples.first_purchase_examples(purchases, payments, backlog.users(personal=True))
+    warehouse = open_tables(spark, tables)
+    purchases = distinct_events(purchase_candidates(warehouse.payments, options.renewals))
+    labelled = examples.first_purchase_examples(purchases, warehouse.payments, _users(warehouse))
     scored = _backtest_on_known_outcomes(labelled, options)
     return scored.select("user_id", "event_id", "label", "score")
 
@@ -46,6 +51,6 @@ def trial_conversion_model(
 ) -> DataFrame:
     """The chance that a user's first trial becomes a subscription within two weeks."""
     backlog = open_backlog(spark, tables, options)
-    labelled = examples.trial_examples(backlog.all_events(), backlog.users(personal=True))
+    labelled = examples.trial_examples(backlog.all_events(), _users(backlog.tables))
     scored = _backtest_on_known_outcomes(labelled, options)
     return scored.selectExpr("user_id", "example_at AS trial_started_at", "label", "score")

@@ -18,7 +18,7 @@ from clickledger.operators import clicks, eligibility, events, identifiers, outc
 from clickledger.operators.backlog import Backlog
 from clickledger.operators.events import EVENT_COLUMNS
 from clickledger.operators.history import History
-from clickledger.operators.payloads import retraction_items
+from clickledger.operators.payloads import ITEM_COLUMNS, retraction_items
 from clickledger.operators.replies import decode_replies
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables, rehearsal
@@ -174,15 +174,15 @@ def normalize_addresses(
 
 def refund_events(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every refund, once, with its negative amount."""
-    return events.refund_events(open_tables(spark, tables).payments)
+    return events.distinct_events(events.refund_candidates(open_tables(spark, tables).payments))
 
 
 def match_refund_originals(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """Each recent refund with its user's latest sent conversion on every platform."""
-    backlog = open_backlog(spark, tables, options)
-    return refunds.match_originals(backlog.recent_refunds(), backlog.past().originals())
+    judged = open_backlog(spark, tables, options).judged_refunds()
+    return judged.select(*refunds.RETRACTION_COLUMNS)
 
 
 def exclude_retracted(
@@ -206,7 +206,8 @@ def refund_routing(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The due retractions as items, each for the platform and action that got its original."""
-    return retraction_items(open_backlog(spark, tables, options).retractions())
+    items = retraction_items(open_backlog(spark, tables, options).retractions())
+    return items.select(*ITEM_COLUMNS, "kind")
 
 
 def _delivered(spark: SparkSession, tables: Tables, options: SyncOptions, stage: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.families import event_family, of_own_family
+from clickledger.functions.families import is_of_family, of_own_family
 from clickledger.functions.utc import utc_date
 from clickledger.operators.asof import with_latest_before
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
 from clickledger.operators.history import IS_SENT_CONVERSION, IS_SUCCESS
-from clickledger.operators.keyed import greatest_per_key, reduce_per_key
+from clickledger.operators.keyed import greatest_per_key, prefilter, reduce_per_key
 from clickledger.reports.grid import totals
 from clickledger.vocabulary import CLICK_ID_NAMES, FAMILIES
 
@@ -47,10 +47,9 @@ def duplicate_sends(ledger: DataFrame) -> DataFrame:
 def retraction_audit(ledger: DataFrame) -> DataFrame:
     """Every delivered retraction, flagged if its original is missing, later, a trial or shared."""
     original = ["platform", "original_event_id"]
+    delivered = ledger.where(_IS_DELIVERED_RETRACTION)
     retractions = greatest_per_key(
-        ledger.where(_IS_DELIVERED_RETRACTION),
-        ["event_id", "platform"],
-        ["conversion_time", "original_event_id"],
+        delivered, ["event_id", "platform"], ["conversion_time", "original_event_id"]
     )
     sends = ledger.where(IS_SENT_CONVERSION).selectExpr(
         "platform",
@@ -58,6 +57,7 @@ def retraction_audit(ledger: DataFrame) -> DataFrame:
         "conversion_time",
         "event_type = 'trial_start' AS is_trial",
     )
+    sends = prefilter(sends, delivered, "original_event_id")
     withdrawals = retractions.selectExpr(*original, "true AS withdraws")
     originals = reduce_per_key(
         sends.unionByName(withdrawals, allowMissingColumns=True),
@@ -80,14 +80,14 @@ def prior_purchases(retractions: DataFrame, ledger: DataFrame, since: datetime)
     """Each due retraction beside the last paid conversion that was sent up to its refund's time.
 
     That purchase is the likelier one to have been refunded. `since` is the start of the
-    lookback in which the refunds lie.
+    lookback in which the refunds lie. `retractions` is read more than once, so store it first.
     """
-    purchases = ledger.where(
-        f"{IS_SENT_CONVERSION} AND conversion_value > 0 AND user_id IS NOT NULL"
-    ).select("user_id", "platform", "conversion_time", "event_id")
+    keys = ["user_id", "platform"]
+    paid = ledger.where(f"{IS_SENT_CONVERSION} AND conversion_value > 0 AND user_id IS NOT NULL")
+    purchases = prefilter(paid, retractions, "user_id").select(*keys, "conversion_time", "event_id")
     shown = ["event_id", "platform", "user_id", "original_event_id"]
     probes = retractions.select(*shown, "conversion_time")
-    matched = with_latest_before(probes, purchases, ["user_id", "platform"], "conversion_time", since)
+    matched = with_latest_before(probes, purchases, keys, "conversion_time", since)
     return matched.selectExpr(
         *shown,
         "latest.event_id AS prior_event_id",
@@ -157,10 +157,10 @@ def net_reported_value(ledger: DataFrame) -> DataFrame:
 def id_collisions(events: DataFrame, users: DataFrame, ledger: DataFrame) -> DataFrame:
     """The routed pairs that count as sent only because an event of another family has their id."""
     sent = reduce_per_key(
-        ledger.where("status = 'sent'").select("*", event_family()),
+        ledger.where("status = 'sent'"),
         ["event_id", "platform"],
         "min(event_type) AS blocked_by",
-        *(f"bool_or(family = '{family}') AS sent_as_{family}" for family in FAMILIES),
+        *(f"bool_or({is_of_family(family)}) AS sent_as_{family}" for family in FAMILIES),
     )
     blocked = events.join(sent, "event_id").where(~of_own_family("sent_as"))
     cases = " ".join(f"WHEN '{platform}' THEN {click}" for platform, click in CLICK_ID_NAMES.items())

@@ -78,6 +78,10 @@ class Ledger:
         """The names of all appends, oldest first."""
         return [name for name in self._commits.latest() if name != _REWRITE]
 
+    def version(self) -> int:
+        """The number of appends so far."""
+        return len(self.append_names())
+
     def append(self, rows: DataFrame, name: str, *, replace: bool = False) -> int:
         """Append `rows` unless an append called `name` exists, and return the rows written.
 

@@ -31,6 +31,10 @@ class TableStore:
         """The stored tables, in the order in which they were first written."""
         return list(self._commits.latest())
 
+    def last_written(self) -> str | None:
+        """The table that was written most recently."""
+        return next((commit.name for commit in reversed(self._commits.all())), None)
+
     def write(
         self,
         name: str,

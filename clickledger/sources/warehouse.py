@@ -53,6 +53,8 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     Raises:
         SchemaError: Naming every column that is missing or does not fit.
     """
+    if table.schema == SCHEMAS[name]:
+        return table
     stored = {field.name.lower(): field.dataType for field in table.schema}
     problems = []
     for field in SCHEMAS[name]:

@@ -1,6 +1,9 @@
 """The sync as a stream: conversions go out as trials and payments arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickledger.jobs.run import SyncRun, SyncSetup
 from clickledger.jobs.sync import REFUNDS, run_stage
@@ -44,17 +47,18 @@ class IncrementalSync(StreamJob):
             events = first_arrivals(increment)
             if earlier := self._events.names():
                 events = events.join(self._events.read(*earlier), list(EVENT_KEY), "left_anti")
-            self._events.write(name, events)
-        self.run.deliver(name, lambda: self._due(self._events.read(name)))
+            self._events.write(name, events, metrics=[F.expr("count(*) AS events")])
+        if self._events.notes(name)["events"]:
+            backlog = self._backlog_at_start().narrowed_to(self._events.read(name))
+            self.run.deliver(name, backlog.conversion_payloads)
 
-    def _due(self, events: DataFrame) -> DataFrame:
-        run = self.run
-        at_start = run.setup.ledger.read(without=[run.append_name(stage) for stage in run.stages()])
-        backlog = Backlog(run.setup.tables, run.options, History.of(at_start), events)
-        return backlog.conversion_payloads()
+    def _backlog_at_start(self) -> Backlog:
+        ledger = self.run.setup.ledger.read(without=self.run.appends())
+        return Backlog(self.run.setup.tables, self.run.options, History.of(ledger))
 
     def _not_attempted(self) -> DataFrame:
-        due = self._due(self._events.read(*self._events.names()))
+        arrived = self._events.read(*self._events.names())
+        due = replace(self._backlog_at_start(), offered=arrived).conversion_payloads()
         return due.join(self.run.attempts(), ["event_id", "event_type", "platform"], "left_anti")
 
     def finish(self) -> SyncRun:

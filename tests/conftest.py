@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from clickledger import Folder, build_session
+from tests.messy import messy_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,15 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sample", "messy", "empty"])
+def tables(request, data_dir, tmp_path_factory) -> Path:
+    """A folder with all input tables: the sample warehouse, a made-up messy one, an empty one."""
+    if request.param == "sample":
+        return data_dir / "sf0.01"
+    content = messy_tables(seed=2) if request.param == "messy" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), content)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     """An empty folder."""

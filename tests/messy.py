@@ -5,26 +5,29 @@ The damaged JSON and the odd personal data are invented for the tests.
 """
 
 import json
-import random
+from collections.abc import Collection
 from datetime import timedelta
+from random import Random
 
-from clickledger.sources.schemas import REQUIRED_LEDGER_COLUMNS
+from clickledger.sources.schemas import PERSONAL_COLUMNS, REQUIRED_LEDGER_COLUMNS
 from clickledger.vocabulary import CONVERSION_TYPES, GOOGLE, MICROSOFT
 from tests.support import CATALOG, MICROSECOND, NOW, ago
 
 USERS = [f"u{n}" for n in range(30)] + ["", "U1", "u1 ", "￿", "😀"] + ["house"] * 12
 IDS = [f"e{n}" for n in range(160)] + ["", "E1", "e1 ", "￿", "😀", 'a"b\\c\n']
-TIMES = [ago(days, second) for days in (130, 90, 50, 31, 30, 16, 7, 3, 2, 1, -2) for second in (0, 7)]
-TIMES += [ago(days, 0) - MICROSECOND for days in (90, 30, 7, 1, 0)]
+TIMES = [
+    *(ago(days, second) for days in (130, 90, 50, 31, 30, 16, 7, 3, 2, 1, -2) for second in (0, 7)),
+    *(ago(days, 0) - MICROSECOND for days in (90, 30, 7, 1, 0)),
+]
 LOG_TIMES = [
     ago(days, 0) + offset
     for days in (100, 32, 31, 30, 12, 11, 3, 2, 1, 0, -1)
     for offset in (timedelta(0), timedelta(minutes=30), timedelta(minutes=60) + MICROSECOND)
 ]
-CLICKS = ["", " ", "undefined", "x" * 19, None, None, *(f"{n}:click".ljust(20, "é") for n in range(50))]
+CLICKS = ["", " ", "undefined", "x" * 19, None, None, *(f"{n}:".ljust(20, "é") for n in range(50))]
 EMAILS = [
     *(f"user{n}@example.org" for n in range(20)),
-    *(" A.b+x@DotMail.example　", "ab@dotmail.example", "a.b@c@gmail.com", "+x@gmail.com"),
+    *(" A.b+x@DotMail.example　", "ab@dotmail.example", "a.b@c@dotmail.example"),
     *("", " ", "nobody", "user@", "@example.org", "İ@example.org", "a b@example.org\x1c"),
 ]
 TEXTS = ["", "\t", "JOSÉ", " Mary Ann\xa0", "ΟΔΟΣ", "straße", 'O"Neil\\', "名前", None]
@@ -32,10 +35,26 @@ TYPES = [*CONVERSION_TYPES * 3, *["refund"] * 6, "upgrade", "subscription", "Ref
 PLATFORMS = [GOOGLE] * 6 + [MICROSOFT] * 5 + ["other:ads"]
 ACTIONS = [row["action_name"] for row in CATALOG] + ["Former name", "trial start dwh", "UET Goal"]
 AMOUNTS = [9.5, 9.5, 20.0, 0.1, 1e15, 0.0, -3.0]
-DAMAGED_BODIES = [None, "", " \n", "<html>é😀" * 40, '{"error": {', "{} x", "{},{}", "[{}]", "null", "7", "{'a': 1}"]
-
+DAMAGED_BODIES = [
+    *(None, "", " \n", "<html>é😀" * 40, "null", "7"),
+    *('{"error": {', "{} x", "{},{}", "[{}]", "{'a': 1}"),
+]
+DELIVERY = {
+    "event_id": IDS,
+    "event_type": TYPES,
+    "platform": PLATFORMS,
+    "user_id": USERS,
+    "click_id": CLICKS,
+    "conversion_time": TIMES,
+    "conversion_value": AMOUNTS,
+    "conversion_action": ACTIONS,
+    "original_event_id": IDS[:40],
+}
+
+
+def _table(rng: Random, size: int, pools: dict, required: Collection[str] = ()) -> list[dict]:
+    """Random rows with some nulls, followed by exact copies of a few of them."""
 
-def _table(rng: random.Random, size: int, required: tuple[str, ...], **pools: list) -> list[dict]:
     def value(name: str) -> object:
         return rng.choice(pools[name]) if name in required or rng.random() > 0.06 else None
 
@@ -43,109 +62,116 @@ def _table(rng: random.Random, size: int, required: tuple[str, ...], **pools: li
     return table + rng.choices(table[: size // 10], k=size // 4)
 
 
-def _some(rng: random.Random, **fields: object) -> dict:
+def _trials(rng: Random) -> list[dict]:
+    pools = {"event_id": IDS, "user_id": USERS, "trial_started_at": TIMES, "loaded_at": LOG_TIMES}
+    return _table(rng, 120, pools, ["loaded_at"])
+
+
+def _payments(rng: Random, types: list[str], sources: list[str], amounts: list) -> list[dict]:
+    pools = {
+        "payment_id": IDS,
+        "user_id": [*USERS, "stranger"],
+        "payment_at": TIMES,
+        "amount": amounts,
+        "payment_type": types,
+        "payment_source": sources,
+        "payment_status": ["completed"] * 8 + ["Completed", "pending"],
+        "billing_frequency": ["annual", "monthly", "Annual"],
+        "plan_code": ["10", "10", "010", "10 ", "pro"],
+        "loaded_at": LOG_TIMES,
+    }
+    return _table(rng, 200, pools, ["loaded_at"])
+
+
+def _profiles(rng: Random) -> list[dict]:
+    clicks = {"user_id": USERS, "conversion_gclid": CLICKS[:16], "conversion_msclkid": CLICKS[:12]}
+    return _table(rng, 60, clicks | dict.fromkeys(PERSONAL_COLUMNS, TEXTS) | {"email": EMAILS})
+
+
+def _attribution(rng: Random) -> list[dict]:
+    pools = {"user_id": USERS, "first_touch_gclid": CLICKS, "first_touch_msclkid": CLICKS[:9]}
+    return _table(rng, 40, pools)
+
+
+def _attempts(rng: Random, size: int, ids: list[str]) -> list[dict]:
+    pools = DELIVERY | {
+        "event_id": ids,
+        "status": ["failed"] * 7 + ["sent"] * 3 + ["retracted", "Sent", "queued"],
+        "error_message": ["", "no 12 and 345", "no 6 and 7\nmore", "No ٣", "\nlate"],
+        "sent_at": LOG_TIMES,
+        "created_at": [NOW],
+    }
+    return _table(rng, size, pools, REQUIRED_LEDGER_COLUMNS)
+
+
+def _items(rng: Random) -> list[dict]:
+    required = [*REQUIRED_LEDGER_COLUMNS, "requested_at"]
+    items = _table(rng, 400, DELIVERY | {"requested_at": LOG_TIMES}, required)
+    return [row | {"batch_id": n // 4, "idx": n % 5} for n, row in enumerate(items)]
+
+
+def _some(rng: Random, **fields: object) -> dict:
     """A JSON object in which any field may be absent or null."""
     kept = {name: value for name, value in fields.items() if rng.random() > 0.12}
     return {name: value if rng.random() > 0.08 else None for name, value in kept.items()}
 
 
-def _body(rng: random.Random, platform: str) -> str | None:
-    def index() -> int:
-        return rng.choice([0, 0, 1, 2, 3, 99, -1])
+def _index(rng: Random) -> int:
+    return rng.choice([0, 0, 1, 2, 3, 99, -1])
+
 
-    def path() -> list[dict]:
-        names = rng.choices(["conversions", "conversion_adjustments", "gclid"], k=rng.randrange(4))
-        return [_some(rng, field_name=name, index=index()) for name in names]
+def _google_error(rng: Random, message: str) -> dict:
+    names = rng.choices(["conversions", "conversion_adjustments", "gclid"], k=rng.randrange(4))
+    path = [_some(rng, field_name=name, index=_index(rng)) for name in names]
+    return _some(rng, message=message, location=_some(rng, field_path_elements=path))
 
+
+def _body(rng: Random, platform: str) -> str | None:
     if rng.random() < 0.3:
         return rng.choice(DAMAGED_BODIES)
-    messages = [f"bad {n} –\n😀" for n in range(rng.randrange(6))]
+    texts = [f"bad {n} –\n😀" for n in range(rng.randrange(6))]
     if platform == GOOGLE:
-        errors = [_some(rng, message=m, location=_some(rng, field_path_elements=path())) for m in messages]
-        body = _some(rng, errors=errors, extra=[1])
+        body = _some(rng, errors=[_google_error(rng, text) for text in texts], extra=[1])
     else:
-        details = [_some(rng, index=index(), propertyName="p", errorMessage=m) for m in messages]
+        details = [_some(rng, index=_index(rng), propertyName="p", errorMessage=t) for t in texts]
         body = _some(rng, eventsReceived=2, error=_some(rng, message="refused", details=details))
     return json.dumps(body, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
 
 
-def _payments(rng: random.Random) -> list[dict]:
-    shared = {
-        "payment_id": IDS,
-        "user_id": [*USERS, "stranger"],
-        "payment_at": TIMES,
-        "payment_status": ["completed"] * 8 + ["Completed", "pending"],
-        "billing_frequency": ["annual", "monthly", "Annual"],
-        "plan_code": ["10", "10", "010", "10 ", "pro"],
-        "loaded_at": LOG_TIMES,
+def _reply(rng: Random, batch_id: int) -> dict:
+    platform = rng.choice(PLATFORMS)
+    return {
+        "batch_id": batch_id,
+        "platform": platform,
+        "kind": rng.choice(["conversion", "retraction", "other"]),
+        "http_status": rng.choice([200] * 8 + [None, 202, 400, 400, 401, 401, 503]),
+        "body": _body(rng, platform),
+        "timed_out": rng.random() < 0.08,
+        "exception_text": rng.choice([None] * 20 + ["", "broke", "😀" * 2000, "😀" * 2001]),
+        "received_at": rng.choice(LOG_TIMES),
     }
-    sorts = [
-        (["order"], ["order"] * 5 + ["manual"], AMOUNTS),
-        (["initial_subscription", "renewal"], ["subscription"] * 5 + ["order"], AMOUNTS),
-        (["refund", "order_refund", "chargeback"], ["order", "manual"], [-9.5, -9.5, -1.0, 2.0]),
-    ]
-    return [
-        row
-        for types, sources, amounts in sorts
-        for row in _table(
-            rng, 200, ("loaded_at",), payment_type=types, payment_source=sources, amount=amounts, **shared
-        )
-    ]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every declared table."""
-    rng = random.Random(seed)
-    delivery = {
-        "event_id": IDS,
-        "event_type": TYPES,
-        "platform": PLATFORMS,
-        "user_id": USERS,
-        "click_id": CLICKS,
-        "conversion_time": TIMES,
-        "conversion_value": AMOUNTS,
-        "conversion_action": ACTIONS,
-        "original_event_id": IDS[:40],
-    }
-    items = _table(rng, 400, (*REQUIRED_LEDGER_COLUMNS, "requested_at"), requested_at=LOG_TIMES, **delivery)
-    replies = [
-        {
-            "batch_id": batch_id,
-            "platform": (platform := rng.choice(PLATFORMS)),
-            "kind": rng.choice(["conversion", "retraction", "other"]),
-            "http_status": rng.choice([200] * 8 + [None, 202, 400, 400, 401, 401, 503]),
-            "body": _body(rng, platform),
-            "timed_out": rng.random() < 0.08,
-            "exception_text": rng.choice([None] * 20 + ["", "broke", "😀" * 2000, "😀" * 2001]),
-            "received_at": rng.choice(LOG_TIMES),
-        }
-        for batch_id in range(15, 260)
-    ]
-    personal = dict.fromkeys(["first_name", "last_name", "city", "state", "country", "zip_code"], TEXTS)
+    rng = Random(seed)
+    subscription_types = ["initial_subscription", "renewal"]
+    refund_types = ["refund", "order_refund", "chargeback"]
     return {
-        "trials": _table(
-            rng, 120, ("loaded_at",), event_id=IDS, user_id=USERS, trial_started_at=TIMES, loaded_at=LOG_TIMES
-        ),
-        "payments": _payments(rng),
-        "user_profiles": _table(
-            rng, 60, (), user_id=USERS, conversion_gclid=CLICKS[:16], conversion_msclkid=CLICKS, email=EMAILS, **personal
-        ),
-        "attribution": _table(rng, 40, (), user_id=USERS, first_touch_gclid=CLICKS, first_touch_msclkid=CLICKS[:9]),
-        "ledger": _table(
-            rng,
-            600,
-            REQUIRED_LEDGER_COLUMNS,
-            status=["failed"] * 7 + ["sent"] * 3 + ["retracted", "Sent", "queued"],
-            error_message=["", "no 12 and 345", "no 6 and 7\nmore", "No ٣", "\nlate"],
-            sent_at=LOG_TIMES,
-            created_at=[NOW],
-            **delivery,
-        ),
+        "trials": _trials(rng),
+        "payments": [
+            *_payments(rng, ["order"], ["order"] * 5 + ["manual"], AMOUNTS),
+            *_payments(rng, subscription_types, ["subscription"] * 5 + ["order"], AMOUNTS),
+            *_payments(rng, refund_types, ["order", "manual"], [-9.5, -9.5, -1.0, 2.0]),
+        ],
+        "user_profiles": _profiles(rng),
+        "attribution": _attribution(rng),
+        "ledger": _attempts(rng, 600, IDS) + _attempts(rng, 200, IDS[:4]),
         "action_catalog": [
             *CATALOG[:-1],
             {"resource_name": "actions/0", "action_name": CATALOG[0]["action_name"]},
             {"resource_name": "actions/1", "action_name": CATALOG[-1]["action_name"] + " "},
         ],
-        "upload_items": [row | {"batch_id": n // 4, "idx": n % 5} for n, row in enumerate(items)],
-        "upload_responses": replies,
+        "upload_items": _items(rng),
+        "upload_responses": [_reply(rng, batch_id) for batch_id in range(15, 260)],
     }

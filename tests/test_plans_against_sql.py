@@ -7,8 +7,7 @@ import pytest
 
 from clickledger.plans import rehearsals, rehearsals_sql
 from clickledger.plans.catalog import PLANS
-from tests.messy import messy_tables
-from tests.support import assert_same_rows, duckdb_over, rows, write_tables
+from tests.support import assert_same_rows, duckdb_over, rows
 
 
 def statement(name: str) -> str | None:
@@ -18,14 +17,6 @@ def statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def tables(request, data_dir, tmp_path_factory):
-    if request.param == "sample":
-        return data_dir / "sf0.01"
-    content = messy_tables(seed=1) if request.param == "messy" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), content)
-
-
 @pytest.mark.parametrize("name", [name for name in PLANS if statement(name)])
 def test_plan_matches_its_sql(spark, tables, name):
     expected = duckdb_over(tables).sql(statement(name)).to_arrow_table()

@@ -3,14 +3,13 @@
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.delivery.live import LiveSender
+from clickledger.delivery.live import connect
 from clickledger.jobs.archive import archive_settled_failures
 from clickledger.jobs.run import SyncRun, SyncSetup
 from clickledger.jobs.sync import STAGES, run_sync
@@ -110,6 +109,10 @@ def _options(arguments: argparse.Namespace, defaults: SyncOptions) -> SyncOption
     return replace(defaults, action_names=names, **changes)
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if arguments.tables:
         return Warehouse.from_folder(spark, arguments.tables)
@@ -127,7 +130,7 @@ def _show(title: str, table: DataFrame) -> None:
 
 
 def _sync(arguments: argparse.Namespace) -> int:
-    spark = build_session()
+    spark = _session()
     tables = _warehouse(spark, arguments)
     setup = SyncSetup(
         tables,
@@ -147,9 +150,8 @@ def _sync(arguments: argparse.Namespace) -> int:
         _show("First in line:", planned.preview().orderBy("family", "platform", "preview_rank"))
         return 0
 
-    sender = LiveSender.from_environment(os.environ, options.google_customer_id)
-    tables = tables.replace(action_catalog=sender.google.action_catalog(spark))
-    setup = replace(setup, tables=tables, sender=sender)
+    sender, catalog = connect(spark, options.google_customer_id)
+    setup = replace(setup, tables=tables.replace(action_catalog=catalog), sender=sender)
     run = run_sync(setup, options, run_id=arguments.resume, stages=arguments.stages)
     _show(f"Run {run.run_id}:", run.summary())
     if (held_back := run.held_back()) is not None:
@@ -158,7 +160,7 @@ def _sync(arguments: argparse.Namespace) -> int:
 
 
 def _archive(arguments: argparse.Namespace) -> int:
-    spark = build_session()
+    spark = _session()
     ledger = _ledger(spark, _warehouse(spark, arguments), arguments)
     archive = Ledger(Folder(spark, arguments.archive))
     moved = archive_settled_failures(ledger, archive, arguments.before)
@@ -167,7 +169,7 @@ def _archive(arguments: argparse.Namespace) -> int:
 
 
 def _plan(arguments: argparse.Namespace) -> int:
-    spark, plan = build_session(), PLANS[arguments.name]
+    spark, plan = _session(), PLANS[arguments.name]
     tables = _warehouse(spark, arguments)
     if arguments.ledger:
         tables = tables.replace(ledger=_ledger(spark, tables, arguments).read())

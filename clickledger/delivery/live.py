@@ -1,6 +1,7 @@
 """Senders for the real platforms: the Google Ads REST API and Microsoft's Conversions API."""
 
 import json
+import os
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
@@ -17,7 +18,7 @@ from clickledger.vocabulary import CONVERSION, GOOGLE, RETRACTION
 
 # The platforms' public endpoints, and the OAuth scope of the Google Ads API.
 MICROSOFT_URL = "https://capi.uet.microsoft.com/v1/{tag_id}/events"
-GOOGLE_URL = "https://googleads.googleapis.com/{version}/customers/{customer_id}{method}"
+GOOGLE_URL = "https://googleads.googleapis.com/{version}/customers/{customer_id}"
 GOOGLE_METHODS = {CONVERSION: ":uploadClickConversions", RETRACTION: ":uploadConversionAdjustments"}
 GOOGLE_SCOPE = "https://www.googleapis.com/auth/adwords"
 
@@ -76,7 +77,7 @@ class GoogleSender:
     post: Post = https_post
 
     def _call(self, method: str, body: str) -> dict:
-        url = GOOGLE_URL.format(version=self.api_version, customer_id=self.customer_id, method=method)
+        url = GOOGLE_URL.format(version=self.api_version, customer_id=self.customer_id) + method
         headers = _bearer(self.access_token()) | {"developer-token": self.developer_token}
         if self.login_customer_id:
             headers["login-customer-id"] = self.login_customer_id
@@ -88,7 +89,7 @@ class GoogleSender:
     def __call__(self, request: Request) -> Reply:
         answer = self._call(GOOGLE_METHODS[request.kind], request.body)
         failures = answer.get("partialFailureError", {}).get("details", [])
-        errors = [_stored_error(error) for failure in failures for error in failure.get("errors", [])]
+        errors = [_stored_error(error) for part in failures for error in part.get("errors", [])]
         return Reply(json.dumps({"errors": errors}))
 
     def action_catalog(self, spark: SparkSession) -> DataFrame:
@@ -134,7 +135,7 @@ class ServiceAccountToken:
             from google.auth.transport.requests import Request as Transport
             from google.oauth2.service_account import Credentials
         except ImportError as error:
-            raise RuntimeError("signing in to Google needs: pip install clickledger[live]") from error
+            raise RuntimeError("signing in to Google needs google-auth and requests") from error
         if self._credentials is None:
             self._credentials = Credentials.from_service_account_info(
                 self._key, scopes=[GOOGLE_SCOPE], subject=self._subject
@@ -179,4 +180,15 @@ class LiveSender:
         )
 
 
+def connect(spark: SparkSession, google_customer_id: str) -> tuple[LiveSender, DataFrame]:
+    """A sender with this process's credentials, and the Google account's current actions.
+
+    Fetching the actions also proves the Google credentials before any item spends an attempt.
+    """
+    if not google_customer_id:
+        raise ValueError("reaching the platforms needs google_customer_id")
+    sender = LiveSender.from_environment(os.environ, google_customer_id)
+    return sender, sender.google.action_catalog(spark)
+
+
 ship_by_value(__name__)

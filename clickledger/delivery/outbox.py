@@ -22,7 +22,7 @@ _KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 class Outbox:
-    """Requests that are written before any is sent, and replies that are written before any is read.
+    """Requests that are stored before any is sent, and replies that are stored before any is read.
 
     Spark may compute a plan more than once. Sending is therefore a job of its own from stored
     requests to stored replies, and all that follows reads only those files. The folder holds

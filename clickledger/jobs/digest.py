@@ -43,7 +43,8 @@ def digested_history(ledger: Ledger, folder: Folder) -> History:
 
     The ledger stays the source of truth: an empty folder rebuilds the tables from it.
     """
-    states, originals = delivery_state_table(folder / "states"), originals_table(folder / "originals")
+    states = delivery_state_table(folder / "states")
+    originals = originals_table(folder / "originals")
     return History(
         states=lambda: _caught_up(states, ledger, deciding_states),
         originals=lambda: _caught_up(originals, ledger, possible_originals),

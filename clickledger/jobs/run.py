@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
 from typing import Self
@@ -101,12 +101,13 @@ class SyncRun:
         self._log_stranded_replies()
 
     def _log_stranded_replies(self) -> None:
-        """Log what other runs delivered before they stopped, so that this one does not repeat it."""
+        """Log what other runs delivered before they stopped, so that it is not sent again."""
         logged = set(self.setup.ledger.append_names())
         for run_id in sorted(set(self.setup.runs.names()) - {self.run_id}):
             stages = self.setup.runs / run_id / "stages"
             for stage in stages.names():
-                if _append_name(run_id, stage) not in logged and Outbox(stages / stage).has_replies():
+                is_logged = _append_name(run_id, stage) in logged
+                if not is_logged and Outbox(stages / stage).has_replies():
                     log.warning("Logging the replies that stage %s of run %s left", stage, run_id)
                     self.stored(self.setup, run_id)._log_attempts(stage)
 
@@ -137,7 +138,9 @@ class SyncRun:
         if self.append_name(stage) in ledger.append_names():
             return
         version = ledger.version()
-        is_current = outbox.is_filled() and outbox.ledger_version() == version
+        is_current = outbox.is_filled() and (
+            outbox.size() == 0 or outbox.ledger_version() == version
+        )
         if not (is_current or outbox.has_replies()):
             outbox.fill(due(), self.options.google_customer_id, ledger_version=version)
         if held := outbox.held_back_count():

@@ -86,7 +86,9 @@ def run_sync(
     return run
 
 
-def catch_up(setup: SyncSetup, options: SyncOptions, run_times: Iterable[datetime]) -> list[SyncRun]:
+def catch_up(
+    setup: SyncSetup, options: SyncOptions, run_times: Iterable[datetime]
+) -> list[SyncRun]:
     """Make up for missed runs in order. Each sees only the facts loaded before its own time."""
     if options.dry_run:
         raise ValueError("catching up cannot be a dry run: each run builds on the one before")

@@ -37,7 +37,9 @@ def _with_features(examples: DataFrame) -> DataFrame:
     names = examples.schema["traits"].dataType.fieldNames()
     flat = examples.selectExpr("*", *(f"traits.{name} AS trait_{name}" for name in names))
     hasher = FeatureHasher(
-        numFeatures=FEATURE_SLOTS, inputCols=[f"trait_{name}" for name in names], outputCol="features"
+        numFeatures=FEATURE_SLOTS,
+        inputCols=[f"trait_{name}" for name in names],
+        outputCol="features",
     )
     return hasher.transform(flat)
 
@@ -65,13 +67,15 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
         standardization=False,
         maxIter=SOLVER_ITERATIONS,
     )
-    return regression.fit(_with_features(training.coalesce(math.ceil(size["rows"] / ROWS_PER_TASK))))
+    tasks = math.ceil(size["rows"] / ROWS_PER_TASK)
+    return regression.fit(_with_features(training.coalesce(tasks)))
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     """Add `score`, the estimated chance of label 1."""
     predicted = model.transform(_with_features(examples))
-    return predicted.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    chance = vector_to_array(F.col("probability"))[1]
+    return predicted.select(*examples.columns, chance.alias("score"))
 
 
 def backtest(

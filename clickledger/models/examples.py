@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.text import stripped
@@ -18,7 +18,7 @@ _USER_TRAITS = {name: name for name in ("mail_domain", "country", "gave_name", "
 
 
 def _with_user_traits(examples: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the `_USER_TRAITS` columns, derived before the join so that no personal data is shuffled."""
+    """Add the `_USER_TRAITS` columns. They are derived before the join, which keeps it narrow."""
     described = users.select(
         "user_id",
         F.substring_index(F.lower(stripped("email")), "@", -1).alias("mail_domain"),
@@ -30,17 +30,22 @@ def _with_user_traits(examples: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _labelled(starts: DataFrame, outcomes: DataFrame, least_delay_micros: int) -> DataFrame:
-    """Label each user's start by whether an `outcome_at` of theirs follows within the period."""
-    starts = materialize(starts, "starts")
-    delay = "unix_micros(outcome_at) - unix_micros(example_at)"
-    followed = reduce_per_key(
-        outcomes.join(starts, "user_id").where(
-            f"{delay} BETWEEN {least_delay_micros} AND {_PERIOD_MICROS}"
-        ),
-        ["user_id"],
-        "max(1) AS label",
+    """Label each user's start by whether an `outcome_at` of theirs follows within the period.
+
+    Time is cut into slots as long as the period. A period then covers the end of one slot and
+    the beginning of the next, so only each slot's first and last outcome can matter. Even a
+    house account thus comes down to a few dozen instants a year.
+    """
+    slots = (
+        outcomes.selectExpr("user_id", "unix_micros(outcome_at) AS instant")
+        .groupBy("user_id", F.expr(f"instant - pmod(instant, {_PERIOD_MICROS})"))
+        .agg(F.expr("array(min(instant), max(instant)) AS ends"))
+    )
+    per_user = reduce_per_key(slots, ["user_id"], "flatten(collect_list(ends)) AS instants")
+    follows = f"instant - unix_micros(example_at) BETWEEN {least_delay_micros} AND {_PERIOD_MICROS}"
+    return starts.join(per_user, "user_id", "left").selectExpr(
+        *starts.columns, f"if(exists(instants, instant -> {follows}), 1, 0) AS label"
     )
-    return starts.join(followed, "user_id", "left").fillna({"label": 0})
 
 
 def delivery_examples(ledger: DataFrame, cap: int) -> DataFrame:
@@ -68,7 +73,7 @@ def delivery_examples(ledger: DataFrame, cap: int) -> DataFrame:
             platform="platform",
             clean=is_clean,
             short="length(click_id) < 20",
-            form=f"concat_ws('/', platform, string(least(length(click_id) div 4, 32)), string({is_clean}))",
+            form=f"struct(platform, least(length(click_id) div 4, 32), {is_clean})",
         ),
     )
 

@@ -44,7 +44,10 @@ class Backlog:
         if self.offered is not None:
             return self.offered
         return events.conversion_events(
-            self.tables.trials, self.tables.payments, self.options.renewals, self.options.window_start
+            self.tables.trials,
+            self.tables.payments,
+            self.options.renewals,
+            since=self.options.window_start,
         )
 
     def users(self, personal: bool = False) -> DataFrame:
@@ -52,7 +55,7 @@ class Backlog:
         return clicks.clicked_users(self.tables.user_profiles, self.tables.attribution, personal)
 
     def narrowed_to(self, offered: DataFrame) -> Self:
-        """The backlog of a few stored events, for which most users and attempts are not shuffled."""
+        """The backlog of a few stored events. Most users and attempts are then not shuffled."""
         past = self.past()
         tables = self.tables.replace(
             user_profiles=prefilter(self.tables.user_profiles, offered, "user_id"),

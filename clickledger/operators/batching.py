@@ -27,7 +27,7 @@ LIST_FIELDS = {
 }
 
 # Only the last batch of a shard is short, so at most one batch in this many is wasted.
-BATCHES_PER_SHARD = 16
+BATCHES_PER_SHARD = 8
 
 
 def _in_lane(platform: str, kind: str) -> str:
@@ -74,7 +74,7 @@ def assign_batches(
         .withColumn("position", F.row_number().over(in_shard) - 1)
         .selectExpr(
             "* EXCEPT (position)",
-            f"concat_ws('-', platform, kind, string(shard), string(position div {limit})) AS batch_id",
+            f"concat_ws('-', platform, kind, shard, position div {limit}) AS batch_id",
             f"position % {limit} AS idx",
         )
     )
@@ -95,7 +95,7 @@ def build_requests(batched: DataFrame, google_customer_id: str) -> DataFrame:
 
     The groups are bounded by the batch limits and lie within shards, so there is no shuffle.
     """
-    opening = by_lane({lane: repr(_body_opening(*lane, google_customer_id)) for lane in LIST_FIELDS})
+    openings = {lane: repr(_body_opening(*lane, google_customer_id)) for lane in LIST_FIELDS}
     entry = f"struct(idx, payload, struct({', '.join(ITEM_COLUMNS)}) AS item)"
     batches = batched.groupBy("shard", "platform", "kind", "batch_id").agg(
         F.expr(f"sort_array(collect_list({entry})) AS entries")
@@ -103,7 +103,7 @@ def build_requests(batched: DataFrame, google_customer_id: str) -> DataFrame:
     return batches.selectExpr(
         "batch_id",
         "kind",
-        f"concat({opening}, array_join(entries.payload, ','), ']}}') AS body",
+        f"concat({by_lane(openings)}, array_join(entries.payload, ','), ']}}') AS body",
         "entries.item AS items",
         "platform",
     )

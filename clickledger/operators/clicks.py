@@ -21,12 +21,13 @@ def user_records(profiles: DataFrame, attribution: DataFrame, personal: bool = F
     one aggregation instead of two and a join. The personal columns rank after the click IDs,
     so they are not even read unless `personal` asks for them.
     """
-    profile_columns = ("conversion_gclid", "conversion_msclkid", *(PERSONAL_COLUMNS if personal else ()))
-    rows = profiles.selectExpr(
-        "user_id", f"struct({', '.join(profile_columns)}) AS profile"
-    ).unionByName(
-        attribution.selectExpr("user_id", "struct(first_touch_gclid, first_touch_msclkid) AS touch"),
-        allowMissingColumns=True,
+    profile_columns = ["conversion_gclid", "conversion_msclkid"]
+    if personal:
+        profile_columns += PERSONAL_COLUMNS
+    profile = f"struct({', '.join(profile_columns)}) AS profile"
+    touch = "struct(first_touch_gclid, first_touch_msclkid) AS touch"
+    rows = profiles.selectExpr("user_id", profile).unionByName(
+        attribution.selectExpr("user_id", touch), allowMissingColumns=True
     )
     known = rows.where("user_id IS NOT NULL")
     users = reduce_per_key(known, ["user_id"], "max(profile) AS profile", "max(touch) AS touch")

@@ -55,7 +55,9 @@ def _contract_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of that node and its neighbours."""
     least = reduce_per_key(edges, ["node"], "min(parent) AS least").toDF("parent", "least")
-    return edges.join(least, "parent", "left").selectExpr("node", "coalesce(least, parent) AS parent")
+    return edges.join(least, "parent", "left").selectExpr(
+        "node", "coalesce(least, parent) AS parent"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

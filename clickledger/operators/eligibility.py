@@ -49,7 +49,7 @@ def is_closed(cap: int, prefix: str = "") -> str:
 
 
 def open_on_any_platform(judged: DataFrame, cap: int) -> DataFrame:
-    """The judged events that some platform has a click ID for, even an empty one, and has not closed."""
+    """The judged events that are not closed on some platform with an ID, even an empty one."""
     conditions = [
         f"({click} IS NOT NULL AND NOT {is_closed(cap, f'{platform}_')})"
         for platform, click in CLICK_ID_NAMES.items()
@@ -58,7 +58,7 @@ def open_on_any_platform(judged: DataFrame, cap: int) -> DataFrame:
 
 
 def platform_pairs(judged: DataFrame) -> DataFrame:
-    """Every judged event on every platform, with that platform's `click_id`, `sent` and `failures`."""
+    """Every judged event on every platform, with its `click_id`, `sent` and `failures` there."""
     return per_platform(
         judged, click_id="{click}", sent="{platform}_sent", failures="{platform}_failures"
     )

@@ -10,7 +10,7 @@ from clickledger.operators.keyed import greatest_per_key
 from clickledger.sources.warehouse import Warehouse
 
 EVENT_KEY = ("event_id", "family")
-EVENT_COLUMNS = ("event_id", "family", "event_type", "user_id", "conversion_time", "conversion_value")
+EVENT_COLUMNS = (*EVENT_KEY, "event_type", "user_id", "conversion_time", "conversion_value")
 
 # Of several rows for one event, the greatest by these columns counts.
 _RANKING = ("conversion_time", "conversion_value", "user_id", "event_type")
@@ -45,7 +45,7 @@ def _payment_events(payments: DataFrame, event_type: str) -> DataFrame:
 
 def purchase_candidates(payments: DataFrame, renewals: bool = False) -> DataFrame:
     """Every completed, positive subscription payment or order, typed. Ids may still repeat."""
-    subscription_types = "'initial_subscription', 'renewal'" if renewals else "'initial_subscription'"
+    subscription_types = "'initial_subscription'" + (", 'renewal'" if renewals else "")
     purchases = payments.where(
         f"""payment_status = 'completed' AND amount > 0 AND (
             (payment_source = 'subscription' AND payment_type IN ({subscription_types}))
@@ -57,7 +57,9 @@ def purchase_candidates(payments: DataFrame, renewals: bool = False) -> DataFram
     return _payment_events(purchases, event_type).select("*", event_family())
 
 
-def conversion_candidates(trials: DataFrame, payments: DataFrame, renewals: bool = False) -> DataFrame:
+def conversion_candidates(
+    trials: DataFrame, payments: DataFrame, renewals: bool = False
+) -> DataFrame:
     """The candidates of all families, from one pass over each table. Also works on streams."""
     return trial_candidates(trials).unionByName(purchase_candidates(payments, renewals))
 

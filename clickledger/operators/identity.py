@@ -17,7 +17,8 @@ MIN_CLICK_ID_LENGTH = 20
 
 def _click_tokens(origin: str) -> str:
     return ", ".join(
-        f"if(length({origin}_{click}) >= {MIN_CLICK_ID_LENGTH}, '{click}:' || {origin}_{click}, NULL)"
+        f"CASE WHEN length({origin}_{click}) >= {MIN_CLICK_ID_LENGTH}"
+        f" THEN '{click}:' || {origin}_{click} END"
         for click in CLICK_ID_NAMES.values()
     )
 
@@ -30,7 +31,8 @@ def identity_tokens(
     Two addresses have the same hash exactly if they have the same normal form, so the hashing
     itself is skipped.
     """
-    from_profiles = profiles.withColumn("mailbox", normalized_email("email", dotless_domains)).selectExpr(
+    mailbox = normalized_email("email", dotless_domains)
+    from_profiles = profiles.withColumn("mailbox", mailbox).selectExpr(
         "user_id", f"explode(array('email:' || mailbox, {_click_tokens('conversion')})) AS token"
     )
     from_attribution = attribution.selectExpr(

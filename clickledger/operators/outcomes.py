@@ -61,7 +61,8 @@ def unanswered_items(items: DataFrame, replies: DataFrame, ledger: DataFrame) ->
         "count(*) AS open_items",
         "max(struct(requested_at, batch_id, idx)) AS latest",
     )
-    unconfirmed = deliveries.join(confirmed_deliveries(ledger), ["event_id", "platform"], "left_anti")
+    confirmed = confirmed_deliveries(ledger)
+    unconfirmed = deliveries.join(confirmed, ["event_id", "platform"], "left_anti")
     return unconfirmed.select(
         "event_id",
         "event_type",

@@ -110,7 +110,9 @@ def microsoft_retraction(options: SyncOptions) -> Column:
     )
 
 
-def with_payloads(items: DataFrame, kind: str, catalog: DataFrame, options: SyncOptions) -> DataFrame:
+def with_payloads(
+    items: DataFrame, kind: str, catalog: DataFrame, options: SyncOptions
+) -> DataFrame:
     """Items of one kind with `held_back` and their message as the JSON text `payload`.
 
     A held-back item gets no payload, so no personal data is stored for it.

@@ -44,7 +44,8 @@ _ITEM_ERRORS = {
     # Google names an item by a step in the error's field path, and leaves out an index of 0.
     GOOGLE: f"""transform({GOOGLE}.errors, error -> struct(
         get(transform(
-            filter(error.location.field_path_elements, step -> step.field_name IN ({_GOOGLE_LISTS})),
+            filter(error.location.field_path_elements,
+                step -> step.field_name IN ({_GOOGLE_LISTS})),
             step -> coalesce(step.index, 0)), 0) AS idx,
         coalesce(error.message, '') AS message))""",
     MICROSOFT: f"""transform({MICROSOFT}.error.details, detail -> struct(
@@ -99,6 +100,7 @@ ERROR_AT_IDX = (
 
 def reply_errors(decoded: DataFrame) -> DataFrame:
     """One row per error. A null `idx` stands for the whole request."""
-    positions = "if(request_error IS NULL, array_distinct(array_compact(error_positions)), array(NULL))"
+    item_positions = "array_distinct(array_compact(error_positions))"
+    positions = f"if(request_error IS NULL, {item_positions}, array(NULL))"
     listed = decoded.selectExpr("*", f"explode({positions}) AS idx")
     return listed.selectExpr("batch_id", "idx", f"{ERROR_AT_IDX} AS message")

@@ -22,7 +22,7 @@ def missed_conversions(
 
 
 def duplicate_sends(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The conversions that went to one platform more than once, and the value reported in excess."""
+    """The conversions that one platform got more than once, and the value reported in excess."""
     return audits.duplicate_sends(open_tables(spark, tables).ledger)
 
 
@@ -34,7 +34,7 @@ def retraction_audit(spark: SparkSession, tables: Tables) -> DataFrame:
 def refund_originals_as_of(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """Each due refund's matched original beside the last paid conversion up to the refund's time."""
+    """Each due refund's matched original beside the last paid conversion up to the refund."""
     backlog = open_backlog(spark, tables, options)
     retractions = materialize(backlog.retractions(), "retractions")
     return audits.prior_purchases(retractions, backlog.tables.ledger, options.window_start)
@@ -45,7 +45,8 @@ def revenue_reconciliation(
 ) -> DataFrame:
     """Per day and platform, the conversions and value in the warehouse beside those reported."""
     backlog = open_backlog(spark, tables, options)
-    return audits.revenue_reconciliation(backlog.all_events(), backlog.users(), backlog.tables.ledger)
+    events, users = backlog.all_events(), backlog.users()
+    return audits.revenue_reconciliation(events, users, backlog.tables.ledger)
 
 
 def ledger_source_mismatches(

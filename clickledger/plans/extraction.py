@@ -71,7 +71,7 @@ def unsent_subscriptions(
 def unsent_document_purchases(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """The document orders that some platform still has to get, with click IDs and personal fields."""
+    """The document orders that a platform still has to get, with click IDs and personal fields."""
     return _unsent(open_tables(spark, tables), "document", options)
 
 
@@ -85,7 +85,7 @@ def unsent_chat_purchases(
 def unsent_refunds(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """The refunds still to be retracted, each with its user's latest sent conversion per platform."""
+    """The refunds still to retract, each with its user's latest sent conversion per platform."""
     return open_backlog(spark, tables, options).retractions().select(*RETRACTION_COLUMNS)
 
 

@@ -72,11 +72,13 @@ def google_conversion_payloads(
 def google_retraction_payloads(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """Export the Google adjustment for every due refund as JSON, and show it beside the refund's id."""
+    """Export the Google adjustment for every due refund as JSON, and show it by refund id."""
     backlog, store = open_backlog(spark, tables, options), scratch_store(spark)
-    items = _resolved(payloads.retraction_items(backlog.retractions()), backlog.tables.action_catalog)
-    messages = items.where(f"platform = '{GOOGLE}'").withColumn("message", payloads.google_retraction())
-    by_refund = store.publish("by_refund", messages.selectExpr("event_id AS refund_id", "message.*"))
+    items = payloads.retraction_items(backlog.retractions()).where(f"platform = '{GOOGLE}'")
+    messages = _resolved(items, backlog.tables.action_catalog).select(
+        items.event_id.alias("refund_id"), payloads.google_retraction().alias("message")
+    )
+    by_refund = store.publish("by_refund", messages.select("refund_id", "message.*"))
     store.write("payloads", by_refund.drop("refund_id"), file_format="json")
     return by_refund
 
@@ -105,7 +107,7 @@ def microsoft_conversion_payloads(
 def microsoft_retraction_payloads(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """Export the zero-value Microsoft event for every due refund as JSON, and show its fields flat."""
+    """Export the zero-value Microsoft event for every due refund as JSON, and show it flat."""
     items = payloads.retraction_items(open_backlog(spark, tables, options).retractions())
     messages = _exported(items, MICROSOFT, payloads.microsoft_retraction(options))
     return messages.selectExpr(*_MICROSOFT_FIELDS, "customData.transactionId AS transaction_id")
@@ -114,7 +116,7 @@ def microsoft_retraction_payloads(
 def assign_batches(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """Every due conversion and retraction with its batch, within the platform's limit, and position."""
+    """Every due conversion and retraction with its batch and its position in that batch."""
     shown, store = ["event_id", "event_type", "platform", "kind"], scratch_store(spark)
     items = open_backlog(spark, tables, options).items().select(*shown, "conversion_time")
     stored = store.publish("items", items, metrics=batching.lane_counts())

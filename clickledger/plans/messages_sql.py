@@ -7,7 +7,7 @@ from clickledger.plans.extraction_sql import (
     UNSENT_REFUNDS,
 )
 
-_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SPACE = r"[\x09-\x0D\x1C-\x1F\x85\pZ]"
 
 
 def stripped(text: str) -> str:
@@ -68,7 +68,9 @@ SELECT user_id,
 FROM (({EMAIL_IDENTIFIERS}) UNION ALL BY NAME ({ADDRESS_IDENTIFIERS}))
 """
 
-_RESOURCES = "SELECT action_name, min(resource_name) AS resource_name FROM action_catalog GROUP BY 1"
+_RESOURCES = """
+SELECT action_name, min(resource_name) AS resource_name FROM action_catalog GROUP BY action_name
+"""
 
 RESOLVE_ACTION_RESOURCES = f"""
 SELECT kind, action_name, count(*) AS items, resource_name, resource_name IS NULL AS held_back

@@ -59,7 +59,9 @@ def first_sync(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPS
     return _run(rehearsal(spark, tables, with_ledger=False), options).setup.ledger.read()
 
 
-def backfill_sync(spark: SparkSession, tables: Tables, options: SyncOptions = BACKFILL) -> DataFrame:
+def backfill_sync(
+    spark: SparkSession, tables: Tables, options: SyncOptions = BACKFILL
+) -> DataFrame:
     """Catch up on 90 days of conversions with renewals, more retries and no personal data."""
     return sync_conversions(spark, tables, options)
 
@@ -86,7 +88,7 @@ def sync_platform_outage(
 
 
 def dry_run(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT) -> DataFrame:
-    """Count what the next run would deliver per family and platform, sending and writing nothing."""
+    """Count what the next run would deliver, without sending or writing anything."""
     setup = rehearsal(spark, open_tables(spark, tables))
     return run_sync(setup, replace(options, dry_run=True)).summary()
 

@@ -42,7 +42,7 @@ def run_attempts(
 ) -> str:
     """SQL for the rows that one whole run at the time `at` appends to `ledger`."""
     since = f"{at} - INTERVAL 720 HOURS"
-    recent = f"SELECT * FROM ({events or due.events(loaded=loaded)}) WHERE conversion_time >= {since}"
+    recent = f"FROM ({events or due.events(loaded=loaded)}) WHERE conversion_time >= {since}"
     conversions = _conversions(due.pending(due.pairs(recent, ledger)))
     retractions = _retractions(due.open_refunds(due.refund_pairs("halfway", since, loaded)))
     return f"""

@@ -50,5 +50,5 @@ def working_ledger(spark: SparkSession, warehouse: Warehouse) -> Ledger:
 def rehearsal(spark: SparkSession, tables: Tables, *, with_ledger: bool = True) -> SyncSetup:
     """A sync that reaches no platform and logs to a working ledger, or to a place without one."""
     warehouse = open_tables(spark, tables, check=True)
-    ledger = working_ledger(spark, warehouse) if with_ledger else Ledger(scratch_folder(spark, "ledger"))
+    ledger = Ledger(scratch_folder(spark, "ledger"), warehouse.ledger if with_ledger else None)
     return SyncSetup(warehouse, ledger, scratch_folder(spark, "runs"), StandInSender())

@@ -213,7 +213,8 @@ def refund_routing(
 def _delivered(spark: SparkSession, tables: Tables, options: SyncOptions, stage: str) -> DataFrame:
     run = run_sync(rehearsal(spark, tables), options, stages=[stage], stop_after=(stage, Step.SENT))
     run.raise_errors()
-    return run.outbox(stage).outcomes().select("event_id", "event_type", "platform", "success", "message")
+    delivered = run.outbox(stage).outcomes()
+    return delivered.select("event_id", "event_type", "platform", "success", "message")
 
 
 def deliver_conversions(
@@ -231,7 +232,8 @@ def deliver_retractions(
 
 
 def _ledger_rows(warehouse: Warehouse, condition: str, options: SyncOptions) -> DataFrame:
-    items, decoded = warehouse.upload_items.where(condition), decode_replies(warehouse.upload_responses)
+    items = warehouse.upload_items.where(condition)
+    decoded = decode_replies(warehouse.upload_responses)
     return outcomes.ledger_rows(outcomes.attach_outcomes(items, decoded), options)
 
 

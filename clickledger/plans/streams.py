@@ -30,7 +30,7 @@ def _arrivals(
 def incremental_sync(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """Deliver conversions as trials and payments arrive, then refunds; return the logged attempts."""
+    """Deliver conversions as trials and payments arrive, then refunds; return the attempts."""
     setup = rehearsal(spark, tables)
     job = IncrementalSync(setup, options)
     replay(job, _arrivals(setup.tables, options, trials="loaded_at", payments="loaded_at"))
@@ -64,7 +64,13 @@ def stream_latest_originals(
     job = LatestOriginals(scratch_folder(spark, "originals"))
     replay(job, _arrivals(open_tables(spark, tables), options, ledger="sent_at"))
     return job.read().select(
-        "user_id", "platform", "event_id", "conversion_time", "click_id", "conversion_action", "sent_at"
+        "user_id",
+        "platform",
+        "event_id",
+        "conversion_time",
+        "click_id",
+        "conversion_action",
+        "sent_at",
     )
 
 
@@ -73,5 +79,6 @@ def stream_upload_outcomes(
 ) -> DataFrame:
     """Each item's ledger status, stored once both the item and its reply have streamed in."""
     job, warehouse = UploadOutcomes(scratch_folder(spark, "outcomes")), open_tables(spark, tables)
-    replay(job, _arrivals(warehouse, options, upload_items="requested_at", upload_responses="received_at"))
+    times = {"upload_items": "requested_at", "upload_responses": "received_at"}
+    replay(job, _arrivals(warehouse, options, **times))
     return job.read()

@@ -58,7 +58,7 @@ def click_id_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
 def identifier_coverage(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """How many due conversions carry a hashed e-mail or an address, which decides their match rate."""
+    """How many due conversions carry a hashed e-mail or an address, and so are likely to match."""
     backlog = open_backlog(spark, tables, options)
     users = coverage.with_identifier_flags(backlog.users(personal=True), options.dotless_domains)
     judged = judge_events(backlog.recent_events(), users, backlog.past().states())

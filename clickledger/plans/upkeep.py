@@ -29,7 +29,8 @@ def ledger_load(spark: SparkSession, tables: Tables, options: SyncOptions = SNAP
     The history comes in three calls, as from a loader that runs on a schedule: the attempts from
     before the lookback, an idle call without rows, and the rest.
     """
-    history, ledger = open_tables(spark, tables, check=True).ledger, Ledger(scratch_folder(spark, "ledger"))
+    history = open_tables(spark, tables, check=True).ledger
+    ledger = Ledger(scratch_folder(spark, "ledger"))
     is_recent = increment_number("sent_at", [options.window_start]) == 1
     parts = {
         "earlier": history.where(~is_recent),
@@ -39,17 +40,19 @@ def ledger_load(spark: SparkSession, tables: Tables, options: SyncOptions = SNAP
     for name, rows in parts.items():
         ledger.create()
         ledger.append(spread_by_day(rows), f"load.{name}")
-    return totals(ledger.read(), ["sent_date", "event_type", "platform", "status"], attempts="count(*)")
+    layout = ["sent_date", "event_type", "platform", "status"]
+    return totals(ledger.read(), layout, attempts="count(*)")
 
 
 def delivery_state_merge(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """Build the table of each delivery's state, then keep it current by merging two daily increments.
+    """Build the table of each delivery's state, then merge two daily increments into it.
 
     The last increment is offered twice, as after a retried job, and is applied once.
     """
-    ledger, table = open_tables(spark, tables).ledger, delivery_state_table(scratch_folder(spark, "states"))
+    ledger = open_tables(spark, tables).ledger
+    table = delivery_state_table(scratch_folder(spark, "states"))
     number = increment_number("sent_at", [options.run_time - timedelta(days=n) for n in (2, 1)])
     for increment in (0, 1, 2, 2):
         table.upsert(f"increment{increment}", attempt_states(ledger.where(number == increment)))

@@ -14,16 +14,17 @@ from clickledger.vocabulary import GOOGLE, MICROSOFT
 
 
 def _errors(warehouse: Warehouse, platform: str) -> DataFrame:
-    return reply_errors(decode_replies(warehouse.upload_responses.where(f"platform = '{platform}'")))
+    replies = warehouse.upload_responses.where(f"platform = '{platform}'")
+    return reply_errors(decode_replies(replies))
 
 
 def google_response_errors(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The errors in Google's stored replies, of single items or, with a null `idx`, of a request."""
+    """The errors in Google's stored replies. A null `idx` stands for the whole request."""
     return _errors(open_tables(spark, tables), GOOGLE)
 
 
 def microsoft_response_errors(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The errors in Microsoft's stored replies, of single items or, with a null `idx`, of a request."""
+    """The errors in Microsoft's stored replies. A null `idx` stands for the whole request."""
     return _errors(open_tables(spark, tables), MICROSOFT)
 
 
@@ -37,13 +38,13 @@ def attach_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Accepted, failed and total items of each partly failed Microsoft request, and stray errors."""
+    """The accepted, failed and total items of each partly failed Microsoft request."""
     warehouse = open_tables(spark, tables)
     return uploads.partial_failures(warehouse.upload_items, warehouse.upload_responses)
 
 
 def outcome_counts(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The successes, failures and unanswered items of the stored requests, per family and platform."""
+    """The accepted, failed and unanswered items of stored requests, per family and platform."""
     warehouse = open_tables(spark, tables)
     return uploads.outcome_counts(warehouse.upload_items, warehouse.upload_responses)
 

@@ -121,7 +121,10 @@ def source_mismatches(events: DataFrame, ledger: DataFrame) -> DataFrame:
         {"conversion_time": "reported_time", "conversion_value": "reported_value"}
     )
     source = events.selectExpr(
-        "event_id", "event_type", "conversion_time AS source_time", "conversion_value AS source_value"
+        "event_id",
+        "event_type",
+        "conversion_time AS source_time",
+        "conversion_value AS source_value",
     )
     compared = reported.join(source, ["event_id", "event_type"], "left").selectExpr(
         *_REPORT_KEY,
@@ -143,9 +146,10 @@ def net_reported_value(ledger: DataFrame) -> DataFrame:
         .selectExpr("original_event_id AS event_id", "platform", "true AS withdrawn")
         .distinct()
     )
+    month_start = F.trunc(utc_date("conversion_time"), "month").alias("month_start")
     return totals(
         reported_conversions(ledger).join(withdrawn, ["event_id", "platform"], "left"),
-        ["platform", "event_type", F.trunc(utc_date("conversion_time"), "month").alias("month_start")],
+        ["platform", "event_type", month_start],
         reported_events="count(*)",
         reported_value="sum(conversion_value)",
         withdrawn_events="count(withdrawn)",
@@ -163,7 +167,7 @@ def id_collisions(events: DataFrame, users: DataFrame, ledger: DataFrame) -> Dat
         *(f"bool_or({is_of_family(family)}) AS sent_as_{family}" for family in FAMILIES),
     )
     blocked = events.join(sent, "event_id").where(~of_own_family("sent_as"))
-    cases = " ".join(f"WHEN '{platform}' THEN {click}" for platform, click in CLICK_ID_NAMES.items())
+    cases = " ".join(f"WHEN '{name}' THEN {click}" for name, click in CLICK_ID_NAMES.items())
     return (
         attributable(with_users(blocked, users))
         .selectExpr("*", f"CASE platform {cases} END AS click_id")

@@ -48,7 +48,8 @@ def identifier_coverage(conversions: DataFrame) -> DataFrame:
         conversions.selectExpr("*", f"has_name AND platform = '{GOOGLE}' AS has_address"),
         ["platform", "event_type"],
         items="count(*)",
-        users="count(DISTINCT user_id)",
+        # Counting the bare id would reuse the join's partitions and keep a hot user in one task.
+        users="count(DISTINCT struct(user_id))",
         with_email="count_if(has_email)",
         with_address="count_if(has_address)",
         click_only="count_if(NOT (has_email OR has_address))",
@@ -70,7 +71,7 @@ def shared_click_ids(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def late_arrivals(trials: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per fact table, the ids by the whole days that their first row took to reach the warehouse."""
+    """Per fact table, the ids by the whole days that their first row took to be loaded."""
     loads = trials.selectExpr(
         "'trials' AS table_name", "event_id AS id", "trial_started_at AS happened_at", "loaded_at"
     ).union(payments.selectExpr("'payments'", "payment_id", "payment_at", "loaded_at"))

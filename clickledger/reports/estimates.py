@@ -7,11 +7,14 @@ from clickledger.functions.utc import utc_day_number
 from clickledger.operators.history import IS_SUCCESS, possible_originals
 from clickledger.reports.grid import totals
 
-# 2^15 registers give a standard error of about 0.6%.
-HLL_PRECISION = 15
+# 2^14 registers give a standard error of about 0.8%.
+HLL_PRECISION = 14
 
 # A quantile's rank is off by at most one in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4000
+
+# The tasks' frequent-items sketches are merged in this many groups before the final merge.
+MERGE_GROUPS = 512
 
 
 def reached_users(ledger: DataFrame) -> DataFrame:
@@ -63,18 +66,14 @@ def heavy_click_ids(ledger: DataFrame, one_in: int = 1000) -> DataFrame:
     many by under a third of the threshold. Every heavy ID is thus found, along with perhaps a
     few just below the threshold.
     """
-    clicks = ledger.where("click_id != ''").selectExpr(
-        "concat(string(length(platform)), ':', platform, click_id) AS pair"
+    clicks, tracked = ledger.where("click_id != ''"), 10 * one_in
+    partial = totals(
+        clicks.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS),
+        ["platform", "merge_group"],
+        sketch=f"approx_top_k_accumulate(click_id, {tracked})",
     )
-    frequent = totals(
-        clicks, [], total="count(*)", top=f"approx_top_k(pair, {2 * one_in}, {10 * one_in})"
-    ).selectExpr("total", "inline(top) AS (pair, attempts)")
-    return (
-        frequent.where(f"attempts * {one_in} >= total")
-        .selectExpr("split(pair, ':', 2) AS parts", "attempts")
-        .selectExpr(
-            "left(parts[1], int(parts[0])) AS platform",
-            "substr(parts[1], int(parts[0]) + 1) AS click_id",
-            "attempts",
-        )
+    merged = totals(partial, ["platform"], sketch=f"approx_top_k_combine(sketch, {tracked})")
+    frequent = merged.selectExpr(
+        "platform", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (click_id, attempts)"
     )
+    return frequent.where(F.col("attempts") * one_in >= clicks.select(F.count("*")).scalar())

@@ -15,7 +15,7 @@ from clickledger.reports.grid import totals
 _ATTEMPT_KEY = ["event_id", "event_type", "platform"]
 
 # Attempt numbers are listed in blocks of this many, so that no task lists an endless series.
-_NUMBERS_PER_BLOCK = 65_536
+_BLOCK = 65_536
 
 
 def failed_attempts(ledger: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def outage_periods(ledger: DataFrame) -> DataFrame:
 
 
 def _given_up(failed: DataFrame, ledger: DataFrame, cap: int, *aggregates: str) -> DataFrame:
-    """The deliveries that reached the cap and never succeeded, with aggregates of their failures."""
+    """The deliveries that reached the cap and never succeeded, with totals of their failures."""
     deliveries = reduce_per_key(failed, DELIVERY_KEY, "count(*) AS failures", *aggregates)
     at_cap = deliveries.where(f"failures >= {cap}")
     return at_cap.join(confirmed_deliveries(ledger), ["event_id", "platform"], "left_anti")
@@ -141,7 +141,9 @@ def _attempts_needed(ledger: DataFrame) -> DataFrame:
     attempts = ledger.selectExpr(
         *_ATTEMPT_KEY, "status", f"coalesce(unix_micros(sent_at), {-(2**63) + 1}L) AS moment"
     )
-    successes = reduce_per_key(attempts.where(IS_SUCCESS), _ATTEMPT_KEY, "min(moment) AS first_success")
+    successes = reduce_per_key(
+        attempts.where(IS_SUCCESS), _ATTEMPT_KEY, "min(moment) AS first_success"
+    )
     failures = attempts.where("status = 'failed'").join(successes, _ATTEMPT_KEY, "left")
     counted = failures.where("first_success IS NULL OR moment <= first_success")
     return totals(
@@ -161,10 +163,10 @@ def retry_outcomes(ledger: DataFrame) -> DataFrame:
         succeeded="count_if(succeeded)",
     )
     numbered = (
-        lengths.selectExpr("*", f"explode(sequence(1L, tries, {_NUMBERS_PER_BLOCK})) AS start")
+        lengths.selectExpr("*", f"explode(sequence(1L, tries, {_BLOCK})) AS start")
         .repartition("start")
         .selectExpr(
-            "*", f"explode(sequence(start, least(tries, start + {_NUMBERS_PER_BLOCK - 1}))) AS number"
+            "*", f"explode(sequence(start, least(tries, start + {_BLOCK - 1}))) AS number"
         )
     )
     return totals(

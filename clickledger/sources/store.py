@@ -57,7 +57,8 @@ class TableStore:
             self._files(token).path, file_format, partitionBy=list(partition_by)
         )
         layout = {"format": file_format, "schema": rows.schema.jsonValue()}
-        self._commits.add(token, {**(notes or {}), **(observation.get if metrics else {}), **layout})
+        measured = observation.get if metrics else {}
+        self._commits.add(token, {**(notes or {}), **measured, **layout})
 
     def read(self, *names: str) -> DataFrame:
         """The rows of one table, or of several tables with the same columns."""

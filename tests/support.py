@@ -63,7 +63,9 @@ def refund(payment_id: str, user_id: str | None = "u", **values) -> dict:
     return order(payment_id, user_id, **kind | values)
 
 
-def profile(user_id: str | None = "u", gclid: str | None = "g", msclkid: str | None = "m", **values) -> dict:
+def profile(
+    user_id: str | None = "u", gclid: str | None = "g", msclkid: str | None = "m", **values
+) -> dict:
     """A user with a click ID on both platforms."""
     return {"user_id": user_id, "conversion_gclid": gclid, "conversion_msclkid": msclkid} | values
 
@@ -142,7 +144,7 @@ def _same_value(left: object, right: object) -> bool:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """The same columns and the same rows in any order. Sums of floats may differ in the last bits."""
+    """The same columns, and the same rows in any order. Floats may differ in their last bits."""
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert actual.columns == expected.column_names
     found, wanted = rows(actual), rows(expected)

@@ -68,7 +68,8 @@ def test_many_shards_give_the_same_batches_however_the_items_are_partitioned(spa
 
 
 def test_one_item_over_the_limit_starts_a_new_request(spark, folder):
-    tables = warehouse(spark, trials=[trial(f"t{n}") for n in range(2001)], user_profiles=[profile()])
+    trials = [trial(f"t{n}") for n in range(2001)]
+    tables = warehouse(spark, trials=trials, user_profiles=[profile()])
     outbox = Outbox(folder)
     outbox.fill(Backlog(tables, OPTIONS).conversion_payloads(), "42")
     assert rows(outbox.requests().selectExpr("platform", "size(items)")) == [
@@ -84,7 +85,7 @@ def test_bodies_and_stored_positions_give_back_the_items(folder, items):
     outbox = Outbox(folder)
     outbox.fill(items, "42", limits=SMALL_LIMITS)
     unpacked = []
-    for platform, kind, body, events in rows(outbox.requests(), "platform", "kind", "body", "items"):
+    for _, kind, body, events, platform in rows(outbox.requests()):
         payloads = json.loads(body)[batching.LIST_FIELDS[platform, kind]]
         for event, payload in zip(events, payloads, strict=True):
             unpacked.append((event["event_id"], event["event_type"], platform, payload))
@@ -102,7 +103,8 @@ def test_the_written_bodies_hold_as_many_items_as_there_are_payloads(spark, tabl
     }
     expected = []
     for (platform, kind), sql in payloads.items():
-        count, limit = duckdb_over(tables).sql(sql).to_arrow_table().num_rows, BATCH_LIMITS[platform]
+        count = duckdb_over(tables).sql(sql).to_arrow_table().num_rows
+        limit = BATCH_LIMITS[platform]
         expected.append((platform, kind, count, math.ceil(count / limit), min(count, limit)))
     assert rows(messages.request_batches(spark, str(tables))) == expected
 
@@ -129,5 +131,6 @@ def test_only_unanswered_requests_are_sent_and_only_answered_ones_have_outcomes(
     assert set(column(outbox.outcomes(), "platform")) == {GOOGLE}
 
     outbox.send(sender, tasks=2)
-    assert [call.batch_id for call in sender.requests()] == sorted(column(outbox.requests(), "batch_id"))
+    sent = [call.batch_id for call in sender.requests()]
+    assert sent == sorted(column(outbox.requests(), "batch_id"))
     assert outbox.outcomes().count() == outbox.size()

@@ -48,7 +48,8 @@ EMAIL_FORMS = {
 def test_email_normal_forms_and_hashes(spark):
     addresses, forms = list(EMAIL_FORMS), list(EMAIL_FORMS.values())
     assert evaluate(spark, normalized_email("value", DOTLESS_DOMAINS), addresses) == forms
-    assert evaluate(spark, hashed_email("value", DOTLESS_DOMAINS), addresses) == [*map(sha256, forms)]
+    hashes = evaluate(spark, hashed_email("value", DOTLESS_DOMAINS), addresses)
+    assert hashes == [sha256(form) for form in forms]
 
 
 def test_email_keeps_its_dots_where_no_domain_is_dotless(spark):
@@ -59,7 +60,8 @@ def test_email_keeps_its_dots_where_no_domain_is_dotless(spark):
 @given(st.lists(st.text(WHITE_SPACE + "​aZÉİΣσß😀.'-", max_size=8), min_size=30, max_size=60))
 def test_names_are_stripped_lowered_and_hashed_as_in_python(spark, names):
     assert evaluate(spark, stripped("value"), names) == [name.strip() or None for name in names]
-    assert evaluate(spark, hashed_name("value"), names) == [sha256(n.strip().lower()) for n in names]
+    hashes = evaluate(spark, hashed_name("value"), names)
+    assert hashes == [sha256(name.strip().lower()) for name in names]
 
 
 def test_long_text_is_hashed_whole(spark):

@@ -70,9 +70,9 @@ def test_creating_again_appending_again_and_appending_nothing_change_nothing(spa
 
 @pytest.mark.parametrize("required", REQUIRED_LEDGER_COLUMNS)
 def test_one_null_in_a_required_column_refuses_the_whole_append(spark, folder, required):
-    ledger = Ledger(folder)
+    ledger, attempts = Ledger(folder), [attempt("a"), attempt("b") | {required: None}]
     with pytest.raises(LedgerWriteError, match=f"has no {required}"):
-        ledger.append(frame(spark, "ledger", [attempt("a"), attempt("b") | {required: None}]), "bad")
+        ledger.append(frame(spark, "ledger", attempts), "bad")
     assert files(folder) == []
 
 

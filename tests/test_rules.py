@@ -34,7 +34,8 @@ def failures(count, **values):
 
 
 def test_the_lookback_includes_its_start_and_has_no_end(spark):
-    times = {"at": OPTIONS.window_start, "before": OPTIONS.window_start - MICROSECOND, "future": ago(-3)}
+    start = OPTIONS.window_start
+    times = {"at": start, "before": start - MICROSECOND, "future": ago(-3)}
     trials = [trial(name, trial_started_at=time) for name, time in times.items()]
     assert column(backlog(spark, trials=trials).recent_events(), "event_id") == ["at", "future"]
 
@@ -81,11 +82,12 @@ def test_of_repeated_ids_the_latest_qualifying_row_counts(spark):
 
 
 def test_an_empty_click_id_hides_the_first_touch_and_routes_nowhere(spark):
+    users, touch = ["empty", "blank", "touched", None], {"first_touch_gclid": "first"}
     tables = warehouse(
         spark,
-        trials=[trial("t1", "empty"), trial("t2", "blank"), trial("t3", "touched"), trial("t4", None)],
+        trials=[trial(f"t{n}", user) for n, user in enumerate(users, start=1)],
         user_profiles=[profile("empty", "", None), profile("blank", " ", None), profile(None)],
-        attribution=[{"user_id": user, "first_touch_gclid": "first"} for user in ("empty", "touched")],
+        attribution=[touch | {"user_id": "empty"}, touch | {"user_id": "touched"}],
     )
     due = Backlog(tables, OPTIONS).conversions()
     assert rows(due, "event_id", "click_id") == [("t2", " "), ("t3", "first")]
@@ -93,6 +95,7 @@ def test_an_empty_click_id_hides_the_first_touch_and_routes_nowhere(spark):
 
 
 MONTHLY, YEARLY = {"event_type": "monthly_subscription"}, {"event_type": "yearly_subscription"}
+SENT_TO_BOTH = [attempt("p", platform=platform) for platform in BOTH]
 
 
 @pytest.mark.parametrize(
@@ -103,12 +106,12 @@ MONTHLY, YEARLY = {"event_type": "monthly_subscription"}, {"event_type": "yearly
         pytest.param([attempt("p", event_type="trial_start")], {}, [MICROSOFT], id="id sent"),
         pytest.param([attempt("p", "retracted")], {}, BOTH, id="id retracted"),
         pytest.param(failures(2, **MONTHLY), {}, BOTH, id="under the cap"),
-        pytest.param(failures(2, **MONTHLY) + failures(1, **YEARLY), {}, [MICROSOFT], id="at the cap"),
+        pytest.param(failures(2, **MONTHLY) + failures(1, **YEARLY), {}, [MICROSOFT], id="capped"),
         pytest.param(failures(3, event_type="trial_start"), {}, BOTH, id="other family"),
         pytest.param([], {"max_retries": 0}, BOTH, id="cap 0, untried"),
         pytest.param(failures(1, **MONTHLY), {"max_retries": 0}, [MICROSOFT], id="cap 0, tried"),
         pytest.param([attempt("p")], {"any_platform": True}, BOTH, id="one open"),
-        pytest.param([attempt("p", platform=p) for p in BOTH], {"any_platform": True}, [], id="none open"),
+        pytest.param(SENT_TO_BOTH, {"any_platform": True}, [], id="none open"),
     ],
 )
 def test_what_closes_a_delivery(spark, ledger, change, due_on):

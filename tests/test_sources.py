@@ -41,7 +41,8 @@ def test_types_that_can_stand_in_are_converted(spark):
 
 def test_tables_can_come_from_a_catalog(spark):
     frame(spark, "trials", [trial("t")]).createOrReplaceTempView("trial_starts")
-    assert column(Warehouse.from_catalog(spark, {"trials": "trial_starts"}).trials, "event_id") == ["t"]
+    tables = Warehouse.from_catalog(spark, {"trials": "trial_starts"})
+    assert column(tables.trials, "event_id") == ["t"]
 
 
 def test_unusable_rows_are_quarantined_whole_with_their_reason(spark, folder):
@@ -85,7 +86,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_a_local_session_gets_a_temporary_folder():
-    assert scratch_folder(session_without_shared_folder("local[2]"), "work").path.startswith("file:")
+    folder = scratch_folder(session_without_shared_folder("local[2]"), "work")
+    assert folder.path.startswith("file:")
 
 
 def breaking_rows(spark):

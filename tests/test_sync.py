@@ -70,7 +70,8 @@ def shop(spark, folder, tmp_path):
         payments=[order("p"), refund("r")],
         user_profiles=[PERSON],
     )
-    return SyncSetup(tables, Ledger(folder / "ledger"), folder / "runs", RecordingSender(tmp_path / "calls"))
+    sender = RecordingSender(tmp_path / "calls")
+    return SyncSetup(tables, Ledger(folder / "ledger"), folder / "runs", sender)
 
 
 def logged(attempts):
@@ -150,7 +151,9 @@ def test_the_bodies_are_what_the_platforms_expect(shop):
 
 
 def test_options_shape_the_stored_requests(shop):
-    options = replace(OPTIONS, enhanced_conversions=False, currency_code="EUR", consent_granted=False)
+    options = replace(
+        OPTIONS, enhanced_conversions=False, currency_code="EUR", consent_granted=False
+    )
     run = run_sync(shop, options, stop_after=(CONVERSIONS, Step.PREPARED))
     bodies = dict(rows(run.outbox(CONVERSIONS).requests(), "platform", "body"))
     google = json.loads(bodies[GOOGLE])["conversions"][0]
@@ -243,7 +246,8 @@ def test_items_with_an_unknown_action_wait_without_using_an_attempt(spark, shop,
 
 def test_a_dry_run_warns_of_a_missing_ledger_and_leaves_no_trace(shop, tmp_path, caplog):
     planned = run_sync(shop, replace(OPTIONS, dry_run=True))
-    assert rows(planned.summary().where("events > 0")) == [("document", 1, 1, 1), ("trial", 1, 1, 1)]
+    due = planned.summary().where("events > 0")
+    assert rows(due) == [("document", 1, 1, 1), ("trial", 1, 1, 1)]
     assert planned.preview().count() == 4
     assert "No ledger" in caplog.text
     assert list(tmp_path.iterdir()) == []
@@ -268,7 +272,8 @@ def test_a_run_with_bad_settings_writes_nothing(
 
 def test_catching_up_sees_each_fact_from_its_load_on(shop):
     runs = catch_up(shop, OPTIONS, [NOW, ago(2, 0), ago(5, 0)])
-    assert [set(column(run.attempts(), "event_id")) for run in runs] == [set(), {"p", "t"}, {"r", "t"}]
+    attempted = [set(column(run.attempts(), "event_id")) for run in runs]
+    assert attempted == [set(), {"p", "t"}, {"r", "t"}]
 
 
 def test_settling_stops_at_the_cap(shop):

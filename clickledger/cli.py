@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("name", choices=PLANS, metavar="NAME")
     _add_inputs(plan, ledger_required=False)
     _add_options(plan)
+    plan.add_argument("--store", metavar="FOLDER", help="where queues and exports are published")
     plan.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
     plan.add_argument("--format", default="parquet", help="the format of the output")
     plan.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many to print")
@@ -124,6 +125,15 @@ def _ledger(spark: SparkSession, tables: Warehouse, arguments: argparse.Namespac
     return Ledger(Folder(spark, arguments.ledger), history)
 
 
+def _existing_ledger(
+    spark: SparkSession, tables: Warehouse, arguments: argparse.Namespace
+) -> Ledger:
+    ledger = _ledger(spark, tables, arguments)
+    if not ledger.exists():
+        raise ValueError(f"there is no ledger at {arguments.ledger}")
+    return ledger
+
+
 def _show(title: str, table: DataFrame) -> None:
     print(title)
     table.show(40, truncate=60)
@@ -161,7 +171,7 @@ def _sync(arguments: argparse.Namespace) -> int:
 
 def _archive(arguments: argparse.Namespace) -> int:
     spark = _session()
-    ledger = _ledger(spark, _warehouse(spark, arguments), arguments)
+    ledger = _existing_ledger(spark, _warehouse(spark, arguments), arguments)
     archive = Ledger(Folder(spark, arguments.archive))
     moved = archive_settled_failures(ledger, archive, arguments.before)
     print(f"Archived {moved} attempts. The ledger's files are in {ledger.location().path}")
@@ -172,11 +182,15 @@ def _plan(arguments: argparse.Namespace) -> int:
     spark, plan = _session(), PLANS[arguments.name]
     tables = _warehouse(spark, arguments)
     if arguments.ledger:
-        tables = tables.replace(ledger=_ledger(spark, tables, arguments).read())
-    if parameter := inspect.signature(plan).parameters.get("options"):
-        result = plan(spark, tables, _options(arguments, parameter.default))
-    else:
-        result = plan(spark, tables)
+        tables = tables.replace(ledger=_existing_ledger(spark, tables, arguments).read())
+    parameters, settings = inspect.signature(plan).parameters, {}
+    if "options" in parameters:
+        settings["options"] = _options(arguments, parameters["options"].default)
+    if arguments.store:
+        if "store" not in parameters:
+            raise ValueError(f"{arguments.name} publishes nothing, so it takes no --store")
+        settings["store"] = arguments.store
+    result = plan(spark, tables, **settings)
     if arguments.output:
         result.write.save(arguments.output, arguments.format)
     else:

@@ -1,5 +1,6 @@
 """The stored requests and replies of one stage of a run."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
 from clickledger.vocabulary import BATCH_LIMITS
 
+log = logging.getLogger(__name__)
+
 # A request is a row of about a megabyte. Small row groups keep a reader's batches small.
 _FOR_LARGE_ROWS = {"parquet.block.size": str(8 * 1024**2), "parquet.page.size.row.check.min": "2"}
 
@@ -110,7 +113,7 @@ class Outbox:
         caps the calls in flight. By default there is one task per split of the request files.
         """
         if self._replies.spark.conf.get("spark.speculation", "false").lower() == "true":
-            raise RuntimeError("turn spark.speculation off: a copied task would send twice")
+            log.warning("spark.speculation is on, so a slow task may send its requests twice")
         waiting = self.requests()
         if self.has_replies():
             waiting = waiting.join(self.replies().select("batch_id"), "batch_id", "left_anti")

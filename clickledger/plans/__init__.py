@@ -2,7 +2,8 @@
 
 Every plan takes a session, the tables (a folder of `<name>.parquet`, or a `Warehouse`) and
 options, and returns a DataFrame. Plans never change their inputs: whatever they store goes to a
-new folder below `spark.checkpoint.dir`.
+new folder below `spark.checkpoint.dir`. Plans that publish a queue or an export also take a
+lasting `store` folder, in which each run replaces the table of the one before.
 
 Beside each module, one ending in `_sql` states the same results for the default options in plain
 DuckDB SQL. The tests hold the two against each other.

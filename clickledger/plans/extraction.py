@@ -4,16 +4,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import events
 from clickledger.operators.backlog import Backlog
 from clickledger.operators.clicks import resolve_users
 from clickledger.operators.eligibility import DELIVERY_COLUMNS, open_on_any_platform
+from clickledger.operators.events import family_events
 from clickledger.operators.history import latest_originals, possible_originals
 from clickledger.operators.refunds import RETRACTION_COLUMNS
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables
 from clickledger.sources.schemas import PERSONAL_COLUMNS
-from clickledger.sources.warehouse import Warehouse
 
 UNSENT_COLUMNS = (
     "event_id",
@@ -48,9 +47,12 @@ def latest_sent_conversion(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
-def _unsent(warehouse: Warehouse, family: str, options: SyncOptions) -> DataFrame:
-    offered = events.family_events(warehouse, family, options.renewals, options.window_start)
-    judged = Backlog(warehouse, options, offered=offered).judged_events(personal=True)
+def _unsent(backlog: Backlog, family: str | None = None) -> DataFrame:
+    options = backlog.options
+    if family:
+        offered = family_events(backlog.tables, family, options.renewals, options.window_start)
+        backlog = replace(backlog, offered=offered)
+    judged = backlog.judged_events(personal=True)
     return open_on_any_platform(judged, options.failure_cap).select(*UNSENT_COLUMNS)
 
 
@@ -58,28 +60,35 @@ def unsent_trial_starts(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The trial starts that some platform still has to get, with click IDs and personal fields."""
-    return _unsent(open_tables(spark, tables), "trial", options)
+    return _unsent(open_backlog(spark, tables, options), "trial")
 
 
 def unsent_subscriptions(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The subscriptions that some platform still has to get, with click IDs and personal fields."""
-    return _unsent(open_tables(spark, tables), "subscription", options)
+    return _unsent(open_backlog(spark, tables, options), "subscription")
 
 
 def unsent_document_purchases(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The document orders that a platform still has to get, with click IDs and personal fields."""
-    return _unsent(open_tables(spark, tables), "document", options)
+    return _unsent(open_backlog(spark, tables, options), "document")
 
 
 def unsent_chat_purchases(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The chat orders that some platform still has to get, with click IDs and personal fields."""
-    return _unsent(open_tables(spark, tables), "chat", options)
+    return _unsent(open_backlog(spark, tables, options), "chat")
+
+
+def all_conversion_events(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """The unsent events of all four families together, from a single pass over every table."""
+    return _unsent(open_backlog(spark, tables, options))
 
 
 def unsent_refunds(

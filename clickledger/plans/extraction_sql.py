@@ -121,17 +121,15 @@ SELECT DISTINCT event_id, family, event_type, user_id, conversion_time, conversi
 FROM ({_PAIRS_OF_OPEN_EVENTS}) JOIN ({RESOLVE_CLICK_IDS}) USING (user_id)
 """
 
+ALL_CONVERSION_EVENTS = f"""
+SELECT e.* EXCLUDE (family), {PERSONAL}
+FROM ({OPEN_EVENTS}) e LEFT JOIN ({PROFILE_ROWS}) p ON e.user_id = p.user_id
+"""
 
-def _unsent(family: str) -> str:
-    return f"""SELECT e.* EXCLUDE (family), {PERSONAL}
-        FROM ({OPEN_EVENTS}) e LEFT JOIN ({PROFILE_ROWS}) p ON e.user_id = p.user_id
-        WHERE family = '{family}'"""
-
-
-UNSENT_TRIAL_STARTS = _unsent("trial")
-UNSENT_SUBSCRIPTIONS = _unsent("subscription")
-UNSENT_DOCUMENT_PURCHASES = _unsent("document")
-UNSENT_CHAT_PURCHASES = _unsent("chat")
+UNSENT_TRIAL_STARTS = f"{ALL_CONVERSION_EVENTS} WHERE family = 'trial'"
+UNSENT_SUBSCRIPTIONS = f"{ALL_CONVERSION_EVENTS} WHERE family = 'subscription'"
+UNSENT_DOCUMENT_PURCHASES = f"{ALL_CONVERSION_EVENTS} WHERE family = 'document'"
+UNSENT_CHAT_PURCHASES = f"{ALL_CONVERSION_EVENTS} WHERE family = 'chat'"
 
 
 def originals(ledger: str = "ledger") -> str:

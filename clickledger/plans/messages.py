@@ -1,6 +1,6 @@
 """What goes out: hashed identifiers, payloads, batches and request bodies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.delivery.outbox import Outbox
 from clickledger.functions.hashing import hashed_email
@@ -8,9 +8,16 @@ from clickledger.operators import batching, payloads
 from clickledger.operators.identifiers import ADDRESS_COLUMNS, identifier_rows
 from clickledger.operators.keyed import greatest_per_key
 from clickledger.options import SyncOptions
-from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables, scratch_store
+from clickledger.plans.snapshot import (
+    SNAPSHOT,
+    Tables,
+    open_backlog,
+    open_tables,
+    output_folder,
+    output_store,
+)
 from clickledger.reports import uploads
-from clickledger.sources.folders import scratch_folder
+from clickledger.sources.store import materialize
 from clickledger.vocabulary import GOOGLE, MICROSOFT
 
 
@@ -38,24 +45,29 @@ def resolve_action_resources(
     return uploads.needed_actions(backlog.items(), backlog.tables.action_catalog)
 
 
-def _exported(items: DataFrame, platform: str, message: Column) -> DataFrame:
-    """Write one platform's messages as JSON lines, and read them back."""
-    messages = items.where(f"platform = '{platform}'").select(message.alias("message"))
-    store = scratch_store(items.sparkSession)
-    return store.publish("payloads", messages.select("message.*"), file_format="json")
+def _for_google(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    resolved = payloads.with_action_resources(items, catalog)
+    return resolved.where(f"platform = '{GOOGLE}' AND NOT held_back")
+
+
+def _for_microsoft(items: DataFrame) -> DataFrame:
+    return items.where(f"platform = '{MICROSOFT}'")
 
 
-def _resolved(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    return payloads.with_action_resources(items, catalog).where("NOT held_back")
+def _exported(messages: DataFrame, name: str, store: str | None) -> DataFrame:
+    """Write a column of messages as JSON lines, and read them back."""
+    fields = messages.toDF("message").select("message.*")
+    return output_store(messages.sparkSession, store).publish(name, fields, file_format="json")
 
 
 def google_conversion_payloads(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Export the Google click conversion for every due event as JSON, and show its fields flat."""
     backlog = open_backlog(spark, tables, options)
-    items = _resolved(backlog.hashed_conversion_items(), backlog.tables.action_catalog)
-    return _exported(items, GOOGLE, payloads.google_conversion(options)).selectExpr(
+    items = _for_google(backlog.hashed_conversion_items(), backlog.tables.action_catalog)
+    messages = items.select(payloads.google_conversion(options))
+    return _exported(messages, "google_conversions", store).selectExpr(
         "order_id",
         "conversion_action",
         "gclid",
@@ -70,17 +82,17 @@ def google_conversion_payloads(
 
 
 def google_retraction_payloads(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Export the Google adjustment for every due refund as JSON, and show it by refund id."""
-    backlog, store = open_backlog(spark, tables, options), scratch_store(spark)
-    items = payloads.retraction_items(backlog.retractions()).where(f"platform = '{GOOGLE}'")
-    messages = _resolved(items, backlog.tables.action_catalog).select(
-        items.event_id.alias("refund_id"), payloads.google_retraction().alias("message")
+    backlog = open_backlog(spark, tables, options)
+    items = payloads.retraction_items(backlog.retractions())
+    messages = _for_google(items, backlog.tables.action_catalog).select(
+        "event_id", payloads.google_retraction().alias("message")
     )
-    by_refund = store.publish("by_refund", messages.select("refund_id", "message.*"))
-    store.write("payloads", by_refund.drop("refund_id"), file_format="json")
-    return by_refund
+    by_refund = materialize(messages, "retractions")
+    _exported(by_refund.select("message"), "google_retractions", store)
+    return by_refund.selectExpr("event_id AS refund_id", "message.*")
 
 
 _MICROSOFT_FIELDS = (
@@ -96,38 +108,41 @@ _MICROSOFT_FIELDS = (
 
 
 def microsoft_conversion_payloads(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Export the Microsoft event for every due conversion as JSON, and show its fields flat."""
     items = open_backlog(spark, tables, options).hashed_conversion_items()
-    messages = _exported(items, MICROSOFT, payloads.microsoft_conversion(options))
-    return messages.selectExpr(*_MICROSOFT_FIELDS)
+    messages = _for_microsoft(items).select(payloads.microsoft_conversion(options))
+    return _exported(messages, "microsoft_conversions", store).selectExpr(*_MICROSOFT_FIELDS)
 
 
 def microsoft_retraction_payloads(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Export the zero-value Microsoft event for every due refund as JSON, and show it flat."""
     items = payloads.retraction_items(open_backlog(spark, tables, options).retractions())
-    messages = _exported(items, MICROSOFT, payloads.microsoft_retraction(options))
-    return messages.selectExpr(*_MICROSOFT_FIELDS, "customData.transactionId AS transaction_id")
+    messages = _for_microsoft(items).select(payloads.microsoft_retraction(options))
+    return _exported(messages, "microsoft_retractions", store).selectExpr(
+        *_MICROSOFT_FIELDS, "customData.transactionId AS transaction_id"
+    )
 
 
 def assign_batches(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """Every due conversion and retraction with its batch and its position in that batch."""
-    shown, store = ["event_id", "event_type", "platform", "kind"], scratch_store(spark)
+    shown, store = ["event_id", "event_type", "platform", "kind"], output_store(spark)
     items = open_backlog(spark, tables, options).items().select(*shown, "conversion_time")
     stored = store.publish("items", items, metrics=batching.lane_counts())
     return batching.assign_batches(stored, store.notes("items")).select(*shown, "batch_id", "idx")
 
 
 def request_batches(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Write ready-to-send bodies for all that is due to an outbox, and count what they hold."""
-    backlog, outbox = open_backlog(spark, tables, options), Outbox(scratch_folder(spark, "outbox"))
+    backlog = open_backlog(spark, tables, options)
+    outbox = Outbox(output_folder(spark, store) / "outbox")
     items = backlog.conversion_payloads().union(backlog.retraction_payloads())
     outbox.fill(items, options.google_customer_id)
     return uploads.request_sizes(outbox.requests())

@@ -32,6 +32,11 @@ def run_history(spark: SparkSession, tables: Tables) -> DataFrame:
     return runs.run_history(open_tables(spark, tables).ledger)
 
 
+def run_summary(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The summary of the most recent run in the ledger, with its failures on both platforms."""
+    return runs.latest_run(open_tables(spark, tables).ledger)
+
+
 def retry_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often first, second and later attempts succeed on each platform, to judge the cap."""
     return failures.retry_outcomes(open_tables(spark, tables).ledger)

@@ -34,6 +34,12 @@ FROM runs JOIN ledger l USING (sent_at), {BOTH_PLATFORMS}
 GROUP BY run_start, platforms.platform
 """
 
+RUN_SUMMARY = f"""
+SELECT platform, sent, retracted, failed,
+    (sum(failed) OVER (PARTITION BY run_start))::bigint AS total_failed
+FROM ({RUN_HISTORY}) QUALIFY run_start = max(run_start) OVER ()
+"""
+
 RETRY_OUTCOMES = """
 WITH numbered AS (
     SELECT *, status <> 'failed' AS success, row_number() OVER (

@@ -17,6 +17,7 @@ from clickledger.jobs.sync import CONVERSIONS, REFUNDS, catch_up, run_sync, sett
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, rehearsal
 from clickledger.reports.runs import STATUSES
+from clickledger.sources.folders import scratch_folder
 from clickledger.vocabulary import MICROSOFT
 
 # A catch-up run with every option changed from its default.
@@ -66,6 +67,17 @@ def backfill_sync(
     return sync_conversions(spark, tables, options)
 
 
+def digested_sync(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """The attempts of a daily run that decides from compact tables instead of the whole ledger.
+
+    The tables are built on this first use. Later runs merge in only what was appended since.
+    """
+    setup = replace(rehearsal(spark, tables), digest=scratch_folder(spark, "digest"))
+    return _run(setup, options).attempts()
+
+
 def sync_restart(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT) -> DataFrame:
     """A daily run that stops twice and is started again from its stored state alone.
 

@@ -65,6 +65,7 @@ def summary(attempts: str) -> str:
 SYNC_CONVERSIONS = _attempts(_conversions(due.PENDING_DELIVERIES), RUN_TIME, _STAND_IN_ERROR)
 SYNC_REFUNDS = _attempts(_retractions(due.UNSENT_REFUNDS), RUN_TIME, _STAND_IN_ERROR)
 SYNC_RESTART = run_attempts()
+DIGESTED_SYNC = run_attempts()
 SYNC_PLATFORM_OUTAGE = run_attempts(error=_OUTAGE_ERROR)
 FIRST_SYNC = f"SELECT *, DATE '2025-07-01' AS sent_date FROM ({run_attempts(NO_LEDGER)})"
 
@@ -97,7 +98,8 @@ FROM day1 UNION ALL FROM day2 UNION ALL FROM day3
 """
 
 
-def _due_counts(items: str) -> str:
+def due_counts(items: str) -> str:
+    """SQL for the events and items of each family."""
     return f"""
     SELECT family, count(DISTINCT event_id) AS events,
         count(*) FILTER (platform = 'google_ads') AS google_items,
@@ -110,8 +112,8 @@ def _due_counts(items: str) -> str:
 
 PENDING_WITHOUT_LEDGER = due.pending(due.pairs(due.RECENT_EVENTS, NO_LEDGER))
 
-DRY_RUN = _due_counts(due.DUE_ITEMS)
-DRY_RUN_WITHOUT_LEDGER = _due_counts(PENDING_WITHOUT_LEDGER)
+DRY_RUN = due_counts(due.DUE_ITEMS)
+DRY_RUN_WITHOUT_LEDGER = due_counts(PENDING_WITHOUT_LEDGER)
 
 DRY_RUN_PREVIEW = f"""
 SELECT {FAMILY_OR_TYPE} AS family, platform,

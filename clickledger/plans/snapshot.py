@@ -8,7 +8,7 @@ from clickledger.delivery.stand_in import StandInSender
 from clickledger.jobs.run import SyncSetup
 from clickledger.operators.backlog import Backlog
 from clickledger.options import DOTLESS_DOMAINS, SyncOptions
-from clickledger.sources.folders import scratch_folder
+from clickledger.sources.folders import Folder, scratch_folder
 from clickledger.sources.ledger import Ledger
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import Warehouse
@@ -37,9 +37,14 @@ def open_backlog(spark: SparkSession, tables: Tables, options: SyncOptions) -> B
     return Backlog(open_tables(spark, tables), options)
 
 
-def scratch_store(spark: SparkSession) -> TableStore:
-    """An empty store for a plan's output."""
-    return TableStore(scratch_folder(spark, "output"))
+def output_folder(spark: SparkSession, store: str | None) -> Folder:
+    """Where a plan keeps its tables: in `store`, replacing its earlier ones, or in a new folder."""
+    return Folder(spark, store) if store else scratch_folder(spark, "output")
+
+
+def output_store(spark: SparkSession, store: str | None = None) -> TableStore:
+    """The tables in the `output_folder`."""
+    return TableStore(output_folder(spark, store))
 
 
 def working_ledger(spark: SparkSession, warehouse: Warehouse) -> Ledger:

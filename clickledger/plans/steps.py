@@ -8,6 +8,7 @@ Refunds, in order: `refund_events`, `match_refund_originals`, `exclude_retracted
 `exclude_exhausted_refunds`, `refund_routing` and `deliver_retractions`.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from clickledger.operators.payloads import ITEM_COLUMNS, retraction_items
 from clickledger.operators.replies import decode_replies
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables, rehearsal
+from clickledger.reports.runs import due_counts
 from clickledger.sources.schemas import PERSONAL_COLUMNS
 from clickledger.sources.warehouse import Warehouse
 
@@ -129,6 +131,13 @@ def open_on_any_platform(
     return still_open.select(*EVENT_COLUMNS, "gclid", "msclkid")
 
 
+def pending_counts(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """The due events and items per family if an event open on either platform goes to both."""
+    return due_counts(open_backlog(spark, tables, replace(options, any_platform=True)).items())
+
+
 def map_action_names(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:

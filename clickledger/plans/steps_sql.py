@@ -35,6 +35,11 @@ EXCLUDE_EXHAUSTED = f"SELECT * EXCLUDE (failures) {_ROUTED} AND failures < 3"
 OPEN_ON_ANY_PLATFORM = due.OPEN_EVENTS
 NO_LEDGER_MODE = rehearsals_sql.PENDING_WITHOUT_LEDGER
 
+PENDING_COUNTS = rehearsals_sql.due_counts(f"""
+SELECT event_id, event_type, platform FROM ({due.PENDING_DELIVERIES_ANY_PLATFORM})
+UNION ALL SELECT event_id, event_type, platform FROM ({due.DUE_ITEMS}) WHERE kind = 'retraction'
+""")
+
 MAP_ACTION_NAMES = f"""
 SELECT event_id, event_type, platform, {due.ACTION_NAME} AS conversion_action {_ROUTED}
 """

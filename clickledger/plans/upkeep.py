@@ -10,7 +10,7 @@ from clickledger.jobs.digest import delivery_state_table
 from clickledger.jobs.validation import validate_sources
 from clickledger.operators.history import attempt_states
 from clickledger.options import SyncOptions
-from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, scratch_store, working_ledger
+from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, output_store, working_ledger
 from clickledger.reports import failures
 from clickledger.reports.grid import totals
 from clickledger.sources.folders import scratch_folder
@@ -18,9 +18,9 @@ from clickledger.sources.ledger import Ledger, spread_by_day
 from clickledger.streaming.feeds import increment_number
 
 
-def source_validation(spark: SparkSession, tables: Tables) -> DataFrame:
+def source_validation(spark: SparkSession, tables: Tables, store: str | None = None) -> DataFrame:
     """Check the four inputs' schemas, quarantine unusable rows, and count repeats and conflicts."""
-    return validate_sources(open_tables(spark, tables, check=True), scratch_store(spark))
+    return validate_sources(open_tables(spark, tables, check=True), output_store(spark, store))
 
 
 def ledger_load(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT) -> DataFrame:
@@ -73,16 +73,16 @@ def ledger_archive(
 
 
 def exhausted_deliveries(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Write the deliveries given up at the failure cap, with their last error, as dead letters."""
     given_up = failures.exhausted_deliveries(open_tables(spark, tables).ledger, options.failure_cap)
-    return scratch_store(spark).publish("dead_letters", given_up)
+    return output_store(spark, store).publish("dead_letters", given_up)
 
 
 def outage_requeue(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """Queue for another try the deliveries that reached the cap only because of an outage."""
     victims = failures.outage_victims(open_tables(spark, tables).ledger, options)
-    return scratch_store(spark).publish("retry_queue", victims)
+    return output_store(spark, store).publish("retry_queue", victims)

@@ -6,7 +6,7 @@ from clickledger.jobs.recovery import UploadRecovery
 from clickledger.operators import outcomes
 from clickledger.operators.replies import decode_replies, reply_errors
 from clickledger.options import SyncOptions
-from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, scratch_store, working_ledger
+from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, output_store, working_ledger
 from clickledger.reports import uploads
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.warehouse import Warehouse
@@ -59,10 +59,10 @@ def record_upload_outcomes(
     return recovery.attempts()
 
 
-def unanswered_uploads(spark: SparkSession, tables: Tables) -> DataFrame:
+def unanswered_uploads(spark: SparkSession, tables: Tables, store: str | None = None) -> DataFrame:
     """Queue for resending what was requested but neither answered nor confirmed by the ledger."""
     warehouse = open_tables(spark, tables)
     unanswered = outcomes.unanswered_items(
         warehouse.upload_items, warehouse.upload_responses, warehouse.ledger
     )
-    return scratch_store(spark).publish("resend_queue", unanswered)
+    return output_store(spark, store).publish("resend_queue", unanswered)

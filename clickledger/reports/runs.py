@@ -88,3 +88,9 @@ def run_history(ledger: DataFrame, gap_minutes: int = 30) -> DataFrame:
         **{status: f"sum({status})" for status in STATUSES},
     )
     return runs.select("run_start", "platform", "run_end", *STATUSES)
+
+
+def latest_run(ledger: DataFrame) -> DataFrame:
+    """The `run_summary` of the last run in the `run_history`."""
+    started = run_history(ledger).select(F.max("run_start")).scalar()
+    return run_summary(ledger.where(F.col("sent_at") >= started))

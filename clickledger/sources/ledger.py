@@ -53,7 +53,8 @@ class Ledger:
     Args:
         folder: Where the ledger is, or will be, stored.
         history: Earlier attempts that are kept elsewhere and only read. This continues an
-            existing log, or makes a working copy of one, without copying its files.
+            existing log, or makes a working copy of one, without copying its files. Once it has
+            been appended to, the ledger cannot be read without it: old events would go out again.
     """
 
     def __init__(self, folder: Folder, history: DataFrame | None = None) -> None:
@@ -100,7 +101,7 @@ class Ledger:
         try:
             written = _write(_tagged(checked, token), self.location())
             if written or is_repeat:
-                self._commits.add(token, {"rows": written})
+                self._commits.add(token, {"rows": written, "has_history": self.history is not None})
         except Exception as error:
             raise LedgerWriteError(f"append {name} to {self.folder.path}: {error}") from error
         log.info("Append %s wrote %d rows to %s", name, written, self.folder.path)
@@ -141,6 +142,8 @@ class Ledger:
         if _REWRITE in self._commits.latest():
             return self._scan([_HISTORY_TOKEN, *tokens])
         if self.history is None:
+            if any(self._commits.notes(last)["has_history"] for last in self._commits.all()[-1:]):
+                raise ValueError(f"{self.folder.path} continues a history, but none was given")
             return self._scan(tokens)
         history = _tagged(self.history.select(*LEDGER_COLUMNS), _HISTORY_TOKEN)
         return history.unionByName(self._scan(tokens)) if tokens else history

@@ -1,29 +1,15 @@
 """What all streaming jobs share: a checkpoint, and a sink that takes each increment once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickledger.session import session_settings
 from clickledger.sources.folders import Folder
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """A stream whose progress and output are kept in `folder`.
 
@@ -31,13 +17,15 @@ class StreamJob(ABC):
     increments by that name, which makes the output exactly-once.
     """
 
-    # Session settings for the query, which keeps its own copy of them once it has started.
-    settings: ClassVar[Mapping[str, str]] = {}
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    def settings(self) -> dict[str, str]:
+        """Session settings for this query alone, which keeps a copy of them when it starts."""
+        return {}
+
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming query over the job's inputs."""
@@ -54,7 +42,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(lambda rows, number: self.store(f"increment{number:08d}", rows))
         )
-        with _defaults(self.folder.spark, self.settings):
+        with session_settings(self.folder.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, *streams: DataFrame) -> None:

@@ -15,6 +15,14 @@ from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
 from clickledger.streaming.job import StreamJob
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StatusCounts(StreamJob):
     """Keeps a report of attempts and their value per day, status, platform and event type.
@@ -28,6 +36,10 @@ class StatusCounts(StreamJob):
         super().__init__(folder)
         self._tables = TableStore(folder / "tables")
 
+    def settings(self) -> dict[str, str]:
+        """Every state partition writes a file per increment, and this small state needs few."""
+        return {_STATE_PARTITIONS: "4"}
+
     def plan(self, ledger: DataFrame) -> DataFrame:
         return totals(
             ledger.where("sent_at IS NOT NULL"),
@@ -49,19 +61,17 @@ class RetryCapAlerts(StreamJob):
 
     output_mode = "update"
 
-    # There is a count for every delivery that ever failed, so the state is kept off the heap.
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-
     def __init__(self, folder: Folder, cap: int) -> None:
         super().__init__(folder)
         self._alerts = TableStore(folder / "alerts")
         self._cap = cap
 
+    def settings(self) -> dict[str, str]:
+        """Every delivery that ever failed has a count, so by default the state is off the heap."""
+        spark = self.folder.spark
+        defaults = _ROCKSDB | {_STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        return {key: spark.conf.get(key, default) for key, default in defaults.items()}
+
     def plan(self, ledger: DataFrame) -> DataFrame:
         return failure_counts(ledger).where(F.col("failures") >= self._cap).select(*DELIVERY_KEY)
 

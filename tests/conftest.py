@@ -12,9 +12,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone far from UTC, so that any dependence on the zone shows."""
+    """A session that retries tasks, in a zone far from UTC so that any dependence on it shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -3,6 +3,7 @@
 import json
 import os
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -47,6 +48,21 @@ class DyingSender:
         return StandInSender()(request)
 
 
+@dataclass(frozen=True)
+class OnceDyingSender:
+    """Ends its own worker process right after the first delivery, before the reply is stored."""
+
+    marker: Path
+    inner: Sender
+
+    def __call__(self, request: Request) -> Reply:
+        reply = self.inner(request)
+        with suppress(FileExistsError):
+            self.marker.touch(exist_ok=False)
+            os._exit(1)
+        return reply
+
+
 @dataclass(frozen=True)
 class RecoveringSender:
     """Fails the first call to each platform, and works from then on."""

@@ -11,19 +11,11 @@ from clickledger.delivery.sender import call_sender
 from clickledger.operators import batching
 from clickledger.operators.backlog import Backlog
 from clickledger.plans import extraction_sql, messages, messages_sql
+from clickledger.session import session_settings
 from clickledger.vocabulary import BATCH_LIMITS, GOOGLE, MICROSOFT
 from tests.messy import messy_tables
 from tests.senders import RecordingSender
-from tests.support import (
-    OPTIONS,
-    column,
-    duckdb_over,
-    profile,
-    rows,
-    session_settings,
-    trial,
-    warehouse,
-)
+from tests.support import OPTIONS, column, duckdb_over, profile, rows, trial, warehouse
 
 SMALL_LIMITS = {GOOGLE: 3, MICROSOFT: 2}
 

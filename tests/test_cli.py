@@ -7,9 +7,12 @@ import pytest
 from clickledger import Folder, Ledger, cli
 from clickledger.delivery.stand_in import StandInSender
 from clickledger.plans.catalog import PLANS
+from clickledger.sources.store import TableStore
 from clickledger.vocabulary import GOOGLE, MICROSOFT
 from tests.support import CATALOG, ago, attempt, frame, order, profile, rows, trial, write_tables
 
+RUN_ID = "20250701T000000Z"
+
 
 @pytest.fixture
 def places(spark, tmp_path, monkeypatch):
@@ -17,7 +20,7 @@ def places(spark, tmp_path, monkeypatch):
         "trials": [trial("t"), trial("old", trial_started_at=ago(40))],
         "payments": [order("p")],
         "user_profiles": [profile()],
-        "ledger": [attempt("p", "failed"), attempt("p")],
+        "ledger": [attempt("p", "failed"), attempt("p"), attempt("lost", "failed", sent_at=None)],
     }
     catalog = frame(spark, "action_catalog", CATALOG)
     monkeypatch.setattr(cli, "connect", lambda *_: (StandInSender(), catalog))
@@ -33,8 +36,8 @@ def sync(places, tmp_path):
 def test_a_sync_takes_its_options_from_the_arguments_and_can_be_resumed(spark, tmp_path, sync):
     options = ["--run-time=2025-07-01", "--google-customer-id=42", "--currency-code=CHF"]
     assert cli.main([*sync, *options, "--action-name", MICROSOFT, "trial_start", "Signup"]) == 0
-    assert cli.main([*sync, "--resume=20250701T000000Z"]) == 0
-    attempts = Ledger(Folder(spark, str(tmp_path / "ledger"))).read()
+    assert cli.main([*sync, f"--resume={RUN_ID}"]) == 0
+    attempts = Ledger(Folder(spark, str(tmp_path / "ledger"))).appended(f"{RUN_ID}.conversions")
     assert rows(attempts, "event_id", "platform", "conversion_action", "currency_code") == [
         ("p", MICROSOFT, "UET Document Purchase", "CHF"),
         ("t", GOOGLE, "Trial Start DWH", "CHF"),
@@ -69,6 +72,20 @@ def test_a_report_reads_the_stored_ledger_after_archiving(tmp_path, places, caps
     assert json.loads(report.read_text())["status"] == "sent"
 
 
+def test_a_report_on_a_ledger_that_does_not_exist_is_refused(places, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["plan", "recent_failures", *places[:2]])
+    assert "no ledger" in capsys.readouterr().err
+
+
+def test_a_queue_replaces_the_one_before_in_a_lasting_store(spark, tmp_path, places):
+    store = TableStore(Folder(spark, str(tmp_path / "queues")))
+    for cap, given_up in [(1, [("lost",)]), (2, [])]:
+        command = ["plan", "exhausted_deliveries", f"--max-retries={cap}"]
+        assert cli.main([*command, *places, f"--store={store.folder.path}"]) == 0
+        assert rows(store.read("dead_letters"), "event_id") == given_up
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     assert cli.main(["plans"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(PLANS)

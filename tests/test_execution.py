@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clickledger import Ledger, Warehouse
 from clickledger.plans import audits, extraction, monitoring, tuning, uploads
 from clickledger.plans.catalog import PLANS
+from clickledger.session import session_settings
 from clickledger.sources.ledger import spread_by_day
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 READ_ONLY_MODULES = {module.__name__ for module in (audits, extraction, monitoring, tuning)}
 

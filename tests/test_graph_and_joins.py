@@ -9,7 +9,8 @@ import pytest
 from clickledger.operators.asof import with_latest_before
 from clickledger.operators.components import connected_components
 from clickledger.operators.keyed import greatest_per_key, prefilter
-from tests.support import NOW, column, rows, session_settings
+from clickledger.session import session_settings
+from tests.support import NOW, column, rows
 
 
 def table(spark, schema, content):

@@ -90,6 +90,8 @@ def test_a_working_ledger_continues_a_history(spark, folder):
     assert column(ledger.read(), "event_id") == ["new", "old"]
     assert column(ledger.read(without=["run"]), "event_id") == ["old"]
     assert column(ledger.appended("run"), "event_id") == ["new"]
+    with pytest.raises(ValueError, match="continues a history"):
+        Ledger(folder).read()
 
 
 def test_archiving_loses_no_row_changes_no_decision_and_happens_once(spark, folder):

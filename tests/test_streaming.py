@@ -124,4 +124,4 @@ def test_an_alert_is_raised_in_the_increment_that_reaches_the_cap_and_never_agai
     query.stop()
     alert = ("e", GOOGLE, "document")
     assert seen == [[], [], [alert], [alert]]
-    assert all(spark.conf.get(key, None) is None for key in job.settings)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

@@ -24,7 +24,7 @@ from clickledger.delivery.stand_in import StandInSender
 from clickledger.jobs.sync import CONVERSIONS, REFUNDS
 from clickledger.vocabulary import GOOGLE, MICROSOFT
 from tests.messy import messy_tables
-from tests.senders import DyingSender, RecordingSender, RecoveringSender
+from tests.senders import DyingSender, OnceDyingSender, RecordingSender, RecoveringSender
 from tests.support import (
     CATALOG,
     NOW,
@@ -195,7 +195,13 @@ def test_requests_that_another_run_overtook_are_planned_again(shop):
     assert column(run_sync(shop, OPTIONS).attempts(), "event_id") == ["t", "t"]
 
 
-def test_a_lost_worker_fails_its_stage_only_and_a_restart_makes_up_for_it(spark, shop):
+def test_a_task_that_is_lost_once_sends_again_but_is_logged_once(shop, tmp_path):
+    run = run_sync(replace(shop, sender=OnceDyingSender(tmp_path / "died", shop.sender)), OPTIONS)
+    assert logged(run.attempts()) == ONE_RUN
+    assert (len(shop.sender.requests()), len(set(shop.sender.requests()))) == (5, 4)
+
+
+def test_workers_that_keep_dying_fail_one_stage_and_a_restart_makes_up_for_it(shop):
     run_sync(shop, OPTIONS, run_id="before", stages=[CONVERSIONS])
     broken = run_sync(replace(shop, sender=DyingSender("conversion")), OPTIONS)
     assert list(broken.errors) == [CONVERSIONS]

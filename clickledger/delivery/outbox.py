@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from clickledger.delivery.sender import REPLY_SCHEMA, Sender, call_sender
 from clickledger.operators import batching
+from clickledger.operators.keyed import least_per_key
 from clickledger.operators.outcomes import attach_outcomes
 from clickledger.operators.payloads import ITEM_COLUMNS
 from clickledger.operators.replies import decode_replies
+from clickledger.session import session_settings
+from clickledger.sources.commits import new_token
 from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
 from clickledger.vocabulary import BATCH_LIMITS
@@ -20,6 +23,9 @@ log = logging.getLogger(__name__)
 # A request is a row of about a megabyte. Small row groups keep a reader's batches small.
 _FOR_LARGE_ROWS = {"parquet.block.size": str(8 * 1024**2), "parquet.page.size.row.check.min": "2"}
 
+# Aggregating by sort holds one batch in memory, where aggregating by hash would hold 128.
+_ONE_BATCH_AT_A_TIME = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 # With this commit algorithm the output of a finished task stays even if its job never finishes.
 _KEEP_FINISHED_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
@@ -41,9 +47,14 @@ class Outbox:
         last = self._store.last_written()
         return last == "requests" or (self._store.names() == ["items"] and self.size() == 0)
 
+    def _reply_folders(self) -> list[str]:
+        """The folder of each call of `send` that stored anything."""
+        calls = [self._replies / name for name in self._replies.names()]
+        return [call.path for call in calls if any(n.endswith(".parquet") for n in call.names())]
+
     def has_replies(self) -> bool:
         """Whether any reply may have been stored."""
-        return any(name.endswith(".parquet") for name in self._replies.names())
+        return bool(self._reply_folders())
 
     def fill(
         self,
@@ -67,9 +78,10 @@ class Outbox:
             ready = self.items().where("NOT held_back")
             batched = batching.assign_batches(ready, self._store.notes("items"), limits)
             requests = batching.build_requests(batched, google_customer_id)
-            self._store.write(
-                "requests", requests, partition_by=["platform"], writer_options=_FOR_LARGE_ROWS
-            )
+            with session_settings(items.sparkSession, _ONE_BATCH_AT_A_TIME):
+                self._store.write(
+                    "requests", requests, partition_by=["platform"], writer_options=_FOR_LARGE_ROWS
+                )
 
     def ledger_version(self) -> int:
         """The state of the ledger that the items were judged by."""
@@ -101,9 +113,18 @@ class Outbox:
         )
 
     def replies(self) -> DataFrame:
-        """The raw reply to every request that has been answered."""
-        paths = [self._replies.path] if self.has_replies() else []
-        return self._replies.spark.read.schema(REPLY_SCHEMA).parquet(*paths)
+        """The raw reply to every request that has been answered.
+
+        A task of a stopped job can still finish after the restart has sent its requests again.
+        The first of the two replies then counts.
+        """
+        folders = self._reply_folders()
+        replies = self._replies.spark.read.schema(REPLY_SCHEMA).parquet(*folders)
+        if len(folders) <= 1:
+            return replies
+        others = [name for name in replies.columns if name not in ("batch_id", "received_at")]
+        first = least_per_key(replies, ["batch_id"], ["received_at", *others])
+        return first.select(replies.columns)
 
     def send(self, sender: Sender, tasks: int | None = None) -> None:
         """Hand every request without a stored reply to `sender`, and store the replies.
@@ -117,10 +138,12 @@ class Outbox:
         waiting = self.requests()
         if self.has_replies():
             waiting = waiting.join(self.replies().select("batch_id"), "batch_id", "left_anti")
+            if waiting.isEmpty():
+                return
         if tasks:
             waiting = waiting.repartition(tasks, "batch_id")
         writer = call_sender(waiting, sender).write.options(**_KEEP_FINISHED_TASKS)
-        writer.parquet(self._replies.path, mode="append")
+        writer.parquet((self._replies / new_token("send")).path)
 
     def outcomes(self) -> DataFrame:
         """The outcome of every item whose request has been answered."""

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.reports.grid import totals, totals_on_grid
+from clickledger.operators.totals import totals, totals_on_grid
 from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import Warehouse, conform
 

@@ -44,8 +44,8 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return hasher.transform(flat)
 
 
-def fit(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a model to labelled examples.
+def fit(examples: DataFrame, model_folder: Folder) -> LogisticRegressionModel:
+    """Fit a model to labelled examples, store it in a new folder, and return the stored copy.
 
     Examples with the same traits are counted first, and the solver iterates over those stored
     counts, which grow far more slowly than the data. One example of each label without any
@@ -68,7 +68,8 @@ def fit(examples: DataFrame) -> LogisticRegressionModel:
         maxIter=SOLVER_ITERATIONS,
     )
     tasks = math.ceil(size["rows"] / ROWS_PER_TASK)
-    return regression.fit(_with_features(training.coalesce(tasks)))
+    regression.fit(_with_features(training.coalesce(tasks))).save(model_folder.path)
+    return LogisticRegressionModel.load(model_folder.path)
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
@@ -88,5 +89,4 @@ def backtest(
     if end is not None:
         examples = examples.where(F.col("example_at") < F.lit(end))
     examples, is_past = materialize(examples, "examples"), F.col("example_at") < F.lit(split)
-    fit(examples.where(is_past)).save(model_folder.path)
-    return score(LogisticRegressionModel.load(model_folder.path), examples.where(~is_past))
+    return score(fit(examples.where(is_past), model_folder), examples.where(~is_past))

@@ -14,17 +14,18 @@ from clickledger.operators.keyed import least_per_key, reduce_per_key
 OUTCOME_PERIOD = timedelta(days=14)
 
 _PERIOD_MICROS = OUTCOME_PERIOD // timedelta(microseconds=1)
-_USER_TRAITS = {name: name for name in ("mail_domain", "country", "gave_name", "clicked")}
+_USER_TRAITS = {name: name for name in ("mail_domain", "gave_name", "google", "microsoft")}
 
 
 def _with_user_traits(examples: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the `_USER_TRAITS` columns. They are derived before the join, which keeps it narrow."""
+    """Add what describes the user. It is derived before the join, which keeps that narrow."""
     described = users.select(
         "user_id",
         F.substring_index(F.lower(stripped("email")), "@", -1).alias("mail_domain"),
         F.upper(stripped("country")).alias("country"),
         F.coalesce(stripped("first_name"), stripped("last_name")).isNotNull().alias("gave_name"),
-        F.expr("concat(if(gclid != '', 'g', ''), if(msclkid != '', 'm', '')) AS clicked"),
+        F.expr("(gclid != '') IS TRUE AS google"),
+        F.expr("(msclkid != '') IS TRUE AS microsoft"),
     )
     return examples.join(described, "user_id", "left")
 
@@ -106,4 +107,5 @@ def trial_examples(events: DataFrame, users: DataFrame) -> DataFrame:
         "user_id", "conversion_time AS outcome_at"
     )
     examples = _with_user_traits(_labelled(firsts, subscriptions, least_delay_micros=0), users)
-    return examples.select("user_id", "example_at", "label", traits(**_USER_TRAITS))
+    known = traits(country="country", **_USER_TRAITS)
+    return examples.select("user_id", "example_at", "label", known)

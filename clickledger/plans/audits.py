@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables
 from clickledger.reports import audits
-from clickledger.reports.backlog import still_open
+from clickledger.reports.open_items import still_open
 from clickledger.sources.store import materialize
 
 

@@ -9,8 +9,7 @@ from clickledger.operators.clicks import user_records
 from clickledger.operators.eligibility import due_conversions, judge_events
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import FIRST_FULL_DAY, SNAPSHOT, Tables, open_backlog, open_tables
-from clickledger.reports import backlog as backlog_reports
-from clickledger.reports import coverage
+from clickledger.reports import coverage, open_items
 
 
 def delivery_funnel(
@@ -18,7 +17,7 @@ def delivery_funnel(
 ) -> DataFrame:
     """Every conversion in the lookback on each platform: no click ID, sent, given up or due."""
     judged = open_backlog(spark, tables, options).judged_events()
-    return backlog_reports.delivery_funnel(judged, options.failure_cap)
+    return open_items.delivery_funnel(judged, options.failure_cap)
 
 
 def daily_backlog(
@@ -29,7 +28,7 @@ def daily_backlog(
 ) -> DataFrame:
     """How many deliveries were due and still open on each platform, midnight by midnight."""
     backlog = open_backlog(spark, tables, options)
-    return backlog_reports.daily_backlog(
+    return open_items.daily_backlog(
         backlog.all_events(), backlog.users(), backlog.tables.ledger, options, first_date
     )
 
@@ -38,7 +37,7 @@ def option_sweep(spark: SparkSession, tables: Tables, options: SyncOptions = SNA
     """What the next run would deliver under other lookbacks, failure caps and renewal settings."""
     backlog = open_backlog(spark, tables, options)
     trials, payments = backlog.tables.trials, backlog.tables.payments
-    return backlog_reports.option_sweep(
+    return open_items.option_sweep(
         trials, payments, backlog.users(), backlog.past().states(), options.run_time
     )
 

@@ -9,10 +9,10 @@ from clickledger.jobs.archive import archive_settled_failures
 from clickledger.jobs.digest import delivery_state_table
 from clickledger.jobs.validation import validate_sources
 from clickledger.operators.history import attempt_states
+from clickledger.operators.totals import totals
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, output_store, working_ledger
 from clickledger.reports import failures
-from clickledger.reports.grid import totals
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.ledger import Ledger, spread_by_day
 from clickledger.streaming.feeds import increment_number

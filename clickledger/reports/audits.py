@@ -11,7 +11,7 @@ from clickledger.operators.asof import with_latest_before
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
 from clickledger.operators.history import IS_SENT_CONVERSION, IS_SUCCESS
 from clickledger.operators.keyed import greatest_per_key, prefilter, reduce_per_key
-from clickledger.reports.grid import totals
+from clickledger.operators.totals import totals
 from clickledger.vocabulary import CLICK_ID_NAMES, FAMILIES
 
 _REPORT_KEY = ["event_id", "event_type", "platform"]

@@ -10,7 +10,7 @@ from clickledger.functions.text import stripped
 from clickledger.functions.utc import SECONDS_PER_DAY
 from clickledger.operators.clicks import attributable, per_platform, route
 from clickledger.operators.keyed import least_per_key, reduce_per_key
-from clickledger.reports.grid import totals
+from clickledger.operators.totals import totals
 from clickledger.vocabulary import GOOGLE
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.utc import utc_day_number
 from clickledger.operators.history import IS_SUCCESS, possible_originals
-from clickledger.reports.grid import totals
+from clickledger.operators.totals import totals
 
 # 2^14 registers give a standard error of about 0.8%.
 HLL_PRECISION = 14

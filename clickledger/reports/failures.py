@@ -9,8 +9,8 @@ from clickledger.functions.families import event_family
 from clickledger.functions.utc import utc_date
 from clickledger.operators.history import DELIVERY_KEY, IS_SUCCESS, confirmed_deliveries
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.totals import totals
 from clickledger.options import SyncOptions
-from clickledger.reports.grid import totals
 
 _ATTEMPT_KEY = ["event_id", "event_type", "platform"]
 

@@ -11,9 +11,9 @@ from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_us
 from clickledger.operators.eligibility import is_closed, judge_events, platform_pairs, routed_pairs
 from clickledger.operators.events import conversion_events, distinct_events, purchase_candidates
 from clickledger.operators.history import DELIVERY_KEY
+from clickledger.operators.totals import totals, totals_on_grid
 from clickledger.options import SyncOptions
 from clickledger.reports.failures import failed_attempts
-from clickledger.reports.grid import totals, totals_on_grid
 from clickledger.vocabulary import PLATFORMS
 
 _EPOCH = date(1970, 1, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.families import event_family
 from clickledger.operators.clicks import per_platform
-from clickledger.reports.grid import totals, totals_on_grid
+from clickledger.operators.totals import totals, totals_on_grid
 from clickledger.vocabulary import FAMILIES, GOOGLE, MICROSOFT, PLATFORMS, REFUND
 
 STATUSES = ("sent", "retracted", "failed")

@@ -7,7 +7,7 @@ from clickledger.operators.batching import LIST_FIELDS, by_lane
 from clickledger.operators.outcomes import attach_outcomes
 from clickledger.operators.payloads import with_action_resources
 from clickledger.operators.replies import decode_replies
-from clickledger.reports.grid import totals, totals_on_grid
+from clickledger.operators.totals import totals, totals_on_grid
 from clickledger.vocabulary import GOOGLE, KINDS, MICROSOFT, PLATFORMS
 
 

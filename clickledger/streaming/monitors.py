@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.utc import utc_date
 from clickledger.jobs.digest import originals_table
 from clickledger.operators.history import DELIVERY_KEY, possible_originals
+from clickledger.operators.totals import totals
 from clickledger.reports.failures import failure_counts
-from clickledger.reports.grid import totals
 from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
 from clickledger.streaming.job import StreamJob

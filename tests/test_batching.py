@@ -2,12 +2,16 @@
 
 import json
 import math
+import os
+import time
 from collections import defaultdict
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from clickledger.delivery.outbox import Outbox
 from clickledger.delivery.sender import call_sender
+from clickledger.delivery.stand_in import StandInSender
 from clickledger.operators import batching
 from clickledger.operators.backlog import Backlog
 from clickledger.plans import extraction_sql, messages, messages_sql
@@ -113,16 +117,35 @@ def test_filling_again_replaces_the_outbox_until_a_reply_is_in(folder, tmp_path,
         outbox.fill(items, "42")
 
 
-def test_only_unanswered_requests_are_sent_and_only_answered_ones_have_outcomes(
-    folder, tmp_path, items
-):
+def test_a_broken_send_keeps_its_finished_tasks_and_only_the_rest_is_sent(folder, tmp_path, items):
     outbox, sender = Outbox(folder / "outbox"), RecordingSender(tmp_path / "calls")
     outbox.fill(items, "42", limits=SMALL_LIMITS)
-    finished_task = outbox.requests().where(f"platform = '{GOOGLE}'")
-    call_sender(finished_task, sender).write.parquet(str(tmp_path / "outbox" / "replies"))
-    assert set(column(outbox.outcomes(), "platform")) == {GOOGLE}
-
-    outbox.send(sender, tasks=2)
-    sent = [call.batch_id for call in sender.requests()]
-    assert sent == sorted(column(outbox.requests(), "batch_id"))
+    everything = set(column(outbox.requests(), "batch_id"))
+    doomed, replies = min(everything), tmp_path / "outbox" / "replies"
+
+    def dying_after_the_other_task(request):
+        if request.batch_id == doomed:
+            deadline = time.monotonic() + 30
+            while not any(replies.glob("*/*.parquet")) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            os._exit(1)
+        return StandInSender()(request)
+
+    with pytest.raises(Py4JJavaError):
+        outbox.send(dying_after_the_other_task, tasks=2)
+    answered = set(column(outbox.outcomes(), "batch_id"))
+    assert answered and doomed not in answered
+
+    outbox.send(sender)
+    assert [call.batch_id for call in sender.requests()] == sorted(everything - answered)
     assert outbox.outcomes().count() == outbox.size()
+
+
+def test_a_request_that_was_answered_twice_has_one_outcome_per_item(folder, tmp_path, items):
+    outbox = Outbox(folder)
+    outbox.fill(items, "42")
+    outbox.send(StandInSender())
+    expected = rows(outbox.outcomes())
+    straggler = call_sender(outbox.requests(), StandInSender(down=(GOOGLE,)))
+    straggler.write.parquet(str(tmp_path / "replies" / "straggler"))
+    assert rows(outbox.outcomes()) == expected

@@ -67,7 +67,7 @@ class Outbox:
         """Store items with payloads as one request per batch, divided by platform.
 
         Filling again replaces the content, unless a request has been answered.
-        `ledger_version` records which state of the ledger the items were judged by.
+        `ledger_version` records which state of the ledger the items were assessed by.
         """
         if self.has_replies():
             raise RuntimeError(f"requests in {self._store.folder.path} have been answered")
@@ -84,7 +84,7 @@ class Outbox:
                 )
 
     def ledger_version(self) -> int:
-        """The state of the ledger that the items were judged by."""
+        """The state of the ledger that the items were assessed by."""
         return self._store.notes("items")["ledger_version"]
 
     def items(self) -> DataFrame:

@@ -18,10 +18,10 @@ def _pairs(rows: DataFrame) -> DataFrame:
 def archive_settled_failures(ledger: Ledger, archive: Ledger, before: datetime) -> int:
     """Move failed attempts from before `before` to `archive` if their event was sent after all.
 
-    A sent attempt closes an event id on its platform for good, so its failures no longer
-    decide anything. The archive is written first, and the ledger then drops just what it received.
-    After a stop in between, the next call replaces that part of the archive. Returns the number
-    of rows moved; if there are none, the ledger is not rewritten.
+    A sent attempt closes an event id on its platform for good, so its failures no longer decide
+    anything. The archive is written first, and the ledger then drops just what went there. After
+    a stop in between, the next call replaces that part of the archive. Returns the number of
+    rows moved; if there are none, the ledger is not rewritten.
 
     Reports on past failures or backlogs need the rows of both stores from then on.
     """

@@ -39,7 +39,7 @@ class DryRun:
 
 
 def run_stage(run: SyncRun, stage: str, until: Step = Step.LOGGED) -> None:
-    """Deliver what is due in one of the `STAGES`, judged by the ledger as it then stands."""
+    """Deliver what is due in one of the `STAGES`, assessed by the ledger as it then stands."""
     setup = run.setup
     with run.isolated(stage):
         run.deliver(

@@ -65,7 +65,7 @@ def table_health(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each table, its rows, unusable rows, exact repeats and conflicting keys.
 
     A key conflicts if its usable rows differ in more than the time at which they were loaded.
-    All tables share one pipeline of narrow rows.
+    All tables go through the same two shuffles, as narrow rows.
     """
     rows = reduce(DataFrame.union, [_fingerprints(table, name) for name, table in sources.items()])
     keys = totals(

@@ -30,7 +30,7 @@ class Backlog:
     offered: DataFrame | None = None
 
     def past(self) -> History:
-        """The past attempts that events are judged against."""
+        """The past attempts that events are assessed against."""
         return self.history or History.of(self.tables.ledger)
 
     def all_events(self) -> DataFrame:
@@ -64,17 +64,17 @@ class Backlog:
         history = replace(past, states=lambda: prefilter(past.states(), offered, "event_id"))
         return replace(self, tables=tables, history=history, offered=offered)
 
-    def judged_events(self, personal: bool = False) -> DataFrame:
+    def assessed_events(self, personal: bool = False) -> DataFrame:
         """The recent events with their user's columns and their record on each platform."""
-        return eligibility.judge_events(
+        return eligibility.assess_events(
             self.recent_events(), self.users(personal), self.past().states()
         )
 
     def conversions(self, personal: bool = False) -> DataFrame:
         """The event and platform pairs that are due."""
-        return eligibility.due_conversions(self.judged_events(personal), self.options)
+        return eligibility.due_conversions(self.assessed_events(personal), self.options)
 
-    def judged_refunds(self) -> DataFrame:
+    def assessed_refunds(self) -> DataFrame:
         """The recent refunds with their originals and their own record on each platform.
 
         Refunds are rare, so the history is thinned out before it is aggregated.
@@ -83,11 +83,11 @@ class Backlog:
         recent, past = events.not_before(candidates, self.options.window_start), self.past()
         originals = prefilter(past.originals(), recent, "user_id")
         matched = refunds.match_originals(events.distinct_events(recent), originals)
-        return refunds.judge_refunds(matched, prefilter(past.states(), recent, "event_id"))
+        return refunds.assess_refunds(matched, prefilter(past.states(), recent, "event_id"))
 
     def retractions(self) -> DataFrame:
         """The refund and platform pairs that are due, each with its original."""
-        return refunds.due_retractions(self.judged_refunds(), self.options.failure_cap)
+        return refunds.due_retractions(self.assessed_refunds(), self.options.failure_cap)
 
     def items(self) -> DataFrame:
         """All due conversions and retractions as items, without personal data."""

@@ -2,7 +2,7 @@
 
 The distributed part is the alternation of large-star and small-star steps from Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). Both are an aggregation and a join, so a
-hub's neighbours are never gathered in one place. Before each pass every task also contracts
+hub's neighbours are never gathered in one place. Before each pass every task also collapses
 the edges that it happens to hold, which saves passes.
 """
 
@@ -19,7 +19,7 @@ from clickledger.shipping import ship_by_value
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.store import TableStore
 
-# A task contracts its edges in chunks of about this many, which bounds its memory.
+# A task collapses its edges in chunks of about this many, which bounds its memory.
 CHUNK_EDGES = 2_000_000
 
 
@@ -37,8 +37,8 @@ def _as_stars(edges: pa.Table) -> pa.Table:
     return pa.table({"node": names.take(leaves), "parent": names.take(root[leaves])})
 
 
-def _contract_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
@@ -49,7 +49,7 @@ def _contract_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
         if size:
             yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
 
-    return edges.mapInArrow(contract, "node string, parent string")
+    return edges.mapInArrow(collapse, "node string, parent string")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     edges = edges.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     for number in itertools.count():
-        edges = passes.publish(f"pass{number}", _contract_in_tasks(edges, chunk_edges))
+        edges = passes.publish(f"pass{number}", _collapse_in_tasks(edges, chunk_edges))
         if _is_star_forest(edges):
             break
         edges = _small_star(_large_star(edges))

@@ -20,7 +20,7 @@ DELIVERY_COLUMNS = (
 )
 
 
-def judge_events(events: DataFrame, users: DataFrame, states: DataFrame) -> DataFrame:
+def assess_events(events: DataFrame, users: DataFrame, states: DataFrame) -> DataFrame:
     """Add the user's columns, `<platform>_sent` and `<platform>_failures` to each event.
 
     A sent attempt of any type closes an event id; failures count only within the event's
@@ -39,8 +39,8 @@ def judge_events(events: DataFrame, users: DataFrame, states: DataFrame) -> Data
         verdicts[f"{platform}_sent"] = F.expr(f"coalesce({platform}_any_sent, false)")
         verdicts[f"{platform}_failures"] = F.zeroifnull(of_own_family(platform))
     per_event = states.groupBy("event_id").agg(*(F.expr(f"{v} AS {k}") for k, v in totals.items()))
-    judged = events.join(per_event, "event_id", "left").withColumns(verdicts).drop(*totals)
-    return with_users(judged, users)
+    assessed = events.join(per_event, "event_id", "left").withColumns(verdicts).drop(*totals)
+    return with_users(assessed, users)
 
 
 def is_closed(cap: int, prefix: str = "") -> str:
@@ -48,25 +48,25 @@ def is_closed(cap: int, prefix: str = "") -> str:
     return f"({prefix}sent OR {prefix}failures >= {cap})"
 
 
-def open_on_any_platform(judged: DataFrame, cap: int) -> DataFrame:
-    """The judged events that are not closed on some platform with an ID, even an empty one."""
+def open_on_any_platform(assessed: DataFrame, cap: int) -> DataFrame:
+    """The assessed events that are not closed on some platform with an ID, even an empty one."""
     conditions = [
         f"({click} IS NOT NULL AND NOT {is_closed(cap, f'{platform}_')})"
         for platform, click in CLICK_ID_NAMES.items()
     ]
-    return judged.where(" OR ".join(conditions))
+    return assessed.where(" OR ".join(conditions))
 
 
-def platform_pairs(judged: DataFrame) -> DataFrame:
-    """Every judged event on every platform, with its `click_id`, `sent` and `failures` there."""
+def platform_pairs(assessed: DataFrame) -> DataFrame:
+    """Every assessed event on every platform, with its `click_id`, `sent` and `failures` there."""
     return per_platform(
-        judged, click_id="{click}", sent="{platform}_sent", failures="{platform}_failures"
+        assessed, click_id="{click}", sent="{platform}_sent", failures="{platform}_failures"
     )
 
 
-def routed_pairs(judged: DataFrame) -> DataFrame:
+def routed_pairs(assessed: DataFrame) -> DataFrame:
     """The `platform_pairs` with a usable click ID."""
-    return platform_pairs(attributable(judged)).where(IS_ROUTED)
+    return platform_pairs(attributable(assessed)).where(IS_ROUTED)
 
 
 def action_name(options: SyncOptions) -> Column:
@@ -80,13 +80,13 @@ def action_name(options: SyncOptions) -> Column:
     return F.try_element_at(F.create_map(*entries), F.expr("platform || '/' || event_type"))
 
 
-def due_conversions(judged: DataFrame, options: SyncOptions) -> DataFrame:
+def due_conversions(assessed: DataFrame, options: SyncOptions) -> DataFrame:
     """The event and platform pairs to deliver now, with `conversion_action` and `already_closed`.
 
     `already_closed` can be true only with the `any_platform` option, and marks the repeats.
     """
     cap = options.failure_cap
-    pairs = routed_pairs(open_on_any_platform(judged, cap)).withColumns(
+    pairs = routed_pairs(open_on_any_platform(assessed, cap)).withColumns(
         {"conversion_action": action_name(options), "already_closed": F.expr(is_closed(cap))}
     )
     return pairs if options.any_platform else pairs.where("NOT already_closed")

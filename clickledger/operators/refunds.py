@@ -38,7 +38,7 @@ def match_originals(refunds: DataFrame, originals: DataFrame) -> DataFrame:
     return refunds.join(latest, "user_id").select(*RETRACTION_COLUMNS)
 
 
-def judge_refunds(matched: DataFrame, states: DataFrame) -> DataFrame:
+def assess_refunds(matched: DataFrame, states: DataFrame) -> DataFrame:
     """Add `sent` and `failures` to each matched refund.
 
     A success of any type under the refund's id counts as sent; only failed refunds are failures.
@@ -52,9 +52,9 @@ def judge_refunds(matched: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def due_retractions(judged: DataFrame, cap: int) -> DataFrame:
-    """The judged refunds that still have to be retracted."""
-    return judged.where(f"NOT {is_closed(cap)}")
+def due_retractions(assessed: DataFrame, cap: int) -> DataFrame:
+    """The assessed refunds that still have to be retracted."""
+    return assessed.where(f"NOT {is_closed(cap)}")
 
 
 def on_known_platforms(retractions: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class SyncOptions:
         enhanced_conversions: Whether payloads carry hashed e-mail, hashed names and address.
         dry_run: Count and preview what is due, but send and write nothing.
         any_platform: Send an event to both platforms as long as either is open. This repeats
-            deliveries; by default each platform is judged alone.
+            deliveries; by default each platform is assessed alone.
         consent_granted: The consent state that every payload declares.
         google_customer_id: The Google Ads account that receives the requests.
         action_names: Names to use in place of the defaults, by platform and event type.

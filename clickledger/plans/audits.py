@@ -18,7 +18,7 @@ def missed_conversions(
     """The conversions that aged out of the lookback without being sent or given up."""
     backlog = open_backlog(spark, tables, options)
     aged_out = backlog.all_events().where(F.col("conversion_time") < F.lit(options.window_start))
-    return still_open(replace(backlog, offered=aged_out).judged_events(), options.failure_cap)
+    return still_open(replace(backlog, offered=aged_out).assessed_events(), options.failure_cap)
 
 
 def duplicate_sends(spark: SparkSession, tables: Tables) -> DataFrame:

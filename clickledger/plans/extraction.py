@@ -52,8 +52,8 @@ def _unsent(backlog: Backlog, family: str | None = None) -> DataFrame:
     if family:
         offered = family_events(backlog.tables, family, options.renewals, options.window_start)
         backlog = replace(backlog, offered=offered)
-    judged = backlog.judged_events(personal=True)
-    return open_on_any_platform(judged, options.failure_cap).select(*UNSENT_COLUMNS)
+    assessed = backlog.assessed_events(personal=True)
+    return open_on_any_platform(assessed, options.failure_cap).select(*UNSENT_COLUMNS)
 
 
 def unsent_trial_starts(

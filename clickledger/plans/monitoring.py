@@ -38,7 +38,7 @@ def run_summary(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def retry_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
-    """How often first, second and later attempts succeed on each platform, to judge the cap."""
+    """How often first, second and later attempts succeed on each platform, to choose the cap."""
     return failures.retry_outcomes(open_tables(spark, tables).ledger)
 
 

@@ -13,7 +13,7 @@ from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tabl
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.warehouse import Warehouse
 
-# The user models are judged on this much of the latest time whose outcomes are all known.
+# The user models are assessed on this much of the latest time whose outcomes are all known.
 HELD_OUT = timedelta(days=33)
 
 

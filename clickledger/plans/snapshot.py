@@ -33,7 +33,7 @@ def open_tables(spark: SparkSession, tables: Tables, *, check: bool = False) ->
 
 
 def open_backlog(spark: SparkSession, tables: Tables, options: SyncOptions) -> Backlog:
-    """What is due, judged by the ledger among the tables."""
+    """What is due, assessed by the ledger among the tables."""
     return Backlog(open_tables(spark, tables), options)
 
 

@@ -110,7 +110,7 @@ def platform_fanout(
 
 def exclude_sent(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT) -> DataFrame:
     """The routed pairs that the ledger does not show as sent, with their failures so far."""
-    pairs = eligibility.routed_pairs(open_backlog(spark, tables, options).judged_events())
+    pairs = eligibility.routed_pairs(open_backlog(spark, tables, options).assessed_events())
     return pairs.where("NOT sent").select(*_PAIR_COLUMNS, "failures")
 
 
@@ -118,7 +118,7 @@ def exclude_exhausted(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The routed pairs that are under the failure cap, and whether each has been sent."""
-    pairs = eligibility.routed_pairs(open_backlog(spark, tables, options).judged_events())
+    pairs = eligibility.routed_pairs(open_backlog(spark, tables, options).assessed_events())
     return pairs.where(pairs.failures < options.failure_cap).select(*_PAIR_COLUMNS, "sent")
 
 
@@ -126,8 +126,8 @@ def open_on_any_platform(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The recent events of all families that at least one platform still has to get."""
-    judged = open_backlog(spark, tables, options).judged_events()
-    still_open = eligibility.open_on_any_platform(judged, options.failure_cap)
+    assessed = open_backlog(spark, tables, options).assessed_events()
+    still_open = eligibility.open_on_any_platform(assessed, options.failure_cap)
     return still_open.select(*EVENT_COLUMNS, "gclid", "msclkid")
 
 
@@ -190,24 +190,24 @@ def match_refund_originals(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """Each recent refund with its user's latest sent conversion on every platform."""
-    judged = open_backlog(spark, tables, options).judged_refunds()
-    return judged.select(*refunds.RETRACTION_COLUMNS)
+    assessed = open_backlog(spark, tables, options).assessed_refunds()
+    return assessed.select(*refunds.RETRACTION_COLUMNS)
 
 
 def exclude_retracted(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The matched refunds whose retraction has not been delivered, with its failures so far."""
-    judged = open_backlog(spark, tables, options).judged_refunds()
-    return judged.where("NOT sent").select(*refunds.RETRACTION_COLUMNS, "failures")
+    assessed = open_backlog(spark, tables, options).assessed_refunds()
+    return assessed.where("NOT sent").select(*refunds.RETRACTION_COLUMNS, "failures")
 
 
 def exclude_exhausted_refunds(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The matched refunds that are under the failure cap, and whether each has been delivered."""
-    judged = open_backlog(spark, tables, options).judged_refunds()
-    under_cap = judged.where(judged.failures < options.failure_cap)
+    assessed = open_backlog(spark, tables, options).assessed_refunds()
+    under_cap = assessed.where(assessed.failures < options.failure_cap)
     return under_cap.select(*refunds.RETRACTION_COLUMNS, "sent")
 
 

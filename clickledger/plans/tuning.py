@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import identity
 from clickledger.operators.clicks import user_records
-from clickledger.operators.eligibility import due_conversions, judge_events
+from clickledger.operators.eligibility import assess_events, due_conversions
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import FIRST_FULL_DAY, SNAPSHOT, Tables, open_backlog, open_tables
 from clickledger.reports import coverage, open_items
@@ -16,8 +16,8 @@ def delivery_funnel(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """Every conversion in the lookback on each platform: no click ID, sent, given up or due."""
-    judged = open_backlog(spark, tables, options).judged_events()
-    return open_items.delivery_funnel(judged, options.failure_cap)
+    assessed = open_backlog(spark, tables, options).assessed_events()
+    return open_items.delivery_funnel(assessed, options.failure_cap)
 
 
 def daily_backlog(
@@ -60,8 +60,8 @@ def identifier_coverage(
     """How many due conversions carry a hashed e-mail or an address, and so are likely to match."""
     backlog = open_backlog(spark, tables, options)
     users = coverage.with_identifier_flags(backlog.users(personal=True), options.dotless_domains)
-    judged = judge_events(backlog.recent_events(), users, backlog.past().states())
-    return coverage.identifier_coverage(due_conversions(judged, options))
+    assessed = assess_events(backlog.recent_events(), users, backlog.past().states())
+    return coverage.identifier_coverage(due_conversions(assessed, options))
 
 
 def shared_click_ids(

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.utc import utc_day_number
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
-from clickledger.operators.eligibility import is_closed, judge_events, platform_pairs, routed_pairs
+from clickledger.operators.eligibility import assess_events, is_closed, platform_pairs, routed_pairs
 from clickledger.operators.events import conversion_events, distinct_events, purchase_candidates
 from clickledger.operators.history import DELIVERY_KEY
 from clickledger.operators.totals import totals, totals_on_grid
 from clickledger.options import SyncOptions
 from clickledger.reports.failures import failed_attempts
-from clickledger.vocabulary import PLATFORMS
+from clickledger.vocabulary import CONVERSION_TYPES, PLATFORMS
 
 _EPOCH = date(1970, 1, 1)
 
 
-def delivery_funnel(judged: DataFrame, cap: int) -> DataFrame:
+def delivery_funnel(assessed: DataFrame, cap: int) -> DataFrame:
     """Per event type and platform, the events without a click ID, sent, given up and still due."""
-    classed = platform_pairs(judged).selectExpr(
+    classed = platform_pairs(assessed).selectExpr(
         "*",
         f"""CASE WHEN ({IS_ROUTED}) IS NOT TRUE THEN 'no_click_id'
                  WHEN sent THEN 'sent'
@@ -38,9 +38,9 @@ def delivery_funnel(judged: DataFrame, cap: int) -> DataFrame:
     )
 
 
-def still_open(judged: DataFrame, cap: int) -> DataFrame:
+def still_open(assessed: DataFrame, cap: int) -> DataFrame:
     """The routed pairs that were neither sent nor given up, with their failures so far."""
-    open_pairs = routed_pairs(judged).where(f"NOT {is_closed(cap)}")
+    open_pairs = routed_pairs(assessed).where(f"NOT {is_closed(cap)}")
     return open_pairs.select(
         "event_id",
         "event_type",
@@ -70,6 +70,7 @@ def daily_backlog(
     sent = totals(dated.where("status = 'sent'"), ["event_id", "platform"], sent_on="min(day)")
     capped = (
         failed_attempts(dated)
+        .where(F.col("event_type").isin(*CONVERSION_TYPES))
         .withColumn("number", F.row_number().over(Window.partitionBy(*DELIVERY_KEY).orderBy("day")))
         .where(f"number = {options.failure_cap}")
         .selectExpr(*DELIVERY_KEY, "day AS capped_on")
@@ -125,7 +126,7 @@ def option_sweep(
 ) -> DataFrame:
     """The items and value that a run would deliver under every combination of options.
 
-    Events are judged once, under the longest lookback, and summed by age and failures. The
+    Events are assessed once, under the longest lookback, and summed by age and failures. The
     combinations are then read off that small table, so more of them cost nothing.
     """
     lookbacks, caps = sorted(set(lookbacks)), sorted(set(caps))
@@ -135,7 +136,7 @@ def option_sweep(
         *(F.when(F.col("conversion_time") >= F.lit(start), days) for days, start in starts.items())
     )
     unsent = totals(
-        routed_pairs(judge_events(events, users, states)).where("NOT sent"),
+        routed_pairs(assess_events(events, users, states)).where("NOT sent"),
         ["platform", "settings", "failures", shortest_lookback.alias("shortest_lookback")],
         items="count(*)",
         value="sum(conversion_value)",

@@ -27,7 +27,7 @@ class IncrementalSync(StreamJob):
 
     Facts must arrive in the order of `loaded_at`, with no instant split over two increments.
     The first arrival of an event then decides what is reported, and each event is offered once
-    however often it comes again. Events are judged against the ledger without this run's own
+    however often it comes again. Events are assessed against the ledger without this run's own
     appends, so neither the cuts between increments nor a restart change the result.
     """
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from clickledger.operators.backlog import Backlog
-from clickledger.plans import extraction
+from clickledger.plans import extraction, tuning
 from clickledger.vocabulary import GOOGLE, MICROSOFT
 from tests.support import (
     MICROSECOND,
@@ -119,6 +119,19 @@ def test_what_closes_a_delivery(spark, ledger, change, due_on):
     assert column(state.conversions(), "platform") == due_on
 
 
+def test_the_backlog_counts_a_pair_until_the_midnight_after_it_closes(spark):
+    def open_days(ledger):
+        tables = warehouse(
+            spark, payments=[order("p")], user_profiles=[profile(msclkid=None)], ledger=ledger
+        )
+        days = tuning.daily_backlog(spark, tables).where("open_items > 0")
+        return sorted(day.day for day in column(days, "backlog_date"))
+
+    assert open_days([attempt("p")]) == open_days(failures(3)) == [27, 28]
+    assert open_days([attempt("p", sent_at=None)]) == []
+    assert open_days(failures(3, event_type="document")) == [1, 27, 28, 29, 30]
+
+
 def test_refunds_take_the_latest_sent_conversion_even_a_later_trial(spark):
     ledger = [
         attempt("purchase"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.skew import salted_join
 from clickledger.sources.ledger import Ledger, spread_by_day
 
 _PAIR = ["event_id", "platform"]
@@ -30,7 +31,7 @@ def archive_settled_failures(ledger: Ledger, archive: Ledger, before: datetime)
     )
     attempts = ledger.read()
     sent = _pairs(attempts.where("status = 'sent'"))
-    settled = attempts.where(is_old_failure).join(sent, _PAIR, "left_semi")
+    settled = salted_join(attempts.where(is_old_failure), sent, _PAIR, "left_semi")
 
     archive.create()
     part = f"from.{ledger.location().path.rpartition('/')[2]}"
@@ -39,7 +40,7 @@ def archive_settled_failures(ledger: Ledger, archive: Ledger, before: datetime)
         archived = _pairs(archive.appended(part))
 
         def remaining(rows: DataFrame) -> DataFrame:
-            unsettled = rows.where(is_old_failure).join(archived, _PAIR, "left_anti")
+            unsettled = salted_join(rows.where(is_old_failure), archived, _PAIR, "left_anti")
             return rows.where(~is_old_failure).unionByName(unsettled)
 
         ledger.keep_only(remaining)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.skew import salted_join
 from clickledger.sources.schemas import PERSONAL_COLUMNS
 from clickledger.vocabulary import CLICK_ID_NAMES
 
@@ -60,9 +61,12 @@ def clicked_users(profiles: DataFrame, attribution: DataFrame, personal: bool =
     return attributable(resolve_users(profiles, touches, personal))
 
 
-def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the user's columns to each event. Events of null or unknown users stay, with nulls."""
-    return events.join(users, "user_id", "left")
+def with_users(events: DataFrame, users: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Add the user's columns to each event. Events of null or unknown users stay, with nulls.
+
+    Very active users are found in `counted`, if that is cheaper to read than `events`.
+    """
+    return salted_join(events, users, ["user_id"], "left", counted)
 
 
 def attributable(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Connected components of a graph with text nodes.
 
-The distributed part is the alternation of large-star and small-star steps from Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014). Both are an aggregation and a join, so a
-hub's neighbours are never gathered in one place. Before each pass every task also collapses
-the edges that it happens to hold, which saves passes.
+Each pass shrinks the graph in three ways. Every task collapses the edges that it happens to hold
+into stars. Nodes that then hang on a single edge are set aside until their neighbour's component
+is known. The rest goes through a large-star and a small-star step from Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014), which keeps the passes few however long the chains
+are. All steps are aggregations and joins, so a hub's neighbours never gather in one task.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.skew import salted_join
 from clickledger.shipping import ship_by_value
-from clickledger.sources.folders import scratch_folder
-from clickledger.sources.store import TableStore
+from clickledger.sources.store import materialize
 
 # A task collapses its edges in chunks of about this many, which bounds its memory.
 CHUNK_EDGES = 2_000_000
@@ -52,43 +52,51 @@ def _collapse_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     return edges.mapInArrow(collapse, "node string, parent string")
 
 
+def _redirected(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Replace every parent that is a `node` of `targets` by its one `parent` there."""
+    found = salted_join(edges, targets.toDF("parent", "target"), ["parent"], "left")
+    return found.selectExpr("node", "coalesce(target, parent) AS parent")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least of that node and its neighbours."""
-    least = reduce_per_key(edges, ["node"], "min(parent) AS least").toDF("parent", "least")
-    return edges.join(least, "parent", "left").selectExpr(
-        "node", "coalesce(least, parent) AS parent"
-    )
+    return _redirected(edges, reduce_per_key(edges, ["node"], "min(parent) AS parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all its lesser neighbours, at the least of them."""
     least = reduce_per_key(edges, ["node"], "min(parent) AS least")
-    neighbours = edges.join(least, "node").where("parent != least").select("parent", "least")
-    return least.union(neighbours).toDF("node", "parent").distinct()
+    neighbours = salted_join(edges, least, ["node"]).where("parent != least")
+    return least.union(neighbours.select("parent", "least")).toDF("node", "parent").distinct()
+
+
+def _junctions(stars: DataFrame) -> DataFrame:
+    """The nodes that tie stars together: those with a parent and at least one more edge."""
+    ends = stars.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
+    nodes = reduce_per_key(ends, ["node"], "count(*) > 1 AND bool_or(is_child) AS is_junction")
+    return nodes.where("is_junction")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has just one, and is nobody's parent itself."""
-    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (name, is_child)")
-    roles = reduce_per_key(ends, ["name"], "count(*) > 1 AND bool_or(is_child) AS unsettled")
-    return roles.where("unsettled").isEmpty()
+def _components(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    stars = materialize(_collapse_in_tasks(edges, chunk_edges), "stars")
+    junctions = materialize(_junctions(stars), "junctions")
+    if junctions.isEmpty():
+        return stars
+    core = materialize(salted_join(stars, junctions, ["node"], "left_semi"), "core")
+    solved = _components(_small_star(materialize(_large_star(core), "core")), chunk_edges)
+    leaves = salted_join(stars, junctions, ["node"], "left_anti")
+    return materialize(solved.union(_redirected(leaves, solved)), "components")
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Each `node` with its component's least node as `parent`. The least nodes get no row.
 
-    `edges` has two text columns, in any direction. Every pass is written to the shared scratch
-    folder, so a lost executor costs one pass and the plan does not grow.
+    `edges` has two text columns, in any direction. Every step is written to the shared scratch
+    folder, so a lost executor costs only that step and the plan does not grow.
     """
-    passes = TableStore(scratch_folder(edges.sparkSession, "components"))
-    edges = edges.toDF("a", "b").where("a != b")
-    edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    for number in itertools.count():
-        edges = passes.publish(f"pass{number}", _collapse_in_tasks(edges, chunk_edges))
-        if _is_star_forest(edges):
-            break
-        edges = _small_star(_large_star(edges))
-    return edges
+    proper = edges.toDF("a", "b").where("a != b")
+    downward = proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    return _components(downward, chunk_edges)
 
 
 ship_by_value(__name__)

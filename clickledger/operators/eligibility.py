@@ -40,7 +40,7 @@ def assess_events(events: DataFrame, users: DataFrame, states: DataFrame) -> Dat
         verdicts[f"{platform}_failures"] = F.zeroifnull(of_own_family(platform))
     per_event = states.groupBy("event_id").agg(*(F.expr(f"{v} AS {k}") for k, v in totals.items()))
     assessed = events.join(per_event, "event_id", "left").withColumns(verdicts).drop(*totals)
-    return with_users(assessed, users)
+    return with_users(assessed, users, counted=events)
 
 
 def is_closed(cap: int, prefix: str = "") -> str:

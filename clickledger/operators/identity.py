@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.hashing import normalized_email
 from clickledger.operators.components import connected_components
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.skew import salted_join
 from clickledger.sources.store import materialize
 from clickledger.vocabulary import CLICK_ID_NAMES
 
@@ -56,12 +57,12 @@ def identity_clusters(
         tokens, ["token"], "min(user_id) AS first_holder", "max(user_id) AS last_holder"
     ).where("first_holder != last_holder")
     hubs = materialize(shared.drop("last_holder"), "shared-tokens")
-    links = tokens.join(hubs, "token").where("user_id != first_holder")
+    links = salted_join(tokens, hubs, ["token"]).where("user_id != first_holder")
     members = connected_components(links.select("user_id", "first_holder").distinct())
 
     members = members.toDF("user_id", "cluster_id")
     sizes = reduce_per_key(members, ["cluster_id"], "count(*) + 1 AS cluster_size")
-    clustered = members.join(sizes, "cluster_id").unionByName(
+    clustered = salted_join(members, sizes, ["cluster_id"]).unionByName(
         sizes.withColumn("user_id", F.col("cluster_id"))
     )
     users = profiles.select("user_id").union(attribution.select("user_id")).dropna().distinct()

@@ -10,12 +10,12 @@ FILTER_WORD_BITS = 18
 
 
 def reduce_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column | str) -> DataFrame:
-    """One row per key with the given aggregates, ready to be the lookup side of a skewed join.
+    """One row per key with the given aggregates. Every task reduces its own rows first.
 
-    The groups are led by a hash of the key, for two reasons. Adaptive execution splits a hot
-    key only in a join whose sides both come straight from a shuffle, and a result partitioned
-    by the bare key would be joined without one. Also, aggregates over text are sort-based, and
-    the hash is a better sort prefix than ids that all begin alike.
+    The groups are led by a hash of the key, for two reasons. Aggregates over text are
+    sort-based, and the hash is a better sort prefix than ids that all begin alike. Also, a join
+    with the result then gets a shuffle of its own, without which adaptive execution could
+    neither measure that side nor split a large partition.
     """
     columns = [F.expr(item) if isinstance(item, str) else item for item in aggregates]
     key_hash = F.xxhash64(*keys).alias("key_hash")

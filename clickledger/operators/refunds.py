@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.eligibility import is_closed
 from clickledger.operators.history import latest_originals
+from clickledger.operators.skew import salted_join
 from clickledger.vocabulary import PLATFORMS
 
 RETRACTION_COLUMNS = (
@@ -35,7 +36,7 @@ def match_originals(refunds: DataFrame, originals: DataFrame) -> DataFrame:
         "conversion_time AS original_conversion_time",
         "conversion_action AS original_conversion_action",
     )
-    return refunds.join(latest, "user_id").select(*RETRACTION_COLUMNS)
+    return salted_join(refunds, latest, ["user_id"]).select(*RETRACTION_COLUMNS)
 
 
 def assess_refunds(matched: DataFrame, states: DataFrame) -> DataFrame:

@@ -1,0 +1,75 @@
+"""Joining on a key that may hold a large share of all rows, such as a house account."""
+
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The session setting for the input size up to which no key can overload a task.
+SALT_ABOVE_BYTES = "spark.clickledger.saltAboveBytes"
+DEFAULT_SALT_ABOVE_BYTES = 64 * 1024**2
+
+# A key gets one salt for this many rows.
+ROWS_PER_SALT = 1000
+
+# Only the most frequent keys are salted, which bounds the broadcast. Any other key holds at
+# most one in this many rows, and is joined as usual.
+MAX_SALTED_KEYS = 10_000
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _is_small_input(rows: DataFrame) -> bool:
+    """Whether the tables behind a plan are too small to need salt. An unknown size is not."""
+    limit = int(rows.sparkSession.conf.get(SALT_ABOVE_BYTES, str(DEFAULT_SALT_ABOVE_BYTES)))
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_estimated_bytes(tables.apply(n)) for n in range(tables.size())) <= limit
+
+
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark finds a table small enough to join it without any shuffle."""
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(lookup._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The frequent keys, each with the number of `salts` to spread it over."""
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(keys).count().where(f"count > {ROWS_PER_SALT}")
+    hottest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
+    return hottest.selectExpr(*keys, f"least(ceil(count / {ROWS_PER_SALT}), {most_salts}) AS salts")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """`rows.join(lookup, keys, how)`, with the rows of each hot key spread over many tasks.
+
+    `lookup` has few rows per key, and `how` is an inner or any left join. A hot key's lookup
+    rows are repeated once per salt. Its `rows` are salted by the task that holds them, so
+    exact copies spread too and a repeated task salts alike. Small tables skip all this.
+
+    `counted` is a cheaper table with the same keys as `rows`, in which to find the hot ones.
+    """
+    keys, counted = list(keys), rows if counted is None else counted
+    if _is_small_input(counted) or _is_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+
+    hot = F.broadcast(_hot_keys(counted, keys))
+    matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
+    spread = rows.join(hot, keys, "left").selectExpr(
+        *rows.columns,
+        f"""CASE WHEN {matches_nothing} THEN spark_partition_id()
+                 ELSE spark_partition_id() % coalesce(salts, 1) END AS salt""",
+    )
+    repeated = lookup.join(hot, keys, "left").selectExpr(
+        *lookup.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
+    )
+    return spread.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -11,6 +11,7 @@ from clickledger.operators.asof import with_latest_before
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
 from clickledger.operators.history import IS_SENT_CONVERSION, IS_SUCCESS
 from clickledger.operators.keyed import greatest_per_key, prefilter, reduce_per_key
+from clickledger.operators.skew import salted_join
 from clickledger.operators.totals import totals
 from clickledger.vocabulary import CLICK_ID_NAMES, FAMILIES
 
@@ -66,7 +67,7 @@ def retraction_audit(ledger: DataFrame) -> DataFrame:
         "bool_or(is_trial) AS is_trial",
         "count(withdraws) AS refunds",
     )
-    return retractions.join(originals.where("refunds > 0"), original, "left").selectExpr(
+    return salted_join(retractions, originals.where("refunds > 0"), original, "left").selectExpr(
         "event_id",
         *original,
         "original_time IS NULL AS original_missing",
@@ -169,7 +170,7 @@ def id_collisions(events: DataFrame, users: DataFrame, ledger: DataFrame) -> Dat
     blocked = events.join(sent, "event_id").where(~of_own_family("sent_as"))
     cases = " ".join(f"WHEN '{name}' THEN {click}" for name, click in CLICK_ID_NAMES.items())
     return (
-        attributable(with_users(blocked, users))
+        attributable(with_users(blocked, users, counted=events))
         .selectExpr("*", f"CASE platform {cases} END AS click_id")
         .where(IS_ROUTED)
         .select(

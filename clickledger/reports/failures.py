@@ -9,6 +9,7 @@ from clickledger.functions.families import event_family
 from clickledger.functions.utc import utc_date
 from clickledger.operators.history import DELIVERY_KEY, IS_SUCCESS, confirmed_deliveries
 from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.skew import salted_join
 from clickledger.operators.totals import totals
 from clickledger.options import SyncOptions
 
@@ -144,7 +145,7 @@ def _attempts_needed(ledger: DataFrame) -> DataFrame:
     successes = reduce_per_key(
         attempts.where(IS_SUCCESS), _ATTEMPT_KEY, "min(moment) AS first_success"
     )
-    failures = attempts.where("status = 'failed'").join(successes, _ATTEMPT_KEY, "left")
+    failures = salted_join(attempts.where("status = 'failed'"), successes, _ATTEMPT_KEY, "left")
     counted = failures.where("first_success IS NULL OR moment <= first_success")
     return totals(
         successes.union(counted.select(*successes.columns)),

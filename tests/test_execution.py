@@ -78,7 +78,7 @@ def test_the_status_report_reads_only_the_latest_days(spark, sample, folder, exp
         (uploads.attach_outcomes, "upload_items", "batch_id"),
     ],
 )
-def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(
+def test_adaptive_execution_can_split_a_hot_key_that_is_not_salted(
     spark, data_dir, explained, plan, table, key
 ):
     tables = Warehouse.from_folder(spark, str(data_dir / "sf0.1"))

@@ -5,12 +5,14 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger.operators.asof import with_latest_before
 from clickledger.operators.components import connected_components
 from clickledger.operators.keyed import greatest_per_key, prefilter
+from clickledger.operators.skew import salted_join
 from clickledger.session import session_settings
-from tests.support import NOW, column, rows
+from tests.support import AS_ON_LARGE_DATA, NOW, assert_same_rows, column, rows
 
 
 def table(spark, schema, content):
@@ -77,6 +79,20 @@ def test_the_greatest_row_ranks_nulls_lowest_and_text_by_code_point(spark):
     assert set(rows(greatest_per_key(ranked, ["key"], ["first", "second"]))) == set(content[2:])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one_and_spreads_copies_and_nulls(spark, how):
+    facts = spark.range(60_000, numPartitions=32).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 5000) END AS key", "1 AS value"
+    )
+    lookup = spark.range(4000).selectExpr("if(id < 2, 'hot', string(id)) AS key", "id AS found")
+    with session_settings(spark, AS_ON_LARGE_DATA | {"spark.sql.adaptive.enabled": False}):
+        joined = salted_join(facts, lookup, ["key"], how)
+        assert_same_rows(joined, facts.join(lookup, "key", how))
+        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+        largest_key = max(column(joined.groupBy("key").count(), "count"))
+        assert max(column(per_task, "count")) < largest_key / 3
+
+
 def test_the_prefilter_keeps_every_wanted_row_and_few_others(spark):
     many = spark.range(400_000).selectExpr("id", "concat('key', string(id div 2)) AS key")
     wanted = many.where("id < 50000")

@@ -5,9 +5,11 @@ import importlib.util
 
 import pytest
 
+from clickledger.operators import skew
 from clickledger.plans import rehearsals, rehearsals_sql
 from clickledger.plans.catalog import PLANS
-from tests.support import assert_same_rows, duckdb_over, rows
+from clickledger.session import session_settings
+from tests.support import AS_ON_LARGE_DATA, assert_same_rows, duckdb_over, rows
 
 
 def statement(name: str) -> str | None:
@@ -23,6 +25,28 @@ def test_plan_matches_its_sql(spark, tables, name):
     assert_same_rows(PLANS[name](spark, str(tables)), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "full_sync",
+        "unsent_trial_starts",
+        "delivery_funnel",
+        "daily_backlog",
+        "option_sweep",
+        "identifier_coverage",
+        "event_id_collisions",
+        "retraction_audit",
+        "retry_outcomes",
+        "ledger_archive",
+        "identity_clusters",
+    ],
+)
+def test_plan_matches_its_sql_with_salted_joins(spark, tables, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    with session_settings(spark, AS_ON_LARGE_DATA):
+        test_plan_matches_its_sql(spark, tables, name)
+
+
 def test_settling_matches_one_run_repeated_in_sql(spark, tables):
     database = duckdb_over(tables)
     database.execute("CREATE TABLE working AS FROM ledger")

@@ -6,9 +6,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the input size up to which no key can overload a task.
+# The session setting for the input size up to which finding hot keys costs more than it saves.
 SALT_ABOVE_BYTES = "spark.clickledger.saltAboveBytes"
-DEFAULT_SALT_ABOVE_BYTES = 64 * 1024**2
+DEFAULT_SALT_ABOVE_BYTES = 512 * 1024**2
 
 # A key gets one salt for this many rows.
 ROWS_PER_SALT = 1000

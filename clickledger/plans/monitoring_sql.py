@@ -1,6 +1,7 @@
 """The results of the exact `monitoring` plans in DuckDB SQL."""
 
 from clickledger.plans.extraction_sql import BOTH_PLATFORMS, FAMILY_OR_TYPE, utc_date
+from clickledger.plans.rehearsals_sql import summary
 
 FAILED_ATTEMPTS = f"SELECT *, {FAMILY_OR_TYPE} AS family FROM ledger WHERE status = 'failed'"
 
@@ -34,10 +35,10 @@ FROM runs JOIN ledger l USING (sent_at), {BOTH_PLATFORMS}
 GROUP BY run_start, platforms.platform
 """
 
+_LATEST_ATTEMPTS = f"FROM ledger WHERE sent_at >= (SELECT max(run_start) FROM ({RUN_HISTORY}))"
+
 RUN_SUMMARY = f"""
-SELECT platform, sent, retracted, failed,
-    (sum(failed) OVER (PARTITION BY run_start))::bigint AS total_failed
-FROM ({RUN_HISTORY}) QUALIFY run_start = max(run_start) OVER ()
+SELECT *, (sum(failed) OVER ())::bigint AS total_failed FROM ({summary(_LATEST_ATTEMPTS)})
 """
 
 RETRY_OUTCOMES = """

@@ -15,6 +15,9 @@ from clickledger.options import SyncOptions
 
 _ATTEMPT_KEY = ["event_id", "event_type", "platform"]
 
+# An attempt without a log time counts as the earliest of its delivery.
+_BEFORE_ALL_TIME = -(2**63) + 1
+
 # Attempt numbers are listed in blocks of this many, so that no task lists an endless series.
 _BLOCK = 65_536
 
@@ -137,22 +140,36 @@ def outage_victims(ledger: DataFrame, options: SyncOptions) -> DataFrame:
 def _attempts_needed(ledger: DataFrame) -> DataFrame:
     """Per delivery, the `tries` up to and including its first success, and whether it `succeeded`.
 
-    Counting the failures up to the first success needs no sort of a delivery's attempts.
+    No attempts are sorted. One aggregation settles nearly every delivery, and only the few that
+    failed again after a success are joined back to their failures, to take the late ones off.
     """
-    attempts = ledger.selectExpr(
-        *_ATTEMPT_KEY, "status", f"coalesce(unix_micros(sent_at), {-(2**63) + 1}L) AS moment"
-    )
-    successes = reduce_per_key(
-        attempts.where(IS_SUCCESS), _ATTEMPT_KEY, "min(moment) AS first_success"
+    # Stating that the key is filled lets both uses of `deliveries` share one shuffle.
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in _ATTEMPT_KEY)
+    decided = ledger.where(has_key).where(f"status = 'failed' OR {IS_SUCCESS}")
+    attempts = decided.selectExpr(
+        *_ATTEMPT_KEY,
+        "status = 'failed' AS failed",
+        f"coalesce(unix_micros(sent_at), {_BEFORE_ALL_TIME}L) AS moment",
     )
-    failures = salted_join(attempts.where("status = 'failed'"), successes, _ATTEMPT_KEY, "left")
-    counted = failures.where("first_success IS NULL OR moment <= first_success")
-    return totals(
-        successes.union(counted.select(*successes.columns)),
+    deliveries = reduce_per_key(
+        attempts,
         _ATTEMPT_KEY,
-        tries="count(*)",
-        succeeded="count(first_success) > 0",
+        "count_if(failed) + if(bool_and(failed), 0, 1) AS tries",
+        "min(if(failed, NULL, moment)) AS first_success",
+        "max(if(failed, moment, NULL)) AS last_failure",
+    )
+    orderly = deliveries.where("(last_failure > first_success) IS NOT TRUE").selectExpr(
+        "platform", "tries", "first_success IS NOT NULL AS succeeded"
+    )
+    relapsed = deliveries.where("last_failure > first_success")
+    their_failures = salted_join(attempts.where("failed"), relapsed, _ATTEMPT_KEY)
+    # Grouping by the bare key would tie the count to the join's partitions, and forbid a split.
+    corrected = totals(
+        their_failures.where("moment > first_success"),
+        ["platform", F.struct(*_ATTEMPT_KEY)],
+        tries="max(tries) - count(*)",
     )
+    return orderly.union(corrected.selectExpr("platform", "tries", "true"))
 
 
 def retry_outcomes(ledger: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickledger.functions.families import of_own_family
 from clickledger.functions.utc import utc_day_number
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
 from clickledger.operators.eligibility import assess_events, is_closed, platform_pairs, routed_pairs
@@ -14,7 +15,7 @@ from clickledger.operators.history import DELIVERY_KEY
 from clickledger.operators.totals import totals, totals_on_grid
 from clickledger.options import SyncOptions
 from clickledger.reports.failures import failed_attempts
-from clickledger.vocabulary import CONVERSION_TYPES, PLATFORMS
+from clickledger.vocabulary import CONVERSION_TYPES, FAMILIES, PLATFORMS
 
 _EPOCH = date(1970, 1, 1)
 
@@ -53,6 +54,30 @@ def still_open(assessed: DataFrame, cap: int) -> DataFrame:
     )
 
 
+def _closing_days(ledger: DataFrame, cap: int, undated: int) -> DataFrame:
+    """Per event id and platform, the day `closes_<family>` on which it was sent or hit the cap.
+
+    Each task keeps only a delivery's first `cap` failures before the window shuffles them.
+    """
+    dated = ledger.withColumn("day", F.coalesce(utc_day_number("sent_at"), F.lit(undated)))
+    sent = dated.where("status = 'sent'").select("event_id", "platform", "day")
+    capped = (
+        failed_attempts(dated)
+        .where(F.col("event_type").isin(*CONVERSION_TYPES))
+        .withColumn("number", F.row_number().over(Window.partitionBy(*DELIVERY_KEY).orderBy("day")))
+        .where(f"number = {cap}")
+        .select(*DELIVERY_KEY, "day")
+    )
+    return totals(
+        sent.unionByName(capped, allowMissingColumns=True),
+        ["event_id", "platform"],
+        **{
+            f"closes_{family}": f"min(day) FILTER (WHERE family IS NULL OR family = '{family}')"
+            for family in FAMILIES
+        },
+    )
+
+
 def daily_backlog(
     events: DataFrame, users: DataFrame, ledger: DataFrame, options: SyncOptions, first_date: date
 ) -> DataFrame:
@@ -66,24 +91,16 @@ def daily_backlog(
     first, last = (first_date - _EPOCH).days, (options.run_time.date() - _EPOCH).days
     if first > last:
         raise ValueError(f"{first_date} is after the day of the run")
-    dated = ledger.withColumn("day", F.coalesce(utc_day_number("sent_at"), F.lit(first - 1)))
-    sent = totals(dated.where("status = 'sent'"), ["event_id", "platform"], sent_on="min(day)")
-    capped = (
-        failed_attempts(dated)
-        .where(F.col("event_type").isin(*CONVERSION_TYPES))
-        .withColumn("number", F.row_number().over(Window.partitionBy(*DELIVERY_KEY).orderBy("day")))
-        .where(f"number = {options.failure_cap}")
-        .selectExpr(*DELIVERY_KEY, "day AS capped_on")
-    )
+    closing_days = _closing_days(ledger, options.failure_cap, undated=first - 1)
     pairs = (
         route(attributable(with_users(events, users)))
-        .join(sent, ["event_id", "platform"], "left")
-        .join(capped, list(DELIVERY_KEY), "left")
+        .join(closing_days, ["event_id", "platform"], "left")
+        .withColumn("closed_on", of_own_family("closes"))
         .withColumn("day", utc_day_number("conversion_time"))
         .selectExpr(
             "*",
             f"greatest(day + 1, {first}) AS opens",
-            f"least(day + {options.lookback_days}, sent_on, capped_on, {last}) AS ends",
+            f"least(day + {options.lookback_days}, closed_on, {last}) AS ends",
         )
     )
     spans = totals(

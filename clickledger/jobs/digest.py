@@ -1,6 +1,6 @@
 """Compact tables that answer what a run asks of the ledger, so that it need not read all of it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
@@ -27,25 +27,36 @@ def originals_table(folder: Folder) -> UpsertTable:
 
 
 def _caught_up(
-    table: UpsertTable, ledger: Ledger, as_increment: Callable[[DataFrame], DataFrame]
+    table: UpsertTable,
+    ledger: Ledger,
+    without: Collection[str],
+    as_increment: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The table after merging the appends it lacks. An increment is named by the appends so far."""
+    """The table after merging the appends it lacks. An increment is named by the appends so far.
+
+    The table only ever holds the ledger up to some append. Appends after one that is left out
+    are therefore added on reading, and a table that has gone too far is of no use.
+    """
     appends, applied = ledger.append_names(), table.applied()
+    wanted = next((n for n, name in enumerate(appends) if name in without), len(appends))
     if not applied:
-        table.upsert(str(len(appends)), as_increment(ledger.read()))
-    elif missing := appends[int(applied[-1]) :]:
-        table.upsert(str(len(appends)), as_increment(ledger.appended(*missing)))
-    return table.read()
+        table.upsert(str(wanted), as_increment(ledger.read(without=appends[wanted:])))
+    elif (merged := int(applied[-1])) < wanted:
+        table.upsert(str(wanted), as_increment(ledger.appended(*appends[merged:wanted])))
+    elif merged > wanted:
+        return as_increment(ledger.read(without))
+    later = [name for name in appends[wanted:] if name not in without]
+    return table.read().unionByName(as_increment(ledger.appended(*later)))
 
 
-def digested_history(ledger: Ledger, folder: Folder) -> History:
-    """The ledger's history, served from compact tables in `folder` that catch up when used.
+def digested_history(ledger: Ledger, folder: Folder, without: Collection[str] = ()) -> History:
+    """The history in `ledger.read(without)`, from compact tables that catch up when they are used.
 
-    The ledger stays the source of truth: an empty folder rebuilds the tables from it.
+    The ledger stays the source of truth: an empty `folder` rebuilds the tables from it.
     """
     states = delivery_state_table(folder / "states")
     originals = originals_table(folder / "originals")
     return History(
-        states=lambda: _caught_up(states, ledger, deciding_states),
-        originals=lambda: _caught_up(originals, ledger, possible_originals),
+        states=lambda: _caught_up(states, ledger, without, deciding_states),
+        originals=lambda: _caught_up(originals, ledger, without, possible_originals),
     )

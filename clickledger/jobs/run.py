@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -48,11 +48,11 @@ class SyncSetup:
     send_tasks: int | None = None
     digest: Folder | None = None
 
-    def history(self) -> History:
-        """The past attempts as they stand at this moment."""
+    def history(self, without: Collection[str] = ()) -> History:
+        """The past attempts as they stand at this moment, except those of the named appends."""
         if self.digest:
-            return digested_history(self.ledger, self.digest)
-        return History.of(self.ledger.read())
+            return digested_history(self.ledger, self.digest, without)
+        return History.of(self.ledger.read(without))
 
 
 class Step(StrEnum):

@@ -15,7 +15,7 @@ from clickledger.vocabulary import CONVERSION, RETRACTION
 
 @dataclass(frozen=True)
 class Backlog:
-    """The tables that lead from raw facts to ready items. Each is a plan; nothing is run here.
+    """The tables that lead from raw facts to ready items.
 
     Attributes:
         tables: The inputs.

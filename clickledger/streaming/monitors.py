@@ -10,7 +10,7 @@ from clickledger.functions.utc import utc_date
 from clickledger.jobs.digest import originals_table
 from clickledger.operators.history import DELIVERY_KEY, possible_originals
 from clickledger.operators.totals import totals
-from clickledger.reports.failures import failure_counts
+from clickledger.reports.failures import failed_attempts, failure_counts
 from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
 from clickledger.streaming.job import StreamJob
@@ -73,14 +73,22 @@ class RetryCapAlerts(StreamJob):
         return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
     def plan(self, ledger: DataFrame) -> DataFrame:
-        return failure_counts(ledger).where(F.col("failures") >= self._cap).select(*DELIVERY_KEY)
+        """The running totals that an increment changes, followed by its own failures."""
+        at_cap = failure_counts(ledger).where(F.col("failures") >= self._cap)
+        new = failed_attempts(ledger).selectExpr(*DELIVERY_KEY, "1 AS new_failure")
+        return at_cap.unionByName(new, allowMissingColumns=True)
 
     def store(self, name: str, increment: DataFrame) -> None:
-        # A repeated increment is written again, in its own place: Spark saves the counts only
-        # when the increment is computed.
-        if earlier := [other for other in self._alerts.names() if other != name]:
-            increment = increment.join(self._alerts.read(*earlier), list(DELIVERY_KEY), "left_anti")
-        self._alerts.write(name, increment)
+        """Alert where the total was under the cap before, which needs no look at earlier alerts.
+
+        A repeated increment is written again, in its own place, because Spark saves the totals
+        only when the increment is computed.
+        """
+        deliveries = totals(
+            increment, DELIVERY_KEY, failures_before="max(failures) - count(new_failure)"
+        )
+        crossed = deliveries.where(F.col("failures_before") < self._cap)
+        self._alerts.write(name, crossed.select(*DELIVERY_KEY))
 
     def read(self) -> DataFrame:
         """All alerts raised so far."""

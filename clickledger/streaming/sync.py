@@ -14,7 +14,6 @@ from clickledger.operators.events import (
     first_arrivals,
     not_before,
 )
-from clickledger.operators.history import History
 from clickledger.options import SyncOptions
 from clickledger.sources.store import TableStore
 from clickledger.streaming.job import StreamJob
@@ -53,8 +52,8 @@ class IncrementalSync(StreamJob):
             self.run.deliver(name, backlog.conversion_payloads)
 
     def _backlog_at_start(self) -> Backlog:
-        ledger = self.run.setup.ledger.read(without=self.run.appends())
-        return Backlog(self.run.setup.tables, self.run.options, History.of(ledger))
+        setup = self.run.setup
+        return Backlog(setup.tables, self.run.options, setup.history(without=self.run.appends()))
 
     def _not_attempted(self) -> DataFrame:
         arrived = self._events.read(*self._events.names())

@@ -9,6 +9,7 @@ import pytest
 
 from clickledger import Ledger, LedgerWriteError
 from clickledger.jobs.archive import archive_settled_failures
+from clickledger.jobs.digest import digested_history
 from clickledger.jobs.recovery import UploadRecovery
 from clickledger.plans import extraction
 from clickledger.sources.ledger import spread_by_day
@@ -94,6 +95,15 @@ def test_a_working_ledger_continues_a_history(spark, folder):
         Ledger(folder).read()
 
 
+def test_the_digest_matches_the_ledger_whichever_appends_are_left_out(spark, folder):
+    ledger = Ledger(folder / "ledger", history=frame(spark, "ledger", [attempt("e", "failed")]))
+    for name, copies in [("a", 2), ("b", 4), ("c", 8)]:
+        ledger.append(frame(spark, "ledger", [attempt("e", "failed")] * copies), name)
+    for without, failures in [(["a"], 13), (["b"], 11), (["b", "c"], 3), ([], 15), (["c"], 7)]:
+        states = digested_history(ledger, folder / "digest", without).states()
+        assert sum(column(states, "failures")) == failures
+
+
 def test_archiving_loses_no_row_changes_no_decision_and_happens_once(spark, folder):
     tables = warehouse(spark, **messy_tables(seed=3))
     live, archive = Ledger(folder / "live", tables.ledger), Ledger(folder / "archive")

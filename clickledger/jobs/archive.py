@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
-from clickledger.operators.skew import salted_join
 from clickledger.sources.ledger import Ledger, spread_by_day
 
 _PAIR = ["event_id", "platform"]

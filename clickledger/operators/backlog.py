@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from clickledger.operators import clicks, eligibility, events, identifiers, payloads, refunds
 from clickledger.operators.history import History
-from clickledger.operators.keyed import prefilter
+from clickledger.operators.joins import prefilter
 from clickledger.options import SyncOptions
 from clickledger.sources.warehouse import Warehouse
 from clickledger.vocabulary import CONVERSION, RETRACTION

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
-from clickledger.operators.skew import salted_join
 from clickledger.sources.schemas import PERSONAL_COLUMNS
 from clickledger.vocabulary import CLICK_ID_NAMES
 

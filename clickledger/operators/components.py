@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
-from clickledger.operators.skew import salted_join
 from clickledger.shipping import ship_by_value
 from clickledger.sources.store import materialize
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.hashing import normalized_email
 from clickledger.operators.components import connected_components
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
-from clickledger.operators.skew import salted_join
 from clickledger.sources.store import materialize
 from clickledger.vocabulary import CLICK_ID_NAMES
 

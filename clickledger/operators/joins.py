@@ -1,8 +1,7 @@
-"""Joining on a key that may hold a large share of all rows, such as a house account."""
+"""Joins of large tables: spreading hot keys, and thinning out a side before it is shuffled."""
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +16,27 @@ ROWS_PER_SALT = 1000
 # most one in this many rows, and is joined as usual.
 MAX_SALTED_KEYS = 10_000
 
+# A Bloom filter has at most 2^18 words of 64 bits, whatever it holds: a few megabytes.
+FILTER_WORD_BITS = 18
 
-def _estimated_bytes(plan: JavaObject) -> int:
-    return int(str(plan.stats().sizeInBytes()))
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def _is_small_input(rows: DataFrame) -> bool:
-    """Whether the tables behind a plan are too small to need salt. An unknown size is not."""
-    limit = int(rows.sparkSession.conf.get(SALT_ABOVE_BYTES, str(DEFAULT_SALT_ABOVE_BYTES)))
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that a plan reads. One of unknown size counts as huge."""
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_estimated_bytes(tables.apply(n)) for n in range(tables.size())) <= limit
+    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark finds a table small enough to join it without any shuffle."""
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _estimated_bytes(lookup._jdf.queryExecution().optimizedPlan()) <= limit
+def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
+    """Whether the rows are many, and the lookup side too large for Spark to broadcast."""
+    spark = rows.sparkSession
+    small = int(spark.conf.get(SALT_ABOVE_BYTES, str(DEFAULT_SALT_ABOVE_BYTES)))
+    broadcast_limit = spark._jconf.autoBroadcastJoinThreshold()
+    return _input_bytes(rows) > small and _estimated_bytes(lookup) > broadcast_limit
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,7 +63,7 @@ def salted_join(
     `counted` is a cheaper table with the same keys as `rows`, in which to find the hot ones.
     """
     keys, counted = list(keys), rows if counted is None else counted
-    if _is_small_input(counted) or _is_broadcast(lookup):
+    if not _needs_salt(counted, lookup):
         return rows.join(lookup, keys, how)
 
     hot = F.broadcast(_hot_keys(counted, keys))
@@ -73,3 +77,19 @@ def salted_join(
         *lookup.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without shuffling them, most `rows` whose `key` is not in `wanted`, and no others.
+
+    This spares a large table a shuffle that only a few of its keys are needed from. The wanted
+    keys are broadcast as a Bloom filter of bounded size, with two bits of one word per key.
+    Beyond some ten million keys it fills up and lets every row pass, so an exact join must follow.
+    """
+    word = f"shiftrightunsigned(hash({key}), {32 - FILTER_WORD_BITS})"
+    bits = f"(shiftleft(1L, hash({key}) & 63) | shiftleft(1L, shiftright(hash({key}), 6) & 63))"
+    bloom = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(
+        F.expr(f"bit_or({bits}) AS filter_bits")
+    )
+    may_be_wanted = F.expr(f"{word} = filter_word AND {bits} & ~filter_bits = 0")
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.eligibility import is_closed
 from clickledger.operators.history import latest_originals
-from clickledger.operators.skew import salted_join
+from clickledger.operators.joins import salted_join
 from clickledger.vocabulary import PLATFORMS
 
 RETRACTION_COLUMNS = (

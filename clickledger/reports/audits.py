@@ -10,8 +10,8 @@ from clickledger.functions.utc import utc_date
 from clickledger.operators.asof import with_latest_before
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
 from clickledger.operators.history import IS_SENT_CONVERSION, IS_SUCCESS
-from clickledger.operators.keyed import greatest_per_key, prefilter, reduce_per_key
-from clickledger.operators.skew import salted_join
+from clickledger.operators.joins import prefilter, salted_join
+from clickledger.operators.keyed import greatest_per_key, reduce_per_key
 from clickledger.operators.totals import totals
 from clickledger.vocabulary import CLICK_ID_NAMES, FAMILIES
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clickledger.functions.families import event_family
 from clickledger.functions.utc import utc_date
 from clickledger.operators.history import DELIVERY_KEY, IS_SUCCESS, confirmed_deliveries
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
-from clickledger.operators.skew import salted_join
 from clickledger.operators.totals import totals
 from clickledger.options import SyncOptions
 

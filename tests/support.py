@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickledger import SyncOptions, Warehouse
-from clickledger.operators.skew import SALT_ABOVE_BYTES
+from clickledger.operators.joins import SALT_ABOVE_BYTES
 from clickledger.sources.schemas import SCHEMAS
 from clickledger.vocabulary import CONVERSION_TYPES, GOOGLE
 

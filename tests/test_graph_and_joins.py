@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clickledger.operators.asof import with_latest_before
 from clickledger.operators.components import connected_components
-from clickledger.operators.keyed import greatest_per_key, prefilter
-from clickledger.operators.skew import salted_join
+from clickledger.operators.joins import prefilter, salted_join
+from clickledger.operators.keyed import greatest_per_key
 from clickledger.session import session_settings
 from tests.support import AS_ON_LARGE_DATA, NOW, assert_same_rows, column, rows
 

@@ -5,7 +5,7 @@ import importlib.util
 
 import pytest
 
-from clickledger.operators import skew
+from clickledger.operators import joins
 from clickledger.plans import rehearsals, rehearsals_sql
 from clickledger.plans.catalog import PLANS
 from clickledger.session import session_settings
@@ -29,7 +29,10 @@ def test_plan_matches_its_sql(spark, tables, name):
     "name",
     [
         "full_sync",
+        "incremental_sync",
         "unsent_trial_starts",
+        "unsent_refunds",
+        "refund_originals_as_of",
         "delivery_funnel",
         "daily_backlog",
         "option_sweep",
@@ -41,8 +44,8 @@ def test_plan_matches_its_sql(spark, tables, name):
         "identity_clusters",
     ],
 )
-def test_plan_matches_its_sql_with_salted_joins(spark, tables, monkeypatch, name):
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+def test_plan_matches_its_sql_with_the_joins_for_large_data(spark, tables, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     with session_settings(spark, AS_ON_LARGE_DATA):
         test_plan_matches_its_sql(spark, tables, name)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.delivery.sender import REPLY_SCHEMA, Sender, call_sender
 from clickledger.operators import batching
 from clickledger.operators.keyed import least_per_key
-from clickledger.operators.outcomes import attach_outcomes
+from clickledger.operators.outcomes import with_outcomes
 from clickledger.operators.payloads import ITEM_COLUMNS
 from clickledger.operators.replies import decode_replies
 from clickledger.session import session_settings
@@ -147,5 +147,5 @@ class Outbox:
 
     def outcomes(self) -> DataFrame:
         """The outcome of every item whose request has been answered."""
-        items = batching.request_items(self.requests())
-        return attach_outcomes(items, decode_replies(self.replies()))
+        answered = self.requests().join(decode_replies(self.replies()), ["batch_id", "kind"])
+        return with_outcomes(batching.request_items(answered))

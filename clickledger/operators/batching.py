@@ -110,6 +110,6 @@ def build_requests(batched: DataFrame, google_customer_id: str) -> DataFrame:
 
 
 def request_items(requests: DataFrame) -> DataFrame:
-    """The items of stored requests as flat rows with `batch_id` and `idx`. No body is read."""
-    listed = requests.select("batch_id", F.posexplode("items").alias("idx", "item"))
-    return listed.select("batch_id", "idx", "item.*")
+    """One row per item of stored requests, with its `idx` and the request's other columns."""
+    listed = requests.select("*", F.posexplode("items").alias("idx", "item"))
+    return listed.drop("body", "items", "platform").select("*", "item.*").drop("item")

@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 SALT_ABOVE_BYTES = "spark.clickledger.saltAboveBytes"
 DEFAULT_SALT_ABOVE_BYTES = 512 * 1024**2
 
-# A key gets one salt for this many rows.
-ROWS_PER_SALT = 1000
-
-# Only the most frequent keys are salted, which bounds the broadcast. Any other key holds at
-# most one in this many rows, and is joined as usual.
-MAX_SALTED_KEYS = 10_000
+# A key is cut into pieces of which this many make up an average shuffle partition.
+PIECES_PER_PARTITION = 4
 
 # A Bloom filter has at most 2^18 words of 64 bits, whatever it holds: a few megabytes.
 FILTER_WORD_BITS = 18
@@ -40,11 +36,14 @@ def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The frequent keys, each with the number of `salts` to spread it over."""
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(keys).count().where(f"count > {ROWS_PER_SALT}")
-    hottest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
-    return hottest.selectExpr(*keys, f"least(ceil(count / {ROWS_PER_SALT}), {most_salts}) AS salts")
+    """The keys that fill more than one piece, each with the number of `salts` that it needs.
+
+    There cannot be more such keys than pieces, so the result is small however large the data.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(keys).count()
+    piece = sizes.select(F.sum("count") / (PIECES_PER_PARTITION * partitions)).scalar()
+    return sizes.select(*keys, F.ceil(F.col("count") / piece).alias("salts")).where("salts > 1")
 
 
 def salted_join(

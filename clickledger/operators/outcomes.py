@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.text import shortened
 from clickledger.operators.history import confirmed_deliveries
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
 from clickledger.operators.replies import ERROR_AT_IDX
 from clickledger.options import SyncOptions
@@ -16,25 +17,30 @@ ACCEPTED = "OK"
 ERROR_MESSAGE_LIMIT = 2000
 
 
-def attach_outcomes(items: DataFrame, decoded: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `success`, `message`, `status` and `received_at` to items, from their decoded replies.
+def with_outcomes(answered: DataFrame) -> DataFrame:
+    """Add `success`, `message` and `status` to items that carry their decoded reply's columns.
 
-    Errors are matched by position in the request. An item without a reply has no outcome: it is
-    dropped or, with `how="left"`, kept with nulls. It never counts as a success.
+    Errors are matched by position in the request. An item without a reply gets nulls, and so
+    never counts as a success.
     """
     return (
-        items.join(decoded.drop("kind"), "batch_id", how)
-        .selectExpr(*items.columns, "received_at", f"{ERROR_AT_IDX} AS error")
+        answered.selectExpr("*", f"{ERROR_AT_IDX} AS error")
         .selectExpr("*", "CASE WHEN received_at IS NOT NULL THEN error IS NULL END AS success")
         .selectExpr(
-            "* EXCEPT (error)",
+            "*",
             f"if(success, '{ACCEPTED}', error) AS message",
             """CASE WHEN success THEN if(event_type = 'refund', 'retracted', 'sent')
                     WHEN NOT success THEN 'failed' END AS status""",
         )
+        .drop("error", "request_error", "error_positions", "error_messages", "events_received")
     )
 
 
+def attach_outcomes(items: DataFrame, decoded: DataFrame, how: str = "inner") -> DataFrame:
+    """The items of answered requests `with_outcomes`; with `how="left"`, the unanswered too."""
+    return with_outcomes(salted_join(items, decoded.drop("kind"), ["batch_id"], how))
+
+
 def ledger_rows(outcomes: DataFrame, options: SyncOptions) -> DataFrame:
     """The ledger row of each outcome, stamped with the run time and without personal data."""
     logged_at = F.lit(options.run_time)
@@ -56,7 +62,7 @@ def unanswered_items(items: DataFrame, replies: DataFrame, ledger: DataFrame) ->
     Each comes once, with the number of its open items and the place of the latest.
     """
     deliveries = reduce_per_key(
-        items.join(replies.select("batch_id"), "batch_id", "left_anti"),
+        salted_join(items, replies.select("batch_id"), ["batch_id"], "left_anti"),
         ["event_id", "event_type", "platform"],
         "count(*) AS open_items",
         "max(struct(requested_at, batch_id, idx)) AS latest",

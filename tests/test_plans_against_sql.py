@@ -40,12 +40,15 @@ def test_plan_matches_its_sql(spark, tables, name):
         "event_id_collisions",
         "retraction_audit",
         "retry_outcomes",
+        "outcome_counts",
+        "unanswered_uploads",
+        "stream_upload_outcomes",
         "ledger_archive",
         "identity_clusters",
     ],
 )
 def test_plan_matches_its_sql_with_the_joins_for_large_data(spark, tables, monkeypatch, name):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(joins, "PIECES_PER_PARTITION", 50)
     with session_settings(spark, AS_ON_LARGE_DATA):
         test_plan_matches_its_sql(spark, tables, name)
 

@@ -1,4 +1,7 @@
-"""Cutting items into batches, and wrapping each batch in a request."""
+"""Cutting items into batches, and wrapping each batch in a request.
+
+A *lane* is one kind of item on one platform. No batch mixes lanes.
+"""
 
 import json
 import math
@@ -56,21 +59,24 @@ def assign_batches(
 
     Numbering all of a platform's items would pass them through one task. They are hashed into
     shards of about `BATCHES_PER_SHARD` batches instead and numbered inside each, so a shard
-    stays the same size however many items there are. `counts` holds the values of
-    `lane_counts`. The assignment depends on the items alone, not on their order or partitions.
+    stays the same size however many items there are, and the shards are dealt out evenly to the
+    tasks. `counts` holds the values of `lane_counts`. The assignment depends on the items alone,
+    not on their order or partitions.
     """
-    shards = {
-        (platform, kind): max(
-            1, math.ceil(counts[f"{platform}_{kind}"] / (limits[platform] * BATCHES_PER_SHARD))
-        )
-        for platform, kind in LIST_FIELDS
-    }
+    shard_of, shards = {}, 0
+    for platform, kind in LIST_FIELDS:
+        shard_size = limits[platform] * BATCHES_PER_SHARD
+        needed = max(1, math.ceil(counts[f"{platform}_{kind}"] / shard_size))
+        shard_of[platform, kind] = f"{shards} + pmod(hash(event_id), {needed})"
+        shards += needed
     limit = by_lane({(platform, kind): limits[platform] for platform, kind in LIST_FIELDS})
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_shard = Window.partitionBy("shard", "platform", "kind").orderBy(
         "conversion_time", "event_id", "event_type"
     )
     return (
-        items.selectExpr("*", f"pmod(xxhash64(event_id), {by_lane(shards)}) AS shard")
+        items.selectExpr("*", f"{by_lane(shard_of)} AS shard")
+        .repartitionById(min(partitions, shards), "shard")
         .withColumn("position", F.row_number().over(in_shard) - 1)
         .selectExpr(
             "* EXCEPT (position)",

@@ -35,13 +35,17 @@ def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
     return _input_bytes(rows) > small and _estimated_bytes(lookup) > broadcast_limit
 
 
+def _has_key(keys: list[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that fill more than one piece, each with the number of `salts` that it needs.
 
     There cannot be more such keys than pieces, so the result is small however large the data.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(keys).count()
+    sizes = rows.where(_has_key(keys)).groupBy(keys).count()
     piece = sizes.select(F.sum("count") / (PIECES_PER_PARTITION * partitions)).scalar()
     return sizes.select(*keys, F.ceil(F.col("count") / piece).alias("salts")).where("salts > 1")
 
@@ -57,7 +61,8 @@ def salted_join(
 
     `lookup` has few rows per key, and `how` is an inner or any left join. A hot key's lookup
     rows are repeated once per salt. Its `rows` are salted by the task that holds them, so
-    exact copies spread too and a repeated task salts alike. Small tables skip all this.
+    exact copies spread too and a repeated task salts alike. Rows with a null key match nothing
+    and are always spread. Small tables skip all this.
 
     `counted` is a cheaper table with the same keys as `rows`, in which to find the hot ones.
     """
@@ -66,12 +71,8 @@ def salted_join(
         return rows.join(lookup, keys, how)
 
     hot = F.broadcast(_hot_keys(counted, keys))
-    matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
-    spread = rows.join(hot, keys, "left").selectExpr(
-        *rows.columns,
-        f"""CASE WHEN {matches_nothing} THEN spark_partition_id()
-                 ELSE spark_partition_id() % coalesce(salts, 1) END AS salt""",
-    )
+    salt = f"if({_has_key(keys)}, spark_partition_id() % coalesce(salts, 1), spark_partition_id())"
+    spread = rows.join(hot, keys, "left").selectExpr(*rows.columns, f"{salt} AS salt")
     repeated = lookup.join(hot, keys, "left").selectExpr(
         *lookup.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )

@@ -55,7 +55,7 @@ def test_every_due_item_gets_one_place_in_a_batch(spark, tables):
 def test_many_shards_give_the_same_batches_however_the_items_are_partitioned(spark, items):
     counts = items.select(*batching.lane_counts()).first().asDict()
     assigned = batching.assign_batches(items, counts, SMALL_LIMITS)
-    assert len(set(column(assigned, "shard"))) > 1
+    assert len(set(column(assigned, "shard"))) > len(batching.LIST_FIELDS)
     check_batches(assigned, SMALL_LIMITS)
     expected = rows(assigned)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 3}):

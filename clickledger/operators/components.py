@@ -1,4 +1,4 @@
-"""Connected components of a graph with text nodes.
+"""Connected components of a graph whose nodes are texts or numbers.
 
 Each pass shrinks the graph in three ways. Every task collapses the edges that it happens to hold
 into stars. Nodes that then hang on a single edge are set aside until their neighbour's component
@@ -23,7 +23,7 @@ from clickledger.sources.store import materialize
 CHUNK_EDGES = 2_000_000
 
 
-def _as_stars(edges: pa.Table) -> pa.Table:
+def as_stars(edges: pa.Table) -> pa.Table:
     """Edges with the same components, in which every node points at its component's least."""
     ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
     names = pc.unique(ends).sort()
@@ -44,12 +44,12 @@ def _collapse_in_tasks(edges: DataFrame, chunk_edges: int) -> DataFrame:
             chunk.append(batch)
             size += batch.num_rows
             if size >= chunk_edges:
-                yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
+                yield from as_stars(pa.Table.from_batches(chunk)).to_batches()
                 chunk, size = [], 0
         if size:
-            yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
+            yield from as_stars(pa.Table.from_batches(chunk)).to_batches()
 
-    return edges.mapInArrow(collapse, "node string, parent string")
+    return edges.mapInArrow(collapse, edges.schema.toNullable())
 
 
 def _redirected(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -82,17 +82,18 @@ def _components(edges: DataFrame, chunk_edges: int) -> DataFrame:
     junctions = materialize(_junctions(stars), "junctions")
     if junctions.isEmpty():
         return stars
-    core = materialize(salted_join(stars, junctions, ["node"], "left_semi"), "core")
+    # A node has at most one parent per chunk, so these two joins have no hot key.
+    core = materialize(stars.join(junctions, "node", "left_semi"), "core")
+    leaves = stars.join(junctions, "node", "left_anti")
     solved = _components(_small_star(materialize(_large_star(core), "core")), chunk_edges)
-    leaves = salted_join(stars, junctions, ["node"], "left_anti")
     return materialize(solved.union(_redirected(leaves, solved)), "components")
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Each `node` with its component's least node as `parent`. The least nodes get no row.
 
-    `edges` has two text columns, in any direction. Every step is written to the shared scratch
-    folder, so a lost executor costs only that step and the plan does not grow.
+    `edges` has two columns of one type, in any direction. Every step is written to the shared
+    scratch folder, so a lost executor costs only that step and the plan does not grow.
     """
     proper = edges.toDF("a", "b").where("a != b")
     downward = proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")

@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the input size up to which finding hot keys costs more than it saves.
-SALT_ABOVE_BYTES = "spark.clickledger.saltAboveBytes"
-DEFAULT_SALT_ABOVE_BYTES = 512 * 1024**2
-
 # A key is cut into pieces of which this many make up an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
@@ -16,25 +12,6 @@ PIECES_PER_PARTITION = 4
 FILTER_WORD_BITS = 18
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a result's size."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all tables that a plan reads. One of unknown size counts as huge."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
-
-
-def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
-    """Whether the rows are many, and the lookup side too large for Spark to broadcast."""
-    spark = rows.sparkSession
-    small = int(spark.conf.get(SALT_ABOVE_BYTES, str(DEFAULT_SALT_ABOVE_BYTES)))
-    broadcast_limit = spark._jconf.autoBroadcastJoinThreshold()
-    return _input_bytes(rows) > small and _estimated_bytes(lookup) > broadcast_limit
-
-
 def _has_key(keys: list[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
 
@@ -62,14 +39,11 @@ def salted_join(
     `lookup` has few rows per key, and `how` is an inner or any left join. A hot key's lookup
     rows are repeated once per salt. Its `rows` are salted by the task that holds them, so
     exact copies spread too and a repeated task salts alike. Rows with a null key match nothing
-    and are always spread. Small tables skip all this.
+    and are always spread.
 
     `counted` is a cheaper table with the same keys as `rows`, in which to find the hot ones.
     """
     keys, counted = list(keys), rows if counted is None else counted
-    if not _needs_salt(counted, lookup):
-        return rows.join(lookup, keys, how)
-
     hot = F.broadcast(_hot_keys(counted, keys))
     salt = f"if({_has_key(keys)}, spark_partition_id() % coalesce(salts, 1), spark_partition_id())"
     spread = rows.join(hot, keys, "left").selectExpr(*rows.columns, f"{salt} AS salt")

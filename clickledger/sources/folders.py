@@ -24,6 +24,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the default file system."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         file_system, path = self._hadoop()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickledger import SyncOptions, Warehouse
-from clickledger.operators.joins import SALT_ABOVE_BYTES
 from clickledger.sources.schemas import SCHEMAS
 from clickledger.vocabulary import CONVERSION_TYPES, GOOGLE
 
@@ -21,7 +20,7 @@ OPTIONS = SyncOptions(run_time=NOW, google_customer_id="42")
 MICROSECOND = timedelta(microseconds=1)
 
 # Settings under which even small tables take the plans meant for large ones.
-AS_ON_LARGE_DATA = {SALT_ABOVE_BYTES: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_ON_LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 CATALOG = [
     {"resource_name": f"actions/{name}", "action_name": OPTIONS.action_name(GOOGLE, name)}

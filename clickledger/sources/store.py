@@ -67,7 +67,8 @@ class TableStore:
         schema = StructType.fromJson(notes["schema"])
         paths = [self._files(latest[name].token).path for name in names]
         reader = self.folder.spark.read.option("basePath", self.folder.path)
-        return reader.load(paths, notes["format"], schema).select(*schema.fieldNames())
+        columns = (f"`{name.replace('`', '``')}`" for name in schema.fieldNames())
+        return reader.load(paths, notes["format"], schema).select(*columns)
 
     def publish(self, name: str, rows: DataFrame, **how: Any) -> DataFrame:
         """Write a table as `write` does, and return the stored copy."""

@@ -6,13 +6,16 @@ shorter by a calibrated number of bytes, and a logistic curve turns the counts o
 a probability.
 
 Both classes share nearly all their words, so dictionaries of what is merely frequent differ mostly
-by chance. Each dictionary therefore covers its own texts with segments that the other class seldom
-has.
+by chance. Each dictionary therefore covers its own texts with words that the other class seldom
+uses. It also gets those fragments of the other dictionary that its own texts contain, so that a
+word which only resembles a telling one compresses equally well with both.
 """
 
 import heapq
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,25 +24,24 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.arrays import run_starts
 from clickledger.llm.expressions import text_or_empty
 from clickledger.llm.sampling import hash_sample
 from clickledger.sources.store import materialize
 
 REJECT_FROM = 0.3
 
-SEGMENT_BYTES = 6
-MAX_SEGMENTS = 4096
-# A segment must be this many times more frequent in its class than in the other.
-MIN_LIFT = 8
+MIN_MATCH = 6
+MAX_WORDS = 2000
+MAX_WORD_BYTES = 40
+# A word must be this many times more frequent in its class than in the other.
+MIN_LIFT = 12
 # Below 64 bytes zstandard stores literals as they are, so lengths differ by matches alone.
 WINDOW_BYTES = 60
 # The savings, in bytes, among which calibration chooses the one from which a window leans.
-THRESHOLDS = np.array([1, 2, 3, 4, 6, 9])
+THRESHOLDS = (1, 2, 3, 4, 6, 9)
 
 _FOLDS = 4
-# A segment and the number of its text share a 64-bit word.
-_TEXT_BITS = 64 - 8 * SEGMENT_BYTES
+_WINDOW_OVERLAP = 14
 # Without something to compress, zstandard would store a short window raw and hide small savings.
 _FILLER = bytes(24)
 _SEPARATOR = b"\1"
@@ -47,27 +49,29 @@ _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for
 
 
 def _normalised(text: str) -> bytes:
-    """The words in lower case, each between two spaces, so that segments can mark a word's ends."""
+    """The words in lower case, each between two spaces, so that a whole word is a longer match."""
     words = text.lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
     return b"  ".join([b"", *words, b""])
 
 
 def _windows(text: bytes) -> list[bytes]:
-    """Windows that overlap just enough for every segment to lie whole in one."""
-    starts = range(0, len(text) - SEGMENT_BYTES + 1, WINDOW_BYTES - SEGMENT_BYTES + 1)
+    """Windows over the whole text, which overlap by the length of a word."""
+    starts = range(0, len(text) - 4, WINDOW_BYTES - _WINDOW_OVERLAP)
     return [text[start : start + WINDOW_BYTES] + _FILLER for start in starts]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
-        min_match=SEGMENT_BYTES,
-        window_log=16,
+        min_match=MIN_MATCH,
+        window_log=18,
         hash_log=14,
         chain_log=15,
-        search_log=4,
+        search_log=5,
     )
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    # At a distance, all matches have offsets of one width, whatever the size of the dictionary.
+    distant = content + _SEPARATOR * 2**16
+    dictionary = zstandard.ZstdCompressionDict(distant, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -107,7 +111,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of at most 30 kB each, and their calibration."""
+    """Two dictionaries and their calibration. Its size is bounded by that of the sample."""
 
     dictionaries: Dictionaries
     threshold: int
@@ -131,52 +135,77 @@ class ToxicityModel:
         return toxicity(text_or_empty(text))
 
 
-def _occurrences(texts: Sequence[bytes]) -> np.ndarray:
-    """Sorted words that each hold a segment above the number of a text that has it."""
-    found = [np.zeros(0, np.uint64)]
-    for number, text in enumerate(texts):
-        starts = max(0, len(text) - SEGMENT_BYTES + 1)
-        segments = np.sort(np.ndarray(starts, ">u8", text + bytes(8), strides=1) >> _TEXT_BITS)
-        found.append(segments[run_starts(segments)] << _TEXT_BITS | number)
-    occurrences = np.concatenate(found)
-    occurrences.sort()
-    return occurrences
+def _texts_per_word(texts: Sequence[bytes]) -> Counter[bytes]:
+    return Counter(chain.from_iterable(set(text.split()) for text in texts))
 
 
-def _train_dictionary(own: np.ndarray, other: np.ndarray) -> bytes:
-    """Segments that cover the texts of one class, chosen greedily from their `_occurrences`.
+def _telling_words(texts: Sequence[bytes], own: Counter, other: Counter) -> list[bytes]:
+    """Words that cover the texts of one class, chosen greedily.
 
     A text counts half as much each time that it is covered. This keeps out the chance words of
-    texts that telling segments explain already, even if those texts have many near copies.
+    texts that telling words explain already, even if those texts have many near copies.
     """
-    starts = run_starts(own >> _TEXT_BITS)
-    stops = np.append(starts[1:], len(own))
-    lowest = own[starts] >> _TEXT_BITS << _TEXT_BITS
-    highest = lowest | (2**_TEXT_BITS - 1)
-    in_other = np.searchsorted(other, highest, "right") - np.searchsorted(other, lowest)
-    required = MIN_LIFT * (in_other + 0.5) * len(own) / max(1, len(other))
-
-    worth = np.ones(2**_TEXT_BITS)
-    telling = np.flatnonzero(stops - starts >= np.maximum(2, required))
-    queue = sorted(zip((starts - stops)[telling].tolist(), telling.tolist()))
-    segments: list[bytes] = []
-    while queue and len(segments) < MAX_SEGMENTS:
-        _, best = heapq.heappop(queue)
-        texts = own[starts[best] : stops[best]] - lowest[best]
-        gain = worth[texts].sum() - required[best] / 2
+    required = MIN_LIFT * own.total() / max(1, other.total())
+    users = {
+        word: []
+        for word, count in own.items()
+        if count >= max(2, required * (other[word] + 0.5)) and len(word) <= MAX_WORD_BYTES
+    }
+    for number, text in enumerate(texts):
+        for word in users.keys() & text.split():
+            users[word].append(number)
+
+    worth, chosen = np.ones(len(texts)), []
+    queue = sorted((-own[word], word) for word in users)
+    while queue and len(chosen) < MAX_WORDS:
+        _, word = heapq.heappop(queue)
+        gain = worth[users[word]].sum() - required * (other[word] + 0.5) / 2
         if gain < 1:
             continue
         if queue and gain < -queue[0][0]:
-            heapq.heappush(queue, (-gain, best))
+            heapq.heappush(queue, (-gain, word))
         else:
-            segments.append(int(lowest[best]).to_bytes(8)[:SEGMENT_BYTES])
-            worth[texts] /= 2
-    # zstandard does not index the last eight bytes of a dictionary.
-    return _SEPARATOR.join([b"", *segments, _SEPARATOR * 8])
-
-
-def _train_dictionaries(toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
-    return Dictionaries(_train_dictionary(toxic, ordinary), _train_dictionary(ordinary, toxic))
+            chosen.append(word)
+            worth[users[word]] /= 2
+    return chosen
+
+
+def _padded(word: bytes) -> bytes:
+    return b"  %b  " % word
+
+
+def _shared_fragments(words: Iterable[bytes], content: bytes) -> list[bytes]:
+    """The longest stretches of `content` that the compressor would find in any of the words."""
+    seeds = {content[start : start + MIN_MATCH] for start in range(len(content) - MIN_MATCH + 1)}
+    fragments = set()
+    for word in map(_padded, words):
+        covered = 0
+        for start in range(len(word) - MIN_MATCH + 1):
+            if word[start : start + MIN_MATCH] not in seeds:
+                continue
+            end = max(covered, start + MIN_MATCH)
+            while end < len(word) and word[start : end + 1] in content:
+                end += 1
+            if end > covered:
+                fragments.add(word[start:end])
+                covered = end
+    return sorted(fragments, key=lambda fragment: (len(fragment), fragment))
+
+
+def _train_dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> Dictionaries:
+    in_toxic, in_ordinary = _texts_per_word(toxic), _texts_per_word(ordinary)
+    toxic_words = _telling_words(toxic, in_toxic, in_ordinary)
+    ordinary_words = _telling_words(ordinary, in_ordinary, in_toxic)
+
+    def content(vocabulary: Counter, own: list[bytes], foreign: list[bytes]) -> bytes:
+        foreign_content = _SEPARATOR.join(map(_padded, foreign))
+        fragments = _shared_fragments(vocabulary.keys() - foreign, foreign_content)
+        return _SEPARATOR.join([*fragments, *map(_padded, own)])
+
+    return Dictionaries(
+        content(in_toxic, toxic_words, ordinary_words),
+        content(in_ordinary, ordinary_words, toxic_words),
+    )
 
 
 def _fit_logistic(
@@ -206,13 +235,11 @@ def fit_model(toxic: Iterable[str], ordinary: Iterable[str], toxic_share: float)
     For calibration, every text is compressed with dictionaries that were trained without it.
     """
     classes = [list(dict.fromkeys(map(_normalised, texts))) for texts in (toxic, ordinary)]
-    if max(map(len, classes)) > 2**_TEXT_BITS:
-        raise ValueError(f"a class may have at most {2**_TEXT_BITS} sample texts")
-    occurrences = [_occurrences(texts) for texts in classes]
 
     savings, labels, importance = [], [], []
     for fold in range(_FOLDS):
-        unseen = _train_dictionaries(*(found[found % _FOLDS != fold] for found in occurrences))
+        others = ([t for n, t in enumerate(texts) if n % _FOLDS != fold] for texts in classes)
+        unseen = _train_dictionaries(*others)
         for label, share, texts in zip((1, 0), (toxic_share, 1 - toxic_share), classes):
             for saved in unseen.savings(texts[fold::_FOLDS]):
                 savings.append(saved)
@@ -223,8 +250,8 @@ def fit_model(toxic: Iterable[str], ordinary: Iterable[str], toxic_share: float)
         features = _features(_window_counts(savings, threshold))
         return *_fit_logistic(features, np.array(labels), np.array(importance)), threshold
 
-    _, weights, threshold = min(map(calibrated, THRESHOLDS.tolist()))
-    return ToxicityModel(_train_dictionaries(*occurrences), threshold, weights, toxic_share)
+    _, weights, threshold = min(map(calibrated, THRESHOLDS))
+    return ToxicityModel(_train_dictionaries(*classes), threshold, weights, toxic_share)
 
 
 def _texts_within(examples: DataFrame, budget: int) -> Iterator[str]:

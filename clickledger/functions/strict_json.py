@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -10,17 +11,44 @@ _STRICT = {
 }
 
 
+def _untyped_text(shape: DataType) -> DataType:
+    """The shape with variants for text, since `from_json` would turn any value into a string."""
+    if isinstance(shape, StructType):
+        return StructType([StructField(f.name, _untyped_text(f.dataType)) for f in shape])
+    if isinstance(shape, ArrayType):
+        return ArrayType(_untyped_text(shape.elementType))
+    return VariantType() if isinstance(shape, StringType) else shape
+
+
+def _text_checks(value: str, shape: DataType) -> list[str]:
+    """SQL conditions that each of those variants holds text or nothing."""
+    if isinstance(shape, StructType):
+        return [check for f in shape for check in _text_checks(f"{value}.{f.name}", f.dataType)]
+    if isinstance(shape, ArrayType):
+        checks = _text_checks("element", shape.elementType)
+        return [f"forall({value}, element -> {check}) IS NOT FALSE" for check in checks]
+    is_text = f"coalesce(schema_of_variant({value}), 'VOID') IN ('STRING', 'VOID')"
+    return [is_text] if isinstance(shape, StringType) else []
+
+
 def parsed_envelope(text: Column, shape: str) -> Column:
     """Parse `text` against the DDL type `shape`. Read the result with `whole_object`.
 
-    `from_json` stops after the first value and ignores what follows. Parsing the text inside an
-    envelope whose last field has to be reached makes trailing text an error too.
+    `from_json` stops after the first value and ignores what follows. The text is therefore first
+    put in an array, followed by its own hash. No text can hold that, so the array ends in the hash
+    as its second element only if the text is exactly one value.
     """
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"objects array<{shape}>, closed boolean, corrupt string", _STRICT)
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    is_one_value = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    value = _untyped_text(DataType.fromDDL(shape))
+    fields = StructType().add("value", value).add("corrupt", "string")
+    envelope = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.when(is_one_value, F.from_json(envelope, fields, _STRICT))
 
 
-def whole_object(envelope: str) -> Column:
-    """The object in the column `envelope`, or null unless the text was exactly one such object."""
-    is_whole = f"{envelope}.closed AND {envelope}.corrupt IS NULL AND size({envelope}.objects) = 1"
-    return F.expr(f"CASE WHEN {is_whole} THEN {envelope}.objects[0] END")
+def whole_object(envelope: str, shape: str) -> Column:
+    """The object in the column `envelope`, or null unless the text was one object of `shape`."""
+    value = f"{envelope}.value"
+    checks = [f"{envelope}.corrupt IS NULL", *_text_checks(value, DataType.fromDDL(shape))]
+    return F.when(F.expr(" AND ".join(checks)), F.col(value).cast(shape))

@@ -72,10 +72,11 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         f"{name}_envelope": parsed_envelope(F.expr(f"if(platform = '{name}', body, NULL)"), shape)
         for name, shape in BODY_SHAPES.items()
     }
+    objects = {name: whole_object(f"{name}_envelope", shape) for name, shape in BODY_SHAPES.items()}
     return (
         replies.where(F.col("platform").isin(*PLATFORMS))
         .withColumns(envelopes)
-        .withColumns({name: whole_object(f"{name}_envelope") for name in PLATFORMS})
+        .withColumns(objects)
         .selectExpr("*", f"{_by_platform(_REQUEST_ERROR)} AS request_error")
         .selectExpr(
             "*", f"if(request_error IS NULL, reverse({_by_platform(_ITEM_ERRORS)}), NULL) AS errors"

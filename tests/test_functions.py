@@ -106,4 +106,5 @@ def test_only_one_whole_object_of_the_shape_is_readable(spark, text, expected):
     shape = "struct<n: int, parts: array<struct<n: int>>>"
     table = spark.createDataFrame(pa.table({"text": pa.array([text], pa.string())}))
     parsed = table.withColumn("envelope", parsed_envelope(F.col("text"), shape))
-    assert parsed.select(whole_object("envelope")).toArrow().column(0).to_pylist() == [expected]
+    readable = parsed.select(whole_object("envelope", shape))
+    assert readable.toArrow().column(0).to_pylist() == [expected]

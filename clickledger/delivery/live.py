@@ -2,10 +2,13 @@
 
 import json
 import os
+import random
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from pathlib import Path
 from typing import Self
 
@@ -45,6 +48,31 @@ def https_post(url: str, headers: Mapping[str, str], body: str) -> tuple[int, st
         return response.status, response.read().decode(errors="replace")
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How fast one task calls a platform, in seconds.
+
+    Attributes:
+        interval: The least time that a call takes up.
+        backoffs: About how long to wait after each 429 before asking again. Only a 429 that
+            outlasts them all is a reply, and so costs the request's items an attempt.
+    """
+
+    interval: float = 0.2
+    backoffs: tuple[float, ...] = (2, 8, 30, 120, 300)
+
+    def call(self, post: Post, url: str, headers: Mapping[str, str], body: str) -> tuple[int, str]:
+        """What `post` returns once the platform accepts the call, or patience runs out."""
+        for backoff in (0, *self.backoffs):
+            time.sleep(backoff * random.uniform(0.5, 1.5))
+            started = time.monotonic()
+            status, text = post(url, headers, body)
+            if status != HTTPStatus.TOO_MANY_REQUESTS:
+                break
+        time.sleep(max(0, started + self.interval - time.monotonic()))
+        return status, text
+
+
 @dataclass(frozen=True)
 class MicrosoftSender:
     """Posts events to the UET tag `tag_id`. Its replies are stored just as they come."""
@@ -52,10 +80,11 @@ class MicrosoftSender:
     tag_id: str
     token: str = field(repr=False)
     post: Post = https_post
+    pace: Pace = Pace()
 
     def __call__(self, request: Request) -> Reply:
         url, headers = MICROSOFT_URL.format(tag_id=self.tag_id), _bearer(self.token)
-        status, text = self.post(url, headers, request.body)
+        status, text = self.pace.call(self.post, url, headers, request.body)
         return Reply(text, status)
 
 
@@ -75,13 +104,14 @@ class GoogleSender:
     access_token: Callable[[], str] = field(repr=False)
     login_customer_id: str | None = None
     post: Post = https_post
+    pace: Pace = Pace()
 
     def _call(self, method: str, body: str) -> dict:
         url = GOOGLE_URL.format(version=self.api_version, customer_id=self.customer_id) + method
         headers = _bearer(self.access_token()) | {"developer-token": self.developer_token}
         if self.login_customer_id:
             headers["login-customer-id"] = self.login_customer_id
-        status, text = self.post(url, headers, body)
+        status, text = self.pace.call(self.post, url, headers, body)
         if status != 200:
             raise RuntimeError(f"HTTP {status}: {text}")
         return json.loads(text)

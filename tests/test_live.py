@@ -54,6 +54,17 @@ def test_google_gets_each_kind_at_its_own_method_and_a_refusal_fails_the_request
     }
 
 
+def test_a_rate_limit_is_waited_out_and_only_a_lasting_one_is_a_reply(monkeypatch):
+    waits, request = [], Request("b", MICROSOFT, "conversion", "body")
+    monkeypatch.setattr(live.time, "sleep", waits.append)
+    post, _ = answering((429, {}), (200, {}), (429, {}), (200, {}), (429, {}), (429, {}))
+    pace = live.Pace(interval=1, backoffs=(100,))
+    assert replace(GOOGLE_SENDER, post=post, pace=pace)(request) == Reply('{"errors": []}')
+    assert waits == [0, pytest.approx(100, abs=50), pytest.approx(1, abs=0.5)]
+    microsoft = replace(MICROSOFT_SENDER, post=post, pace=pace)
+    assert [microsoft(request).http_status for _ in range(2)] == [200, 429]
+
+
 def test_the_action_catalog_is_read_page_by_page(spark):
     def page(name, **more):
         action = {"resourceName": f"actions/{name}", "name": name}

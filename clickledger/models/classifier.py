@@ -3,6 +3,7 @@
 An *example* has a `label`, a time `example_at`, and a struct `traits` of text fields.
 """
 
+import logging
 import math
 from datetime import datetime
 
@@ -12,17 +13,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.totals import totals
 from clickledger.sources.folders import Folder, scratch_folder
 from clickledger.sources.store import TableStore, materialize
 
+log = logging.getLogger(__name__)
+
 # Traits are hashed into this many slots, so no vocabulary has to be collected or stored.
 FEATURE_SLOTS = 2**14
 
 # The L2 penalty, in examples: a trait value needs about this much evidence to get any weight.
 PRIOR_STRENGTH = 4.0
 
-# Every iteration is a Spark job, so they are few and each task is given enough to do.
-SOLVER_ITERATIONS = 25
+# A trait value's label rate is drawn towards the overall rate as if by this many examples.
+RATE_SMOOTHING = 50
+
+# Every iteration is a Spark job, so the solver stops once its loss hardly falls any more, and each
+# task is given enough to do.
+SOLVER_TOLERANCE = 1e-5
+MAX_ITERATIONS = 500
 ROWS_PER_TASK = 200_000
 
 
@@ -44,6 +53,34 @@ def _with_features(examples: DataFrame) -> DataFrame:
     return hasher.transform(flat)
 
 
+def useful_traits(examples: DataFrame) -> list[str]:
+    """The traits whose label rates carry over between the two halves of the examples' period.
+
+    Each half predicts the other from its own rates per trait value. A trait is useful if that
+    gives a higher likelihood than the half's overall rate does.
+    """
+    instant = F.unix_seconds("example_at")
+    middle = examples.select((F.min(instant) + F.max(instant)) / 2).scalar()
+    flat = examples.select((instant > middle).alias("is_late"), "label", "traits.*")
+    values = flat.unpivot(["is_late", "label"], None, "trait", "value")
+    counts = totals(values, ["trait", "value", "is_late"], n="count(*)", ones="sum(label)")
+    halves = totals(counts, ["trait", "is_late"], overall="(sum(ones) + 1) / (sum(n) + 2)")
+
+    def of_other_half(name: str) -> str:
+        return f"(sum({name}) OVER (PARTITION BY trait, value) - {name})"
+
+    other_halves = F.broadcast(halves.withColumn("is_late", ~F.col("is_late")))
+    predicted = counts.join(other_halves, ["trait", "is_late"]).selectExpr(
+        "*",
+        f"({of_other_half('ones')} + {RATE_SMOOTHING} * overall)"
+        f" / ({of_other_half('n')} + {RATE_SMOOTHING}) AS rate",
+    )
+    gain = "sum(ones * ln(rate / overall) + (n - ones) * ln((1 - rate) / (1 - overall)))"
+    useless = totals(predicted, ["trait"], gain=gain).where("gain <= 0").collect()
+    names = examples.schema["traits"].dataType.fieldNames()
+    return [name for name in names if name not in {row.trait for row in useless}]
+
+
 def fit(examples: DataFrame, model_folder: Folder) -> LogisticRegressionModel:
     """Fit a model to labelled examples, store it in a new folder, and return the stored copy.
 
@@ -65,10 +102,15 @@ def fit(examples: DataFrame, model_folder: Folder) -> LogisticRegressionModel:
         weightCol="weight",
         regParam=PRIOR_STRENGTH / size["examples"],
         standardization=False,
-        maxIter=SOLVER_ITERATIONS,
+        tol=SOLVER_TOLERANCE,
+        maxIter=MAX_ITERATIONS,
     )
     tasks = math.ceil(size["rows"] / ROWS_PER_TASK)
-    regression.fit(_with_features(training.coalesce(tasks))).save(model_folder.path)
+    model = regression.fit(_with_features(training.coalesce(tasks)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the model did not converge in {MAX_ITERATIONS} iterations")
+    model.save(model_folder.path)
+    log.info("Stored a model in %s", model_folder.path)
     return LogisticRegressionModel.load(model_folder.path)
 
 
@@ -84,9 +126,13 @@ def backtest(
 ) -> DataFrame:
     """Train on the examples before `split`, store the model, and score the later ones with it.
 
-    Scoring uses the stored copy, so the result shows how that very file would do in service.
+    The traits are chosen on the training period too; the others get no weight. Scoring uses the
+    stored copy, so the result shows how that very file would do in service.
     """
     if end is not None:
         examples = examples.where(F.col("example_at") < F.lit(end))
     examples, is_past = materialize(examples, "examples"), F.col("example_at") < F.lit(split)
-    return score(fit(examples.where(is_past), model_folder), examples.where(~is_past))
+    past = examples.where(is_past)
+    if useful := useful_traits(past):
+        past = past.withColumn("traits", F.struct(*(f"traits.{name}" for name in useful)))
+    return score(fit(past, model_folder), examples.where(~is_past))

@@ -1,4 +1,7 @@
-"""The labelled examples of each model. Traits hold only what is known when the event happens."""
+"""The labelled examples of each model.
+
+Their traits offer what is known when the event happens. Training picks those that help.
+"""
 
 from datetime import timedelta
 
@@ -14,7 +17,13 @@ from clickledger.operators.keyed import least_per_key, reduce_per_key
 OUTCOME_PERIOD = timedelta(days=14)
 
 _PERIOD_MICROS = OUTCOME_PERIOD // timedelta(microseconds=1)
-_USER_TRAITS = {name: name for name in ("mail_domain", "gave_name", "google", "microsoft")}
+_USER_TRAITS = {
+    name: name for name in ("mail_domain", "country", "gave_name", "google", "microsoft")
+}
+_TIME_TRAITS = {
+    "day_of_week": "pmod(unix_seconds(example_at) div 86400, 7)",
+    "quarter_of_day": "pmod(unix_seconds(example_at) div 21600, 4)",
+}
 
 
 def _with_user_traits(examples: DataFrame, users: DataFrame) -> DataFrame:
@@ -52,8 +61,7 @@ def _labelled(starts: DataFrame, outcomes: DataFrame, least_delay_micros: int) -
 def delivery_examples(ledger: DataFrame, cap: int) -> DataFrame:
     """The settled conversion deliveries: label 0 if one was sent, 1 if it was given up.
 
-    What dooms a delivery is mostly a damaged click ID, so the traits describe that ID's form
-    rather than its value.
+    Click IDs hardly ever repeat, so the traits describe their form rather than their value.
     """
     deliveries = reduce_per_key(
         ledger.where("event_type != 'refund'"),
@@ -72,6 +80,8 @@ def delivery_examples(ledger: DataFrame, cap: int) -> DataFrame:
         "label",
         traits(
             platform="platform",
+            product="event_type",
+            **_TIME_TRAITS,
             clean=is_clean,
             short="length(click_id) < 20",
             form=f"struct(platform, least(length(click_id) div 4, 32), {is_clean})",
@@ -95,7 +105,7 @@ def first_purchase_examples(events: DataFrame, payments: DataFrame, users: DataF
         "event_id",
         "example_at",
         "label",
-        traits(product="event_type", price_band=price_band, **_USER_TRAITS),
+        traits(product="event_type", price_band=price_band, **_USER_TRAITS, **_TIME_TRAITS),
     )
 
 
@@ -107,5 +117,5 @@ def trial_examples(events: DataFrame, users: DataFrame) -> DataFrame:
         "user_id", "conversion_time AS outcome_at"
     )
     examples = _with_user_traits(_labelled(firsts, subscriptions, least_delay_micros=0), users)
-    known = traits(country="country", **_USER_TRAITS)
+    known = traits(**_USER_TRAITS, **_TIME_TRAITS)
     return examples.select("user_id", "example_at", "label", known)

@@ -1,4 +1,7 @@
-"""Backtests of the models: train on the past, store the model, and score what came after."""
+"""Backtests of the models: train on the past, store the model, and score what came after.
+
+With `store`, each model is kept in a new subfolder of it whose name begins with the model's.
+"""
 
 from datetime import timedelta
 
@@ -9,8 +12,9 @@ from clickledger.models.classifier import backtest
 from clickledger.operators.clicks import resolve_users
 from clickledger.operators.events import distinct_events, purchase_candidates
 from clickledger.options import SyncOptions
-from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables
-from clickledger.sources.folders import scratch_folder
+from clickledger.plans.snapshot import SNAPSHOT, Tables, open_backlog, open_tables, output_folder
+from clickledger.sources.commits import new_token
+from clickledger.sources.folders import Folder
 from clickledger.sources.warehouse import Warehouse
 
 # The user models are assessed on this much of the latest time whose outcomes are all known.
@@ -21,36 +25,41 @@ def _users(warehouse: Warehouse) -> DataFrame:
     return resolve_users(warehouse.user_profiles, warehouse.attribution, personal=True)
 
 
-def _backtest_on_known_outcomes(labelled: DataFrame, options: SyncOptions) -> DataFrame:
+def _model_folder(spark: SparkSession, store: str | None, name: str) -> Folder:
+    return output_folder(spark, store) / new_token(name)
+
+
+def _backtest_known(labelled: DataFrame, folder: Folder, options: SyncOptions) -> DataFrame:
     end = options.run_time - examples.OUTCOME_PERIOD
-    return backtest(labelled, scratch_folder(labelled.sparkSession, "model"), end - HELD_OUT, end)
+    return backtest(labelled, folder, end - HELD_OUT, end)
 
 
 def delivery_failure_model(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """The chance that a platform never accepts a conversion, learnt from before the lookback."""
     labelled = examples.delivery_examples(open_tables(spark, tables).ledger, options.failure_cap)
-    scored = backtest(labelled, scratch_folder(spark, "model"), options.window_start)
+    folder = _model_folder(spark, store, "delivery_failure")
+    scored = backtest(labelled, folder, options.window_start)
     return scored.select("event_id", "event_type", "platform", "label", "score")
 
 
 def refund_risk_model(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """The chance that a user's first purchase is refunded within two weeks."""
     warehouse = open_tables(spark, tables)
     purchases = distinct_events(purchase_candidates(warehouse.payments, options.renewals))
     labelled = examples.first_purchase_examples(purchases, warehouse.payments, _users(warehouse))
-    scored = _backtest_on_known_outcomes(labelled, options)
+    scored = _backtest_known(labelled, _model_folder(spark, store, "refund_risk"), options)
     return scored.select("user_id", "event_id", "label", "score")
 
 
 def trial_conversion_model(
-    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT, store: str | None = None
 ) -> DataFrame:
     """The chance that a user's first trial becomes a subscription within two weeks."""
     backlog = open_backlog(spark, tables, options)
     labelled = examples.trial_examples(backlog.all_events(), _users(backlog.tables))
-    scored = _backtest_on_known_outcomes(labelled, options)
+    scored = _backtest_known(labelled, _model_folder(spark, store, "trial_conversion"), options)
     return scored.selectExpr("user_id", "example_at AS trial_started_at", "label", "score")

@@ -1,6 +1,7 @@
 """Reports offline conversions to ad platforms from Spark, with a ledger of every attempt."""
 
 from clickledger.delivery.sender import Reply, Request, Sender
+from clickledger.jobs.requeue import run_requeued
 from clickledger.jobs.run import Step, SyncRun, SyncSetup
 from clickledger.jobs.sync import DryRun, catch_up, run_sync, settle
 from clickledger.options import SyncOptions
@@ -25,6 +26,7 @@ __all__ = [
     "Warehouse",
     "build_session",
     "catch_up",
+    "run_requeued",
     "run_sync",
     "settle",
 ]

@@ -1,24 +1,26 @@
-"""The command line: run the sync, archive the ledger, or run a named plan."""
+"""The command line: run the sync, archive or compact the ledger, or run a named plan."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.delivery.live import connect
 from clickledger.jobs.archive import archive_settled_failures
+from clickledger.jobs.requeue import run_requeued, skipped_items
 from clickledger.jobs.run import SyncRun, SyncSetup
 from clickledger.jobs.sync import STAGES, run_sync
-from clickledger.options import SyncOptions
+from clickledger.options import DOTLESS_DOMAINS, SyncOptions
 from clickledger.plans.catalog import PLANS
 from clickledger.session import build_session
 from clickledger.sources.folders import Folder
 from clickledger.sources.ledger import Ledger
 from clickledger.sources.schemas import SCHEMAS
+from clickledger.sources.store import TableStore
 from clickledger.sources.warehouse import Warehouse
 
 
@@ -77,6 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--digest", metavar="FOLDER", help="for compact tables of the ledger")
     sync.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES))
     sync.add_argument("--send-tasks", type=int, help="the most calls in flight")
+    sync.add_argument(
+        "--requeued",
+        action="store_true",
+        help="instead, retry what outages used up and what stopped runs left unanswered",
+    )
     mode = sync.add_mutually_exclusive_group()
     mode.add_argument("--dry-run", action="store_true", help="only count and preview")
     mode.add_argument("--resume", metavar="RUN_ID", help="continue a run with its stored options")
@@ -87,12 +94,17 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--archive", metavar="FOLDER", required=True)
     archive.add_argument("--before", type=_instant, required=True, help="keep all later attempts")
 
+    compact = commands.add_parser("compact", help="merge the ledger's appends into few files")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--ledger", metavar="FOLDER", required=True)
+
     plan = commands.add_parser("plan", help="run a named query, report or rehearsal")
     plan.set_defaults(command=_plan)
     plan.add_argument("name", choices=PLANS, metavar="NAME")
     _add_inputs(plan, ledger_required=False)
     _add_options(plan)
-    plan.add_argument("--store", metavar="FOLDER", help="where queues and exports are published")
+    plan.add_argument("--store", metavar="FOLDER", help="where queues, exports and models go")
+    plan.add_argument("--first-date", type=date.fromisoformat, help="where a daily series begins")
     plan.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
     plan.add_argument("--format", default="parquet", help="the format of the output")
     plan.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many to print")
@@ -155,6 +167,8 @@ def _sync(arguments: argparse.Namespace) -> int:
         options = _options(arguments, SyncOptions(datetime.now(UTC)))
 
     if options.dry_run:
+        if arguments.requeued:
+            raise ValueError("see the plans outage_requeue and unanswered_uploads for the queues")
         planned = run_sync(setup, options)
         _show("Due now:", planned.summary().orderBy("family"))
         _show("First in line:", planned.preview().orderBy("family", "platform", "preview_rank"))
@@ -162,8 +176,16 @@ def _sync(arguments: argparse.Namespace) -> int:
 
     sender, catalog = connect(spark, options.google_customer_id)
     setup = replace(setup, tables=tables.replace(action_catalog=catalog), sender=sender)
-    run = run_sync(setup, options, run_id=arguments.resume, stages=arguments.stages)
+    if arguments.requeued:
+        run = run_requeued(setup, options, run_id=arguments.resume)
+        _show("Skipped at the failure cap:", skipped_items(run))
+    else:
+        run = run_sync(setup, options, run_id=arguments.resume, stages=arguments.stages)
     _show(f"Run {run.run_id}:", run.summary())
+    _show("By family:", run.report().orderBy("family", "platform"))
+    rejected = TableStore(run.folder / "reports")
+    _show("Rejected:", rejected.publish("rejected", run.rejections(), file_format="json"))
+    print(f"All rejected events are listed in {rejected.location('rejected').path}")
     if (held_back := run.held_back()) is not None:
         _show("Held back:", held_back.groupBy("kind", "conversion_action").count())
     return 1 if run.errors else 0
@@ -174,10 +196,25 @@ def _archive(arguments: argparse.Namespace) -> int:
     ledger = _existing_ledger(spark, _warehouse(spark, arguments), arguments)
     archive = Ledger(Folder(spark, arguments.archive))
     moved = archive_settled_failures(ledger, archive, arguments.before)
-    print(f"Archived {moved} attempts. The ledger's files are in {ledger.location().path}")
+    print(f"Archived {moved} attempts.")
+    _list_unused(ledger)
     return 0
 
 
+def _compact(arguments: argparse.Namespace) -> int:
+    ledger = Ledger(Folder(_session(), arguments.ledger))
+    if not ledger.exists():
+        raise ValueError(f"there is no ledger at {arguments.ledger}")
+    ledger.compact()
+    _list_unused(ledger)
+    return 0
+
+
+def _list_unused(ledger: Ledger) -> None:
+    for folder in ledger.unused_folders():
+        print(f"No longer needed: {folder.path}")
+
+
 def _plan(arguments: argparse.Namespace) -> int:
     spark, plan = _session(), PLANS[arguments.name]
     tables = _warehouse(spark, arguments)
@@ -185,7 +222,15 @@ def _plan(arguments: argparse.Namespace) -> int:
         tables = tables.replace(ledger=_existing_ledger(spark, tables, arguments).read())
     parameters, settings = inspect.signature(plan).parameters, {}
     if "options" in parameters:
-        settings["options"] = _options(arguments, parameters["options"].default)
+        today = replace(
+            parameters["options"].default,
+            run_time=datetime.now(UTC),
+            google_customer_id="",
+            dotless_domains=DOTLESS_DOMAINS,
+        )
+        settings["options"] = _options(arguments, today)
+    if "first_date" in parameters:
+        settings["first_date"] = arguments.first_date or settings["options"].window_start.date()
     if arguments.store:
         if "store" not in parameters:
             raise ValueError(f"{arguments.name} publishes nothing, so it takes no --store")

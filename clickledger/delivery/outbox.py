@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from clickledger.vocabulary import BATCH_LIMITS
 
 log = logging.getLogger(__name__)
 
+# A task sends the requests of about this many shards before its replies are stored.
+SHARDS_PER_WAVE_TASK = 4
+
 # A request is a row of about a megabyte. Small row groups keep a reader's batches small.
 _FOR_LARGE_ROWS = {"parquet.block.size": str(8 * 1024**2), "parquet.page.size.row.check.min": "2"}
 
@@ -41,6 +45,7 @@ class Outbox:
     def __init__(self, folder: Folder) -> None:
         self._store = TableStore(folder)
         self._replies = folder / "replies"
+        self._parts = TableStore(folder / "parts")
 
     def is_filled(self) -> bool:
         """Whether the last `fill` has finished."""
@@ -48,7 +53,7 @@ class Outbox:
         return last == "requests" or (self._store.names() == ["items"] and self.size() == 0)
 
     def _reply_folders(self) -> list[str]:
-        """The folder of each call of `send` that stored anything."""
+        """The folder of each wave that stored anything."""
         calls = [self._replies / name for name in self._replies.names()]
         return [call.path for call in calls if any(n.endswith(".parquet") for n in call.names())]
 
@@ -61,31 +66,35 @@ class Outbox:
         items: DataFrame,
         google_customer_id: str,
         *,
-        ledger_version: int = 0,
+        notes: Mapping[str, Any] | None = None,
         limits: Mapping[str, int] = BATCH_LIMITS,
     ) -> None:
         """Store items with payloads as one request per batch, divided by platform.
 
         Filling again replaces the content, unless a request has been answered.
-        `ledger_version` records which state of the ledger the items were assessed by.
+        `notes` record how the items came about.
         """
         if self.has_replies():
             raise RuntimeError(f"requests in {self._store.folder.path} have been answered")
         totals = [F.expr("count_if(NOT held_back) AS ready"), F.expr("count_if(held_back) AS held")]
         metrics = [*totals, *batching.lane_counts("NOT held_back")]
-        self._store.write("items", items, metrics=metrics, notes={"ledger_version": ledger_version})
+        self._store.write("items", items, metrics=metrics, notes=notes)
         if self.size() or "requests" in self._store:
             ready = self.items().where("NOT held_back")
             batched = batching.assign_batches(ready, self._store.notes("items"), limits)
             requests = batching.build_requests(batched, google_customer_id)
             with session_settings(items.sparkSession, _ONE_BATCH_AT_A_TIME):
                 self._store.write(
-                    "requests", requests, partition_by=["platform"], writer_options=_FOR_LARGE_ROWS
+                    "requests",
+                    requests,
+                    partition_by=["platform"],
+                    writer_options=_FOR_LARGE_ROWS,
+                    metrics=[F.expr("coalesce(max(shard) + 1, 0) AS shards")],
                 )
 
-    def ledger_version(self) -> int:
-        """The state of the ledger that the items were assessed by."""
-        return self._store.notes("items")["ledger_version"]
+    def notes(self) -> dict[str, Any]:
+        """What was noted when the outbox was filled."""
+        return self._store.notes("items")
 
     def items(self) -> DataFrame:
         """The items as they were put in."""
@@ -106,11 +115,9 @@ class Outbox:
     def requests(self) -> DataFrame:
         """One row per request, with its `body` and the `items` at its positions."""
         if "requests" in self._store:
-            return self._store.read("requests")
-        nothing = self.items().limit(0)
-        return batching.build_requests(
-            batching.assign_batches(nothing, self._store.notes("items")), ""
-        )
+            return self._store.read("requests").drop("shard")
+        nothing = batching.assign_batches(self.items().limit(0), self.notes())
+        return batching.build_requests(nothing, "").drop("shard")
 
     def replies(self) -> DataFrame:
         """The raw reply to every request that has been answered.
@@ -129,23 +136,53 @@ class Outbox:
     def send(self, sender: Sender, tasks: int | None = None) -> None:
         """Hand every request without a stored reply to `sender`, and store the replies.
 
-        Replies are stored task by task. A task that is lost sends its requests again, so
-        delivery is at least once; the platforms drop repeats by the ids in the payloads. `tasks`
-        caps the calls in flight. By default there is one task per split of the request files.
+        Requests go out in waves of a few dozen per task, and replies are stored task by task. A
+        task that is lost sends its part of one wave again, so delivery is at least once; the
+        platforms drop repeats by the ids in the payloads. `tasks` caps the calls in flight. By
+        default there is one task per core.
         """
-        if self._replies.spark.conf.get("spark.speculation", "false").lower() == "true":
+        spark = self._replies.spark
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
             log.warning("spark.speculation is on, so a slow task may send its requests twice")
-        waiting = self.requests()
+        if not self.size():
+            return
+        waiting, shards = self._store.read("requests"), self._store.notes("requests")["shards"]
+        tasks = tasks or min(spark.sparkContext.defaultParallelism, shards)
+        width = tasks * SHARDS_PER_WAVE_TASK
+        first_shards = range(0, shards, width)
         if self.has_replies():
             waiting = waiting.join(self.replies().select("batch_id"), "batch_id", "left_anti")
-            if waiting.isEmpty():
-                return
-        if tasks:
-            waiting = waiting.repartition(tasks, "batch_id")
-        writer = call_sender(waiting, sender).write.options(**_KEEP_FINISHED_TASKS)
-        writer.parquet((self._replies / new_token("send")).path)
+            unanswered = waiting.selectExpr(f"coalesce(min(shard), {shards})").first()[0]
+            first_shards = range(unanswered, shards, width)
+        for first in first_shards:
+            wave = waiting.where(F.col("shard").between(first, first + width - 1))
+            replies = call_sender(wave.repartition(tasks, "batch_id"), sender)
+            writer = replies.write.options(**_KEEP_FINISHED_TASKS)
+            writer.parquet((self._replies / new_token("wave")).path)
 
     def outcomes(self) -> DataFrame:
         """The outcome of every item whose request has been answered."""
-        answered = self.requests().join(decode_replies(self.replies()), ["batch_id", "kind"])
+        return self._outcomes(self.replies())
+
+    def _outcomes(self, replies: DataFrame) -> DataFrame:
+        answered = self.requests().join(decode_replies(replies), ["batch_id", "kind"])
         return with_outcomes(batching.request_items(answered))
+
+    def close_part(self) -> None:
+        """Set the requests that were answered since the last part apart as a new one."""
+        self._parts.write(f"part{len(self.parts()) + 1}", self._open_replies().select("batch_id"))
+
+    def parts(self) -> list[str]:
+        """The names of the closed parts."""
+        return self._parts.names()
+
+    def _open_replies(self) -> DataFrame:
+        if parts := self.parts():
+            return self.replies().join(self._parts.read(*parts), "batch_id", "left_anti")
+        return self.replies()
+
+    def outcomes_of(self, part: str | None) -> DataFrame:
+        """The `outcomes` of a closed part, or with None those that are in no part."""
+        if part is None:
+            return self._outcomes(self._open_replies())
+        return self._outcomes(self.replies().join(self._parts.read(part), "batch_id", "left_semi"))

@@ -35,7 +35,7 @@ def archive_settled_failures(ledger: Ledger, archive: Ledger, before: datetime)
 
     archive.create()
     part = f"from.{ledger.location().path.rpartition('/')[2]}"
-    moved = archive.append(spread_by_day(settled), part, replace=True)
+    moved = archive.append(spread_by_day(settled), part, verbatim=True, replace=True)
     if moved:
         archived = _pairs(archive.appended(part))
 

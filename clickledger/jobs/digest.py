@@ -1,10 +1,13 @@
 """Compact tables that answer what a run asks of the ledger, so that it need not read all of it."""
 
+import hashlib
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from clickledger.operators.history import (
+    DELIVERY_KEY,
+    MERGED_STATE,
     History,
     combine_states,
     deciding_states,
@@ -18,12 +21,12 @@ from clickledger.sources.upsert import UpsertTable
 
 def delivery_state_table(folder: Folder) -> UpsertTable:
     """One row per event id, platform and family. Its increments are `attempt_states`."""
-    return UpsertTable(folder, combine_states)
+    return UpsertTable(folder, DELIVERY_KEY, combine_states, MERGED_STATE)
 
 
 def originals_table(folder: Folder) -> UpsertTable:
     """One row per user and platform. Its increments are `possible_originals`."""
-    return UpsertTable(folder, latest_originals)
+    return UpsertTable(folder, ["user_id", "platform"], latest_originals, "greatest(old, new)")
 
 
 def _caught_up(
@@ -32,27 +35,39 @@ def _caught_up(
     without: Collection[str],
     as_increment: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The table after merging the appends it lacks. An increment is named by the appends so far.
+    """The table after merging the appends it lacks.
 
     The table only ever holds the ledger up to some append. Appends after one that is left out
-    are therefore added on reading, and a table that has gone too far is of no use.
+    are therefore added on reading, and a table that has gone too far is of no use. A table that
+    was made from another ledger, or from a history that has changed since, is built anew.
     """
-    appends, applied = ledger.append_names(), table.applied()
+    tokens, notes = ledger.append_tokens(), table.notes()
+    appends, history = list(tokens), ledger.history
+    history_state = None if history is None else (history.count(), sorted(history.inputFiles()))
+
+    def origin(merged: int) -> dict:
+        sources = repr((history_state, list(tokens.values())[:merged]))
+        return {"appends": merged, "fingerprint": hashlib.sha256(sources.encode()).hexdigest()}
+
+    merged = notes.get("appends", 0)
     wanted = next((n for n, name in enumerate(appends) if name in without), len(appends))
-    if not applied:
-        table.upsert(str(wanted), as_increment(ledger.read(without=appends[wanted:])))
-    elif (merged := int(applied[-1])) < wanted:
-        table.upsert(str(wanted), as_increment(ledger.appended(*appends[merged:wanted])))
+    name = f"{len(table.applied())}.upto{wanted}"
+    if notes.get("fingerprint") != origin(merged)["fingerprint"]:
+        table.rebuild(name, as_increment(ledger.read(without=appends[wanted:])), origin(wanted))
+    elif merged < wanted:
+        table.upsert(name, as_increment(ledger.appended(*appends[merged:wanted])), origin(wanted))
     elif merged > wanted:
         return as_increment(ledger.read(without))
-    later = [name for name in appends[wanted:] if name not in without]
-    return table.read().unionByName(as_increment(ledger.appended(*later)))
+    if later := [name for name in appends[wanted:] if name not in without]:
+        return table.read().unionByName(as_increment(ledger.appended(*later)))
+    return table.read()
 
 
 def digested_history(ledger: Ledger, folder: Folder, without: Collection[str] = ()) -> History:
     """The history in `ledger.read(without)`, from compact tables that catch up when they are used.
 
-    The ledger stays the source of truth: an empty `folder` rebuilds the tables from it.
+    They are bucketed by the keys that a run joins on, so it never shuffles them. The ledger stays
+    the source of truth: an empty `folder` rebuilds the tables from it.
     """
     states = delivery_state_table(folder / "states")
     originals = originals_table(folder / "originals")

@@ -13,18 +13,16 @@ from clickledger.sources.store import TableStore
 class UploadRecovery:
     """Logs each answered request once, however often it runs and however late a reply comes.
 
-    A pass first stores which requests it takes on, then appends their attempts under the same
-    name. After a stop between the two, the next pass finishes the job.
+    A pass first stores which requests it takes on, then appends their attempts under that claim's
+    unique token. After a stop between the two, the next pass finishes the job.
 
     Args:
         claims: The folder that remembers the requests taken on.
-        name: Tells this recovery's appends from those of others in the same ledger.
     """
 
-    def __init__(self, ledger: Ledger, claims: Folder, name: str = "recovery") -> None:
+    def __init__(self, ledger: Ledger, claims: Folder) -> None:
         self._ledger = ledger
         self._claims = TableStore(claims)
-        self._name = name
 
     def record(self, items: DataFrame, replies: DataFrame, options: SyncOptions) -> int:
         """Append the attempts of all requests that are newly answered; return the rows written."""
@@ -32,16 +30,18 @@ class UploadRecovery:
         if claimed:
             unclaimed = unclaimed.join(self._claims.read(*claimed), "batch_id", "left_anti")
         if not claimed or not unclaimed.isEmpty():
-            self._claims.write(f"{self._name}.{len(claimed) + 1}", unclaimed)
+            self._claims.write(f"recovery.{len(claimed) + 1}", unclaimed)
 
         self._ledger.create()
         logged, written = set(self._ledger.append_names()), 0
-        for claim in (name for name in self._claims.names() if name not in logged):
+        for claim, token in self._claims.tokens().items():
+            if token in logged:
+                continue
             answered = replies.join(self._claims.read(claim), "batch_id", "left_semi")
             outcomes = attach_outcomes(items, decode_replies(answered))
-            written += self._ledger.append(ledger_rows(outcomes, options), claim)
+            written += self._ledger.append(ledger_rows(outcomes, options), token)
         return written
 
     def attempts(self) -> DataFrame:
         """The ledger rows that all passes have appended."""
-        return self._ledger.appended(*self._claims.names()).drop("sent_date")
+        return self._ledger.appended(*self._claims.tokens().values()).drop("sent_date")

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -10,7 +10,6 @@ from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickledger.delivery.outbox import Outbox
 from clickledger.delivery.sender import Sender
@@ -18,13 +17,18 @@ from clickledger.jobs.digest import digested_history
 from clickledger.operators.history import History, confirmed_deliveries
 from clickledger.operators.outcomes import ledger_rows
 from clickledger.options import SyncOptions
-from clickledger.reports.runs import run_summary
+from clickledger.reports.runs import family_report, run_summary
+from clickledger.sources.commits import Commits, new_token
 from clickledger.sources.folders import Folder
 from clickledger.sources.ledger import Ledger, LedgerWriteError
 from clickledger.sources.warehouse import Warehouse
+from clickledger.vocabulary import FAMILIES, REFUND
 
 log = logging.getLogger(__name__)
 
+CONVERSIONS = "conversions"
+REFUNDS = "refunds"
+
 _OPTIONS_FILE = "options.json"
 
 
@@ -48,11 +52,11 @@ class SyncSetup:
     send_tasks: int | None = None
     digest: Folder | None = None
 
-    def history(self, without: Collection[str] = ()) -> History:
-        """The past attempts as they stand at this moment, except those of the named appends."""
+    def history(self) -> History:
+        """The past attempts as they stand at this moment."""
         if self.digest:
-            return digested_history(self.ledger, self.digest, without)
-        return History.of(self.ledger.read(without))
+            return digested_history(self.ledger, self.digest)
+        return History.of(self.ledger.read())
 
 
 class Step(StrEnum):
@@ -67,7 +71,7 @@ class SyncRun:
     """A run, known by its id. Starting it again continues where its stored state ends.
 
     Attributes:
-        errors: The stages that failed in this start, each with its error.
+        errors: The stages and single families that failed in this start, each with its error.
     """
 
     def __init__(self, setup: SyncSetup, options: SyncOptions, run_id: str | None = None) -> None:
@@ -101,19 +105,32 @@ class SyncRun:
         self._log_stranded_replies()
 
     def _log_stranded_replies(self) -> None:
-        """Log what other runs delivered before they stopped, so that it is not sent again."""
-        logged = set(self.setup.ledger.append_names())
-        for run_id in sorted(set(self.setup.runs.names()) - {self.run_id}):
-            stages = self.setup.runs / run_id / "stages"
-            for stage in stages.names():
-                is_logged = _append_name(run_id, stage) in logged
-                if not is_logged and Outbox(stages / stage).has_replies():
-                    log.warning("Logging the replies that stage %s of run %s left", stage, run_id)
-                    self.stored(self.setup, run_id)._log_attempts(stage)
-
-    def _log_attempts(self, stage: str) -> None:
-        attempts = ledger_rows(self.outbox(stage).outcomes(), self.options)
-        self.setup.ledger.append(attempts, self.append_name(stage))
+        """Log what another run delivered before it stopped, so that it is not sent again.
+
+        Every start does this before it is recorded, so only the last one can have left anything.
+        """
+        starts = Commits(self.setup.runs)
+        earlier = starts.all()
+        if earlier and earlier[-1].name == self.run_id:
+            return
+        for start in earlier[-1:]:
+            if not (self.setup.runs / start.name / _OPTIONS_FILE).exists():
+                continue
+            other, logged = self.stored(self.setup, start.name), self.setup.ledger.append_tokens()
+            for stage in other.stages():
+                if other.append_name(stage) not in logged and other.outbox(stage).has_replies():
+                    log.warning("Logging the replies that %s left", other.append_name(stage))
+                    other._log_attempts(stage)
+        starts.add(new_token(self.run_id), {}, earlier)
+
+    def _log_attempts(self, stage: str, is_last: bool = True) -> None:
+        """Log all stored replies that the ledger lacks. Only the last append ends the stage."""
+        outbox, name = self.outbox(stage), self.append_name(stage)
+        if not is_last:
+            outbox.close_part()
+        appends = {part: f"{name}.{part}" for part in outbox.parts()}
+        for part, append in (appends | {None: name} if is_last else appends).items():
+            self.setup.ledger.append(ledger_rows(outbox.outcomes_of(part), self.options), append)
 
     def stages(self) -> list[str]:
         """The stages that have stored anything."""
@@ -125,32 +142,60 @@ class SyncRun:
 
     def append_name(self, stage: str) -> str:
         """The name under which a stage appends to the ledger."""
-        return _append_name(self.run_id, stage)
+        return f"{self.run_id}.{stage}"
+
+    def prepare(
+        self,
+        stage: str,
+        due: Callable[[], DataFrame],
+        failed_families: Mapping[str, Exception] | None = None,
+    ) -> None:
+        """Store the requests of a stage, from the items with payloads that `due` gives.
+
+        A restart uses the stored items instead, so it never offers a rejected one a second time.
+        Only requests that are all still unanswered are planned afresh if the ledger has grown in
+        the meantime. `failed_families` are those that `due` has to leave out.
+        """
+        outbox, version = self.outbox(stage), self.setup.ledger.version()
+        if self._is_logged(stage) or outbox.has_replies():
+            return
+        is_current = outbox.is_filled() and (
+            outbox.size() == 0 or outbox.notes()["ledger_version"] == version
+        )
+        if not is_current:
+            failed = {family: str(error) for family, error in (failed_families or {}).items()}
+            notes = {"ledger_version": version, "failed_families": failed}
+            outbox.fill(due(), self.options.google_customer_id, notes=notes)
+        self.errors.update(failed_families or {})
 
     def deliver(self, stage: str, due: Callable[[], DataFrame], until: Step = Step.LOGGED) -> None:
-        """Take a stage through the steps it still lacks, up to `until`.
+        """Take a stage through the steps it still lacks, from `prepare` up to `until`.
 
-        `due` gives the items with their payloads. A restart uses the stored ones instead, so it
-        never offers a rejected item a second time. Only requests that are all still unanswered
-        are planned afresh if the ledger has grown in the meantime.
+        If sending breaks off, the replies so far are logged at once, so that later stages know of
+        them. A restart sends the rest, unless another run has taken its turn in between.
         """
-        ledger, outbox = self.setup.ledger, self.outbox(stage)
-        if self.append_name(stage) in ledger.append_names():
+        if self._is_logged(stage):
             return
-        version = ledger.version()
-        is_current = outbox.is_filled() and (
-            outbox.size() == 0 or outbox.ledger_version() == version
-        )
-        if not (is_current or outbox.has_replies()):
-            outbox.fill(due(), self.options.google_customer_id, ledger_version=version)
+        self.prepare(stage, due)
+        outbox = self.outbox(stage)
         if held := outbox.held_back_count():
-            log.warning("Stage %s holds back %d items whose Google action is unknown", stage, held)
+            log.warning("Stage %s holds back %d items that cannot be addressed", stage, held)
         if until is Step.PREPARED or outbox.size() == 0:
             return
-        outbox.send(self.setup.sender, self.setup.send_tasks)
+        since = self.setup.ledger.append_names()[outbox.notes()["ledger_version"] :]
+        try:
+            if set(since) <= set(self.appends()):
+                outbox.send(self.setup.sender, self.setup.send_tasks)
+        except Exception:
+            if outbox.has_replies():
+                self._log_attempts(stage, is_last=False)
+            raise
         if until is Step.LOGGED:
             self._log_attempts(stage)
 
+    def _is_logged(self, stage: str) -> bool:
+        return self.append_name(stage) in self.setup.ledger.append_tokens()
+
     @contextmanager
     def isolated(self, stage: str) -> Iterator[None]:
         """Note a stage's error in `errors` and go on, so that the other stages still run.
@@ -185,28 +230,35 @@ class SyncRun:
         """The run's sent, retracted and failed attempts on each platform."""
         return run_summary(self.attempts())
 
-    def leftovers(self, stage: str) -> DataFrame:
-        """The items of a finished stage that its own ledger rows have not closed."""
-        accepted = confirmed_deliveries(self.setup.ledger.appended(self.append_name(stage)))
-        return (
-            self.outbox(stage)
-            .items()
-            .join(accepted, ["event_id", "platform"], "left_anti")
-            .withColumn("failures", F.expr("if(held_back, failures, failures + 1)"))
-            .where(f"failures < {self.options.failure_cap}")
-        )
+    def _filled_outboxes(self) -> list[Outbox]:
+        return [box for box in map(self.outbox, self.stages()) if box.is_filled()]
+
+    def failed_families(self) -> dict[str, str]:
+        """The families that this run could not serve, each with its error."""
+        families_of = {REFUNDS: [REFUND]} | {family: [family] for family in FAMILIES}
+        failed = {}
+        for box in self._filled_outboxes():
+            failed |= box.notes()["failed_families"]
+        for name, error in self.errors.items():
+            failed |= dict.fromkeys(families_of.get(name, FAMILIES), str(error))
+        return failed
+
+    def report(self) -> DataFrame:
+        """Per family and platform, what was due, held back, accepted and failed, and any error."""
+        due = [box.items() for box in self._filled_outboxes()]
+        return family_report(due, self.attempts(), self.failed_families())
+
+    def rejections(self) -> DataFrame:
+        """Every event that a platform did not accept in this run, with the reason."""
+        failed = self.attempts().where("status = 'failed'")
+        return failed.select("event_id", "event_type", "platform", "error_message")
 
     def held_back(self) -> DataFrame | None:
-        """The due items that were not sent for lack of a known action; None if there are none."""
-        filled = [box for box in map(self.outbox, self.stages()) if box.is_filled()]
-        parts = [box.held_back() for box in filled if box.held_back_count()]
+        """The due items that could not be addressed and were not sent; None if there are none."""
+        parts = [box.held_back() for box in self._filled_outboxes() if box.held_back_count()]
         return reduce(DataFrame.union, parts).distinct() if parts else None
 
 
-def _append_name(run_id: str, stage: str) -> str:
-    return f"{run_id}.{stage}"
-
-
 def default_run_id(options: SyncOptions) -> str:
     """The run time as an id, so that a scheduler's retry of a run continues it."""
     return f"{options.run_time:%Y%m%dT%H%M%SZ}"

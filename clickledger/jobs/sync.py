@@ -1,23 +1,25 @@
 """The sync: report new conversions, then retract refunded ones, logging every attempt."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.jobs.run import Step, SyncRun, SyncSetup, default_run_id
+from clickledger.jobs.run import CONVERSIONS, REFUNDS, Step, SyncRun, SyncSetup, default_run_id
 from clickledger.operators.backlog import Backlog
 from clickledger.operators.history import History
 from clickledger.options import SyncOptions
 from clickledger.reports.runs import due_counts, due_preview
+from clickledger.sources.schemas import SCHEMAS
+from clickledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CONVERSIONS = "conversions"
-REFUNDS = "refunds"
+# The conversion families that each table of facts feeds.
+FAMILIES_OF_TABLE = {"trials": ("trial",), "payments": ("subscription", "document", "chat")}
 
 # The stages in the order in which they run, each with the plan of its items.
 STAGES = {CONVERSIONS: Backlog.conversion_payloads, REFUNDS: Backlog.retraction_payloads}
@@ -38,13 +40,35 @@ class DryRun:
         return due_preview(self.backlog.conversions())
 
 
+def _due(run: SyncRun, stage: str, tables: Warehouse) -> Callable[[], DataFrame]:
+    return lambda: STAGES[stage](Backlog(tables, run.options, run.setup.history()))
+
+
+def _prepare_sound_families(run: SyncRun) -> None:
+    """Prepare the conversions, without the families of a table of facts that is broken.
+
+    All families share one plan. Only if that fails is each table read alone, to see which it was.
+    """
+    tables = run.setup.tables
+    try:
+        run.prepare(CONVERSIONS, _due(run, CONVERSIONS, tables))
+    except Exception:
+        faults = [(name, fault) for name in FAMILIES_OF_TABLE if (fault := tables.fault(name))]
+        if len(faults) != 1:
+            raise
+        ((name, fault),) = faults
+        log.error("Run %s goes on without the table %s: %s", run.run_id, name, fault)
+        nothing = run.folder.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        due = _due(run, CONVERSIONS, tables.replace(**{name: nothing}))
+        run.prepare(CONVERSIONS, due, dict.fromkeys(FAMILIES_OF_TABLE[name], fault))
+
+
 def run_stage(run: SyncRun, stage: str, until: Step = Step.LOGGED) -> None:
     """Deliver what is due in one of the `STAGES`, assessed by the ledger as it then stands."""
-    setup = run.setup
     with run.isolated(stage):
-        run.deliver(
-            stage, lambda: STAGES[stage](Backlog(setup.tables, run.options, setup.history())), until
-        )
+        if stage == CONVERSIONS:
+            _prepare_sound_families(run)
+        run.deliver(stage, _due(run, stage, run.setup.tables), until)
 
 
 def run_sync(
@@ -59,7 +83,8 @@ def run_sync(
 
     Conversions are logged before refunds are matched, so a purchase can be reported and
     withdrawn in one run. Rejected items are ordinary outcomes and come again in the next run. A
-    stage that breaks is noted in the result's `errors` and does not stop the other.
+    stage that breaks, or a family whose table is broken, is noted in the result's `errors` and
+    does not stop the others.
 
     Args:
         run_id: By default, the run time.
@@ -77,12 +102,13 @@ def run_sync(
         return DryRun(Backlog(setup.tables, options, History.of(setup.ledger.read())))
 
     run = SyncRun(setup, options, run_id)
-    run.begin()
-    for stage in (name for name in STAGES if name in stages):
-        if stop_after and stop_after[0] == stage:
-            run_stage(run, stage, until=Step(stop_after[1]))
-            break
-        run_stage(run, stage)
+    with setup.ledger.held():
+        run.begin()
+        for stage in (name for name in STAGES if name in stages):
+            if stop_after and stop_after[0] == stage:
+                run_stage(run, stage, until=Step(stop_after[1]))
+                break
+            run_stage(run, stage)
     return run
 
 
@@ -104,24 +130,6 @@ def catch_up(
     return runs
 
 
-def _retry(previous: SyncRun, run_id: str) -> SyncRun:
-    """The run that directly follows another over the same facts, without reading those again.
-
-    Only what the previous run left open can be due. The exception is a conversion that goes
-    through now: it may be a refund's new original, so refunds are then matched afresh.
-    """
-    run = SyncRun(previous.setup, previous.options, run_id)
-    run.begin()
-    with run.isolated(CONVERSIONS):
-        run.deliver(CONVERSIONS, lambda: previous.leftovers(CONVERSIONS))
-    if run.attempts().where("status = 'sent'").isEmpty():
-        with run.isolated(REFUNDS):
-            run.deliver(REFUNDS, lambda: previous.leftovers(REFUNDS))
-    else:
-        run_stage(run, REFUNDS)
-    return run
-
-
 def settle(setup: SyncSetup, options: SyncOptions, run_id: str | None = None) -> list[SyncRun]:
     """Repeat the sync until a run appends nothing, and return all runs, that last one included.
 
@@ -133,9 +141,7 @@ def settle(setup: SyncSetup, options: SyncOptions, run_id: str | None = None) ->
     runs: list[SyncRun] = []
     while not runs or runs[-1].appends():
         next_id = f"{run_id or default_run_id(options)}-{len(runs) + 1}"
-        if runs and setup.ledger.append_names()[-1] in runs[-1].appends():
-            runs.append(_retry(runs[-1], next_id))
-        else:
-            runs.append(run_sync(setup, options, run_id=next_id))
+        runs.append(run_sync(setup, options, run_id=next_id))
         runs[-1].raise_errors()
+        setup = replace(setup, tables=setup.tables.reopened())
     return runs

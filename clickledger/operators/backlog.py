@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from clickledger.operators import clicks, eligibility, events, identifiers, payloads, refunds
 from clickledger.operators.history import History
-from clickledger.operators.joins import prefilter
 from clickledger.options import SyncOptions
 from clickledger.sources.warehouse import Warehouse
 from clickledger.vocabulary import CONVERSION, RETRACTION
@@ -22,12 +21,16 @@ class Backlog:
         options: The settings of the run.
         history: Past attempts. By default, those in the warehouse's own ledger table.
         offered: The conversion events to consider. By default, all inside the lookback.
+        clicked: The users with their click IDs. By default, resolved from the warehouse.
+        attempted: Attempts that are not in `history`, but whose pairs are not due again either.
     """
 
     tables: Warehouse
     options: SyncOptions
     history: History | None = None
     offered: DataFrame | None = None
+    clicked: DataFrame | None = None
+    attempted: DataFrame | None = None
 
     def past(self) -> History:
         """The past attempts that events are assessed against."""
@@ -52,38 +55,34 @@ class Backlog:
 
     def users(self, personal: bool = False) -> DataFrame:
         """The users with some click ID and, if asked for, their personal columns."""
+        if self.clicked is not None and not personal:
+            return self.clicked
         return clicks.clicked_users(self.tables.user_profiles, self.tables.attribution, personal)
 
     def narrowed_to(self, offered: DataFrame) -> Self:
-        """The backlog of a few stored events. Most users and attempts are then not shuffled."""
-        past = self.past()
-        tables = self.tables.replace(
-            user_profiles=prefilter(self.tables.user_profiles, offered, "user_id"),
-            attribution=prefilter(self.tables.attribution, offered, "user_id"),
-        )
-        history = replace(past, states=lambda: prefilter(past.states(), offered, "event_id"))
-        return replace(self, tables=tables, history=history, offered=offered)
+        """The backlog of a few stored events, for which other users and states are dropped early."""
+        past, ids = self.past(), offered.select("event_id")
+        history = replace(past, states=lambda: past.states().join(ids, "event_id", "left_semi"))
+        clicked = clicks.of_same_users(self.users(), offered)
+        return replace(self, history=history, offered=offered, clicked=clicked)
 
-    def assessed_events(self, personal: bool = False) -> DataFrame:
-        """The recent events with their user's columns and their record on each platform."""
-        return eligibility.assess_events(
-            self.recent_events(), self.users(personal), self.past().states()
-        )
+    def assessed_events(self) -> DataFrame:
+        """The recent events with their user's click IDs and their record on each platform."""
+        return eligibility.assess_events(self.recent_events(), self.users(), self.past().states())
 
     def conversions(self, personal: bool = False) -> DataFrame:
-        """The event and platform pairs that are due."""
-        return eligibility.due_conversions(self.assessed_events(personal), self.options)
+        """The event and platform pairs that are due, if asked for with their personal columns."""
+        due = eligibility.due_conversions(self.assessed_events(), self.options)
+        if self.attempted is not None:
+            due = due.join(self.attempted, ["event_id", "event_type", "platform"], "left_anti")
+        return clicks.with_personal_data(due, self.tables.user_profiles) if personal else due
 
     def assessed_refunds(self) -> DataFrame:
-        """The recent refunds with their originals and their own record on each platform.
-
-        Refunds are rare, so the history is thinned out before it is aggregated.
-        """
-        candidates = events.refund_candidates(self.tables.payments)
-        recent, past = events.not_before(candidates, self.options.window_start), self.past()
-        originals = prefilter(past.originals(), recent, "user_id")
-        matched = refunds.match_originals(events.distinct_events(recent), originals)
-        return refunds.assess_refunds(matched, prefilter(past.states(), recent, "event_id"))
+        """The recent refunds with their originals and their own record on each platform."""
+        candidates, past = events.refund_candidates(self.tables.payments), self.past()
+        recent = events.distinct_events(candidates, self.options.window_start)
+        matched = refunds.match_originals(recent, past.originals())
+        return refunds.assess_refunds(matched, past.states())
 
     def retractions(self) -> DataFrame:
         """The refund and platform pairs that are due, each with its original."""

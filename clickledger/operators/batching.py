@@ -112,6 +112,7 @@ def build_requests(batched: DataFrame, google_customer_id: str) -> DataFrame:
         f"concat({by_lane(openings)}, array_join(entries.payload, ','), ']}}') AS body",
         "entries.item AS items",
         "platform",
+        "shard",
     )
 
 

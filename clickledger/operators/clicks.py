@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from clickledger.operators.joins import salted_join
-from clickledger.operators.keyed import reduce_per_key
+from clickledger.operators.keyed import greatest_per_key, reduce_per_key
 from clickledger.sources.schemas import PERSONAL_COLUMNS
+from clickledger.sources.store import materialize
 from clickledger.vocabulary import CLICK_ID_NAMES
 
 # A platform gets an event only with a click ID that is neither null nor empty.
@@ -69,6 +70,23 @@ def with_users(events: DataFrame, users: DataFrame, counted: DataFrame | None =
     return salted_join(events, users, ["user_id"], "left", counted)
 
 
+def of_same_users(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of `table` that is about the users of `rows`."""
+    return table.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def with_personal_data(items: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the personal columns of the user's greatest profile row, or nulls, to each item.
+
+    The items are stored first. Spark then knows their size, and while it can broadcast their
+    users, it drops all other profiles in the scan.
+    """
+    items = materialize(items, "due")
+    ranking = ("conversion_gclid", "conversion_msclkid", *PERSONAL_COLUMNS)
+    people = greatest_per_key(of_same_users(profiles, items), ["user_id"], ranking)
+    return with_users(items, people.select("user_id", *PERSONAL_COLUMNS))
+
+
 def attributable(rows: DataFrame) -> DataFrame:
     """The users or events that have some click ID, even an empty one."""
     return rows.where(_has_click_id())

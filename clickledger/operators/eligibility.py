@@ -25,8 +25,8 @@ def assess_events(events: DataFrame, users: DataFrame, states: DataFrame) -> Dat
 
     A sent attempt of any type closes an event id; failures count only within the event's
     family. The states are first folded to one narrow row per event id, so repeated attempts
-    never multiply an event and one join serves all platforms and families. Users are joined
-    last, which keeps their personal columns out of the other shuffles.
+    never multiply an event and one join serves all platforms and families. It comes first,
+    while both sides are still partitioned by event id.
     """
     totals, verdicts = {}, {}
     for platform in PLATFORMS:

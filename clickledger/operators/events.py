@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.families import event_family
-from clickledger.operators.keyed import greatest_per_key
+from clickledger.operators.keyed import reduce_per_key
 from clickledger.sources.warehouse import Warehouse
+from clickledger.vocabulary import FAMILIES, REFUND
 
 EVENT_KEY = ("event_id", "family")
 EVENT_COLUMNS = (*EVENT_KEY, "event_type", "user_id", "conversion_time", "conversion_value")
@@ -73,19 +74,35 @@ def distinct_events(candidates: DataFrame, since: datetime | None = None) -> Dat
     """One row per event id and family: the latest, then the most valuable.
 
     Time leads the ranking, so filtering by `since` first gives the same events as filtering
-    afterwards, and lets the scan skip old files.
+    afterwards, and lets the scan skip old files. Each id is one group with a column per family,
+    so that a later join on the id needs no second shuffle.
     """
-    latest = greatest_per_key(not_before(candidates, since), EVENT_KEY, _RANKING)
-    return latest.select(*EVENT_COLUMNS)
+    row = f"struct({', '.join(_RANKING)}, family)"
+    latest = ", ".join(f"max({row}) FILTER (WHERE family = '{f}')" for f in (*FAMILIES, REFUND))
+    per_id = not_before(candidates, since).groupBy("event_id")
+    events = per_id.agg(F.expr(f"array({latest}) AS latest"))
+    listed = events.selectExpr("event_id", "inline(latest)").where("family IS NOT NULL")
+    return listed.select(*EVENT_COLUMNS)
 
 
-def first_arrivals(candidates: DataFrame) -> DataFrame:
-    """One row per event id and family, chosen among the rows that were loaded first.
+def with_running_counts(candidates: DataFrame) -> DataFrame:
+    """A stream of candidates, joined by a row with the `rows_so_far` of each event among them."""
+    counts = candidates.groupBy(*EVENT_KEY).agg(F.count("*").alias("rows_so_far"))
+    return candidates.unionByName(counts, allowMissingColumns=True)
+
+
+def first_arrivals(increment: DataFrame) -> DataFrame:
+    """The events that are new in an increment `with_running_counts`, each by its first load.
 
     This is the choice that a stream can make without waiting for later corrections.
     """
-    ranked = candidates.selectExpr("*", "-unix_micros(loaded_at) AS earliness")
-    return greatest_per_key(ranked, EVENT_KEY, ("earliness", *_RANKING)).select(*EVENT_COLUMNS)
+    events = reduce_per_key(
+        increment,
+        EVENT_KEY,
+        f"max(struct(-unix_micros(loaded_at) AS earliness, {', '.join(_RANKING)})) AS first",
+        "max(rows_so_far) = count(conversion_time) AS is_new",
+    )
+    return events.where("is_new").select(*EVENT_KEY, "first.*").select(*EVENT_COLUMNS)
 
 
 def conversion_events(

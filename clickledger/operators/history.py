@@ -49,6 +49,15 @@ def combine_states(states: DataFrame) -> DataFrame:
     )
 
 
+# Two combined states of one delivery, `old` and `new`, as one.
+MERGED_STATE = """struct(
+    old.attempts + new.attempts AS attempts,
+    old.failures + new.failures AS failures,
+    old.has_sent OR new.has_sent AS has_sent,
+    old.has_retracted OR new.has_retracted AS has_retracted,
+    greatest(old.last_attempt_at, new.last_attempt_at) AS last_attempt_at)"""
+
+
 def possible_originals(ledger: DataFrame) -> DataFrame:
     """The sent conversions of known users: all that a refund could retract."""
     sent = ledger.where(f"{IS_SENT_CONVERSION} AND user_id IS NOT NULL")

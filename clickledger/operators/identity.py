@@ -27,11 +27,7 @@ def _click_tokens(origin: str) -> str:
 def identity_tokens(
     profiles: DataFrame, attribution: DataFrame, dotless_domains: Sequence[str]
 ) -> DataFrame:
-    """Every mailbox and click ID of every user, as a `token` that is tagged with its sort.
-
-    Two addresses have the same hash exactly if they have the same normal form, so the hashing
-    itself is skipped.
-    """
+    """Every mailbox and click ID of every user, as a `token`: the SHA-256 of its sort and text."""
     mailbox = normalized_email("email", dotless_domains)
     from_profiles = profiles.withColumn("mailbox", mailbox).selectExpr(
         "user_id", f"explode(array('email:' || mailbox, {_click_tokens('conversion')})) AS token"
@@ -39,7 +35,8 @@ def identity_tokens(
     from_attribution = attribution.selectExpr(
         "user_id", f"explode(array({_click_tokens('first_touch')})) AS token"
     )
-    return from_profiles.union(from_attribution).dropna()
+    tokens = from_profiles.union(from_attribution).dropna()
+    return tokens.withColumn("token", F.unhex(F.sha2("token", 256)))
 
 
 def identity_clusters(
@@ -52,7 +49,7 @@ def identity_clusters(
     are most, never enter the graph. The others are stored, so that Spark knows their true size
     when it chooses how to join them.
     """
-    tokens = identity_tokens(profiles, attribution, dotless_domains)
+    tokens = materialize(identity_tokens(profiles, attribution, dotless_domains), "tokens")
     shared = reduce_per_key(
         tokens, ["token"], "min(user_id) AS first_holder", "max(user_id) AS last_holder"
     ).where("first_holder != last_holder")

@@ -1,4 +1,4 @@
-"""Joins of large tables: spreading hot keys, and thinning out a side before it is shuffled."""
+"""Joining large tables on a key that may hold much of one of them."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # A key is cut into pieces of which this many make up an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
-# A Bloom filter has at most 2^18 words of 64 bits, whatever it holds: a few megabytes.
-FILTER_WORD_BITS = 18
-
 
 def _has_key(keys: list[str]) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys)
@@ -51,19 +48,3 @@ def salted_join(
         *lookup.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
     )
     return spread.join(repeated, [*keys, "salt"], how).drop("salt")
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without shuffling them, most `rows` whose `key` is not in `wanted`, and no others.
-
-    This spares a large table a shuffle that only a few of its keys are needed from. The wanted
-    keys are broadcast as a Bloom filter of bounded size, with two bits of one word per key.
-    Beyond some ten million keys it fills up and lets every row pass, so an exact join must follow.
-    """
-    word = f"shiftrightunsigned(hash({key}), {32 - FILTER_WORD_BITS})"
-    bits = f"(shiftleft(1L, hash({key}) & 63) | shiftleft(1L, shiftright(hash({key}), 6) & 63))"
-    bloom = wanted.groupBy(F.expr(f"{word} AS filter_word")).agg(
-        F.expr(f"bit_or({bits}) AS filter_bits")
-    )
-    may_be_wanted = F.expr(f"{word} = filter_word AND {bits} & ~filter_bits = 0")
-    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")

@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.text import shortened
 from clickledger.operators.history import confirmed_deliveries
-from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import reduce_per_key
 from clickledger.operators.replies import ERROR_AT_IDX
 from clickledger.options import SyncOptions
+from clickledger.sources.ledger import MESSAGE_LIMITS
 from clickledger.sources.schemas import LEDGER_COLUMNS
 
 ACCEPTED = "OK"
 
-# The most code points that the ledger keeps of an error message.
-ERROR_MESSAGE_LIMIT = 2000
-
 
 def with_outcomes(answered: DataFrame) -> DataFrame:
     """Add `success`, `message` and `status` to items that carry their decoded reply's columns.
@@ -37,19 +34,22 @@ def with_outcomes(answered: DataFrame) -> DataFrame:
 
 
 def attach_outcomes(items: DataFrame, decoded: DataFrame, how: str = "inner") -> DataFrame:
-    """The items of answered requests `with_outcomes`; with `how="left"`, the unanswered too."""
-    return with_outcomes(salted_join(items, decoded.drop("kind"), ["batch_id"], how))
+    """The items of answered requests `with_outcomes`; with `how="left"`, the unanswered too.
+
+    The platforms limit the size of a request, so this join has no hot key.
+    """
+    return with_outcomes(items.join(decoded.drop("kind"), "batch_id", how))
 
 
 def ledger_rows(outcomes: DataFrame, options: SyncOptions) -> DataFrame:
     """The ledger row of each outcome, stamped with the run time and without personal data."""
-    logged_at = F.lit(options.run_time)
+    logged_at, error = F.lit(options.run_time), F.expr("if(success, NULL, message)")
     return outcomes.withColumns(
         {
             "conversion_value": F.zeroifnull("conversion_value"),
             "currency_code": F.lit(options.currency_code),
             "api_response": F.expr("if(success, message, NULL)"),
-            "error_message": shortened(F.expr("if(success, NULL, message)"), ERROR_MESSAGE_LIMIT),
+            "error_message": shortened(error, MESSAGE_LIMITS["error_message"]),
             "sent_at": logged_at,
             "created_at": logged_at,
         }
@@ -62,7 +62,7 @@ def unanswered_items(items: DataFrame, replies: DataFrame, ledger: DataFrame) ->
     Each comes once, with the number of its open items and the place of the latest.
     """
     deliveries = reduce_per_key(
-        salted_join(items, replies.select("batch_id"), ["batch_id"], "left_anti"),
+        items.join(replies.select("batch_id"), "batch_id", "left_anti"),
         ["event_id", "event_type", "platform"],
         "count(*) AS open_items",
         "max(struct(requested_at, batch_id, idx)) AS latest",

@@ -1,7 +1,7 @@
 """The message that each platform expects for a conversion or a retraction.
 
 An *item* is one message to one platform. It carries the `ITEM_COLUMNS`, which later become its
-ledger row, its `kind`, and its `failures` so far.
+ledger row, and its `kind`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,11 +38,11 @@ def with_action_resources(items: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A Google item with an unknown action cannot be sent. It is held back, which costs it no
     attempt, so it goes out once the catalog is put right. A name that is listed twice resolves
-    to its least resource.
+    to its least resource. An account has a few thousand actions at most, so they are broadcast.
     """
     resources = reduce_per_key(catalog, ["action_name"], "min(resource_name) AS resource_name")
     by_action = resources.withColumnRenamed("action_name", "conversion_action")
-    return items.join(by_action, "conversion_action", "left").selectExpr(
+    return items.join(F.broadcast(by_action), "conversion_action", "left").selectExpr(
         "*", f"platform = '{GOOGLE}' AND resource_name IS NULL AS held_back"
     )
 
@@ -125,4 +125,4 @@ def with_payloads(
         F.expr("NOT held_back"), F.to_json(google)
     )
     resolved = with_action_resources(items, catalog)
-    return resolved.select(*ITEM_COLUMNS, "kind", "failures", "held_back", payload.alias("payload"))
+    return resolved.select(*ITEM_COLUMNS, "kind", "held_back", payload.alias("payload"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.clicks import of_same_users
 from clickledger.operators.eligibility import is_closed
 from clickledger.operators.history import latest_originals
 from clickledger.operators.joins import salted_join
@@ -26,9 +27,10 @@ def match_originals(refunds: DataFrame, originals: DataFrame) -> DataFrame:
     """Pair each refund with its user's latest sent conversion on every platform.
 
     A refund does not name the payment that it undoes, so the match can be a later purchase, a
-    trial, or a conversion that was withdrawn before.
+    trial, or a conversion that was withdrawn before. Only the refunded users' originals go on to
+    the join, so a table of them that is bucketed by user stays where it is.
     """
-    latest = latest_originals(originals).selectExpr(
+    latest = of_same_users(latest_originals(originals), refunds).selectExpr(
         "user_id",
         "platform",
         "click_id",
@@ -48,7 +50,10 @@ def assess_refunds(matched: DataFrame, states: DataFrame) -> DataFrame:
         F.expr("bool_or(has_sent OR has_retracted) AS sent"),
         F.expr("sum(if(family = 'refund', failures, 0)) AS failures"),
     )
-    return matched.join(pairs, ["event_id", "platform"], "left").selectExpr(
+    records = pairs.selectExpr("event_id AS id", "platform AS place", "sent", "failures")
+    # With the id as the only join key, states that are bucketed by it need no shuffle.
+    is_same_pair = F.expr("event_id = id AND platform BETWEEN place AND place")
+    return matched.join(records, is_same_pair, "left").selectExpr(
         *RETRACTION_COLUMNS, "coalesce(sent, false) AS sent", "zeroifnull(failures) AS failures"
     )
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.backlog import Backlog
-from clickledger.operators.clicks import resolve_users
+from clickledger.operators.clicks import resolve_users, with_personal_data
 from clickledger.operators.eligibility import DELIVERY_COLUMNS, open_on_any_platform
 from clickledger.operators.events import family_events
 from clickledger.operators.history import latest_originals, possible_originals
@@ -52,8 +52,8 @@ def _unsent(backlog: Backlog, family: str | None = None) -> DataFrame:
     if family:
         offered = family_events(backlog.tables, family, options.renewals, options.window_start)
         backlog = replace(backlog, offered=offered)
-    assessed = backlog.assessed_events(personal=True)
-    return open_on_any_platform(assessed, options.failure_cap).select(*UNSENT_COLUMNS)
+    unsent = open_on_any_platform(backlog.assessed_events(), options.failure_cap)
+    return with_personal_data(unsent, backlog.tables.user_profiles).select(*UNSENT_COLUMNS)
 
 
 def unsent_trial_starts(
@@ -87,7 +87,7 @@ def unsent_chat_purchases(
 def all_conversion_events(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
-    """The unsent events of all four families together, from a single pass over every table."""
+    """The unsent events of all four families together, from a single pass over the facts."""
     return _unsent(open_backlog(spark, tables, options))
 
 

@@ -12,13 +12,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.delivery.stand_in import StandInSender
-from clickledger.jobs.run import Step, SyncRun, SyncSetup
-from clickledger.jobs.sync import CONVERSIONS, REFUNDS, catch_up, run_sync, settle
+from clickledger.jobs.requeue import run_requeued
+from clickledger.jobs.run import CONVERSIONS, REFUNDS, Step, SyncRun, SyncSetup
+from clickledger.jobs.sync import catch_up, run_sync, settle
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, rehearsal
 from clickledger.reports.runs import STATUSES
 from clickledger.sources.folders import scratch_folder
-from clickledger.vocabulary import MICROSOFT
+from clickledger.vocabulary import FAMILIES, MICROSOFT
 
 # A catch-up run with every option changed from its default.
 BACKFILL = replace(
@@ -43,6 +44,30 @@ def full_sync(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSH
     return _run(rehearsal(spark, tables), options).summary()
 
 
+def sync_family_report(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """The daily run's items per family and platform: due, held back, accepted and failed."""
+    return _run(rehearsal(spark, tables), options).report().drop("error")
+
+
+def sync_sound_families(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """The attempts of a daily run that leaves out the families of a broken table and goes on."""
+    run = run_sync(rehearsal(spark, tables), options)
+    if not set(run.errors) <= set(FAMILIES):
+        run.raise_errors()
+    return run.attempts()
+
+
+def requeued_sync(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """Retry what outages used up and what stopped runs left unanswered, and return the attempts."""
+    return run_requeued(rehearsal(spark, tables), options).attempts()
+
+
 def sync_conversions(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
@@ -101,7 +126,7 @@ def sync_platform_outage(
 
 def dry_run(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT) -> DataFrame:
     """Count what the next run would deliver, without sending or writing anything."""
-    setup = rehearsal(spark, open_tables(spark, tables))
+    setup = rehearsal(spark, tables)
     return run_sync(setup, replace(options, dry_run=True)).summary()
 
 
@@ -109,7 +134,7 @@ def dry_run_without_ledger(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """A dry run before any ledger exists: all attributable events are due, and no refund is."""
-    setup = rehearsal(spark, open_tables(spark, tables), with_ledger=False)
+    setup = rehearsal(spark, tables, with_ledger=False)
     return run_sync(setup, replace(options, dry_run=True)).summary()
 
 
@@ -117,7 +142,7 @@ def dry_run_preview(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The first three due conversions of each family and platform, as a dry run shows them."""
-    setup = rehearsal(spark, open_tables(spark, tables))
+    setup = rehearsal(spark, tables)
     return run_sync(setup, replace(options, dry_run=True)).preview()
 
 
@@ -128,7 +153,7 @@ def daily_sync_series(
 
     The series starts from the ledger as it stood `days` days before the run time.
     """
-    warehouse = open_tables(spark, tables, check=True)
+    warehouse = open_tables(spark, tables)
     ledger, stalled_at = warehouse.ledger, options.run_time - timedelta(days=days)
     earlier = ledger.where(ledger.sent_at.isNull() | (ledger.sent_at < stalled_at))
     run_times = [stalled_at + timedelta(days=day) for day in range(1, days + 1)]

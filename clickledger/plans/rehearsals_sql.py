@@ -3,6 +3,9 @@
 from clickledger.plans import extraction_sql as due
 from clickledger.plans.extraction_sql import BOTH_PLATFORMS, FAMILY_OR_TYPE, RUN_TIME
 from clickledger.plans.messages_sql import EPOCH_SECONDS
+from clickledger.plans.monitoring_sql import OUTAGE_PERIODS, summary
+from clickledger.plans.upkeep_sql import OUTAGE_REQUEUE
+from clickledger.plans.uploads_sql import UNANSWERED_UPLOADS
 
 NO_LEDGER = "(FROM ledger WHERE false)"
 
@@ -52,20 +55,11 @@ def run_attempts(
     """
 
 
-def summary(attempts: str) -> str:
-    """SQL for the counts of a run's attempts on each platform."""
-    return f"""
-    SELECT platform, count(*) FILTER (status = 'sent') AS sent,
-        count(*) FILTER (status = 'retracted') AS retracted,
-        count(*) FILTER (status = 'failed') AS failed
-    FROM {BOTH_PLATFORMS} LEFT JOIN ({attempts}) USING (platform) GROUP BY platform
-    """
-
-
 SYNC_CONVERSIONS = _attempts(_conversions(due.PENDING_DELIVERIES), RUN_TIME, _STAND_IN_ERROR)
 SYNC_REFUNDS = _attempts(_retractions(due.UNSENT_REFUNDS), RUN_TIME, _STAND_IN_ERROR)
 SYNC_RESTART = run_attempts()
 DIGESTED_SYNC = run_attempts()
+SYNC_SOUND_FAMILIES = run_attempts()
 SYNC_PLATFORM_OUTAGE = run_attempts(error=_OUTAGE_ERROR)
 FIRST_SYNC = f"SELECT *, DATE '2025-07-01' AS sent_date FROM ({run_attempts(NO_LEDGER)})"
 
@@ -73,6 +67,47 @@ FULL_SYNC = f"""
 SELECT *, (sum(failed) OVER ())::bigint AS total_failed FROM ({summary(run_attempts())})
 """
 
+SYNC_FAMILY_REPORT = f"""
+WITH halfway AS MATERIALIZED (FROM ledger UNION ALL ({SYNC_CONVERSIONS})),
+fates AS (
+    SELECT event_type, platform, 'due' AS fate FROM ({due.PENDING_DELIVERIES})
+    UNION ALL
+    SELECT event_type, platform, 'due' FROM ({due.open_refunds(due.refund_pairs("halfway"))})
+    UNION ALL
+    SELECT event_type, platform, status FROM ({run_attempts()}))
+SELECT family, platform, count(*) FILTER (fate = 'due') AS due,
+    due - count(*) FILTER (fate <> 'due') AS held_back,
+    count(*) FILTER (fate IN ('sent', 'retracted')) AS accepted,
+    count(*) FILTER (fate = 'failed') AS failed
+FROM unnest(['trial', 'subscription', 'document', 'chat', 'refund']) AS families(family)
+    CROSS JOIN {BOTH_PLATFORMS}
+    LEFT JOIN (SELECT *, {FAMILY_OR_TYPE} AS family FROM fates) USING (family, platform)
+GROUP BY family, platform
+"""
+
+_REQUEUED_ITEMS = f"""
+WITH failures AS (SELECT *, {FAMILY_OR_TYPE} AS family FROM ledger WHERE status = 'failed'),
+unexcused AS (
+    FROM failures f WHERE NOT EXISTS (
+        FROM ({OUTAGE_PERIODS}) o WHERE o.platform = f.platform
+            AND {due.utc_date("f.sent_at")} BETWEEN first_day AND last_day)),
+offers AS (
+    SELECT *, {FAMILY_OR_TYPE} AS family, requested_at AS offered_at
+    FROM upload_items SEMI JOIN ({UNANSWERED_UPLOADS}) USING (batch_id, idx)
+    UNION ALL BY NAME
+    SELECT *, sent_at AS offered_at
+    FROM failures SEMI JOIN ({OUTAGE_REQUEUE}) USING (event_id, platform, family)),
+items AS (
+    FROM offers QUALIFY 1 = row_number() OVER (PARTITION BY event_id, platform, family
+        ORDER BY offered_at DESC, conversion_time DESC, conversion_value DESC, event_type DESC,
+            click_id DESC, conversion_action DESC, original_event_id DESC, user_id DESC))
+SELECT * REPLACE (coalesce(conversion_value, 0) AS conversion_value) FROM items i
+WHERE if(event_type = 'refund', original_event_id IS NOT NULL, click_id <> '')
+    AND 3 > (SELECT count(*) FROM unexcused u
+        WHERE u.event_id = i.event_id AND u.platform = i.platform AND u.family = i.family)
+"""
+REQUEUED_SYNC = _attempts(_REQUEUED_ITEMS, RUN_TIME, _STAND_IN_ERROR)
+
 _BACKFILL_EVENTS = f"""
 SELECT * FROM ({due.events(renewals=True)})
 WHERE conversion_time >= TIMESTAMPTZ '2025-04-02 00:00:00+00'

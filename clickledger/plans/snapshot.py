@@ -25,11 +25,9 @@ SNAPSHOT = SyncOptions(
 FIRST_FULL_DAY = date(2025, 3, 2)
 
 
-def open_tables(spark: SparkSession, tables: Tables, *, check: bool = False) -> Warehouse:
-    """The tables as a warehouse. Plans that deliver or validate also `check` stored schemas."""
-    if isinstance(tables, Warehouse):
-        return tables
-    return Warehouse.from_folder(spark, str(tables), check=check)
+def open_tables(spark: SparkSession, tables: Tables) -> Warehouse:
+    """The tables as a warehouse."""
+    return tables if isinstance(tables, Warehouse) else Warehouse.from_folder(spark, str(tables))
 
 
 def open_backlog(spark: SparkSession, tables: Tables, options: SyncOptions) -> Backlog:
@@ -54,6 +52,6 @@ def working_ledger(spark: SparkSession, warehouse: Warehouse) -> Ledger:
 
 def rehearsal(spark: SparkSession, tables: Tables, *, with_ledger: bool = True) -> SyncSetup:
     """A sync that reaches no platform and logs to a working ledger, or to a place without one."""
-    warehouse = open_tables(spark, tables, check=True)
+    warehouse = open_tables(spark, tables)
     ledger = Ledger(scratch_folder(spark, "ledger"), warehouse.ledger if with_ledger else None)
     return SyncSetup(warehouse, ledger, scratch_folder(spark, "runs"), StandInSender())

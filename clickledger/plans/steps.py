@@ -33,7 +33,7 @@ _PAIR_COLUMNS = (*EVENT_COLUMNS, "platform", "click_id")
 
 def source_scan(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows and distinct users of each table that a sync reads, after checking its schema."""
-    warehouse = open_tables(spark, tables, check=True)
+    warehouse = open_tables(spark, tables)
     sizes = [
         warehouse.table(name).selectExpr(
             f"'{name}' AS table_name", "count(*) AS total_rows", "count(DISTINCT user_id) AS users"
@@ -150,7 +150,7 @@ def no_ledger_mode(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """The deliveries that are due where no ledger exists yet."""
-    setup = rehearsal(spark, open_tables(spark, tables), with_ledger=False)
+    setup = rehearsal(spark, tables, with_ledger=False)
     due = Backlog(setup.tables, options, History.of(setup.ledger.read())).conversions()
     return due.select(*eligibility.DELIVERY_COLUMNS)
 

@@ -9,18 +9,22 @@ from clickledger.jobs.archive import archive_settled_failures
 from clickledger.jobs.digest import delivery_state_table
 from clickledger.jobs.validation import validate_sources
 from clickledger.operators.history import attempt_states
+from clickledger.operators.payloads import ITEM_COLUMNS
 from clickledger.operators.totals import totals
 from clickledger.options import SyncOptions
 from clickledger.plans.snapshot import SNAPSHOT, Tables, open_tables, output_store, working_ledger
 from clickledger.reports import failures
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.ledger import Ledger, spread_by_day
+from clickledger.sources.schemas import REQUIRED_LEDGER_COLUMNS
+from clickledger.sources.store import materialize
 from clickledger.streaming.feeds import increment_number
+from clickledger.vocabulary import CONVERSION_TYPES
 
 
 def source_validation(spark: SparkSession, tables: Tables, store: str | None = None) -> DataFrame:
     """Check the four inputs' schemas, quarantine unusable rows, and count repeats and conflicts."""
-    return validate_sources(open_tables(spark, tables, check=True), output_store(spark, store))
+    return validate_sources(open_tables(spark, tables), output_store(spark, store))
 
 
 def ledger_load(spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT) -> DataFrame:
@@ -29,7 +33,7 @@ def ledger_load(spark: SparkSession, tables: Tables, options: SyncOptions = SNAP
     The history comes in three calls, as from a loader that runs on a schedule: the attempts from
     before the lookback, an idle call without rows, and the rest.
     """
-    history = open_tables(spark, tables, check=True).ledger
+    history = open_tables(spark, tables).ledger
     ledger = Ledger(scratch_folder(spark, "ledger"))
     is_recent = increment_number("sent_at", [options.window_start]) == 1
     parts = {
@@ -39,11 +43,64 @@ def ledger_load(spark: SparkSession, tables: Tables, options: SyncOptions = SNAP
     }
     for name, rows in parts.items():
         ledger.create()
-        ledger.append(spread_by_day(rows), f"load.{name}")
+        ledger.append(spread_by_day(rows), f"load.{name}", verbatim=True)
     layout = ["sent_date", "event_type", "platform", "status"]
     return totals(ledger.read(), layout, attempts="count(*)")
 
 
+def ledger_append_defaults(
+    spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
+) -> DataFrame:
+    """Log attempts for two callers that know only some columns, and show what the ledger stores.
+
+    The first knows just the required columns of the earlier attempts. The second, an hour later,
+    reports the items of broken and refused requests with the whole text of their replies.
+    """
+    warehouse, ledger = open_tables(spark, tables), Ledger(scratch_folder(spark, "ledger"))
+    ledger.append(warehouse.ledger.select(*REQUIRED_LEDGER_COLUMNS), "bare", at=options.run_time)
+
+    refusals = warehouse.upload_responses.where("exception_text IS NOT NULL OR http_status > 200")
+    refused = warehouse.upload_items.join(refusals.drop("platform"), "batch_id").selectExpr(
+        *ITEM_COLUMNS,
+        "'failed' AS status",
+        "body AS api_response",
+        "exception_text AS error_message",
+    )
+    ledger.append(refused, "refused", at=options.run_time + timedelta(hours=1))
+    return ledger.read().drop("sent_date")
+
+
+def ledger_compaction(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Load a ledger one event type at a time, compact it, and count each day's rows and files.
+
+    The last append is asked for again afterwards, as a restarted loader would, and adds nothing.
+    """
+    history, ledger = open_tables(spark, tables).ledger, Ledger(scratch_folder(spark, "ledger"))
+    loads = {name: F.col("event_type") == name for name in CONVERSION_TYPES}
+    loads["others"] = ~F.col("event_type").isin(*CONVERSION_TYPES)
+
+    def load(name: str) -> None:
+        ledger.append(spread_by_day(history.where(loads[name])), name, verbatim=True)
+
+    for name in loads:
+        load(name)
+    before = materialize(ledger.layout().selectExpr("sent_date", "files AS before"), "layout")
+    ledger.compact()
+    load("others")
+
+    after = ledger.layout().selectExpr("sent_date", "files AS after")
+    files = before.unionByName(after, allowMissingColumns=True)
+    return totals(
+        ledger.read().unionByName(files, allowMissingColumns=True),
+        ["sent_date"],
+        attempts="count(status)",
+        failures="count_if(status = 'failed')",
+        events="count(DISTINCT event_id)",
+        files_before="max(before)",
+        files_after="max(after)",
+    )
+
+
 def delivery_state_merge(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
@@ -63,7 +120,7 @@ def ledger_archive(
     spark: SparkSession, tables: Tables, options: SyncOptions = SNAPSHOT
 ) -> DataFrame:
     """Archive the old failures of events that were sent after all, and count both stores' rows."""
-    live = working_ledger(spark, open_tables(spark, tables, check=True))
+    live = working_ledger(spark, open_tables(spark, tables))
     archive = Ledger(scratch_folder(spark, "archive"))
     archive_settled_failures(live, archive, before=options.window_start)
     both = live.read().withColumn("store", F.lit("live")).union(

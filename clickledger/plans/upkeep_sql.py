@@ -65,3 +65,27 @@ FROM (FROM ({FAILED_ATTEMPTS})
         ON f.platform = o.platform AND {utc_date("sent_at")} BETWEEN first_day AND last_day
 GROUP BY event_id, f.platform, family HAVING count(*) - count(first_day) < 3
 """
+
+LEDGER_APPEND_DEFAULTS = """
+SELECT * REPLACE ('USD' AS currency_code, sent_at AS created_at) FROM (
+    (FROM ledger LIMIT 0)
+    UNION ALL BY NAME
+    SELECT event_id, event_type, platform, conversion_time, status, 0 AS conversion_value,
+        TIMESTAMPTZ '2025-07-01 00:00:00+00' AS sent_at
+    FROM ledger
+    UNION ALL BY NAME
+    SELECT i.* EXCLUDE (batch_id, idx, requested_at), 'failed' AS status,
+        if(length(body) > 1000, body[:997] || '...', body) AS api_response,
+        if(length(exception_text) > 2000, exception_text[:1997] || '...', exception_text)
+            AS error_message,
+        TIMESTAMPTZ '2025-07-01 01:00:00+00' AS sent_at
+    FROM upload_items i JOIN upload_responses USING (batch_id)
+    WHERE exception_text IS NOT NULL OR http_status > 200)
+"""
+
+# The columns of `ledger_compaction` that do not depend on the layout of files.
+ATTEMPTS_PER_DAY = """
+SELECT timezone('UTC', sent_at)::date AS sent_date, count(*) AS attempts,
+    count(*) FILTER (status = 'failed') AS failures, count(DISTINCT event_id) AS events
+FROM ledger GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from clickledger.functions.utc import utc_date
 from clickledger.operators.asof import with_latest_before
 from clickledger.operators.clicks import IS_ROUTED, attributable, route, with_users
 from clickledger.operators.history import IS_SENT_CONVERSION, IS_SUCCESS
-from clickledger.operators.joins import prefilter, salted_join
+from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import greatest_per_key, reduce_per_key
 from clickledger.operators.totals import totals
 from clickledger.vocabulary import CLICK_ID_NAMES, FAMILIES
@@ -58,7 +58,6 @@ def retraction_audit(ledger: DataFrame) -> DataFrame:
         "conversion_time",
         "event_type = 'trial_start' AS is_trial",
     )
-    sends = prefilter(sends, delivered, "original_event_id")
     withdrawals = retractions.selectExpr(*original, "true AS withdraws")
     originals = reduce_per_key(
         sends.unionByName(withdrawals, allowMissingColumns=True),
@@ -85,7 +84,9 @@ def prior_purchases(retractions: DataFrame, ledger: DataFrame, since: datetime)
     """
     keys = ["user_id", "platform"]
     paid = ledger.where(f"{IS_SENT_CONVERSION} AND conversion_value > 0 AND user_id IS NOT NULL")
-    purchases = prefilter(paid, retractions, "user_id").select(*keys, "conversion_time", "event_id")
+    refunded = retractions.select(keys).distinct()
+    paid = paid.select(*keys, "conversion_time", "event_id")
+    purchases = salted_join(paid, refunded, keys, "left_semi")
     shown = ["event_id", "platform", "user_id", "original_event_id"]
     probes = retractions.select(*shown, "conversion_time")
     matched = with_latest_before(probes, purchases, keys, "conversion_time", since)

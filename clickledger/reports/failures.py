@@ -115,15 +115,23 @@ def exhausted_deliveries(ledger: DataFrame, cap: int) -> DataFrame:
     )
 
 
+def excused_failures(ledger: DataFrame) -> DataFrame:
+    """The `failed_attempts`, with `excused` true on an outage day and null on any other.
+
+    There is at most one outage per platform and calendar day, so these are broadcast.
+    """
+    outages = outage_days(ledger).selectExpr("platform", "day", "true AS excused")
+    failed = failed_attempts(ledger).withColumn("day", utc_date("sent_at"))
+    return failed.join(F.broadcast(outages), ["platform", "day"], "left")
+
+
 def outage_victims(ledger: DataFrame, options: SyncOptions) -> DataFrame:
     """The given-up deliveries that would still be open but for their failures on outage days.
 
     `inside_lookback` tells whether a run with the usual lookback still reaches the event.
     """
-    outages = outage_days(ledger).selectExpr("platform", "day", "true AS excused")
-    failed = failed_attempts(ledger).withColumn("day", utc_date("sent_at"))
     given_up = _given_up(
-        failed.join(outages, ["platform", "day"], "left"),
+        excused_failures(ledger),
         ledger,
         options.failure_cap,
         "count(excused) AS excused_failures",

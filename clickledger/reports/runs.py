@@ -1,5 +1,7 @@
 """What a run will do, what it did, and what past runs did."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,33 @@ def due_preview(conversions: DataFrame, rows_per_group: int = 3) -> DataFrame:
     )
 
 
+def family_report(
+    due: Sequence[DataFrame], attempts: DataFrame, errors: Mapping[str, str]
+) -> DataFrame:
+    """What became of a run's items, for every family and platform even if it was idle.
+
+    `due` has the items of each stage, and an item that several stages found counts once. `error`
+    tells a family that failed from one that had nothing due.
+    """
+    key = ["event_id", "event_type", "platform"]
+    rows = attempts.selectExpr(*key, "status", "false AS held_back")
+    for items in due:
+        rows = rows.unionByName(items.select(*key, "held_back"), allowMissingColumns=True)
+    fates = totals(rows, key, status="max(status)", held_back="bool_and(held_back)")
+    counts = totals_on_grid(
+        fates.select("*", event_family()),
+        {"family": (*FAMILIES, REFUND), "platform": PLATFORMS},
+        due="count(event_id)",
+        held_back="count_if(held_back)",
+        accepted="count_if(status != 'failed')",
+        failed="count_if(status = 'failed')",
+    )
+    error = F.lit(None).cast("string")
+    for family, message in errors.items():
+        error = F.when(F.col("family") == family, message).otherwise(error)
+    return counts.withColumn("error", error)
+
+
 def run_summary(attempts: DataFrame) -> DataFrame:
     """The attempts of one run by status, for each platform even if it was idle."""
     total_failed = " + ".join(f"{platform}_failed" for platform in PLATFORMS)

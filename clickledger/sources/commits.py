@@ -46,9 +46,14 @@ class Commits:
         """The write that counts for each name: its last."""
         return {commit.name: commit for commit in self.all()}
 
-    def add(self, token: str, notes: dict[str, Any]) -> None:
-        """Mark a write as finished, with whatever its readers need to know."""
-        self._markers.write_text(f"{len(self.all()):09d}-{token}.json", json.dumps(notes))
+    def add(self, token: str, notes: dict[str, Any], earlier: list[Commit] | None = None) -> Commit:
+        """Mark a write as finished, with whatever its readers need to know.
+
+        A caller that knows all `earlier` writes saves the listing.
+        """
+        marker = f"{len(self.all() if earlier is None else earlier):09d}-{token}.json"
+        self._markers.write_text(marker, json.dumps(notes))
+        return Commit(token.rpartition("-")[0], token, marker)
 
     def notes(self, commit: Commit) -> dict[str, Any]:
         """What was noted when the write finished."""

@@ -46,10 +46,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. This is only for what the caller just wrote."""
         file_system, path = self._hadoop()
-        return file_system.getContentSummary(path).getLength()
+        file_system.delete(path, True)
 
     def move_to(self, target: Self) -> None:
         """Rename the file or folder. An existing target is never replaced."""

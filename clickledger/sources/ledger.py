@@ -1,26 +1,36 @@
 """The ledger: the append-only table of delivery attempts, and the only state between runs."""
 
 import logging
-from collections.abc import Callable, Collection
-
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.functions.text import shortened
 from clickledger.functions.utc import utc_date
-from clickledger.sources.commits import Commits, new_token
+from clickledger.sources.commits import Commit, Commits, new_token
 from clickledger.sources.folders import Folder
 from clickledger.sources.schemas import LEDGER_COLUMNS, REQUIRED_LEDGER_COLUMNS, SCHEMAS
 from clickledger.sources.warehouse import conform
 
 log = logging.getLogger(__name__)
 
-_PARTITIONS = ("sent_date", "append_token")
+# The most code points that the ledger keeps of each message.
+MESSAGE_LIMITS = {"api_response": 1000, "error_message": 2000}
+DEFAULT_CURRENCY = "USD"
+ROWS_PER_FILE = 2_000_000
+
 _CLUSTERING = ("event_type", "platform", "status")
 _STORED = StructType(list(SCHEMAS["ledger"])).add("sent_date", "date").add("append_token", "string")
 _FIRST_GENERATION = "attempts"
-_REWRITE = "attempts.rewritten"
 _HISTORY_TOKEN = "history"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class LedgerWriteError(RuntimeError):
@@ -31,24 +41,63 @@ def _required(column: str) -> str:
     return f"coalesce({column}, raise_error('a ledger row has no {column}')) AS {column}"
 
 
+def _completed(rows: DataFrame, at: datetime) -> DataFrame:
+    """The rows with all of the ledger's columns, checked while they are written."""
+    defaults = {"conversion_value": 0.0, "currency_code": DEFAULT_CURRENCY}
+    defaults |= {"sent_at": at, "created_at": at}
+    absent = set(LEDGER_COLUMNS) - {*REQUIRED_LEDGER_COLUMNS, *map(str.lower, rows.columns)}
+    filled = rows.withColumns({name: F.lit(defaults.get(name)) for name in absent})
+    return conform(filled, "ledger").selectExpr(
+        *(_required(name) if name in REQUIRED_LEDGER_COLUMNS else name for name in LEDGER_COLUMNS)
+    )
+
+
 def _tagged(rows: DataFrame, token: str) -> DataFrame:
     return rows.withColumns({"sent_date": utc_date("sent_at"), "append_token": F.lit(token)})
 
 
-def _write(rows: DataFrame, target: Folder) -> int:
+def _is_of(tokens: Collection[str]) -> Column:
+    listed = ", ".join(map(repr, sorted(tokens)))
+    return F.expr(f"append_token IN ({listed})" if tokens else "false")
+
+
+def _write(rows: DataFrame, target: Folder, *partitions: str) -> dict[str, Any]:
+    """Add the rows to a folder, and return their number and their days."""
     observation = Observation()
-    counted = rows.observe(observation, F.expr("count(*) AS written"))
-    writer = counted.sortWithinPartitions(*_PARTITIONS, *_CLUSTERING).write
+    days = f"array_join(collect_set(coalesce(string(sent_date), '{_NULL_PARTITION}')), ' ') AS days"
+    counted = rows.observe(observation, F.expr("count(*) AS rows"), F.expr(days))
+    writer = counted.sortWithinPartitions(*partitions, *_CLUSTERING).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(target.path, mode="append", partitionBy=list(_PARTITIONS))
-    return observation.get["written"]
+    writer.parquet(target.path, mode="append", partitionBy=list(partitions))
+    return {"rows": observation.get["rows"], "days": sorted(observation.get["days"].split())}
+
+
+@dataclass
+class _Generation:
+    """The ledger since its last rewrite: the appends that this `merged`, and the `recent` ones."""
+
+    name: str
+    markers: Commits
+    recent: list[Commit]
+    merged: dict[str, str] = field(default_factory=dict)
+    holds_history: bool = False
+    has_history: bool = False
+
+    def tokens(self) -> dict[str, str]:
+        return self.merged | {commit.name: commit.token for commit in self.recent}
+
+    def continues_history(self) -> bool:
+        if self.recent:
+            return self.markers.notes(self.recent[-1])["has_history"]
+        return self.has_history
 
 
 class Ledger:
     """Delivery attempts in Parquet, partitioned by the UTC day of `sent_at`.
 
     Files are sorted by event type, platform and status. Every append has a name, becomes
-    visible as a whole, and happens once however often it is asked for.
+    visible as a whole, and happens once however often it is asked for. `compact` merges the files
+    and markers of all appends so far, which keeps the cost of opening the ledger bounded.
 
     Args:
         folder: Where the ledger is, or will be, stored.
@@ -60,12 +109,37 @@ class Ledger:
     def __init__(self, folder: Folder, history: DataFrame | None = None) -> None:
         self.folder = folder
         self.history = history
-        self._commits = Commits(folder)
+        self._rewrites = Commits(folder / "_rewrites")
+        self._held: _Generation | None = None
+        self._written: list[Folder] = []
+
+    def _generation(self) -> _Generation:
+        return self._held or self._stored_generation()
+
+    def _stored_generation(self) -> _Generation:
+        for rewrite in self._rewrites.all()[-1:]:
+            markers = Commits(self.folder / "_rewrites" / rewrite.token)
+            notes = self._rewrites.notes(rewrite)
+            return _Generation(rewrite.token, markers, markers.all(), **notes)
+        markers = Commits(self.folder)
+        return _Generation(_FIRST_GENERATION, markers, markers.all())
+
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """List the markers once for a whole `with` block, in which only this object may write."""
+        is_outermost, self._held = self._held is None, self._generation()
+        try:
+            yield
+        finally:
+            if is_outermost:
+                self._held = None
 
     def location(self) -> Folder:
-        """The folder that holds the day partitions."""
-        rewrite = self._commits.latest().get(_REWRITE)
-        return self.folder / (rewrite.token if rewrite else _FIRST_GENERATION)
+        """The folder whose day partitions get new appends."""
+        return self.folder / self._generation().name
+
+    def _merged_files(self, generation: str) -> Folder:
+        return self.folder / f"{generation}.merged"
 
     def exists(self) -> bool:
         """Whether there is a ledger to read, even an empty one."""
@@ -75,78 +149,164 @@ class Ledger:
         """Create the ledger, empty, unless it exists."""
         self.location().create()
 
+    def append_tokens(self) -> dict[str, str]:
+        """For each append by name, oldest first, the token that no other write shares."""
+        return self._generation().tokens()
+
     def append_names(self) -> list[str]:
         """The names of all appends, oldest first."""
-        return [name for name in self._commits.latest() if name != _REWRITE]
+        return list(self.append_tokens())
 
     def version(self) -> int:
         """The number of appends so far."""
-        return len(self.append_names())
-
-    def append(self, rows: DataFrame, name: str, *, replace: bool = False) -> int:
+        return len(self.append_tokens())
+
+    def append(
+        self,
+        rows: DataFrame,
+        name: str,
+        *,
+        at: datetime | None = None,
+        verbatim: bool = False,
+        replace: bool = False,
+    ) -> int:
         """Append `rows` unless an append called `name` exists, and return the rows written.
 
+        Only the required columns must be there. An absent value is 0, an absent currency USD,
+        absent log times are `at` or else now, and any other absent column is null. A null that is
+        given stays. Messages are cut to the `MESSAGE_LIMITS`, unless rows are moved `verbatim`.
+
         With `replace` the rows take the place of that earlier append instead. Each task writes
         one file per day that it holds, so pass rows of many days through `spread_by_day`.
 
         Raises:
-            LedgerWriteError: If a required column has a null, or the write fails.
+            LedgerWriteError: If a required column is absent or has a null, or the write fails.
         """
-        token, is_repeat = new_token(name), name in self._commits.latest()
+        generation, token = self._generation(), new_token(name)
+        is_repeat = name in generation.tokens()
         if is_repeat and not replace:
             return 0
-        checked = conform(rows, "ledger").selectExpr(
-            *(_required(c) if c in REQUIRED_LEDGER_COLUMNS else c for c in LEDGER_COLUMNS)
-        )
+        limits = {} if verbatim else MESSAGE_LIMITS
+        cut = {column: shortened(F.col(column), limit) for column, limit in limits.items()}
         try:
-            written = _write(_tagged(checked, token), self.location())
-            if written or is_repeat:
-                self._commits.add(token, {"rows": written, "has_history": self.history is not None})
+            complete = _tagged(_completed(rows, at or datetime.now(UTC)).withColumns(cut), token)
+            notes = _write(complete, self.folder / generation.name, "sent_date", "append_token")
+            if notes["rows"] or is_repeat:
+                notes["has_history"] = self.history is not None
+                generation.recent.append(generation.markers.add(token, notes, generation.recent))
         except Exception as error:
             raise LedgerWriteError(f"append {name} to {self.folder.path}: {error}") from error
-        log.info("Append %s wrote %d rows to %s", name, written, self.folder.path)
-        return written
+        self._written += self._day_folders(generation, token, notes)
+        log.info("Append %s wrote %d rows to %s", name, notes["rows"], self.folder.path)
+        return notes["rows"]
+
+    def _day_folders(self, generation: _Generation, token: str, notes: dict) -> list[Folder]:
+        location = self.folder / generation.name
+        return [location / f"sent_date={day}/append_token={token}" for day in notes["days"]]
+
+    def _rewrite(self, rows: DataFrame, holds_history: bool) -> None:
+        """Begin a generation that has just these rows. It takes over once they are all stored."""
+        generation, token = self._generation(), new_token(_FIRST_GENERATION)
+        _write(rows.select(*_STORED.fieldNames()), self._merged_files(token), "sent_date")
+        (self.folder / token).create()
+        history = {"holds_history": holds_history, "has_history": generation.continues_history()}
+        self._rewrites.add(token, {"merged": generation.tokens(), **history})
+        self._written.append(self._merged_files(token))
+        self._held = self._held and self._stored_generation()
 
     def keep_only(self, select_rows: Callable[[DataFrame], DataFrame]) -> None:
         """Shrink the ledger to the rows that `select_rows` keeps, with all their columns.
 
-        They are written to a new `location()`, which takes over once it is complete and from
-        then on also holds the history. The former location is left as it is.
+        From then on it also holds what is kept of the history. The former files stay as they are.
         """
-        token = new_token(_REWRITE)
-        kept = spread_by_day(select_rows(self._with_history(self.append_names())))
-        (self.folder / token).create()
-        self._commits.add(token, {"rows": _write(kept, self.folder / token)})
+        kept = select_rows(self._with_history())
+        self._rewrite(spread_by_day(kept), holds_history=True)
+
+    def compact(self) -> None:
+        """Merge all appends into as few files per day as `ROWS_PER_FILE` allows.
+
+        No row changes, and each append still counts as made. Of the replaced files, those that
+        this object wrote are removed. `unused_folders` lists the others for clean-up.
+        """
+        if not self._generation().recent:
+            return
+        files = f"least(files, ceil(attempts / {ROWS_PER_FILE})) AS files"
+        days = F.broadcast(self.layout().selectExpr("sent_date AS day", files))
+        rows = self._stored().join(days, F.expr("sent_date <=> day"))
+        dealt = rows.repartition("sent_date", F.pmod(F.xxhash64(*LEDGER_COLUMNS), "files"))
+        self._rewrite(dealt, self._generation().holds_history)
+        *replaced, current = self._written
+        self._written = [current]
+        for folder in replaced:
+            folder.remove()
+
+    def layout(self) -> DataFrame:
+        """The stored `attempts` of each `sent_date`, and the data `files` that hold them."""
+        per_file = self._stored().groupBy("sent_date", "file_path").count()
+        return per_file.groupBy("sent_date").agg(
+            F.sum("count").alias("attempts"), F.count("*").alias("files")
+        )
+
+    def unused_folders(self) -> list[Folder]:
+        """The folders that a rewrite has replaced, which no new reader needs."""
+        names = [_FIRST_GENERATION, *(rewrite.token for rewrite in self._rewrites.all())][:-1]
+        folders = [*(self.folder / name for name in names), *map(self._merged_files, names)]
+        return [folder for folder in folders if folder.exists()]
 
     def read(self, without: Collection[str] = ()) -> DataFrame:
         """Every attempt with its `sent_date`, except those of the appends named in `without`."""
-        names = [name for name in self.append_names() if name not in without]
-        return self._with_history(names).drop("append_token")
+        return self._with_history(without).drop("append_token")
 
     def appended(self, *names: str) -> DataFrame:
-        """The attempts that the named appends wrote, with their `sent_date`."""
-        return self._scan(self._tokens(names)).drop("append_token")
-
-    def _tokens(self, names: Collection[str]) -> list[str]:
-        latest = self._commits.latest()
-        return [latest[name].token for name in names if name in latest]
-
-    def _scan(self, tokens: list[str]) -> DataFrame:
-        if not tokens:
-            return self.folder.spark.createDataFrame([], _STORED).limit(0)
-        stored = self.folder.spark.read.schema(_STORED).parquet(self.location().path)
-        return stored.where(F.expr(f"append_token IN ({', '.join(map(repr, tokens))})"))
-
-    def _with_history(self, names: Collection[str]) -> DataFrame:
-        tokens = self._tokens(names)
-        if _REWRITE in self._commits.latest():
-            return self._scan([_HISTORY_TOKEN, *tokens])
-        if self.history is None:
-            if any(self._commits.notes(last)["has_history"] for last in self._commits.all()[-1:]):
-                raise ValueError(f"{self.folder.path} continues a history, but none was given")
-            return self._scan(tokens)
-        history = _tagged(self.history.select(*LEDGER_COLUMNS), _HISTORY_TOKEN)
-        return history.unionByName(self._scan(tokens)) if tokens else history
+        """The attempts that the named appends wrote, with their `sent_date`.
+
+        An append that has not been merged yet is opened by its own folders.
+        """
+        generation = self._generation()
+        wanted = set(map(generation.tokens().get, names))
+        paths = [
+            folder.path
+            for commit in generation.recent
+            if commit.token in wanted
+            for notes in [generation.markers.notes(commit)]
+            for folder in self._day_folders(generation, commit.token, notes)
+        ]
+        parts = [self._open(self.folder / generation.name, *paths)] if paths else []
+        if merged := wanted.intersection(generation.merged.values()):
+            parts.append(self._open(self._merged_files(generation.name)).where(_is_of(merged)))
+        return self._union(parts).drop("append_token", "file_path")
+
+    def _open(self, base: Folder, *paths: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(_STORED).option("basePath", base.path)
+        return reader.parquet(*paths or [base.path]).select(*_STORED.names, "_metadata.file_path")
+
+    def _union(self, parts: list[DataFrame]) -> DataFrame:
+        if parts:
+            return reduce(DataFrame.union, parts)
+        nothing = self.folder.spark.createDataFrame([], _STORED).limit(0)
+        return nothing.withColumn("file_path", F.lit(""))
+
+    def _stored(self, without: Collection[str] = ()) -> DataFrame:
+        """The rows in the ledger's own files, each with its `file_path`."""
+        generation, parts = self._generation(), []
+        wanted = {token for name, token in generation.tokens().items() if name not in without}
+        if recent := wanted.intersection(commit.token for commit in generation.recent):
+            parts.append(self._open(self.folder / generation.name).where(_is_of(recent)))
+        if generation.name != _FIRST_GENERATION:
+            unwanted = set(generation.merged.values()) - wanted
+            parts.append(self._open(self._merged_files(generation.name)).where(~_is_of(unwanted)))
+        return self._union(parts)
+
+    def _with_history(self, without: Collection[str] = ()) -> DataFrame:
+        with self.held():
+            generation, stored = self._generation(), self._stored(without).drop("file_path")
+        if generation.holds_history:
+            return stored
+        if self.history is not None:
+            return _tagged(self.history.select(*LEDGER_COLUMNS), _HISTORY_TOKEN).union(stored)
+        if generation.continues_history():
+            raise ValueError(f"{self.folder.path} continues a history, but none was given")
+        return stored
 
 
 def spread_by_day(rows: DataFrame) -> DataFrame:

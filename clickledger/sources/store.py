@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.types import StructType
 
+from clickledger.sources.buckets import Buckets
 from clickledger.sources.commits import Commits, new_token
 from clickledger.sources.folders import Folder, scratch_folder
 
@@ -31,6 +32,10 @@ class TableStore:
         """The stored tables, in the order in which they were first written."""
         return list(self._commits.latest())
 
+    def tokens(self) -> dict[str, str]:
+        """For each stored table, the token of its write, which is unique across all stores."""
+        return {name: commit.token for name, commit in self._commits.latest().items()}
+
     def last_written(self) -> str | None:
         """The table that was written most recently."""
         return next((commit.name for commit in reversed(self._commits.all())), None)
@@ -42,6 +47,7 @@ class TableStore:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         writer_options: Mapping[str, str] | None = None,
         metrics: Sequence[Column] = (),
         notes: Mapping[str, Any] | None = None,
@@ -49,14 +55,17 @@ class TableStore:
         """Store `rows` as the table `name`.
 
         `metrics` are named aggregates that are computed during the write, without another pass,
-        and kept together with `notes`.
+        and kept together with `notes`. A table with `buckets` is unpartitioned Parquet.
         """
         token, observation = new_token(name), Observation()
         observed = rows.observe(observation, *metrics) if metrics else rows
-        observed.write.options(**(writer_options or {})).save(
-            self._files(token).path, file_format, partitionBy=list(partition_by)
-        )
-        layout = {"format": file_format, "schema": rows.schema.jsonValue()}
+        if buckets:
+            buckets.write(observed, self._files(token))
+        else:
+            observed.write.options(**(writer_options or {})).save(
+                self._files(token).path, file_format, partitionBy=list(partition_by)
+            )
+        layout = {"format": file_format, "schema": rows.schema.jsonValue(), "buckets": buckets}
         measured = observation.get if metrics else {}
         self._commits.add(token, {**(notes or {}), **measured, **layout})
 
@@ -65,6 +74,8 @@ class TableStore:
         latest = self._commits.latest()
         notes = self._commits.notes(latest[names[0]])
         schema = StructType.fromJson(notes["schema"])
+        if notes.get("buckets") and len(names) == 1:
+            return Buckets(*notes["buckets"]).read(self._files(latest[names[0]].token), schema)
         paths = [self._files(latest[name].token).path for name in names]
         reader = self.folder.spark.read.option("basePath", self.folder.path)
         columns = (f"`{name.replace('`', '``')}`" for name in schema.fieldNames())

@@ -1,70 +1,87 @@
 """A keyed table that is kept current by merging increments into it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clickledger.session import session_settings
+from clickledger.sources.buckets import Buckets
 from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
 
+# Without this, Spark shuffles a table that is bucketed by only one of the join's keys.
+_JOIN_BY_BUCKET = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 class UpsertTable:
-    """One row per key, where `combine` says how the rows of a key become one.
+    """One row per key, bucketed by the first key column.
+
+    Each increment has a name and is applied once. Only the increment is shuffled: every task
+    merges its part into one bucket and writes that anew. A stop leaves the table as it was.
 
-    Each increment has a name and is applied once. A stop during a merge leaves the table as it
-    was. Keys are scattered over all files, so a merge rewrites the whole table. Once the table
-    is larger than `rewrite_bytes` that cost is shared: up to `max_deferred` increments are only
-    stored, combined with the table on reading, and merged together by the next one.
+    Args:
+        keys: The columns that identify a row. They are never null.
+        combine: Reduces an increment to one row per key.
+        merge: SQL for the struct of a row's other columns, given two such structs `old` and `new`.
     """
 
     def __init__(
         self,
         folder: Folder,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        rewrite_bytes: int = 256 * 1024**2,
-        max_deferred: int = 15,
+        merge: str,
     ) -> None:
         self._store = TableStore(folder)
+        self._keys = list(keys)
         self._combine = combine
-        self._rewrite_bytes = rewrite_bytes
-        self._max_deferred = max_deferred
+        self._merge = merge
 
     def applied(self) -> list[str]:
-        """The names of the increments in the table, oldest first."""
+        """The names of the increments so far, oldest first."""
         return self._store.names()
 
-    def _current_parts(self) -> list[str]:
-        """The last full rewrite, followed by the increments deferred since."""
-        parts: list[str] = []
-        for name in reversed(self.applied()):
-            parts.insert(0, name)
-            if not self._store.notes(name)["deferred"]:
-                break
-        return parts
+    def notes(self) -> dict[str, Any]:
+        """What was noted with the last increment; nothing if there has been none."""
+        last = self._store.last_written()
+        return self._store.notes(last) if last else {}
 
-    def upsert(self, name: str, increment: DataFrame) -> bool:
+    def rebuild(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Start the table anew, with `rows` as its first increment."""
+        buckets = Buckets.for_session(self._store.folder.spark, self._keys[0])
+        self._store.write(name, buckets.dealt(self._combine(rows)), buckets=buckets, notes=notes)
+
+    def upsert(
+        self, name: str, increment: DataFrame, notes: Mapping[str, Any] | None = None
+    ) -> bool:
         """Update known keys and insert new ones. Return False if `name` was applied before."""
-        if name in self._store:
-            return False
-        parts = self._current_parts()
-        deferred = (
-            0 < len(parts) <= self._max_deferred
-            and self._store.location(parts[0]).size() > self._rewrite_bytes
-        )
-        if parts and not deferred:
-            increment = self._store.read(*parts).unionByName(increment)
-        self._store.write(name, self._combine(increment), notes={"deferred": deferred})
-        return True
+        applied = self.applied()
+        if not applied:
+            self.rebuild(name, increment, notes)
+        elif name not in applied:
+            buckets = Buckets(*self.notes()["buckets"])
+            merged = self._merged(self.read(), buckets.dealt(self._combine(increment)))
+            with session_settings(merged.sparkSession, _JOIN_BY_BUCKET):
+                self._store.write(name, merged, buckets=buckets, notes=notes)
+        return name not in applied
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        others = F.struct(*stored.drop(*self._keys).columns)
+        old = stored.select(*self._keys, others.alias("old"))
+        new = changes.select(*self._keys, others.alias("new"))
+        row = F.expr(f"if(old IS NULL OR new IS NULL, coalesce(old, new), {self._merge})")
+        return old.join(new, self._keys, "full").withColumn("row", row).select(*self._keys, "row.*")
 
     def read(self) -> DataFrame:
         """The table with every applied increment."""
-        parts = self._current_parts()
-        if not parts:
+        last = self._store.last_written()
+        if not last:
             raise LookupError(f"nothing has been merged into {self._store.folder.path} yet")
-        rows = self._store.read(*parts)
-        return rows if len(parts) == 1 else self._combine(rows)
+        return self._store.read(last)
 
     def unused_folders(self) -> list[Folder]:
         """The folders of earlier versions, which no new reader needs."""
-        current = self._current_parts()
-        return [self._store.location(name) for name in self.applied() if name not in current]
+        earlier = [name for name in self.applied() if name != self._store.last_written()]
+        return [*self._store.unused_folders(), *map(self._store.location, earlier)]

@@ -45,7 +45,7 @@ def _as_declared(name: str, stored: DataType, declared: DataType) -> str:
     return f"CAST({name} AS {declared.simpleString()}) AS {name}"
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
+def conform(table: DataFrame, name: str, keep_others: bool = False) -> DataFrame:
     """The declared columns of the table `name`, in their declared types.
 
     Decimal money and integer ids are cast, and times without a zone are taken as UTC.
@@ -65,9 +65,9 @@ def conform(table: DataFrame, name: str) -> DataFrame:
             problems.append(f"column {field.name} is {found}, not {wanted}")
     if problems:
         raise SchemaError(f"table {name}: {'; '.join(problems)}")
-    return table.selectExpr(
-        *(_as_declared(field.name, stored[field.name], field.dataType) for field in SCHEMAS[name])
-    )
+    declared = [_as_declared(f.name, stored[f.name], f.dataType) for f in SCHEMAS[name]]
+    others = [f"* EXCEPT ({', '.join(SCHEMAS[name].names)})"] if keep_others else []
+    return table.selectExpr(*declared, *others)
 
 
 def _table(name: str) -> property:
@@ -87,23 +87,17 @@ class Warehouse:
     upload_responses = _table("upload_responses")
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+        self._open_table = open_table
         self.table = cache(open_table)
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, *, check: bool = True) -> Self:
-        """Tables stored as `<folder>/<name>.parquet`.
-
-        With `check`, each table's stored schema is fetched and compared with the declared one.
-        Without it that Spark job is saved, and a missing column reads as null.
-        """
-
-        def open_table(name: str) -> DataFrame:
-            path = f"{folder}/{name}.parquet"
-            if check:
-                return conform(spark.read.parquet(path), name)
-            return spark.read.schema(SCHEMAS[name]).parquet(path)
+    def reopened(self) -> Self:
+        """The same tables as they stand now. One that is open keeps the files that it had then."""
+        return type(self)(self._open_table)
 
-        return cls(open_table)
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """Tables stored as `<folder>/<name>.parquet`."""
+        return cls(lambda name: conform(spark.read.parquet(f"{folder}/{name}.parquet"), name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> Self:
@@ -111,5 +105,22 @@ class Warehouse:
         return cls(lambda name: conform(spark.table(names.get(name, name)), name))
 
     def replace(self, **tables: DataFrame) -> Self:
-        """A warehouse that serves the given frames in place of the tables of those names."""
-        return type(self)(lambda name: tables[name] if name in tables else self.table(name))
+        """A warehouse that serves the given frames in place of the tables of those names.
+
+        They are checked like any table, but keep their further columns, such as partitions.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            if name in tables:
+                return conform(tables[name], name, keep_others=True)
+            return self._open_table(name)
+
+        return type(self)(open_table)
+
+    def fault(self, name: str) -> Exception | None:
+        """The error that opening a table or reading all of it ends in, if there is one."""
+        try:
+            self.table(name).write.save(format="noop", mode="overwrite")
+        except Exception as error:
+            return error
+        return None

@@ -12,9 +12,14 @@ from clickledger.sources.schemas import SCHEMAS
 from clickledger.streaming.job import StreamJob
 
 
-def read_landing(folder: Folder, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere below `folder`, as a stream of the declared table."""
+def read_landing(folder: Folder, table: str, increment_bytes: int | None = 64 * 2**30) -> DataFrame:
+    """The Parquet files that arrive anywhere below `folder`, as a stream of the declared table.
+
+    A backlog of files is taken `increment_bytes` at a time, or with None all at once.
+    """
     reader = folder.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if increment_bytes:
+        reader = reader.option("maxBytesPerTrigger", increment_bytes)
     return reader.parquet(folder.path)
 
 
@@ -48,7 +53,7 @@ def replay(job: StreamJob, tables: Mapping[str, tuple[DataFrame, Column]]) -> No
         for part in _stage(rows.select(*SCHEMAS[table].fieldNames()), number, staged / table):
             arrivals[int(part.partition("=")[2])].append((table, part))
 
-    streams = [read_landing(landing / table, table) for table in tables]
+    streams = [read_landing(landing / table, table, increment_bytes=None) for table in tables]
     for _, parts in sorted(arrivals.items()):
         for table, part in parts:
             (staged / table / part).move_to(landing / table / part)

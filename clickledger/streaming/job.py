@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from clickledger.session import session_settings
 from clickledger.sources.folders import Folder
 
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose progress and output are kept in `folder`.
@@ -23,8 +31,13 @@ class StreamJob(ABC):
         self.folder = folder
 
     def settings(self) -> dict[str, str]:
-        """Session settings for this query alone, which keeps a copy of them when it starts."""
-        return {}
+        """Session settings for this query alone, which keeps a copy of them when it starts.
+
+        State grows with the data, so it is kept off the heap unless the session says otherwise.
+        """
+        spark = self.folder.spark
+        defaults = _ROCKSDB | {STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        return {key: spark.conf.get(key, default) for key, default in defaults.items()}
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:

@@ -13,15 +13,7 @@ from clickledger.operators.totals import totals
 from clickledger.reports.failures import failed_attempts, failure_counts
 from clickledger.sources.folders import Folder
 from clickledger.sources.store import TableStore
-from clickledger.streaming.job import StreamJob
-
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ROCKSDB = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from clickledger.streaming.job import STATE_PARTITIONS, StreamJob
 
 
 class StatusCounts(StreamJob):
@@ -38,7 +30,7 @@ class StatusCounts(StreamJob):
 
     def settings(self) -> dict[str, str]:
         """Every state partition writes a file per increment, and this small state needs few."""
-        return {_STATE_PARTITIONS: "4"}
+        return {STATE_PARTITIONS: "4"}
 
     def plan(self, ledger: DataFrame) -> DataFrame:
         return totals(
@@ -66,12 +58,6 @@ class RetryCapAlerts(StreamJob):
         self._alerts = TableStore(folder / "alerts")
         self._cap = cap
 
-    def settings(self) -> dict[str, str]:
-        """Every delivery that ever failed has a count, so by default the state is off the heap."""
-        spark = self.folder.spark
-        defaults = _ROCKSDB | {_STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-        return {key: spark.conf.get(key, default) for key, default in defaults.items()}
-
     def plan(self, ledger: DataFrame) -> DataFrame:
         """The running totals that an increment changes, followed by its own failures."""
         at_cap = failure_counts(ledger).where(F.col("failures") >= self._cap)

@@ -14,45 +14,24 @@ _ITEM_COLUMNS = ("batch_id", "idx", "event_id", "event_type", "platform")
 class UploadOutcomes(StreamJob):
     """Stores each item's outcome as soon as both the item and its reply have arrived.
 
-    Either may come first, by any margin. A stream-stream join without a watermark would keep
-    every item in its state for ever. Here an item is carried along only until it is matched,
-    and just the decoded replies, one small row per request, are kept for good.
+    Either may come first, by any margin, so the join has no watermark and its state keeps the few
+    columns of every item and decoded reply. That state is keyed by request and lies in RocksDB,
+    so an increment touches only its own requests.
     """
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self._replies = TableStore(folder / "replies")
-        self._items = TableStore(folder / "items")
+        self._outcomes = TableStore(folder / "outcomes")
 
     def plan(self, items: DataFrame, replies: DataFrame) -> DataFrame:
-        return items.selectExpr(f"struct({', '.join(_ITEM_COLUMNS)}) AS item").unionByName(
-            replies.selectExpr("struct(*) AS reply"), allowMissingColumns=True
+        return attach_outcomes(items.select(*_ITEM_COLUMNS), decode_replies(replies)).select(
+            "batch_id", "idx", "event_id", "platform", "status", "message", "received_at"
         )
 
     def store(self, name: str, increment: DataFrame) -> None:
-        if name in self._items:
-            return
-        new_replies = increment.where("reply IS NOT NULL").select("reply.*")
-        self._replies.write(name, decode_replies(new_replies))
-
-        items = increment.where("item IS NOT NULL").select("item.*")
-        if self._items.names():
-            items = items.union(self.waiting())
-        matched = attach_outcomes(items, self._replies.read(*self._replies.names()), how="left")
-        self._items.write(
-            name,
-            matched.selectExpr("*", "if(success IS NULL, 'waiting', 'answered') AS progress"),
-            partition_by=["progress"],
-        )
-
-    def waiting(self) -> DataFrame:
-        """The items that have no reply yet."""
-        latest = self._items.read(self._items.names()[-1])
-        return latest.where("progress = 'waiting'").select(*_ITEM_COLUMNS)
+        """A repeated increment is written again in its own place, as that also saves the state."""
+        self._outcomes.write(name, increment)
 
     def read(self) -> DataFrame:
         """The outcome of every item that has been answered."""
-        answered = self._items.read(*self._items.names()).where("progress = 'answered'")
-        return answered.select(
-            "batch_id", "idx", "event_id", "platform", "status", "message", "received_at"
-        )
+        return self._outcomes.read(*self._outcomes.names())

@@ -5,16 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.jobs.run import SyncRun, SyncSetup
-from clickledger.jobs.sync import REFUNDS, run_stage
+from clickledger.jobs.digest import digested_history
+from clickledger.jobs.run import REFUNDS, SyncRun, SyncSetup
+from clickledger.jobs.sync import run_stage
 from clickledger.operators.backlog import Backlog
 from clickledger.operators.events import (
-    EVENT_KEY,
     conversion_candidates,
     first_arrivals,
     not_before,
+    with_running_counts,
 )
 from clickledger.options import SyncOptions
+from clickledger.sources.buckets import Buckets
 from clickledger.sources.store import TableStore
 from clickledger.streaming.job import StreamJob
 
@@ -28,37 +30,51 @@ class IncrementalSync(StreamJob):
     The first arrival of an event then decides what is reported, and each event is offered once
     however often it comes again. Events are assessed against the ledger without this run's own
     appends, so neither the cuts between increments nor a restart change the result.
+
+    An increment costs the same however many came before. Spark's keyed state knows the events
+    seen so far, and users and delivery states are laid out by key once per run.
     """
 
+    output_mode = "update"
+
     def __init__(self, setup: SyncSetup, options: SyncOptions, run_id: str | None = None) -> None:
         self.run = SyncRun(setup, options, run_id)
         self.run.begin()
         super().__init__(self.run.folder)
         self._events = TableStore(self.folder / "events")
+        self._lookups = TableStore(self.folder / "lookups")
 
     def plan(self, trials: DataFrame, payments: DataFrame) -> DataFrame:
         options = self.run.options
         candidates = conversion_candidates(trials, payments, options.renewals)
-        return not_before(candidates, options.window_start)
+        return with_running_counts(not_before(candidates, options.window_start))
 
     def store(self, name: str, increment: DataFrame) -> None:
-        if name not in self._events:
-            events = first_arrivals(increment)
-            if earlier := self._events.names():
-                events = events.join(self._events.read(*earlier), list(EVENT_KEY), "left_anti")
-            self._events.write(name, events, metrics=[F.expr("count(*) AS events")])
+        """A repeated increment finds the same events again, and its stage is not repeated."""
+        count = F.expr("count(*) AS events")
+        events = self._events.publish(name, first_arrivals(increment), metrics=[count])
         if self._events.notes(name)["events"]:
-            backlog = self._backlog_at_start().narrowed_to(self._events.read(name))
-            self.run.deliver(name, backlog.conversion_payloads)
+            with self.run.setup.ledger.held():
+                self.run.deliver(name, lambda: self._due_among(events))
 
     def _backlog_at_start(self) -> Backlog:
         setup = self.run.setup
-        return Backlog(setup.tables, self.run.options, setup.history(without=self.run.appends()))
+        digest = setup.digest or self.folder / "digest"
+        history = digested_history(setup.ledger, digest, without=self.run.appends())
+        return Backlog(setup.tables, self.run.options, history)
+
+    def _due_among(self, events: DataFrame) -> DataFrame:
+        backlog = self._backlog_at_start()
+        if "users" not in self._lookups:
+            buckets = Buckets.for_session(self.folder.spark, "user_id")
+            self._lookups.write("users", buckets.dealt(backlog.users()), buckets=buckets)
+        backlog = replace(backlog, clicked=self._lookups.read("users"))
+        return backlog.narrowed_to(events).conversion_payloads()
 
     def _not_attempted(self) -> DataFrame:
         arrived = self._events.read(*self._events.names())
-        due = replace(self._backlog_at_start(), offered=arrived).conversion_payloads()
-        return due.join(self.run.attempts(), ["event_id", "event_type", "platform"], "left_anti")
+        backlog = replace(self._backlog_at_start(), offered=arrived, attempted=self.run.attempts())
+        return backlog.conversion_payloads()
 
     def finish(self) -> SyncRun:
         """Close the run once the streams are drained: a last sweep, then the refunds.
@@ -66,8 +82,9 @@ class IncrementalSync(StreamJob):
         The sweep offers what is open but was not attempted, such as an event whose user got a
         click ID only after the event had arrived.
         """
-        if self._events.names():
-            with self.run.isolated(SWEEP):
-                self.run.deliver(SWEEP, self._not_attempted)
-        run_stage(self.run, REFUNDS)
+        with self.run.setup.ledger.held():
+            if self._events.names():
+                with self.run.isolated(SWEEP):
+                    self.run.deliver(SWEEP, self._not_attempted)
+            run_stage(self.run, REFUNDS)
         return self.run

@@ -11,6 +11,7 @@ from clickledger import Reply, Request, Sender
 from clickledger.delivery.stand_in import StandInSender
 from clickledger.operators.batching import LIST_FIELDS
 from clickledger.shipping import ship_by_value
+from clickledger.vocabulary import PLATFORMS
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,10 @@ class DyingSender:
     """Ends its own worker process on the requests of one kind, as a lost executor would."""
 
     kind: str
+    platforms: tuple[str, ...] = PLATFORMS
 
     def __call__(self, request: Request) -> Reply:
-        if request.kind == self.kind:
+        if request.kind == self.kind and request.platform in self.platforms:
             os._exit(1)
         return StandInSender()(request)
 

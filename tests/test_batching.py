@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from clickledger.delivery.outbox import Outbox
+from clickledger.delivery.outbox import SHARDS_PER_WAVE_TASK, Outbox
 from clickledger.delivery.sender import call_sender
 from clickledger.delivery.stand_in import StandInSender
 from clickledger.operators import batching
@@ -18,7 +18,7 @@ from clickledger.plans import extraction_sql, messages, messages_sql
 from clickledger.session import session_settings
 from clickledger.vocabulary import BATCH_LIMITS, GOOGLE, MICROSOFT
 from tests.messy import messy_tables
-from tests.senders import RecordingSender
+from tests.senders import OnceDyingSender, RecordingSender
 from tests.support import OPTIONS, column, duckdb_over, profile, rows, trial, warehouse
 
 SMALL_LIMITS = {GOOGLE: 3, MICROSOFT: 2}
@@ -149,3 +149,17 @@ def test_a_request_that_was_answered_twice_has_one_outcome_per_item(folder, tmp_
     straggler = call_sender(outbox.requests(), StandInSender(down=(GOOGLE,)))
     straggler.write.parquet(str(tmp_path / "replies" / "straggler"))
     assert rows(outbox.outcomes()) == expected
+
+
+def test_a_single_task_that_dies_late_repeats_only_its_last_wave(spark, folder, tmp_path):
+    tables = warehouse(spark, trials=[trial(f"t{n}") for n in range(100)], user_profiles=[profile()])
+    outbox, sender = Outbox(folder / "outbox"), RecordingSender(tmp_path / "calls")
+    outbox.fill(Backlog(tables, OPTIONS).conversion_payloads(), "42", limits=SMALL_LIMITS)
+    everything = column(outbox.requests(), "batch_id")
+    last = max(everything, key=lambda batch_id: int(batch_id.split("-")[2]))
+    dying = OnceDyingSender(tmp_path / "died", sender)
+
+    outbox.send(lambda request: (dying if request.batch_id == last else sender)(request), tasks=1)
+    repeats = len(sender.requests()) - len(everything)
+    assert 0 < repeats <= SHARDS_PER_WAVE_TASK * batching.BATCHES_PER_SHARD < len(everything) / 2
+    assert outbox.outcomes().count() == outbox.size()

@@ -45,9 +45,25 @@ def test_a_sync_takes_its_options_from_the_arguments_and_can_be_resumed(spark, t
     ]
 
 
-def test_a_failed_stage_gives_a_failing_exit_status(tmp_path, sync):
+def test_a_failed_family_is_reported_and_gives_a_failing_exit_status(tmp_path, sync, capsys):
     (tmp_path / "tables" / "trials.parquet").write_text("made-up damage")
-    assert cli.main([*sync, "--google-customer-id=42"]) == 1
+    assert cli.main([*sync, "--google-customer-id=42", "--run-time=2025-07-01"]) == 1
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|document|microsoft_ads|1|0|1|0|NULL|" in printed
+    assert "|trial|google_ads|0|0|0|0|NULL|" not in printed
+
+
+def test_the_queues_can_be_retried_and_the_ledger_compacted(tmp_path, sync, capsys):
+    options = ["--google-customer-id=42", "--run-time=2025-07-01"]
+    assert cli.main([*sync, *options]) == cli.main([*sync, *options, "--requeued"]) == 0
+    assert cli.main(["compact", f"--ledger={tmp_path}/ledger"]) == 0
+    assert f"No longer needed: {tmp_path}/ledger/attempts" in capsys.readouterr().out
+
+
+def test_a_plan_runs_as_of_now_unless_told_otherwise(places, capsys):
+    for run_time, is_due in [([], False), (["--run-time=2025-07-01"], True)]:
+        assert cli.main(["plan", "pending_deliveries", places[0], *run_time]) == 0
+        assert ("trial_start" in capsys.readouterr().out) == is_due
 
 
 def test_a_dry_run_prints_what_is_due_and_writes_nothing(tmp_path, sync, capsys):

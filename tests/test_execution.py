@@ -6,14 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger import Ledger, Warehouse
+from clickledger.jobs.digest import digested_history
+from clickledger.operators.backlog import Backlog
 from clickledger.plans import audits, extraction, monitoring, tuning, uploads
 from clickledger.plans.catalog import PLANS
+from clickledger.plans.snapshot import SNAPSHOT
 from clickledger.session import session_settings
 from clickledger.sources.ledger import spread_by_day
-from tests.support import assert_same_rows
+from tests.support import AS_ON_LARGE_DATA, assert_same_rows, attempt, frame
 
 READ_ONLY_MODULES = {module.__name__ for module in (audits, extraction, monitoring, tuning)}
 
+IN_FULL = {"spark.sql.maxMetadataStringLength": 10_000}
+
 # The thresholds of a cluster, scaled down until the sample tables are large by comparison.
 LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -29,9 +34,10 @@ LARGE_DATA = {
 @pytest.fixture
 def explained(spark, capsys):
     def explain(result):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with session_settings(spark, IN_FULL):
             result.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        initial_plans = r"(?m)^(.*)\+- == Initial Plan ==\n(\1 .*\n)*"
+        return re.sub(initial_plans, "", capsys.readouterr().out)
 
     return explain
 
@@ -50,12 +56,63 @@ def test_no_plan_pairs_all_rows_or_evaluates_python(spark, sample, explained, na
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_due_deliveries_scan_each_table_once_and_only_what_they_need(spark, sample, explained):
-    scans = re.findall("FileScan .*", explained(extraction.pending_deliveries(spark, sample)))
+@pytest.fixture
+def executed(spark, explained):
+    """The plan that runs where no table is small enough to be broadcast."""
+
+    def execute(build):
+        with session_settings(spark, AS_ON_LARGE_DATA | IN_FULL):
+            result = build()
+            result.toArrow()
+        return explained(result)
+
+    return execute
+
+
+def test_due_deliveries_scan_each_table_once_and_only_what_they_need(spark, sample, executed):
+    plan = executed(lambda: extraction.pending_deliveries(spark, sample))
+    scans = re.findall("FileScan .*", plan)
     assert len(scans) == 5
     assert sum("GreaterThanOrEqual(trial_started_at," in scan for scan in scans) == 1
     assert sum("GreaterThanOrEqual(payment_at," in scan for scan in scans) == 1
     assert not re.search("email|first_name|error_message|loaded_at|sent_at", "".join(scans))
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*event_id", plan)) == 2
+
+
+def test_items_are_never_shuffled_by_their_action(spark, sample, executed):
+    backlog = Backlog(Warehouse.from_folder(spark, sample), SNAPSHOT)
+    plan = executed(backlog.conversion_payloads)
+    assert not re.search(r"hashpartitioning\([^)]*conversion_action", plan)
+
+
+def test_profiles_without_a_due_item_are_dropped_in_the_scan(spark, sample, explained):
+    plan = explained(extraction.unsent_subscriptions(spark, sample))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan .*email", plan)
+
+
+def ancestors(lines, number):
+    """The operators of a printed plan that the one in a line feeds, nearest first."""
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for above in range(number, -1, -1):
+        if depths[above] < depths[number]:
+            number = above
+            yield lines[above]
+
+
+@pytest.mark.parametrize("due", [Backlog.conversions, Backlog.retractions])
+def test_a_run_reads_the_digest_by_bucket(spark, sample, folder, executed, due):
+    tables = Warehouse.from_folder(spark, sample)
+    ledger = Ledger(folder / "ledger", tables.ledger)
+    backlog = Backlog(tables, SNAPSHOT, digested_history(ledger, folder / "digest"))
+    due(backlog)
+    ledger.append(frame(spark, "ledger", [attempt("new")]), "next")
+
+    lines = executed(lambda: due(backlog)).splitlines()
+    scans = [n for n, line in enumerate(lines) if "FileScan" in line and "/digest/" in line]
+    assert scans
+    for scan in scans:
+        above = next(line for line in ancestors(lines, scan) if re.search("Join|Exchange", line))
+        assert "Join" in above, re.findall("Bucketed: [^,]*", lines[scan])
 
 
 def test_the_status_report_reads_only_the_latest_days(spark, sample, folder, explained):
@@ -78,9 +135,7 @@ def test_the_status_report_reads_only_the_latest_days(spark, sample, folder, exp
         (uploads.attach_outcomes, "upload_items", "batch_id"),
     ],
 )
-def test_adaptive_execution_can_split_a_hot_key_that_is_not_salted(
-    spark, data_dir, explained, plan, table, key
-):
+def test_a_hot_key_is_salted_or_split(spark, data_dir, explained, plan, table, key):
     tables = Warehouse.from_folder(spark, str(data_dir / "sf0.1"))
     spread = tables.table(table).repartition(16)
     hot_key = spread.select(F.mode(key, deterministic=True)).first()[0]
@@ -89,5 +144,6 @@ def test_adaptive_execution_can_split_a_hot_key_that_is_not_salted(
     with session_settings(spark, LARGE_DATA):
         result = plan(spark, tables)
         split_result = result.toArrow()
-    assert re.search(rf"Join\(skew=true\) \[[^]]*{key}#", explained(result))
+    split, salted = rf"Join\(skew=true\) \[[^]]*{key}#", rf"Join\S* \[[^]]*{key}#[^]]*salt#"
+    assert re.search(f"{split}|{salted}", explained(result))
     assert_same_rows(plan(spark, tables), split_result)

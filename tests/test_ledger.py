@@ -11,7 +11,7 @@ from clickledger import Ledger, LedgerWriteError
 from clickledger.jobs.archive import archive_settled_failures
 from clickledger.jobs.digest import digested_history
 from clickledger.jobs.recovery import UploadRecovery
-from clickledger.plans import extraction
+from clickledger.plans import extraction, upkeep, upkeep_sql
 from clickledger.sources.ledger import spread_by_day
 from clickledger.sources.schemas import LEDGER_COLUMNS, REQUIRED_LEDGER_COLUMNS
 from clickledger.vocabulary import GOOGLE
@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     attempt,
     column,
+    duckdb_over,
     frame,
     rows,
     warehouse,
@@ -157,3 +158,67 @@ def test_recovery_finishes_a_pass_that_stopped_before_its_append(folder, uploads
         UploadRecovery(ledger, folder / "claims").record(*uploads, OPTIONS)
     assert UploadRecovery(ledger, folder / "claims").record(*uploads, OPTIONS) == 2
     assert column(ledger.read(), "event_id") == ["e0", "e1"]
+
+
+def test_two_recoveries_share_a_ledger(folder, uploads):
+    (items, replies), ledger = uploads, Ledger(folder / "ledger")
+    for batch in (0, 1):
+        recovery = UploadRecovery(ledger, folder / f"claims{batch}")
+        assert recovery.record(items, replies.where(f"batch_id = {batch}"), OPTIONS) == 1
+        assert column(recovery.attempts(), "event_id") == [f"e{batch}"]
+
+
+def test_an_append_fills_absent_columns_keeps_given_nulls_and_cuts_messages(spark, folder):
+    texts = {"api_response": "😀" * 1001, "error_message": "x" * 2000}
+    given, ledger = frame(spark, "ledger", [attempt("a", sent_at=None, **texts)]), Ledger(folder)
+    ledger.append(given.select(*REQUIRED_LEDGER_COLUMNS, *texts, "sent_at"), "few", at=NOW)
+    shown = ("conversion_value", "currency_code", "user_id", "sent_at", "created_at", *texts)
+    expected = (0.0, "USD", None, None, NOW, "😀" * 997 + "...", "x" * 2000)
+    assert rows(ledger.read(), *shown) == [expected]
+    with pytest.raises(LedgerWriteError, match="status is missing"):
+        ledger.append(given.drop("status"), "fewer")
+
+
+def test_compaction_changes_no_row_and_forgets_no_append(spark, folder):
+    ledger = Ledger(folder, history=frame(spark, "ledger", [attempt("old")]))
+    for name in "abc":
+        ledger.append(frame(spark, "ledger", [attempt(name), attempt(name, sent_at=None)]), name)
+    expected = rows(ledger.read())
+    assert rows(ledger.layout(), "attempts", "files") == [(3, 3)] * 2
+
+    ledger.compact()
+    compacted = files(folder)
+    assert sum(path.suffix == ".parquet" for path in compacted) == 2
+    ledger.compact()
+    assert ledger.append(frame(spark, "ledger", [attempt("c")]), "c") == 0
+    assert (files(folder), rows(ledger.read())) == (compacted, expected)
+    with pytest.raises(ValueError, match="continues a history"):
+        Ledger(folder).read()
+
+    ledger.append(frame(spark, "ledger", [attempt("d")]), "d")
+    assert column(ledger.appended("b", "d"), "event_id") == ["b", "b", "d"]
+    assert column(ledger.read(without=["a", "b"]), "event_id") == ["c", "c", "d", "old"]
+
+
+def test_a_stopped_compaction_does_no_harm_and_a_later_one_removes_no_foreign_file(
+    spark, folder, monkeypatch
+):
+    ledger = Ledger(folder)
+    for name in "ab":
+        ledger.append(frame(spark, "ledger", [attempt(name)]), name)
+    before, first_location = files(folder), ledger.location()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(type(folder), "write_text", stop)
+        ledger.compact()
+    assert column(ledger.read(), "event_id") == ["a", "b"]
+
+    Ledger(folder).compact()
+    assert column(ledger.read(), "event_id") == ["a", "b"]
+    assert set(before) <= set(files(folder)) and ledger.unused_folders() == [first_location]
+
+
+def test_the_compaction_report(spark, tables):
+    report = upkeep.ledger_compaction(spark, str(tables))
+    expected = duckdb_over(tables).sql(upkeep_sql.ATTEMPTS_PER_DAY).to_arrow_table()
+    assert_same_rows(report.drop("files_before", "files_after"), expected)
+    assert all(after == 1 <= before for before, after in rows(report, "files_before", "files_after"))

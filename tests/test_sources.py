@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickledger import SchemaError, Warehouse
 from clickledger.jobs.validation import QUARANTINE, validate_sources
+from clickledger.session import session_settings
 from clickledger.sources.folders import scratch_folder
 from clickledger.sources.store import TableStore
 from clickledger.sources.upsert import UpsertTable
@@ -118,24 +119,25 @@ def add_up(counts):
     return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@pytest.mark.parametrize(("rewrite_bytes", "rewrites"), [(2**30, 5), (0, 1)])
-def test_each_increment_is_merged_once(spark, folder, rewrite_bytes, rewrites):
-    def table():
-        return UpsertTable(folder, add_up, rewrite_bytes, max_deferred=3)
+def counts_table(folder):
+    return UpsertTable(folder, ["key"], add_up, "struct(old.n + new.n AS n)")
 
-    unused = set()
+
+def test_each_increment_is_merged_once_into_a_file_per_bucket(spark, folder, tmp_path):
     for day in range(1, 7):
-        increment = spark.range(day).selectExpr("id AS key", "1L AS n")
-        assert table().upsert(f"day{day}", increment)
-        assert not table().upsert("day1", increment)
-        assert rows(table().read()) == [(key, day - key) for key in range(day)]
-        unused.add(len(table().unused_folders()))
-    assert table().applied() == [f"day{day}" for day in range(1, 7)]
-    assert len(unused) - 1 == rewrites
+        increment = spark.range(day * 20).selectExpr("id AS key", "1L AS n")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 2 + day}):
+            assert counts_table(folder).upsert(f"day{day}", increment)
+        assert not counts_table(folder).upsert("day1", increment)
+        assert dict(rows(counts_table(folder).read())) == {k: day - k // 20 for k in range(day * 20)}
+    assert counts_table(folder).applied() == [f"day{day}" for day in range(1, 7)]
+    assert len(counts_table(folder).unused_folders()) == 5
+    assert len(list(tmp_path.glob("*/*.parquet"))) == 6 * 3
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_a_stop_during_a_merge_leaves_the_table_as_it_was(spark, folder):
-    table = UpsertTable(folder, add_up)
+    table = counts_table(folder)
     with pytest.raises(LookupError):
         table.read()
     table.upsert("first", spark.range(1).selectExpr("id AS key", "1L AS n"))

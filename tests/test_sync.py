@@ -8,21 +8,29 @@ import json
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickledger import (
+    Folder,
     Ledger,
     LedgerWriteError,
+    SchemaError,
     Step,
     SyncRun,
     SyncSetup,
+    Warehouse,
     catch_up,
     run_sync,
     settle,
 )
+from clickledger.delivery import outbox
 from clickledger.delivery.stand_in import StandInSender
-from clickledger.jobs.sync import CONVERSIONS, REFUNDS
-from clickledger.vocabulary import GOOGLE, MICROSOFT
+from clickledger.jobs.run import CONVERSIONS, REFUNDS
+from clickledger.plans import rehearsals
+from clickledger.vocabulary import FAMILIES, GOOGLE, MICROSOFT
 from tests.messy import messy_tables
 from tests.senders import DyingSender, OnceDyingSender, RecordingSender, RecoveringSender
 from tests.support import (
@@ -30,7 +38,9 @@ from tests.support import (
     NOW,
     OPTIONS,
     ago,
+    arrow_table,
     assert_same_rows,
+    attempt,
     column,
     frame,
     order,
@@ -39,6 +49,7 @@ from tests.support import (
     rows,
     trial,
     warehouse,
+    write_tables,
 )
 
 PERSON = profile(
@@ -211,14 +222,88 @@ def test_workers_that_keep_dying_fail_one_stage_and_a_restart_makes_up_for_it(sh
     assert column(run_sync(shop, OPTIONS).attempts(), "event_id") == ["r", "r", "t", "t"]
 
 
-def test_a_broken_input_does_not_stop_the_refunds(shop):
+def test_broken_users_do_not_stop_the_refunds(shop):
     run_sync(shop, OPTIONS, stages=[CONVERSIONS])
-    tables = shop.tables.replace(trials=shop.tables.trials.drop("user_id"))
+    tables = shop.tables.replace(user_profiles=shop.tables.user_profiles.drop("user_id"))
     run = run_sync(replace(shop, tables=tables), TOMORROW)
     assert list(run.errors) == [CONVERSIONS]
+    assert set(run.failed_families()) == set(FAMILIES)
     assert column(run.attempts(), "status") == ["retracted"] * 2
 
 
+@pytest.mark.parametrize(
+    "user_id", [None, "array(user_id)", "string(raise_error('made-up damage in user_id'))"]
+)
+def test_broken_trials_fail_only_their_own_family(shop, user_id):
+    trials = shop.tables.trials
+    trials = trials.withColumn("user_id", F.expr(user_id)) if user_id else trials.drop("user_id")
+    run = run_sync(replace(shop, tables=shop.tables.replace(trials=trials)), OPTIONS)
+    assert list(run.errors) == ["trial"]
+    assert logged(run.attempts()) == ONE_RUN[:4]
+    failed = SyncRun.stored(shop, run.run_id).report().where("error LIKE '%user_id%'")
+    assert rows(failed, "family", "due") == [("trial", 0)] * 2
+
+
+def test_a_run_reports_by_family_and_names_what_was_rejected(spark, shop):
+    tables = shop.tables.replace(action_catalog=frame(spark, "action_catalog", CATALOG[:1]))
+    run = run_sync(replace(shop, tables=tables), OPTIONS)
+    assert run.report().count() == 10
+    assert rows(run.report().where("due > 0")) == [
+        ("document", GOOGLE, 1, 1, 0, 0, None),
+        ("document", MICROSOFT, 1, 0, 1, 0, None),
+        ("refund", MICROSOFT, 1, 0, 1, 0, None),
+        ("trial", GOOGLE, 1, 0, 0, 1, None),
+        ("trial", MICROSOFT, 1, 0, 0, 1, None),
+    ]
+    assert rows(run.rejections(), "event_id", "error_message") == [("t", "time: rejected")] * 2
+
+
+def test_refunds_see_the_conversions_of_a_stage_that_broke_halfway(spark, shop, monkeypatch):
+    older = frame(spark, "ledger", [attempt("older", conversion_time=ago(20))])
+    shop = replace(shop, ledger=Ledger(shop.ledger.folder, older), send_tasks=1)
+    monkeypatch.setattr(outbox, "SHARDS_PER_WAVE_TASK", 1)
+    broken = run_sync(replace(shop, sender=DyingSender("conversion", (MICROSOFT,))), OPTIONS)
+    assert list(broken.errors) == [CONVERSIONS]
+    assert column(broken.attempts().where("event_id = 'r'"), "original_event_id") == ["p"]
+
+    assert logged(run_sync(shop, OPTIONS).attempts()) == ONE_RUN[:3] + ONE_RUN[4:]
+    assert [call.platform for call in shop.sender.requests()] == [MICROSOFT]
+    assert ONE_RUN[3] in logged(run_sync(shop, TOMORROW).attempts())
+
+
+def test_a_digest_notices_that_its_history_has_grown(spark, shop, folder):
+    def run_with(history, options, **how):
+        ledger = Ledger(shop.ledger.folder, frame(spark, "ledger", history))
+        return run_sync(replace(shop, ledger=ledger, digest=folder / "digest"), options, **how)
+
+    run_with([attempt("other")], OPTIONS)
+    later = run_with([attempt("other"), attempt("t")], TOMORROW, stages=[CONVERSIONS])
+    assert logged(later.attempts()) == [("t", MICROSOFT, "failed")]
+
+
+def test_a_run_lists_the_ledgers_markers_once(shop, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.path) or names(self))
+    run_sync(shop, OPTIONS)
+    assert listed.count((shop.ledger.folder / "_commits").path) == 1
+
+
+def test_a_dry_run_and_a_real_one_accept_and_refuse_the_same_tables(spark, tmp_path):
+    content = {"payments": [order("p")], "user_profiles": [PERSON], "action_catalog": CATALOG}
+    tables = write_tables(tmp_path, content)
+    payments = pq.read_table(tables / "payments.parquet")
+    in_cents = payments["amount"].cast(pa.decimal128(9, 2))
+    payments = payments.drop("amount").append_column("amount", in_cents)
+    pq.write_table(payments, tables / "payments.parquet")
+    assert sum(column(rehearsals.dry_run(spark, str(tables)), "events")) == 1
+    assert column(rehearsals.full_sync(spark, str(tables)), "sent") == [1, 1]
+
+    pq.write_table(pq.read_table(tables / "ledger.parquet").drop("status"), tables / "ledger.parquet")
+    for plan in (rehearsals.dry_run, rehearsals.full_sync):
+        with pytest.raises(SchemaError, match="status is missing"):
+            plan(spark, str(tables))
+
+
 def test_a_failed_ledger_write_ends_the_run_and_loses_no_reply(shop, tmp_path):
     shop.ledger.create()
     obstacle = tmp_path / "ledger" / "attempts" / "_temporary"
@@ -288,6 +373,19 @@ def test_settling_stops_at_the_cap(shop):
     assert run_sync(shop, TOMORROW).attempts().isEmpty()
 
 
+def test_settling_delivers_a_fact_that_arrives_between_two_runs(spark, shop, tmp_path):
+    content = {"payments": [order("p")], "user_profiles": [profile(gclid=None)]}
+    tables, late = write_tables(tmp_path / "tables", content), arrow_table("trials", [trial("late")])
+
+    def loading_meanwhile(request):
+        pq.write_table(late, tables / "trials.parquet")
+        return StandInSender()(request)
+
+    setup = replace(shop, tables=Warehouse.from_folder(spark, tables), sender=loading_meanwhile)
+    runs = settle(setup, OPTIONS)
+    assert [column(run.attempts(), "event_id") for run in runs] == [["p"], ["late"], []]
+
+
 def test_settling_retracts_an_original_that_only_a_retry_got_through(shop, tmp_path):
     runs = settle(replace(shop, sender=RecoveringSender(tmp_path)), OPTIONS)
     assert set(column(runs[0].attempts(), "status")) == {"failed"}

@@ -35,6 +35,8 @@ MAX_WORDS = 2000
 MAX_WORD_BYTES = 40
 # A word must be this many times more frequent in its class than in the other.
 MIN_LIFT = 12
+# The share of its worth that a text keeps when a chosen word covers it.
+COVERED_WORTH = 0.7
 # Below 64 bytes zstandard stores literals as they are, so lengths differ by matches alone.
 WINDOW_BYTES = 60
 # The savings, in bytes, among which calibration chooses the one from which a window leans.
@@ -142,7 +144,7 @@ def _texts_per_word(texts: Sequence[bytes]) -> Counter[bytes]:
 def _telling_words(texts: Sequence[bytes], own: Counter, other: Counter) -> list[bytes]:
     """Words that cover the texts of one class, chosen greedily.
 
-    A text counts half as much each time that it is covered. This keeps out the chance words of
+    A text counts less each time that it is covered. This keeps out the chance words of
     texts that telling words explain already, even if those texts have many near copies.
     """
     required = MIN_LIFT * own.total() / max(1, other.total())
@@ -166,7 +168,7 @@ def _telling_words(texts: Sequence[bytes], own: Counter, other: Counter) -> list
             heapq.heappush(queue, (-gain, word))
         else:
             chosen.append(word)
-            worth[users[word]] /= 2
+            worth[users[word]] *= COVERED_WORTH
     return chosen
 
 

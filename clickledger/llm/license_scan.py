@@ -27,9 +27,9 @@ def _matches(words: Column, signatures: Sequence[Signature]) -> Column:
     """All matches, sorted so that each comes after every match that could suppress it."""
     by_keyword = defaultdict(list)
     for number, (label, keyword, pattern, priority) in enumerate(signatures):
-        whole_words = f"(?<![^ ])(?:{pattern})(?![^ ])"
+        whole_words = f"(?i)(?<![^ ])(?:{pattern})(?![^ ])"
         by_keyword[keyword].append(
-            {"number": number, "label": label, "pattern": f"(?i){whole_words}", "priority": priority}
+            {"number": number, "label": label, "pattern": whole_words, "priority": priority}
         )
 
     def found(line: Column, signature: Column) -> Column:

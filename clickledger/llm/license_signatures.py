@@ -43,7 +43,7 @@ _HINTS = """
 unspecified   LICENSED under(?: the)?
 unspecified   (?:released|distributed|published) under (?:a|an|the) (?:[^ ]+ ){0,4}LICENSE
 unspecified   (?:released|distributed|published) under (?:a|an|the) (?:[^ ]+ ){0,4}LICENCE
-unspecified   see (?:the )?(?:file )?LICENSE (?:file |txt |md )?for (?:more )?(?:details|information)
+unspecified   see (?:the )?(?:file )?LICENSE (?:file |txt |md )?for (?:more )?details
 unspecified   see the (?:file COPYING|copying file)
 unspecified   SPDX license identifier
 dual          DUAL licen[cs](?:e|ed|ing)
@@ -266,7 +266,7 @@ _WORDINGS = """
 mit           permission is HEREBY granted free of charge to any person obtaining a copy of this
 boost         permission is HEREBY granted free of charge to any person or organization obtaining
 ofl           permission is HEREBY granted (?:[^ ]+ ){9}of the font software
-isc           permission to use copy modify and (?:or )?DISTRIBUTE this software for any purpose with
+isc           permission to use copy modify and or DISTRIBUTE this software for any purpose with
 bsd           REDISTRIBUTION and use in source and binary forms with or without modification
 bsd-3-clause  may be used to ENDORSE or promote products derived from this software
 bsd-4-clause  all advertising materials MENTIONING features or use of this software

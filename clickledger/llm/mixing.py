@@ -63,7 +63,8 @@ def source_targets(
 
     The sources share `total_share` times the size of all documents by `weight`. No target exceeds
     `max_copies` times its source's size; the excess goes to the others, again by weight. A source
-    without a positive weight gets nothing, and of several weights the greatest counts.
+    without a positive weight gets nothing, and of several weights the greatest counts. Documents
+    are summed up in their own tasks, and only one row per source is sorted.
     """
     totals = sizes.groupBy("source").agg(
         F.count("*").alias("documents"), F.sum("size").alias("source_size")

@@ -12,7 +12,7 @@ from tests.support import column, rows
 
 def test_targets_are_capped_and_the_excess_is_shared_again(spark):
     sizes = {"B": 10, "a": 100, "é": 400, None: 90}
-    docs = documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
+    docs = documents(spark, [(size, "w " * size, name) for name, size in sizes.items()])
     # Of 900 words by 5:2:1:5, B and null fill up at once, and a only with their excess.
     assert dict(rows(recipe.mix_plan(docs), "source", "target")) == pytest.approx(
         {"B": 20, "a": 200, "é": 500, None: 180}

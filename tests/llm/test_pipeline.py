@@ -12,7 +12,8 @@ from tests.support import rows
 @pytest.fixture(scope="module")
 def corpus(data_dir, tmp_path_factory):
     sample, folder = data_dir / "sf0.01", tmp_path_factory.mktemp("corpus")
-    tables = {name: sql_over(sample, f"FROM {name}") for name in ("documents", "labels", "benchmark")}
+    names = ("documents", "labels", "benchmark")
+    tables = {name: sql_over(sample, f"FROM {name}") for name in names}
     original = prose(1, 30_000)
     planted = {
         -1: original,

@@ -1,4 +1,4 @@
-"""Round trips, and packages that other tools could have made. The damage is made up for the test."""
+"""Round trips, and packages as other tools make them. The damage is made up for the test."""
 
 import gzip
 import json

@@ -5,9 +5,12 @@ the side tables `labels` and `benchmark`. It returns the columns that it was giv
 included. An empty table stays empty, and texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.llm import decontamination, mixing, recipe, secret_scan, simhash, toxicity
+from clickledger.session import build_session
 from clickledger.sources.store import materialize
 
 
@@ -47,8 +50,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix. Each stage is written as Parquet below `spark.checkpoint.dir` and reread."""
+    """The training mix. Each stage is stored as Parquet in `spark.checkpoint.dir` and reread."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a corpus folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

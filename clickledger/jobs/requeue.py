@@ -49,7 +49,7 @@ def queued_items(tables: Warehouse, ledger: DataFrame, options: SyncOptions) ->
     key = list(DELIVERY_KEY)
     unanswered = unanswered_items(tables.upload_items, tables.upload_responses, ledger)
     requested = tables.upload_items.join(unanswered, ["batch_id", "idx"], "left_semi")
-    requested = requested.withColumnRenamed("requested_at", "offered_at").select("*", event_family())
+    requested = requested.select("*", event_family(), F.col("requested_at").alias("offered_at"))
 
     failed = failed_attempts(ledger).withColumnRenamed("sent_at", "offered_at")
     last_failures = greatest_per_key(failed, key, _RANKING)

@@ -60,7 +60,7 @@ class Backlog:
         return clicks.clicked_users(self.tables.user_profiles, self.tables.attribution, personal)
 
     def narrowed_to(self, offered: DataFrame) -> Self:
-        """The backlog of a few stored events, for which other users and states are dropped early."""
+        """The backlog of a few stored events. Other users and states are dropped early."""
         past, ids = self.past(), offered.select("event_id")
         history = replace(past, states=lambda: past.states().join(ids, "event_id", "left_semi"))
         clicked = clicks.of_same_users(self.users(), offered)

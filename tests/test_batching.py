@@ -152,7 +152,8 @@ def test_a_request_that_was_answered_twice_has_one_outcome_per_item(folder, tmp_
 
 
 def test_a_single_task_that_dies_late_repeats_only_its_last_wave(spark, folder, tmp_path):
-    tables = warehouse(spark, trials=[trial(f"t{n}") for n in range(100)], user_profiles=[profile()])
+    trials = [trial(f"t{n}") for n in range(100)]
+    tables = warehouse(spark, trials=trials, user_profiles=[profile()])
     outbox, sender = Outbox(folder / "outbox"), RecordingSender(tmp_path / "calls")
     outbox.fill(Backlog(tables, OPTIONS).conversion_payloads(), "42", limits=SMALL_LIMITS)
     everything = column(outbox.requests(), "batch_id")

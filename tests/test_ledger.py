@@ -221,4 +221,4 @@ def test_the_compaction_report(spark, tables):
     report = upkeep.ledger_compaction(spark, str(tables))
     expected = duckdb_over(tables).sql(upkeep_sql.ATTEMPTS_PER_DAY).to_arrow_table()
     assert_same_rows(report.drop("files_before", "files_after"), expected)
-    assert all(after == 1 <= before for before, after in rows(report, "files_before", "files_after"))
+    assert all(after == 1 <= before for *_, before, after in rows(report))

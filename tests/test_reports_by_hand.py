@@ -63,7 +63,7 @@ def test_every_way_in_which_microsoft_answers(spark, kind):
     named = {"index": 0, "propertyName": "time", "errorMessage": "last"}
     partial = details({"index": 0, "errorMessage": "first"}, named, {"index": 9}, {}, None)
     replies = [reply(n, kind=kind, **values) for n, (values, _) in enumerate(whole_request)]
-    replies += [reply(-n, kind=kind, body=body) for n, body in enumerate([partial, "", explained], 1)]
+    replies += [reply(~n, kind=kind, body=body) for n, body in enumerate([partial, "", explained])]
 
     found = uploads.microsoft_response_errors(spark, warehouse(spark, upload_responses=replies))
     expected = {(n, None, message) for n, (_, message) in enumerate(whole_request)}
@@ -131,7 +131,8 @@ def test_outages_and_their_victims(spark):
         (GOOGLE, ago(9).date(), ago(8).date(), 2, 2),
         (GOOGLE, ago(5).date(), ago(5).date(), 1, 1),
     ]
-    assert rows(upkeep.outage_requeue(spark, tables)) == [("victim", GOOGLE, "document", 3, 2, True)]
+    queue = upkeep.outage_requeue(spark, tables)
+    assert rows(queue) == [("victim", GOOGLE, "document", 3, 2, True)]
 
 
 def test_each_option_lets_its_own_events_in(spark):
@@ -174,7 +175,11 @@ def test_audits(spark):
     tables = warehouse(
         spark,
         trials=[trial("twice")],
-        payments=[order("twice"), order("dearer", amount=20.0), order("missed", payment_at=ago(40))],
+        payments=[
+            order("twice"),
+            order("dearer", amount=20.0),
+            order("missed", payment_at=ago(40)),
+        ],
         user_profiles=[profile(msclkid=None)],
         ledger=ledger,
     )

@@ -129,7 +129,8 @@ def test_each_increment_is_merged_once_into_a_file_per_bucket(spark, folder, tmp
         with session_settings(spark, {"spark.sql.shuffle.partitions": 2 + day}):
             assert counts_table(folder).upsert(f"day{day}", increment)
         assert not counts_table(folder).upsert("day1", increment)
-        assert dict(rows(counts_table(folder).read())) == {k: day - k // 20 for k in range(day * 20)}
+        expected = {key: day - key // 20 for key in range(day * 20)}
+        assert dict(rows(counts_table(folder).read())) == expected
     assert counts_table(folder).applied() == [f"day{day}" for day in range(1, 7)]
     assert len(counts_table(folder).unused_folders()) == 5
     assert len(list(tmp_path.glob("*/*.parquet"))) == 6 * 3

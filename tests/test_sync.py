@@ -298,7 +298,7 @@ def test_a_dry_run_and_a_real_one_accept_and_refuse_the_same_tables(spark, tmp_p
     assert sum(column(rehearsals.dry_run(spark, str(tables)), "events")) == 1
     assert column(rehearsals.full_sync(spark, str(tables)), "sent") == [1, 1]
 
-    pq.write_table(pq.read_table(tables / "ledger.parquet").drop("status"), tables / "ledger.parquet")
+    pq.write_table(arrow_table("ledger", []).drop("status"), tables / "ledger.parquet")
     for plan in (rehearsals.dry_run, rehearsals.full_sync):
         with pytest.raises(SchemaError, match="status is missing"):
             plan(spark, str(tables))
@@ -375,10 +375,10 @@ def test_settling_stops_at_the_cap(shop):
 
 def test_settling_delivers_a_fact_that_arrives_between_two_runs(spark, shop, tmp_path):
     content = {"payments": [order("p")], "user_profiles": [profile(gclid=None)]}
-    tables, late = write_tables(tmp_path / "tables", content), arrow_table("trials", [trial("late")])
+    tables = write_tables(tmp_path / "tables", content)
 
     def loading_meanwhile(request):
-        pq.write_table(late, tables / "trials.parquet")
+        pq.write_table(arrow_table("trials", [trial("late")]), tables / "trials.parquet")
         return StandInSender()(request)
 
     setup = replace(shop, tables=Warehouse.from_folder(spark, tables), sender=loading_meanwhile)

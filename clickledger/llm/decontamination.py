@@ -98,6 +98,14 @@ def _length_flag(lengths: np.ndarray | int) -> np.ndarray:
     return np.uint64(1) << np.asarray(lengths % 64, np.uint64)
 
 
+def _near_end_of_run(places: np.ndarray, pairs: np.ndarray, reach: int) -> np.ndarray:
+    """Which pairs are among the first or last `reach` of a word that is repeated on and on."""
+    starts = run_starts(pairs, places - np.arange(len(places)))
+    sizes = np.diff(starts, append=len(places))
+    nth = ranges(np.zeros_like(starts), sizes)
+    return (nth < reach) | (nth >= sizes.repeat(sizes) - reach)
+
+
 class BenchmarkIndex:
     """One block of items, each hashed with the `effort` that its length calls for."""
 
@@ -114,6 +122,8 @@ class BenchmarkIndex:
         self._lengths_of_pair = np.zeros(len(self._pairs), np.uint64)
         flags = _length_flag(lengths[self._items.text_of_word[places]])
         np.bitwise_or.at(self._lengths_of_pair, which, flags)
+        doubled = places[self._items.words[places] == self._items.words[places + 1]]
+        self._most_doubled = np.bincount(self._items.text_of_word[doubled]).max(initial=1)
         self._groups = [
             self._hashed(np.flatnonzero(lengths == length), length, edit_share, effort(length))
             for length in np.unique(lengths[lengths > 0]).tolist()
@@ -167,7 +177,10 @@ class BenchmarkIndex:
         tape = self._encoded(texts)
         places, pairs = tape.word_pairs()
         which = pc.index_in(pairs, pa.array(self._pairs)).fill_null(-1).to_numpy()
-        places, lengths = places[which >= 0], self._lengths_of_pair[which[which >= 0]]
+        places, which = places[which >= 0], which[which >= 0]
+        # Of a repeated word, a copy can use no more pairs than its item has doubled words.
+        usable = _near_end_of_run(places, which, self._most_doubled)
+        places, lengths = places[usable], self._lengths_of_pair[which[usable]]
 
         copies = defaultdict(list)
         for group in self._groups:

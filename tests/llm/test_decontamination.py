@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from clickledger.llm import cgk, queries
-from clickledger.llm.decontamination import drop_leaked, find_leaks
+from clickledger.llm.decontamination import BenchmarkIndex, drop_leaked, find_leaks
 from tests.llm.support import documents, prose, sql_over, with_clashing_columns
 from tests.support import rows
 
@@ -69,6 +71,22 @@ def test_edited_copies_are_found_with_their_exact_distance(spark, block_chars):
     assert 0.98 * len(expected) <= len(found) and len(expected) < len(docs)
 
 
+RUNS = st.lists(st.tuples(st.sampled_from("abc"), st.integers(1, 6)), max_size=6).map(
+    lambda runs: [word for word, count in runs for _ in range(count)]
+)
+
+
+@settings(deadline=None, max_examples=500)
+@given(RUNS.filter(len), RUNS, RUNS, st.randoms())
+def test_skipping_windows_loses_no_copy(item, before, after, draw):
+    text = before + edited(item, len(item) // 5, draw) + after
+    colliding_always = BenchmarkIndex(
+        [Row(item_id=1, text=" ".join(item))], 0.2, lambda _: cgk.Effort(0, 1)
+    )
+    (found,) = colliding_always.search(pa.array([" ".join(text)]))
+    assert found[3] == min(distances_by_end(item, text))
+
+
 def test_odd_rows(spark):
     item, filler = prose("item", 20), prose("filler", 200_000)
     half = len(item) // 2
@@ -98,7 +116,7 @@ def test_either_table_may_be_empty(spark):
 
 def test_every_verbatim_leak_of_the_sample_is_reported(spark, data_dir):
     corpus = data_dir / "sf0.01"
-    verbatim = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    verbatim = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     expected = set(rows(sql_over(corpus, verbatim)))
     found = set(rows(queries.benchmark_leaks(spark, str(corpus)).where("contaminated"), "doc_id"))
     assert expected and expected <= found and len(found) <= 1.2 * len(expected)

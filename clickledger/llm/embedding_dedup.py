@@ -1,9 +1,9 @@
 """Near-duplicate vectors by cosine, found through a product-quantised index.
 
-Every distinct vector lives in one inverted list and visits the nearest few. Table lookups give its
-distance to the codes there. Each code carries its own quantisation error, so the triangle
-inequality discards pairs without losing a link. The rest are decided by their exact cosine. A link
-is missed only if neither vector visits the other's list.
+Every distinct vector lives in one inverted list, and its short code visits the nearest few. Table
+lookups give the distances between the codes and the vectors there. Each code carries its own
+quantisation error, so this shortlist loses no link. Only the vectors on it then travel whole, to be
+decided by their exact cosine. A link is missed only if neither vector visits the other's list.
 
 Tasks pass on counts and a spanning forest, never all pairs.
 """
@@ -11,7 +11,8 @@ Tasks pass on counts and a spanning forest, never all pairs.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, permutations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,6 @@ from clickledger.operators.joins import salted_join
 from clickledger.sources.store import materialize
 
 _FINDINGS = "id long, links long, parent long"
-# Room for the rounding of single-precision squared distances.
-_SLACK = 1e-4
 _VECTORS_AT_ONCE = 1024
 _NUMBERS_AT_ONCE = 1_000_000
 
@@ -68,62 +67,80 @@ def _encode(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator
             for rows in alike.to_batches(_VECTORS_AT_ONCE):
                 units = unit_vectors(_vectors(rows), quantiser.width)
                 lists = quantiser.nearest_lists(units)
-                codes, errors = quantiser.encode(units, lists[:, 0])
                 rows = rows.append_column("lists", pa.array(list(lists)))
-                rows = rows.append_column("code", pa.array([code.tobytes() for code in codes]))
-                yield rows.append_column("error", pa.array(errors))
-
-
-def _shortlist(
-    hosts: pa.Table, visitors: np.ndarray, quantiser: Quantiser, threshold: float
-) -> np.ndarray:
-    """Whether a host's code is so near to a guest's vector that the two could be linked."""
-    codes = np.frombuffer(b"".join(hosts["code"].to_pylist()), np.uint8).reshape(len(hosts), -1)
-    home = hosts["lists"][0][0].as_py()
-    distances = quantiser.squared_distances(home, codes, unit_vectors(visitors, quantiser.width))
-    reach = math.sqrt(2 - 2 * threshold) + hosts["error"].to_numpy()
-    return distances <= reach[:, None] ** 2 + _SLACK
-
-
-def _links(
-    hosts: pa.Table, guests: pa.Table, quantiser: Quantiser, threshold: float
-) -> np.ndarray:
-    """Which host is linked to which guest. A pair that meets in two lists counts in only one."""
-    residents, visitors = _vectors(hosts), _vectors(guests)
-    resident_norms, visitor_norms = (np.linalg.norm(v, axis=1) for v in (residents, visitors))
-    host_ids, guest_ids = hosts["id"].to_numpy(), guests["id"].to_numpy()
-    host_lists, guest_homes = _matrix(hosts["lists"]), guests["home"].to_numpy()
-
-    linked = _shortlist(hosts, visitors, quantiser, threshold)
-    pairs, at_once = np.argwhere(linked), max(1, _NUMBERS_AT_ONCE // residents.shape[1])
-    for start in range(0, len(pairs), at_once):
-        host, guest = pairs[start : start + at_once].T
-        products = np.einsum("ij,ij->i", residents[host], visitors[guest])
-        cosines = products / (resident_norms[host] * visitor_norms[guest])
-        mutual = (host_lists[host] == guest_homes[guest, None]).any(axis=1)
-        counts_here = ~mutual | (host_ids[host] < guest_ids[guest])
-        linked[host, guest] = (cosines >= threshold) & counts_here
-    return linked
-
-
-def _search(tiles: pa.Table, quantiser: Quantiser, threshold: float) -> Iterator[pa.Table]:
-    """Rows that each add `links` to the count of an `id`, and may tie it to a `parent`."""
-    findings = []
+                yield rows.append_column("code", pa.array(quantiser.encode(units, lists[:, 0])))
+
+
+def _hosts_and_guests(tiles: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
     for start, stop in pairwise([*tile_starts(tiles), len(tiles)]):
         tile = tiles.slice(start, stop - start)
         hosts, guests = tile.filter(tile["is_host"]), tile.filter(tile["is_guest"])
-        if not (len(hosts) and len(guests)):
-            continue
-        host, guest = np.nonzero(_links(hosts, guests, quantiser, threshold))
-        for own, mine, other, theirs in ((hosts, host, guests, guest), (guests, guest, hosts, host)):
-            links = np.bincount(mine, other["copies"].to_numpy()[theirs], len(own))
-            ids = own["id"].to_numpy()[links > 0]
-            findings.append(np.stack([ids, links[links > 0].astype(np.int64), ids]))
-        edges = {"node": hosts["id"].to_numpy()[host], "parent": guests["id"].to_numpy()[guest]}
-        nodes, parents = (column.to_numpy() for column in as_stars(pa.table(edges)).columns)
-        findings.append(np.stack([nodes, np.zeros_like(nodes), parents]))
-    if findings:
-        yield pa.table(list(np.hstack(findings)), names=["id", "links", "parent"])
+        if len(hosts) and len(guests):
+            yield hosts, guests
+
+
+class _Search(NamedTuple):
+    """The two passes over the tiles of the inverted lists."""
+
+    quantiser: Quantiser
+    threshold: float
+
+    def _shortlist(self, hosts: pa.Table, guests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that could be linked. A pair that meets in two lists counts in only one."""
+        units = unit_vectors(_vectors(hosts), self.quantiser.width)
+        radius, codes = math.sqrt(2 - 2 * self.threshold), guests["code"].to_pylist()
+        guest, host = np.nonzero(self.quantiser.may_be_within(radius, codes, units))
+        homes, mutual = guests["home"].to_numpy()[guest], np.zeros(len(guest), bool)
+        for visited in _matrix(hosts["lists"]).T:
+            mutual |= visited[host] == homes
+        counts_here = ~mutual | (hosts["id"].to_numpy()[host] < guests["id"].to_numpy()[guest])
+        return host[counts_here], guest[counts_here]
+
+    def shortlisted(self, tiles: pa.Table) -> Iterator[pa.Table]:
+        """The `id` and `list` of the entries that are part of a pair on the shortlist."""
+        entries = [
+            side.select(["id", "list"]).take(np.unique(rows))
+            for sides in _hosts_and_guests(tiles)
+            for side, rows in zip(sides, self._shortlist(*sides))
+        ]
+        if entries:
+            yield pa.concat_tables(entries).combine_chunks()
+
+    def _links(self, hosts: pa.Table, guests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        host, guest = self._shortlist(hosts, guests)
+        residents, visitors = _vectors(hosts), _vectors(guests)
+        products, at_once = np.zeros(len(host)), max(1, _NUMBERS_AT_ONCE // residents.shape[1])
+        for some in (slice(start, start + at_once) for start in range(0, len(host), at_once)):
+            products[some] = np.einsum("ij,ij->i", residents[host[some]], visitors[guest[some]])
+        lengths = np.linalg.norm(residents, axis=1)[host] * np.linalg.norm(visitors, axis=1)[guest]
+        linked = products / lengths >= self.threshold
+        return host[linked], guest[linked]
+
+    def findings(self, tiles: pa.Table) -> Iterator[pa.Table]:
+        """Rows that each add `links` to the count of an `id`, and may tie it to a `parent`."""
+        rows = []
+        for hosts, guests in _hosts_and_guests(tiles):
+            host, guest = self._links(hosts, guests)
+            for (own, mine), (other, theirs) in permutations([(hosts, host), (guests, guest)]):
+                links = np.bincount(mine, other["copies"].to_numpy()[theirs], len(own))
+                ids = own["id"].to_numpy()[links > 0]
+                rows.append(np.stack([ids, links[links > 0].astype(np.int64), ids]))
+            edges = {"node": hosts["id"].to_numpy()[host], "parent": guests["id"].to_numpy()[guest]}
+            nodes, parents = (column.to_numpy() for column in as_stars(pa.table(edges)).columns)
+            rows.append(np.stack([nodes, np.zeros_like(nodes), parents]))
+        if rows:
+            yield pa.table(list(np.hstack(rows)), names=["id", "links", "parent"])
+
+
+def _entries(index: DataFrame, visited: str, with_vectors: bool) -> DataFrame:
+    """Each indexed vector in the lists that the column `visited` names. At home it is whole."""
+    return index.selectExpr("*", f"explode({visited}) AS list", "lists[0] AS home").selectExpr(
+        "shiftleft(bigint(size(embedding)), 32) + list AS cell",
+        "list = home AS at_home",
+        *("id", "copies", "list", "home", "code"),
+        "if(list = home, lists, NULL) AS lists",
+        f"if(list = home OR {with_vectors}, embedding, NULL) AS embedding",
+    )
 
 
 def _findings(
@@ -136,17 +153,14 @@ def _findings(
     quantiser = _fit(sample.toArrow(), total, threshold, recall)
 
     vectors = distinct.select("id", "copies", "embedding")
-    schema = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float"
+    schema = f"{vectors.schema.toDDL()}, lists array<int>, code binary"
     index = materialize(vectors.mapInArrow(partial(_encode, quantiser=quantiser), schema), "index")
-    entries = index.selectExpr("*", "posexplode(lists) AS (probe, list)").selectExpr(
-        "shiftleft(bigint(size(embedding)), 32) + list AS cell",
-        "probe = 0 AS at_home",
-        "lists[0] AS home",
-        *vectors.columns,
-        *(f"if(probe = 0, {name}, NULL) AS {name}" for name in ("lists", "code", "error")),
-    )
-    search = partial(_search, quantiser=quantiser, threshold=threshold)
-    return materialize(compare_in_tiles(entries, search, _FINDINGS, tile_size), "links")
+
+    search, codes = _Search(quantiser, threshold), _entries(index, "lists", with_vectors=False)
+    shortlisted = compare_in_tiles(codes, search.shortlisted, "id long, list int", tile_size)
+    wanted = shortlisted.groupBy("id").agg(F.collect_set("list").alias("wanted"))
+    wholes = _entries(index.join(materialize(wanted, "wanted"), "id"), "wanted", with_vectors=True)
+    return materialize(compare_in_tiles(wholes, search.findings, _FINDINGS, tile_size), "links")
 
 
 def near_duplicate_vectors(

@@ -10,7 +10,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 CODEWORDS = 256
-SUBSPACE_WIDTH = 8
+SUBSPACE_WIDTH = 4
 # A centroid is fitted to at least this many sample vectors on average.
 SAMPLES_PER_LIST = 8
 
@@ -18,6 +18,7 @@ _ITERATIONS = 6
 _CODEBOOK_SAMPLE = 32 * CODEWORDS
 _PROBE_TRIALS = 2000
 _ROWS_AT_ONCE = 1024
+_ROUNDING_ERROR = 1e-4
 
 
 def unit_vectors(vectors: np.ndarray, width: int) -> np.ndarray:
@@ -79,6 +80,12 @@ def _sufficient_probes(
     return int(np.quantile(needed, recall, method="higher"))
 
 
+def _code_layout(subspaces: int) -> np.dtype:
+    """A code: its list, its codewords, its point's squared length, and that point's error."""
+    fields = [("home", "<i4"), ("words", "u1", (subspaces,)), ("square", "<f4"), ("error", "<f4")]
+    return np.dtype(fields)
+
+
 class Quantiser(NamedTuple):
     """The centroids, the codewords by subspace, and the number of lists that a vector visits."""
 
@@ -113,19 +120,26 @@ class Quantiser(NamedTuple):
         order = np.take_along_axis(remoteness, nearest, axis=1).argsort(axis=1)
         return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
 
-    def encode(self, units: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's code, and its distance from the point that the code stands for."""
+    def encode(self, units: np.ndarray, homes: np.ndarray) -> list[bytes]:
+        """The code of each vector within its list."""
         pieces = _subspaces(units - self.centroids[homes])
-        codes = np.array([_nearest(*pair) for pair in zip(pieces, self.codebooks)])
-        missed = pieces - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
-        return codes.T.astype(np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
-
-    def squared_distances(self, home: int, codes: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Asymmetric distances by code of one list and exact vector, added up from tables."""
-        residuals = units - self.centroids[home]
-        distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
-        for pieces, codebook, chosen in zip(_subspaces(residuals), self.codebooks, codes.T):
-            used, entries = np.unique(chosen, return_inverse=True)
-            table = np.ascontiguousarray(_remoteness(pieces, codebook[used]).T)
-            distances += table[entries]
-        return distances
+        words = np.array([_nearest(*pair) for pair in zip(pieces, self.codebooks)])
+        residuals = np.take_along_axis(self.codebooks, words[:, :, None], axis=1)
+        points = self.centroids[homes] + np.hstack(residuals)
+        fields = homes, words.T, (points**2).sum(axis=1), np.linalg.norm(units - points, axis=1)
+        codes = np.rec.fromarrays(fields, dtype=_code_layout(len(words)))
+        return codes.view(f"V{codes.itemsize}").tolist()
+
+    def may_be_within(self, radius: float, stored: list[bytes], units: np.ndarray) -> np.ndarray:
+        """By code and exact vector, whether the vector behind the code could be that close.
+
+        The asymmetric distance is added up from tables of each exact vector's products with the
+        centroids and codewords. By the triangle inequality, it is off by the code's error at most.
+        """
+        codes = np.frombuffer(b"".join(stored), _code_layout(len(self.codebooks)))
+        homes, entries = np.unique(codes["home"], return_inverse=True)
+        products = (self.centroids[homes] @ units.T)[entries]
+        for pieces, codebook, words in zip(_subspaces(units), self.codebooks, codes["words"].T):
+            products += (codebook @ pieces.T)[words]
+        squared_distances = codes["square"][:, None] - 2 * products + (units**2).sum(axis=1)
+        return squared_distances <= (radius + codes["error"][:, None]) ** 2 + _ROUNDING_ERROR

@@ -195,12 +195,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id of each class, with all its columns.
 
-    Rows that agree in id and text stay once. Apart from that, rows without an id all stay.
+    Of rows that agree in id and text, the one whose other columns sort first as JSON stays. Apart
+    from that, rows without an id all stay.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
     is_copy = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("is_copy")
     copies = classes.groupBy("doc_id").agg(is_copy).where("is_copy").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     kept = rows.join(materialize(copies, "copies"), "doc_id", "left_anti")
-    repeats = Window.partitionBy("doc_id", "text_hash").orderBy("text_hash")
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    repeats = Window.partitionBy("doc_id", "text_hash").orderBy(other_columns)
     return kept.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").select("row.*")

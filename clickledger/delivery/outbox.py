@@ -139,7 +139,7 @@ class Outbox:
         Requests go out in waves of a few dozen per task, and replies are stored task by task. A
         task that is lost sends its part of one wave again, so delivery is at least once; the
         platforms drop repeats by the ids in the payloads. `tasks` caps the calls in flight. By
-        default there is one task per core.
+        default a wave is sized for all cores.
         """
         spark = self._replies.spark
         if spark.conf.get("spark.speculation", "false").lower() == "true":
@@ -147,8 +147,7 @@ class Outbox:
         if not self.size():
             return
         waiting, shards = self._store.read("requests"), self._store.notes("requests")["shards"]
-        tasks = tasks or min(spark.sparkContext.defaultParallelism, shards)
-        width = tasks * SHARDS_PER_WAVE_TASK
+        width = (tasks or spark.sparkContext.defaultParallelism) * SHARDS_PER_WAVE_TASK
         first_shards = range(0, shards, width)
         if self.has_replies():
             waiting = waiting.join(self.replies().select("batch_id"), "batch_id", "left_anti")
@@ -156,7 +155,7 @@ class Outbox:
             first_shards = range(unanswered, shards, width)
         for first in first_shards:
             wave = waiting.where(F.col("shard").between(first, first + width - 1))
-            replies = call_sender(wave.repartition(tasks, "batch_id"), sender)
+            replies = call_sender(wave.repartition(tasks, "batch_id") if tasks else wave, sender)
             writer = replies.write.options(**_KEEP_FINISHED_TASKS)
             writer.parquet((self._replies / new_token("wave")).path)
 

@@ -1,5 +1,7 @@
 """Strict JSON parsing, so that a damaged reply is never taken for a clean one."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
@@ -10,6 +12,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_data_type = cache(DataType.fromDDL)
+
 
 def _untyped_text(shape: DataType) -> DataType:
     """The shape with variants for text, since `from_json` would turn any value into a string."""
@@ -41,7 +45,7 @@ def parsed_envelope(text: Column, shape: str) -> Column:
     seal = F.sha2(text, 256)
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
     is_one_value = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
-    value = _untyped_text(DataType.fromDDL(shape))
+    value = _untyped_text(_data_type(shape))
     fields = StructType().add("value", value).add("corrupt", "string")
     envelope = F.concat(F.lit('{"value":'), text, F.lit("}"))
     return F.when(is_one_value, F.from_json(envelope, fields, _STRICT))
@@ -50,5 +54,5 @@ def parsed_envelope(text: Column, shape: str) -> Column:
 def whole_object(envelope: str, shape: str) -> Column:
     """The object in the column `envelope`, or null unless the text was one object of `shape`."""
     value = f"{envelope}.value"
-    checks = [f"{envelope}.corrupt IS NULL", *_text_checks(value, DataType.fromDDL(shape))]
+    checks = [f"{envelope}.corrupt IS NULL", *_text_checks(value, _data_type(shape))]
     return F.when(F.expr(" AND ".join(checks)), F.col(value).cast(shape))

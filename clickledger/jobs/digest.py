@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
+from clickledger.operators.clicks import of_same_users
 from clickledger.operators.history import (
     DELIVERY_KEY,
     MERGED_STATE,
@@ -73,5 +74,7 @@ def digested_history(ledger: Ledger, folder: Folder, without: Collection[str] =
     originals = originals_table(folder / "originals")
     return History(
         states=lambda: _caught_up(states, ledger, without, deciding_states),
-        originals=lambda: _caught_up(originals, ledger, without, possible_originals),
+        originals=lambda refunds: of_same_users(
+            _caught_up(originals, ledger, without, possible_originals), refunds
+        ),
     )

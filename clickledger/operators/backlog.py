@@ -81,7 +81,7 @@ class Backlog:
         """The recent refunds with their originals and their own record on each platform."""
         candidates, past = events.refund_candidates(self.tables.payments), self.past()
         recent = events.distinct_events(candidates, self.options.window_start)
-        matched = refunds.match_originals(recent, past.originals())
+        matched = refunds.match_originals(recent, past.originals(recent))
         return refunds.assess_refunds(matched, past.states())
 
     def retractions(self) -> DataFrame:

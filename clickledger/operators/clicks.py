@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from clickledger.operators.joins import salted_join
 from clickledger.operators.keyed import greatest_per_key, reduce_per_key
 from clickledger.sources.schemas import PERSONAL_COLUMNS
 from clickledger.sources.store import materialize
@@ -62,17 +61,22 @@ def clicked_users(profiles: DataFrame, attribution: DataFrame, personal: bool =
     return attributable(resolve_users(profiles, touches, personal))
 
 
-def with_users(events: DataFrame, users: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Add the user's columns to each event. Events of null or unknown users stay, with nulls.
 
-    Very active users are found in `counted`, if that is cheaper to read than `events`.
+    Both sides come from a shuffle of their own. Adaptive execution can thus split the events of a
+    very active user by the task that wrote them, as salting would, but without counting them first.
     """
-    return salted_join(events, users, ["user_id"], "left", counted)
+    return events.join(users, "user_id", "left")
 
 
 def of_same_users(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of `table` that is about the users of `rows`."""
-    return table.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+    """The part of `table` that is about the users of `rows`.
+
+    A table that is bucketed by user is not shuffled for this. The part is dealt out afresh, since
+    a join with a side that is already partitioned by user could not be split.
+    """
+    return table.join(rows.select("user_id").distinct(), "user_id", "left_semi").hint("rebalance")
 
 
 def with_personal_data(items: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -83,13 +83,14 @@ class History:
 
     Attributes:
         states: Gives rows shaped like `attempt_states`.
-        originals: Gives rows shaped like `possible_originals`.
+        originals: Gives rows shaped like `possible_originals`, at least for the users of the rows
+            that it is passed.
     """
 
     states: Callable[[], DataFrame]
-    originals: Callable[[], DataFrame]
+    originals: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def of(cls, ledger: DataFrame) -> Self:
         """The history, straight from a ledger's rows."""
-        return cls(lambda: deciding_states(ledger), lambda: possible_originals(ledger))
+        return cls(lambda: deciding_states(ledger), lambda _: possible_originals(ledger))

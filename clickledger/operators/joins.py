@@ -25,11 +25,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    counted: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with the rows of each hot key spread over many tasks.
 
@@ -37,11 +33,9 @@ def salted_join(
     rows are repeated once per salt. Its `rows` are salted by the task that holds them, so
     exact copies spread too and a repeated task salts alike. Rows with a null key match nothing
     and are always spread.
-
-    `counted` is a cheaper table with the same keys as `rows`, in which to find the hot ones.
     """
-    keys, counted = list(keys), rows if counted is None else counted
-    hot = F.broadcast(_hot_keys(counted, keys))
+    keys = list(keys)
+    hot = F.broadcast(_hot_keys(rows, keys))
     salt = f"if({_has_key(keys)}, spark_partition_id() % coalesce(salts, 1), spark_partition_id())"
     spread = rows.join(hot, keys, "left").selectExpr(*rows.columns, f"{salt} AS salt")
     repeated = lookup.join(hot, keys, "left").selectExpr(

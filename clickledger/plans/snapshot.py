@@ -24,6 +24,8 @@ SNAPSHOT = SyncOptions(
 )
 FIRST_FULL_DAY = date(2025, 3, 2)
 
+_SYNC_INPUTS = ("trials", "payments", "user_profiles", "attribution", "ledger", "action_catalog")
+
 
 def open_tables(spark: SparkSession, tables: Tables) -> Warehouse:
     """The tables as a warehouse."""
@@ -32,7 +34,7 @@ def open_tables(spark: SparkSession, tables: Tables) -> Warehouse:
 
 def open_backlog(spark: SparkSession, tables: Tables, options: SyncOptions) -> Backlog:
     """What is due, assessed by the ledger among the tables."""
-    return Backlog(open_tables(spark, tables), options)
+    return Backlog(open_tables(spark, tables).prefetched(*_SYNC_INPUTS), options)
 
 
 def output_folder(spark: SparkSession, store: str | None) -> Folder:
@@ -52,6 +54,6 @@ def working_ledger(spark: SparkSession, warehouse: Warehouse) -> Ledger:
 
 def rehearsal(spark: SparkSession, tables: Tables, *, with_ledger: bool = True) -> SyncSetup:
     """A sync that reaches no platform and logs to a working ledger, or to a place without one."""
-    warehouse = open_tables(spark, tables)
+    warehouse = open_tables(spark, tables).prefetched(*_SYNC_INPUTS)
     ledger = Ledger(scratch_folder(spark, "ledger"), warehouse.ledger if with_ledger else None)
     return SyncSetup(warehouse, ledger, scratch_folder(spark, "runs"), StandInSender())

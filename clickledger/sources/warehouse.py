@@ -1,6 +1,7 @@
 """The input tables, read against their declared schemas."""
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Self
 
@@ -90,6 +91,16 @@ class Warehouse:
         self._open_table = open_table
         self.table = cache(open_table)
 
+    def prefetched(self, *names: str) -> Self:
+        """This warehouse, after fetching some tables' schemas side by side.
+
+        A table that cannot be opened raises its error only when it is used.
+        """
+        with ThreadPoolExecutor(len(names)) as pool:
+            for name in names:
+                pool.submit(self.table, name)
+        return self
+
     def reopened(self) -> Self:
         """The same tables as they stand now. One that is open keeps the files that it had then."""
         return type(self)(self._open_table)

@@ -192,5 +192,6 @@ def apply_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of `docs` as often as the plan says, with all its columns and no others."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
     taken = plan.where("copies > 0").selectExpr("doc_id AS id", "source AS origin", "copies")
-    matched = rows.join(taken, F.expr("doc_id <=> id AND source <=> origin"))
+    # The plan grows with the corpus, so it is never broadcast. Hashing it saves sorting the texts.
+    matched = rows.join(taken.hint("shuffle_hash"), F.expr("doc_id <=> id AND source <=> origin"))
     return matched.selectExpr("row", "explode(sequence(1, copies))").select("row.*")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import ranges, run_starts, slices_within
+from clickledger.llm.batches import prefer_small_batches
 from clickledger.llm.cgk import (
     Effort,
     WalkHashes,
@@ -238,6 +239,7 @@ def find_leaks(
     if not 0 <= edit_share < 1:
         raise ValueError("edit_share must be at least 0 and below 1")
     spark, text = docs.sparkSession, text_or_empty("text").alias("text")
+    prefer_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), text)
     items = benchmark.select(F.col("item_id").cast("long"), text).where("text != ''").distinct()
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import ranges, slices_within
+from clickledger.llm.batches import prefer_small_batches
 from clickledger.llm.expressions import constant, text_or_empty
 from clickledger.llm.tiles import compare_in_tiles, tile_starts
 from clickledger.operators.components import as_stars, connected_components
@@ -177,6 +178,7 @@ def near_duplicate_classes(
     Repeated rows are repeated in the result. A row without an id has no links and a null
     component. Other columns are ignored, and an empty table gives an empty result.
     """
+    prefer_small_batches(docs.sparkSession)
     prints = docs.select(
         F.col("doc_id").cast("long"), fingerprint("text", shingle_words).alias("fingerprint")
     )

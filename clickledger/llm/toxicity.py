@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.llm.batches import prefer_small_batches
 from clickledger.llm.expressions import text_or_empty
 from clickledger.llm.sampling import hash_sample
 from clickledger.sources.store import materialize
@@ -305,4 +306,5 @@ def drop_toxic(
 
     Every row is judged by itself, so repeated rows share a fate. Null and empty texts stay.
     """
+    prefer_small_batches(docs.sparkSession)
     return docs.where(model.score("text") < reject_from)

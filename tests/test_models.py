@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from clickledger.models.classifier import backtest, score, traits
+from clickledger.models.classifier import backtest, score, traits, useful_traits
 from clickledger.plans import scoring, scoring_sql
 from tests.support import NOW, ago, assert_same_rows, column, duckdb_over, rows
 
@@ -71,3 +71,19 @@ def test_the_stored_model_scores_new_examples(spark, folder):
     model = LogisticRegressionModel.load((folder / "model").path)
     scored = rows(score(model, examples(spark, 0).drop("label")), "id", "score")
     assert all(abs(chance - number % 2) < 0.2 for number, chance in scored)
+
+
+def test_only_traits_that_carry_over_within_the_training_period_are_used(spark):
+    is_early = F.col("id") < 500
+    period = spark.range(1000).select(
+        F.when(is_early, ago(9)).otherwise(ago(1)).alias("example_at"),
+        F.expr("int(id % 2) AS label"),
+        traits(steady="id % 2", turning=(F.col("id") % 2 == 0) == is_early),
+    )
+    assert useful_traits(period) == ["steady"]
+
+
+def test_a_model_is_kept_in_the_named_folder(spark, data_dir, tmp_path):
+    scoring.delivery_failure_model(spark, str(data_dir / "sf0.001"), store=str(tmp_path))
+    (stored,) = tmp_path.glob("delivery_failure-*")
+    assert LogisticRegressionModel.load(str(stored)).coefficients.numNonzeros() > 0

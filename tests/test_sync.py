@@ -23,11 +23,13 @@ from clickledger import (
     SyncSetup,
     Warehouse,
     catch_up,
+    run_requeued,
     run_sync,
     settle,
 )
 from clickledger.delivery import outbox
 from clickledger.delivery.stand_in import StandInSender
+from clickledger.jobs.requeue import skipped_items
 from clickledger.jobs.run import CONVERSIONS, REFUNDS
 from clickledger.plans import rehearsals
 from clickledger.vocabulary import FAMILIES, GOOGLE, MICROSOFT
@@ -271,6 +273,22 @@ def test_refunds_see_the_conversions_of_a_stage_that_broke_halfway(spark, shop,
     assert ONE_RUN[3] in logged(run_sync(shop, TOMORROW).attempts())
 
 
+def test_queued_deliveries_go_out_once_unless_skipped_or_held_back(spark, shop):
+    outage = [attempt("victim", "failed", sent_at=ago(days)) for days in (90, 89, 88)]
+    ledger = frame(spark, "ledger", outage + [attempt("hopeless", "failed", sent_at=None)] * 3)
+    unanswered = [attempt("open"), attempt("hopeless"), attempt("no click", click_id="")]
+    items = [row | {"batch_id": 1, "idx": n} for n, row in enumerate(unanswered)]
+    tables = shop.tables.replace(upload_items=frame(spark, "upload_items", items))
+    shop = replace(shop, tables=tables, ledger=Ledger(shop.ledger.folder, ledger))
+
+    for _ in range(2):
+        run = run_requeued(shop, OPTIONS)
+        assert logged(run.attempts()) == [("open", GOOGLE, "sent"), ("victim", GOOGLE, "sent")]
+        assert [len(item["user_identifiers"]) for item in shop.sender.items(GOOGLE)] == [2, 2]
+    assert column(skipped_items(run), "event_id") == ["hopeless"]
+    assert column(run.held_back(), "event_id") == ["no click"]
+
+
 def test_a_digest_notices_that_its_history_has_grown(spark, shop, folder):
     def run_with(history, options, **how):
         ledger = Ledger(shop.ledger.folder, frame(spark, "ledger", history))

@@ -15,7 +15,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -110,6 +110,11 @@ def _read_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _batch(rows, _INDEX)
 
 
+def _dealt_to_all_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Each of these small rows stands for much reading, so their partitions must not be merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def read_index(archives: DataFrame) -> DataFrame:
     """A row per indexed record of the packages that the column `archive` names.
 
@@ -118,8 +123,7 @@ def read_index(archives: DataFrame) -> DataFrame:
     columns ignored. A damaged package, or one without an index, fails with `ArchiveError`.
     """
     paths = archives.select("archive").where("archive IS NOT NULL")
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = paths.repartition(tasks, "archive").distinct()
+    dealt = _dealt_to_all_tasks(paths, "archive").distinct()
     return dealt.mapInArrow(_read_indexes, from_arrow_schema(_INDEX))
 
 
@@ -166,7 +170,7 @@ def read_records(index: DataFrame) -> DataFrame:
     the `http_head`, and the `payload` as it was transferred. A revisit's payload is empty.
     """
     places = index.select("archive", "offset", "length").dropna()
-    dealt = places.repartition("archive", F.expr(f"offset div {_READ_BYTES}"))
+    dealt = _dealt_to_all_tasks(places, "archive", F.expr(f"offset div {_READ_BYTES}"))
     ordered = dealt.sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS)).selectExpr(
         "*",

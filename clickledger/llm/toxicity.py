@@ -3,7 +3,9 @@
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both. A window leans to a class if that class's dictionary makes it
 shorter by a calibrated number of bytes, and a logistic curve turns the counts of such windows into
-a probability.
+a probability. Windows that lean toxic count only beyond the number that ordinary text of that
+length has by chance, so length alone does not condemn a text. That rate is measured on the
+labelled texts, and is too low for languages that they lack.
 
 Both classes share nearly all their words, so dictionaries of what is merely frequent differ mostly
 by chance. Each dictionary therefore covers its own texts with words that the other class seldom
@@ -102,10 +104,11 @@ def _window_counts(savings: Iterable[np.ndarray], threshold: int) -> np.ndarray:
     return np.array(counts, float).reshape(-1, 3).T
 
 
-def _features(counts: np.ndarray) -> np.ndarray:
+def _features(counts: np.ndarray, chance_rate: float) -> np.ndarray:
     toxic, ordinary, windows = counts
-    lead = (toxic - ordinary) / (windows + 1)
-    return np.column_stack([np.ones_like(lead), lead, *np.log1p(counts)])
+    excess = np.maximum(0, toxic - chance_rate * windows)
+    lead = (excess - ordinary) / (windows + 1)
+    return np.column_stack([np.ones_like(lead), lead, *np.log1p([excess, ordinary, windows])])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -118,6 +121,7 @@ class ToxicityModel:
 
     dictionaries: Dictionaries
     threshold: int
+    chance_rate: float
     weights: tuple[float, ...]
     toxic_share: float
 
@@ -126,7 +130,8 @@ class ToxicityModel:
         counts = _window_counts(self.dictionaries.savings(map(_normalised, texts)), self.threshold)
         toxic, _, windows = counts
         ceiling = np.select([toxic > 0, windows > 0], [1, self.toxic_share], 0)
-        return np.minimum(_logistic((_features(counts) * self.weights).sum(axis=1)), ceiling)
+        evidence = (_features(counts, self.chance_rate) * self.weights).sum(axis=1)
+        return np.minimum(_logistic(evidence), ceiling)
 
     def score(self, text: Column | str) -> Column:
         """The probability for a whole text of any length; 0 if it is null or has no words."""
@@ -249,12 +254,14 @@ def fit_model(toxic: Iterable[str], ordinary: Iterable[str], toxic_share: float)
                 labels.append(label)
                 importance.append(share * sum(map(len, classes)) / len(texts))
 
-    def calibrated(threshold: int) -> tuple[float, tuple[float, ...], int]:
-        features = _features(_window_counts(savings, threshold))
-        return *_fit_logistic(features, np.array(labels), np.array(importance)), threshold
+    def calibrated(threshold: int) -> tuple[float, tuple[float, ...], int, float]:
+        counts, marks = _window_counts(savings, threshold), np.array(labels)
+        by_chance, _, windows = counts[:, marks == 0].sum(axis=1).tolist()
+        rate = by_chance / max(1, windows)
+        return *_fit_logistic(_features(counts, rate), marks, np.array(importance)), threshold, rate
 
-    _, weights, threshold = min(map(calibrated, THRESHOLDS))
-    return ToxicityModel(_train_dictionaries(*classes), threshold, weights, toxic_share)
+    _, weights, threshold, rate = min(map(calibrated, THRESHOLDS))
+    return ToxicityModel(_train_dictionaries(*classes), threshold, rate, weights, toxic_share)
 
 
 def _texts_within(examples: DataFrame, budget: int) -> Iterator[str]:

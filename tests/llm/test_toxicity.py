@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from clickledger.llm import queries, toxicity
+from clickledger.llm import queries, recipe, toxicity
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import column, rows
 
@@ -71,6 +71,14 @@ def test_without_toxic_examples_everything_scores_zero(spark, marks):
     assert toxicity.drop_toxic(documents(spark, []), untrained).isEmpty()
 
 
+def test_chance_matches_do_not_add_up_in_a_very_long_clean_text(spark, data_dir):
+    corpus = str(data_dir / "sf0.1")
+    docs, marks = (recipe.read_table(spark, corpus, name) for name in ("documents", "labels"))
+    clean = docs.join(marks.where(recipe.is_held_out("doc_id")).where("toxic = 0"), "doc_id")
+    book = " ".join(column(clean, "text"))
+    assert recipe.toxicity_model(spark, corpus).probabilities([book])[0] < toxicity.REJECT_FROM
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_dir):
     corpus = data_dir / "sf0.1"
     scores = queries.toxicity_scores(spark, str(corpus)).where("held_out")

@@ -15,28 +15,44 @@ from clickledger.sources.store import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the corpus's toxicity classifier rejects. Null and empty texts stay."""
+    """Drop what the corpus's toxicity classifier rejects.
+
+    Only the text decides, so repeated rows share a fate. Null and empty texts stay.
+    """
     return toxicity.drop_toxic(docs, recipe.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each SimHash class, once. Null and empty texts form one class."""
+    """Keep the document with the least id of each SimHash class.
+
+    Null and empty texts form one class. A repeated row stays once, and so does one without an id.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Only the text decides, even among rows with a null or shared id. Null and empty texts stay.
+    """
     leaks = decontamination.find_leaks(docs, recipe.read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_leaked(docs, leaks)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and recount `n_chars` where that changes a text. Every row stays."""
+    """Mask credentials, and recount `n_chars` where that changes a text.
+
+    Every row stays, repeated or not. Rows without a secret are unchanged, their nulls included.
+    """
     return secret_scan.mask_secrets(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source, the null one too, has its share of words."""
+    """Drop and repeat documents until each source has its share of words.
+
+    Null is a source and an id like any other, and rows that share both get the same number of
+    copies. Null and empty texts have no words, and are copied at their source's rate.
+    """
     return mixing.apply_copies(docs, recipe.mix_plan(docs))
 
 

@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, prose, sql_over
-from tests.support import rows
+from tests.llm.support import CLASHING, documents, prose, sql_over, with_clashing_columns
+from tests.support import column, rows
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,27 @@ def test_every_stage_takes_effect(spark, corpus):
     assert rows(mix.where("source = 'a'"), "doc_id", "text", "n_chars") == sorted(left * 2, key=str)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("toxicity", [1, 2, 3, 4, 4, 5, None]),
+        ("simhash_near_dedup", [1, 3, 4, 5, None]),
+        ("benchmark_decontamination", [1, 2, 3, 4, 4, 5, None]),
+        ("secret_scan", [1, 2, 3, 4, 4, 5, None]),
+        # The two small sources are taken twice. That leaves just under 1.5 copies of the long text.
+        ("source_mixing", [1, 1, 2, 2, 3, 3, 4, 4, 4, 4, 5, None, None]),
+    ],
+)
+def test_each_stage_passes_odd_rows_on_unchanged(spark, corpus, name, ids):
+    given = [(1, None, "a"), (2, "", "a"), (None, prose(20, 60), "a"), (3, prose(21, 60), None)]
+    given += [(4, prose(22, 60), "a")] * 2 + [(5, f"{prose(23, 60)} " * 1000, "b")]
+    docs = with_clashing_columns(documents(spark, given)).selectExpr("*", "bigint(NULL) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
+    assert result.dtypes == docs.dtypes
+    assert column(result, "doc_id") == ids
+    assert set(result.collect()) <= set(docs.collect())
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_stays_empty(spark, corpus, stage):
     docs = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)

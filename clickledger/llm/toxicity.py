@@ -2,10 +2,10 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both. A window leans to a class if that class's dictionary makes it
-shorter by a calibrated number of bytes, and a logistic curve turns the counts of such windows into
-a probability. Windows that lean toxic count only beyond the number that ordinary text of that
-length has by chance, so length alone does not condemn a text. That rate is measured on the
-labelled texts, and is too low for languages that they lack.
+shorter by a calibrated number of bytes. The evidence against a text is its worst passage: the one
+in which windows lean toxic furthest beyond an allowance (Page's cumulative sum, 1954). Scattered
+chance matches thus do not add up in a long text, and a toxic passage is not diluted by one.
+A logistic curve turns the evidence into a probability.
 
 Both classes share nearly all their words, so dictionaries of what is merely frequent differ mostly
 by chance. Each dictionary therefore covers its own texts with words that the other class seldom
@@ -14,11 +14,12 @@ word which only resembles a telling one compresses equally well with both.
 """
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -98,17 +99,36 @@ class Dictionaries(NamedTuple):
             yield ordinary - toxic
 
 
-def _window_counts(savings: Iterable[np.ndarray], threshold: int) -> np.ndarray:
-    """Three rows: each text's windows that lean toxic, those that lean ordinary, and all."""
-    counts = [((s >= threshold).sum(), (s <= -threshold).sum(), len(s)) for s in savings]
-    return np.array(counts, float).reshape(-1, 3).T
+class Calibration(NamedTuple):
+    """The saving from which a window leans, and the share of windows that may lean toxic."""
 
-
-def _features(counts: np.ndarray, chance_rate: float) -> np.ndarray:
-    toxic, ordinary, windows = counts
-    excess = np.maximum(0, toxic - chance_rate * windows)
+    threshold: int
+    allowance: float
+
+    @classmethod
+    def measure(cls, savings: Sequence[np.ndarray], labels: np.ndarray, threshold: int) -> Self:
+        """Allow the rate of toxic windows that both classes explain equally well."""
+        counts = np.array([((s >= threshold).sum(), len(s)) for s in savings]).reshape(-1, 2)
+        totals = (counts[labels == label].sum(axis=0).tolist() for label in (0, 1))
+        low, high = sorted((leaning + 1) / (windows + 2) for leaning, windows in totals)
+        return cls(threshold, (high - low) / math.log(high / low) if low < high else low)
+
+    def _counts(self, savings: np.ndarray) -> tuple[float, int, int]:
+        balance = np.append(0, np.cumsum((savings >= self.threshold) - self.allowance))
+        worst = (balance - np.minimum.accumulate(balance)).max()
+        # The worst of many passages grows with the logarithm of their number by chance alone.
+        by_chance = math.log1p(self.allowance * len(savings)) / 2
+        return max(0, worst - by_chance), (savings <= -self.threshold).sum(), len(savings)
+
+    def counts(self, savings: Iterable[np.ndarray]) -> np.ndarray:
+        """Three rows: each text's worst excess of toxic windows, its ordinary ones, and all."""
+        return np.array([self._counts(saved) for saved in savings], float).reshape(-1, 3).T
+
+
+def _features(counts: np.ndarray) -> np.ndarray:
+    excess, ordinary, windows = counts
     lead = (excess - ordinary) / (windows + 1)
-    return np.column_stack([np.ones_like(lead), lead, *np.log1p([excess, ordinary, windows])])
+    return np.column_stack([np.ones_like(lead), lead, *np.log1p(counts)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -120,18 +140,16 @@ class ToxicityModel:
     """Two dictionaries and their calibration. Its size is bounded by that of the sample."""
 
     dictionaries: Dictionaries
-    threshold: int
-    chance_rate: float
+    calibration: Calibration
     weights: tuple[float, ...]
     toxic_share: float
 
     def probabilities(self, texts: Iterable[str]) -> np.ndarray:
-        """How likely each text is toxic. Without a toxic window, no likelier than the average."""
-        counts = _window_counts(self.dictionaries.savings(map(_normalised, texts)), self.threshold)
-        toxic, _, windows = counts
-        ceiling = np.select([toxic > 0, windows > 0], [1, self.toxic_share], 0)
-        evidence = (_features(counts, self.chance_rate) * self.weights).sum(axis=1)
-        return np.minimum(_logistic(evidence), ceiling)
+        """How likely each text is toxic. Without a toxic passage, no likelier than the average."""
+        counts = self.calibration.counts(self.dictionaries.savings(map(_normalised, texts)))
+        excess, _, windows = counts
+        ceiling = np.select([excess > 0, windows > 0], [1, self.toxic_share], 0)
+        return np.minimum(_logistic((_features(counts) * self.weights).sum(axis=1)), ceiling)
 
     def score(self, text: Column | str) -> Column:
         """The probability for a whole text of any length; 0 if it is null or has no words."""
@@ -254,14 +272,13 @@ def fit_model(toxic: Iterable[str], ordinary: Iterable[str], toxic_share: float)
                 labels.append(label)
                 importance.append(share * sum(map(len, classes)) / len(texts))
 
-    def calibrated(threshold: int) -> tuple[float, tuple[float, ...], int, float]:
-        counts, marks = _window_counts(savings, threshold), np.array(labels)
-        by_chance, _, windows = counts[:, marks == 0].sum(axis=1).tolist()
-        rate = by_chance / max(1, windows)
-        return *_fit_logistic(_features(counts, rate), marks, np.array(importance)), threshold, rate
+    def calibrated(threshold: int) -> tuple[float, tuple[float, ...], Calibration]:
+        calibration = Calibration.measure(savings, np.array(labels), threshold)
+        features = _features(calibration.counts(savings))
+        return *_fit_logistic(features, np.array(labels), np.array(importance)), calibration
 
-    _, weights, threshold, rate = min(map(calibrated, THRESHOLDS))
-    return ToxicityModel(_train_dictionaries(*classes), threshold, rate, weights, toxic_share)
+    _, weights, calibration = min(map(calibrated, THRESHOLDS))
+    return ToxicityModel(_train_dictionaries(*classes), calibration, weights, toxic_share)
 
 
 def _texts_within(examples: DataFrame, budget: int) -> Iterator[str]:

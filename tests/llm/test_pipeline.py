@@ -56,7 +56,7 @@ def test_every_stage_takes_effect(spark, corpus):
 )
 def test_each_stage_passes_odd_rows_on_unchanged(spark, corpus, name, ids):
     given = [(1, None, "a"), (2, "", "a"), (None, prose(20, 60), "a"), (3, prose(21, 60), None)]
-    given += [(4, prose(22, 60), "a")] * 2 + [(5, f"{prose(23, 60)} " * 1000, "b")]
+    given += [(4, prose(22, 60), "a")] * 2 + [(5, prose(23, 60_000), "b")]
     docs = with_clashing_columns(documents(spark, given)).selectExpr("*", "bigint(NULL) AS n_chars")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus)
     assert result.dtypes == docs.dtypes

@@ -55,6 +55,21 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     assert rows(docs.where("doc_id < 4").select(model.score("text"))) == [(0.0,)] * 3
 
 
+def test_a_short_toxic_passage_counts_anywhere_in_a_long_text(model):
+    half, passage = prose("half", 25_000), " ".join(insulting(n, 10) for n in range(8))
+    texts = [f"{passage} {half} {half}", f"{half} {passage} {half}", f"{half} {half} {passage}"]
+    assert model.probabilities(texts).min() >= toxicity.REJECT_FROM
+
+
+def test_the_same_windows_count_together_but_not_scattered():
+    together, scattered = np.zeros((2, 10_000), int)
+    together[5000:5020] = scattered[::500] = 3
+    calibration = toxicity.Calibration(threshold=3, allowance=0.02)
+    excess, _, windows = calibration.counts([together, scattered, np.zeros(0)])
+    assert excess[0] > 15 and excess[1:].tolist() == [0, 0]
+    assert windows.tolist() == [10_000, 10_000, 0]
+
+
 def test_the_fit_depends_on_its_bounded_sample_and_not_on_partitions(examples, model):
     docs, marks = examples
     bounds = {"sample_rows": 60, "sample_bytes": 30_000}

@@ -1,9 +1,11 @@
 """Near-duplicate vectors by cosine, found through a product-quantised index.
 
-Every distinct vector lives in one inverted list, and its short code visits the nearest few. Table
+Every distinct vector lives in one inverted list, and its short code visits those around it. Table
 lookups give the distances between the codes and the vectors there. Each code carries its own
 quantisation error, so this shortlist loses no link. Only the vectors on it then travel whole, to be
 decided by their exact cosine. A link is missed only if neither vector visits the other's list.
+That cannot happen to a vector that is as close to its centroid as to a linked vector, which is the
+case in a large group of near copies: it visits every list that could hold one of its links.
 
 Tasks pass on counts and a spanning forest, never all pairs.
 """
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.quantiser import SUBSPACE_WIDTH, Quantiser, unit_vectors
+from clickledger.llm.quantiser import SUBSPACE_WIDTH, Quantiser, link_radius, unit_vectors
 from clickledger.llm.sampling import hash_sample
 from clickledger.llm.tiles import compare_in_tiles, tile_starts
 from clickledger.operators.components import as_stars, connected_components
@@ -61,14 +63,17 @@ def _fit(sample: pa.Table, total: int, threshold: float, recall: float) -> Quant
     return Quantiser.fit(np.random.default_rng(0).permutation(units), total, threshold, recall)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], quantiser: Quantiser, radius: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for alike in _by_length(pa.Table.from_batches([batch])):
             for rows in alike.to_batches(_VECTORS_AT_ONCE):
                 units = unit_vectors(_vectors(rows), quantiser.width)
-                lists = quantiser.nearest_lists(units)
-                rows = rows.append_column("lists", pa.array(list(lists)))
-                yield rows.append_column("code", pa.array(quantiser.encode(units, lists[:, 0])))
+                lists = quantiser.lists_to_visit(radius, units)
+                homes = np.array([visited[0] for visited in lists])
+                rows = rows.append_column("lists", pa.array(lists))
+                yield rows.append_column("code", pa.array(quantiser.encode(units, homes)))
 
 
 def _hosts_and_guests(tiles: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
@@ -79,6 +84,15 @@ def _hosts_and_guests(tiles: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
             yield hosts, guests
 
 
+def _visits(rows: pa.Table, lists: np.ndarray) -> np.ndarray:
+    """By row and each of the distinct `lists`, whether the row's vector visits that list."""
+    row = np.arange(len(rows)).repeat(pc.list_value_length(rows["lists"]).to_numpy())
+    which = pc.index_in(pc.list_flatten(rows["lists"]), pa.array(lists)).fill_null(-1).to_numpy()
+    visits = np.zeros((len(rows), len(lists)), bool)
+    visits[row[which >= 0], which[which >= 0]] = True
+    return visits
+
+
 class _Search(NamedTuple):
     """The two passes over the tiles of the inverted lists."""
 
@@ -88,11 +102,10 @@ class _Search(NamedTuple):
     def _shortlist(self, hosts: pa.Table, guests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that could be linked. A pair that meets in two lists counts in only one."""
         units = unit_vectors(_vectors(hosts), self.quantiser.width)
-        radius, codes = math.sqrt(2 - 2 * self.threshold), guests["code"].to_pylist()
+        radius, codes = link_radius(self.threshold), guests["code"].to_pylist()
         guest, host = np.nonzero(self.quantiser.may_be_within(radius, codes, units))
-        homes, mutual = guests["home"].to_numpy()[guest], np.zeros(len(guest), bool)
-        for visited in _matrix(hosts["lists"]).T:
-            mutual |= visited[host] == homes
+        homes, home_of_guest = np.unique(guests["home"].to_numpy(), return_inverse=True)
+        mutual = _visits(hosts, homes)[host, home_of_guest[guest]]
         counts_here = ~mutual | (hosts["id"].to_numpy()[host] < guests["id"].to_numpy()[guest])
         return host[counts_here], guest[counts_here]
 
@@ -154,7 +167,8 @@ def _findings(
 
     vectors = distinct.select("id", "copies", "embedding")
     schema = f"{vectors.schema.toDDL()}, lists array<int>, code binary"
-    index = materialize(vectors.mapInArrow(partial(_encode, quantiser=quantiser), schema), "index")
+    encode = partial(_encode, quantiser=quantiser, radius=link_radius(threshold))
+    index = materialize(vectors.mapInArrow(encode, schema), "index")
 
     search, codes = _Search(quantiser, threshold), _entries(index, "lists", with_vectors=False)
     shortlisted = compare_in_tiles(codes, search.shortlisted, "id long, list int", tile_size)
@@ -174,7 +188,8 @@ def near_duplicate_vectors(
 
     Two vectors are linked if their cosine in double precision is at least `threshold`. Equal
     vectors always are. Of the pairs right at the threshold about `recall` are found, and more of
-    the closer ones. `component_id` is the least id that links lead to.
+    the closer ones. Near copies that are many enough to fill lists of their own are searched
+    exhaustively. `component_id` is the least id that links lead to.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     nor do vectors of different lengths with each other. Repeated rows are equal vectors. A row

@@ -30,6 +30,11 @@ def unit_vectors(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(units.astype(np.float32), ((0, 0), (0, width - units.shape[1])))
 
 
+def link_radius(threshold: float) -> float:
+    """The distance between unit vectors whose cosine is `threshold`."""
+    return math.sqrt(2 - 2 * threshold)
+
+
 def _remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances by point and centre, less each point's own squared length."""
     return points @ (-2 * centres.T) + (centres**2).sum(axis=1)
@@ -57,10 +62,10 @@ def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(pieces.swapaxes(0, 1))
 
 
-def _sufficient_probes(
+def _sufficient_reach(
     sample: np.ndarray, centroids: np.ndarray, threshold: float, recall: float
-) -> int:
-    """The lists to visit so that `recall` of the pairs right at the threshold meet in one.
+) -> tuple[int, float]:
+    """The probes and the margin that each let `recall` of the pairs right at the threshold meet.
 
     Such pairs are made by turning sample vectors towards other sample vectors. A pair meets if
     either vector visits the list of the other.
@@ -71,13 +76,14 @@ def _sufficient_probes(
     aside -= (aside * first).sum(axis=1, keepdims=True) * first
     second = threshold * first + math.sqrt(1 - threshold**2) * unit_vectors(aside, aside.shape[1])
 
-    def rank_of_home(visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
+    def rank_and_gap_of_home(visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
         remoteness = _remoteness(visitor, centroids)
         home = remoteness[np.arange(len(visitor)), _nearest(resident, centroids)]
-        return (remoteness <= home[:, None]).sum(axis=1)
+        return np.stack([(remoteness <= home[:, None]).sum(axis=1), home - remoteness.min(axis=1)])
 
-    needed = np.minimum(rank_of_home(first, second), rank_of_home(second, first))
-    return int(np.quantile(needed, recall, method="higher"))
+    needed = np.minimum(rank_and_gap_of_home(first, second), rank_and_gap_of_home(second, first))
+    probes, margin = np.quantile(needed, recall, axis=1, method="higher")
+    return int(probes), float(margin)
 
 
 def _code_layout(subspaces: int) -> np.dtype:
@@ -87,17 +93,18 @@ def _code_layout(subspaces: int) -> np.dtype:
 
 
 class Quantiser(NamedTuple):
-    """The centroids, the codewords by subspace, and the number of lists that a vector visits."""
+    """The centroids, the codewords by subspace, and how far a vector looks at least."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
     probes: int
+    margin: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, total: int, threshold: float, recall: float) -> Self:
         """Fit to a shuffled sample of `total` unit vectors, whose width the subspaces divide.
 
-        Centroids flatter the vectors that they were fitted to. Codewords and probes are therefore
+        Centroids flatter the vectors that they were fitted to. Codewords and reach are therefore
         chosen with a part of the sample that the centroids have not seen.
         """
         part = max(1, len(sample) // 4)
@@ -106,19 +113,38 @@ class Quantiser(NamedTuple):
         centroids = _k_means(seen, lists)
         residuals = _subspaces(unseen - centroids[_nearest(unseen, centroids)])
         codebooks = np.array([_k_means(pieces, CODEWORDS) for pieces in residuals])
-        return cls(centroids, codebooks, _sufficient_probes(unseen, centroids, threshold, recall))
+        return cls(centroids, codebooks, *_sufficient_reach(unseen, centroids, threshold, recall))
 
     @property
     def width(self) -> int:
         """The number of dimensions that the index looks at."""
         return self.centroids.shape[1]
 
-    def nearest_lists(self, units: np.ndarray) -> np.ndarray:
-        """The lists that each vector visits, starting with its own."""
+    def lists_to_visit(self, radius: float, units: np.ndarray) -> list[np.ndarray]:
+        """The lists in which each vector looks for others within `radius`, starting with its own.
+
+        These are the `probes` nearest, and all whose squared distance exceeds that of its own by
+        `margin` at most, so a vector visits more lists where they lie closer together.
+
+        A vector within `radius` of its centroid may be one of many near copies, which fill any
+        number of lists. It also visits every list that could hold a vector that close: those
+        whose dividing plane with its own list is within `radius` of it.
+        """
         remoteness = _remoteness(units, self.centroids)
-        nearest = remoteness.argpartition(self.probes - 1, axis=1)[:, : self.probes]
-        order = np.take_along_axis(remoteness, nearest, axis=1).argsort(axis=1)
-        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+        homes = remoteness.argmin(axis=1)
+        gaps = remoteness - remoteness.min(axis=1, keepdims=True)
+        last_probe = np.partition(gaps, self.probes - 1, axis=1)[:, self.probes - 1, None]
+        visited = gaps <= np.maximum(last_probe, self.margin)
+
+        crowded = np.linalg.norm(units - self.centroids[homes], axis=1) <= radius + _ROUNDING_ERROR
+        own = self.centroids[homes[crowded]]
+        squared_spacings = _remoteness(own, self.centroids) + (own**2).sum(axis=1, keepdims=True)
+        to_planes = gaps[crowded] / (2 * np.sqrt(squared_spacings + _ROUNDING_ERROR))
+        visited[crowded] |= to_planes <= radius + _ROUNDING_ERROR
+
+        vector, lists = np.nonzero(visited)
+        lists = lists[np.lexsort((lists != homes[vector], vector))].astype(np.int32)
+        return np.split(lists, visited.sum(axis=1).cumsum()[:-1])
 
     def encode(self, units: np.ndarray, homes: np.ndarray) -> list[bytes]:
         """The code of each vector within its list."""

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clickledger.llm import queries
@@ -48,6 +49,22 @@ def test_large_groups_of_copies_count_every_link_once(spark, tile_size):
     assert sorted(rows(found)) == by_brute_force(points)
 
 
+def test_near_copies_that_fill_many_lists_keep_every_link(spark, tmp_path):
+    points = np.random.default_rng(2).normal(size=(80_000, 64))
+    points[:4000] = math.sqrt(0.95) + math.sqrt(0.05) * points[:4000]
+    group = points[:4000] / np.linalg.norm(points[:4000], axis=1, keepdims=True)
+    # Random directions in 64 dimensions are too far apart to link.
+    expected = np.pad((group @ group.T >= 0.9).sum(axis=1) - 1, (0, 76_000))
+
+    path = str(tmp_path / "embeddings.parquet")
+    pq.write_table(pa.table({"vec_id": np.arange(80_000), "embedding": list(points)}), path)
+    found = near_duplicate_vectors(spark.read.parquet(path))
+    ids, links, components = np.array(sorted(rows(found))).T
+    assert links.sum() // 2 == expected.sum() // 2
+    assert (links == expected).all()
+    assert (components == np.where(ids < 4000, 0, ids)).all()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, None], [1, math.nan], [math.inf, 1]]
     usable = [(10, [1, 1]), (11, [1e300, 1e300]), (12, [1e-300, 1e-300]), (13, [1, 1, 0])]

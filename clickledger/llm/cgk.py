@@ -9,7 +9,6 @@ similar sequences often collide, and repeating both raises that chance to any re
 
 import math
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -71,7 +70,6 @@ def _edited(random: np.random.Generator, sequence: np.ndarray, edits: int) -> np
     return np.array(copy[: len(sequence)], np.uint32)
 
 
-@cache
 def _simulated_effort(length: int, edits: int, recall: float) -> Effort:
     random = np.random.default_rng([length, edits])
     originals = random_symbols(random, (_TRIALS, length))
@@ -84,6 +82,10 @@ def _simulated_effort(length: int, edits: int, recall: float) -> Effort:
     return Effort(0, 1)
 
 
+# Unlike `functools.cache`, a dictionary can travel to workers that cannot import this package.
+_known_efforts: dict[tuple[int, int, float], Effort] = {}
+
+
 def effort_for_recall(length: int, edit_share: float, recall: float) -> Effort:
     """The effort that finds `recall` of the most heavily edited copies.
 
@@ -91,7 +93,10 @@ def effort_for_recall(length: int, edit_share: float, recall: float) -> Effort:
     too many repetitions are needed, fewer places are sampled. With none, everything collides.
     """
     standard = math.ceil(2 ** (math.ceil(2 * math.log2(length)) / 2))
-    return _simulated_effort(standard, math.ceil(standard * edit_share), recall)
+    case = (standard, math.ceil(standard * edit_share), recall)
+    if case not in _known_efforts:
+        _known_efforts[case] = _simulated_effort(*case)
+    return _known_efforts[case]
 
 
 def _best_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:

@@ -4,12 +4,12 @@ Every item-sized window of words is a possible copy. Windows that share too few
 benchmark to be one are skipped, which loses nothing. The others go through the random-walk hashes
 of `cgk`, and each item that collides with a window is verified by its exact edit distance.
 
-The benchmark is indexed in blocks of bounded size. Each block is sent to the executors for one
-pass over the corpus, in which no text is shuffled.
+Tasks index the benchmark in blocks of bounded size, and store them in the shared scratch folder.
+Each block is read from there for one pass over the corpus, in which no text is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +17,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,12 +32,16 @@ from clickledger.llm.cgk import (
     random_symbols,
 )
 from clickledger.llm.expressions import text_or_empty
-from clickledger.sources.store import materialize
+from clickledger.llm.zip_directory import file_system_and_path
+from clickledger.sources.folders import scratch_folder
+from clickledger.sources.store import TableStore, materialize
 
 _FOUND_COLUMNS = ("item_id", "item_words", "distance", "start_word", "end_word")
 _LEAK_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", "text_hash", *_FOUND_COLUMNS))
 _BYTES_AT_ONCE = 4_000_000
 _SYMBOLS_AT_ONCE = 200_000
+_SHARDS_PER_LENGTH = 64
+_PIECE_BYTES = 256 * 1024
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -192,9 +198,60 @@ class BenchmarkIndex:
         return np.array([min(found) for found in copies.values()], np.int64).reshape(-1, 6)
 
 
+def assign_blocks(items: DataFrame, block_chars: int) -> DataFrame:
+    """The items with a `block`, which holds at most `block_chars` characters or a single item.
+
+    The items are laid end to end by length, and a block takes those that start within one stride.
+    The stride leaves room for the last of them. Only subtotals of lengths meet in a single task.
+    """
+    shard = F.pmod(F.xxhash64("text", "item_id"), F.lit(_SHARDS_PER_LENGTH))
+    sharded, half = items.withColumns({"chars": F.length("text"), "shard": shard}), block_chars // 2
+    subtotals = sharded.groupBy("chars", "shard").agg(F.sum("chars").alias("subtotal"))
+    offsets = subtotals.selectExpr(
+        *("chars", "shard"),
+        "sum(subtotal) OVER (ORDER BY chars, shard) - subtotal AS before",
+        f"{block_chars} - least(max(chars) OVER (), {half}) AS stride",
+    )
+    nth = "row_number() OVER (PARTITION BY chars, shard ORDER BY text, item_id) - 1L"
+    return (
+        sharded.join(offsets, ["chars", "shard"])
+        .withColumn("start", F.expr(f"before + ({nth}) * chars"))
+        .withColumn("block", F.expr(f"if(chars > {half}, start, start - start % stride)"))
+        .select("block", "item_id", "text")
+    )
+
+
+def _store_indexes(
+    items: DataFrame, edit_share: float, effort: Callable[[int], Effort]
+) -> list[str]:
+    """Index each `block` of the items in a task, and return where the indexes are stored."""
+
+    def in_pieces(block: pa.Table) -> pa.Table:
+        # The order of the items decides their words' symbols, so it must not be left to a shuffle.
+        rows = [Row(**item) for item in block.to_pylist()]
+        rows.sort(key=lambda item: (len(item.text), item.text))
+        data = cloudpickle.dumps(BenchmarkIndex(rows, edit_share, effort))
+        starts = range(0, len(data), _PIECE_BYTES)
+        pieces = [data[start : start + _PIECE_BYTES] for start in starts]
+        return pa.table({"block": [rows[0].block] * len(pieces), "start": starts, "piece": pieces})
+
+    indexes = items.groupBy("block").applyInArrow(in_pieces, "block long, start long, piece binary")
+    store = TableStore(scratch_folder(items.sparkSession, "benchmark-indexes"))
+    store.write("indexes", indexes, partition_by=["block"])
+    folder = store.location("indexes")
+    return [(folder / name).uri() for name in folder.names() if name.startswith("block=")]
+
+
+def _load_index(uri: str) -> BenchmarkIndex:
+    file_system, path = file_system_and_path(uri)
+    pieces = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+    return cloudpickle.loads(b"".join(pieces.sort_by("start")["piece"].to_pylist()))
+
+
 def _search_partition(
-    batches: Iterator[pa.RecordBatch], index: BenchmarkIndex
+    batches: Iterator[pa.RecordBatch], index_uri: str
 ) -> Iterator[pa.RecordBatch]:
+    index = _load_index(index_uri)
     for batch in batches:
         for some in slices_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
             docs = batch[some]
@@ -204,18 +261,6 @@ def _search_partition(
             yield pa.record_batch(keys | found)
 
 
-def _blocks(items: Iterable[Row], block_chars: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    for item in items:
-        if block and size + len(item.text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text)
-    if block:
-        yield block
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -235,6 +280,7 @@ def find_leaks(
     documents each time, and null ids are passed on. Other columns are ignored.
 
     No more than `block_chars` characters of items, or a single longer item, are indexed at a time.
+    Tasks read the indexes from `spark.checkpoint.dir`, which PyArrow must be able to open.
     """
     if not 0 <= edit_share < 1:
         raise ValueError("edit_share must be at least 0 and below 1")
@@ -245,10 +291,9 @@ def find_leaks(
 
     found = [spark.createDataFrame([], _LEAK_SCHEMA).limit(0)]
     effort = partial(effort_for_recall, edit_share=edit_share, recall=recall)
-    by_length = items.orderBy(F.length("text"), "text", "item_id")
-    for block in _blocks(by_length.toLocalIterator(), block_chars):
-        index = BenchmarkIndex(block, edit_share, effort)
-        leaks = texts.mapInArrow(partial(_search_partition, index=index), _LEAK_SCHEMA)
+    blocks = assign_blocks(materialize(items, "benchmark-items"), block_chars)
+    for uri in _store_indexes(blocks, edit_share, effort):
+        leaks = texts.mapInArrow(partial(_search_partition, index_uri=uri), _LEAK_SCHEMA)
         found.append(materialize(leaks, "leaks"))
     return reduce(DataFrame.unionByName, found)
 

@@ -1,5 +1,6 @@
 """Benchmark leaks against plain edit distances."""
 
+import os
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
-from clickledger.llm import cgk, queries
+from clickledger.llm import cgk, decontamination, queries
 from clickledger.llm.decontamination import BenchmarkIndex, drop_leaked, find_leaks
 from tests.llm.support import documents, prose, sql_over, with_clashing_columns
 from tests.support import rows
@@ -71,6 +72,42 @@ def test_edited_copies_are_found_with_their_exact_distance(spark, block_chars):
     assert 0.98 * len(expected) <= len(found) and len(expected) < len(docs)
 
 
+def test_only_tasks_read_and_index_the_items(spark, monkeypatch):
+    own_process, build = os.getpid(), BenchmarkIndex.__init__
+
+    def refuse(*_, **__):
+        pytest.fail("benchmark items were gathered outside the tasks")
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == own_process:
+            pytest.fail("benchmark items were indexed outside the tasks")
+        build(*arguments)
+
+    items = [(n, prose(f"item {n}", 20)) for n in range(12)]
+    docs, table = documents(spark, items), benchmark(spark, items)
+    with monkeypatch.context() as patch:
+        for gathering in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(table), gathering, refuse)
+        patch.setattr(BenchmarkIndex, "__init__", build_elsewhere)
+        leaks = find_leaks(docs, table, block_chars=700)
+    assert sorted(rows(leaks, "doc_id", "item_id", "distance")) == [(n, n, 0) for n in range(12)]
+
+
+def test_blocks_are_bounded_and_hold_every_item_once(spark):
+    items = list(enumerate("x" * chars for chars in [*range(1, 60), *[7] * 200, 100, 101, 450]))
+    blocks = decontamination.assign_blocks(benchmark(spark, items), 100).toPandas()
+    assert sorted(zip(blocks["item_id"], blocks["text"])) == items
+    for _, block in blocks.groupby("block"):
+        assert len(block) == 1 or block["text"].str.len().sum() <= 100
+    assert blocks["block"].nunique() <= blocks["text"].str.len().sum() / 50
+
+
+def test_an_index_of_many_stored_pieces_finds_all_its_items(spark):
+    items = [(n, prose(f"item {n}", 20)) for n in range(3000)]
+    leaks = find_leaks(documents(spark, items), benchmark(spark, items))
+    assert sorted(rows(leaks, "doc_id", "item_id")) == [(n, n) for n in range(3000)]
+
+
 RUNS = st.lists(st.tuples(st.sampled_from("abc"), st.integers(1, 6)), max_size=6).map(
     lambda runs: [word for word, count in runs for _ in range(count)]
 )

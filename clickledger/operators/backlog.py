@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from clickledger.operators import clicks, eligibility, events, identifiers, payloads, refunds
 from clickledger.operators.history import History
+from clickledger.operators.key_filter import KeyFilter
 from clickledger.options import SyncOptions
 from clickledger.sources.warehouse import Warehouse
 from clickledger.vocabulary import CONVERSION, RETRACTION
@@ -66,6 +67,21 @@ class Backlog:
         clicked = clicks.of_same_users(self.users(), offered)
         return replace(self, history=history, offered=offered, clicked=clicked)
 
+    def _narrowed_to_recent(self) -> Self:
+        """The same due conversions. Users and states of no recent event are dropped in the scan."""
+        if self.clicked is not None:
+            return self
+        tables, past, recent = self.tables, self.past(), self.offered
+        if recent is None:
+            candidates = events.conversion_candidates(
+                tables.trials, tables.payments, self.options.renewals
+            )
+            recent = events.not_before(candidates, self.options.window_start)
+        users, ids = KeyFilter.of(recent, "user_id"), KeyFilter.of(recent, "event_id")
+        profiles, touches = users.narrow(tables.user_profiles), users.narrow(tables.attribution)
+        history = replace(past, states=lambda: ids.narrow(past.states()))
+        return replace(self, history=history, clicked=clicks.clicked_users(profiles, touches))
+
     def assessed_events(self) -> DataFrame:
         """The recent events with their user's click IDs and their record on each platform."""
         return eligibility.assess_events(self.recent_events(), self.users(), self.past().states())
@@ -78,11 +94,16 @@ class Backlog:
         return clicks.with_personal_data(due, self.tables.user_profiles) if personal else due
 
     def assessed_refunds(self) -> DataFrame:
-        """The recent refunds with their originals and their own record on each platform."""
+        """The recent refunds with their originals and their own record on each platform.
+
+        Few past attempts concern these refunds or their users. The rest is dropped in the scan.
+        """
         candidates, past = events.refund_candidates(self.tables.payments), self.past()
-        recent = events.distinct_events(candidates, self.options.window_start)
-        matched = refunds.match_originals(recent, past.originals(recent))
-        return refunds.assess_refunds(matched, past.states())
+        candidates = events.not_before(candidates, self.options.window_start)
+        recent = events.distinct_events(candidates)
+        originals = KeyFilter.of(candidates, "user_id").narrow(past.originals(recent))
+        states = KeyFilter.of(candidates, "event_id").narrow(past.states())
+        return refunds.assess_refunds(refunds.match_originals(recent, originals), states)
 
     def retractions(self) -> DataFrame:
         """The refund and platform pairs that are due, each with its original."""
@@ -98,7 +119,8 @@ class Backlog:
     def hashed_conversion_items(self) -> DataFrame:
         """The due conversions as items, with the hashed personal data that their platform gets."""
         enhanced = self.options.enhanced_conversions
-        permitted = identifiers.permitted_personal_data(self.conversions(enhanced), enhanced)
+        due = self._narrowed_to_recent().conversions(enhanced)
+        permitted = identifiers.permitted_personal_data(due, enhanced)
         return payloads.conversion_items(identifiers.hash_personal_data(permitted, self.options))
 
     def conversion_payloads(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from clickledger.operators.key_filter import KeyFilter
 from clickledger.operators.keyed import greatest_per_key, reduce_per_key
 from clickledger.sources.schemas import PERSONAL_COLUMNS
 from clickledger.sources.store import materialize
@@ -82,12 +83,13 @@ def of_same_users(table: DataFrame, rows: DataFrame) -> DataFrame:
 def with_personal_data(items: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the personal columns of the user's greatest profile row, or nulls, to each item.
 
-    The items are stored first. Spark then knows their size, and while it can broadcast their
-    users, it drops all other profiles in the scan.
+    The items are stored first, since they are read twice: for the join, and for a filter that
+    drops the profiles of other users in the scan.
     """
     items = materialize(items, "due")
     ranking = ("conversion_gclid", "conversion_msclkid", *PERSONAL_COLUMNS)
-    people = greatest_per_key(of_same_users(profiles, items), ["user_id"], ranking)
+    wanted = KeyFilter.of(items, "user_id").narrow(profiles)
+    people = greatest_per_key(wanted, ["user_id"], ranking)
     return with_users(items, people.select("user_id", *PERSONAL_COLUMNS))
 
 
